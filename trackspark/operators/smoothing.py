@@ -22,6 +22,7 @@ from trackspark.schema import LEG_KEY
 TILE_POINTS = 10_000
 
 _VOTERS = 3
+_LEAST_RELATIVE_SUPPORT = 0.25
 _FIT_NEIGHBOURS = 3
 _MAX_STEP_S = 30
 _MAX_SPEED_KT = 1000
@@ -81,21 +82,28 @@ def _dead_reckon(reports: DataFrame) -> Groups:
 
 
 def _flag_strays(fixes: DataFrame) -> DataFrame:
-    """A stray has the support of far fewer neighbours than some fix near it. Where none agree, none is rejected."""
+    """A stray has far less support from its neighbours than some fix near it. Where none agree, none is rejected.
+
+    A neighbour supports a fix if their offsets differ by no more than reckoning may have erred between them. The more
+    it may have erred, as over a gap in reception, the less the vote weighs.
+    """
     tile = Window.partitionBy(*LEG_KEY, "tile").orderBy("run", "ts")
-    lags = [lag for lag in range(-_VOTERS, _VOTERS + 1) if lag]
-    seen = ("doubt", *(f"offset_{axis}" for axis in AXES))
-    differences = {
-        f"{name}_{voter}": F.col(name) - F.lag(name, lag).over(tile) for voter, lag in enumerate(lags) for name in seen
+    voters = dict(enumerate(lag for lag in range(-_VOTERS, _VOTERS + 1) if lag))
+    neighbours = {
+        f"{name}_{voter}": F.lag(name, lag).over(tile)
+        for voter, lag in voters.items()
+        for name in ("doubt", "offset_x", "offset_y", "offset_z")
     }
-    votes = (
-        f"if(sqrt({' + '.join(f'pow(offset_{axis}_{voter}, 2)' for axis in AXES)})"
-        f" <= {_POSITION_ERROR_M} + abs(doubt_{voter}), 1, 0)"
-        for voter in range(len(lags))
-    )
+    weights, votes = [], []
+    for voter in voters:
+        allowed = f"({_POSITION_ERROR_M}D + abs(doubt - doubt_{voter}))"
+        squares = " + ".join(f"pow(offset_{axis} - offset_{axis}_{voter}, 2)" for axis in AXES)
+        weights.append(f"coalesce(1 / {allowed}, 0)")
+        votes.append(f"if(sqrt({squares}) <= {allowed}, 1 / {allowed}, 0)")
+    support = F.expr(f"coalesce(try_divide({' + '.join(votes)}, {' + '.join(weights)}), 1)")
     best_support = F.max("support").over(tile.rowsBetween(-_VOTERS, _VOTERS))
-    supported = fixes.withColumns(differences).withColumn("support", F.expr(" + ".join(votes))).drop(*differences)
-    return supported.withColumn("is_stray", 2 * F.col("support") + 1 < best_support)
+    supported = fixes.withColumns(neighbours).withColumn("support", support).drop(*neighbours)
+    return supported.withColumn("is_stray", F.col("support") < _LEAST_RELATIVE_SUPPORT * best_support)
 
 
 def _fit_offsets(fixes: DataFrame) -> DataFrame:

@@ -83,8 +83,7 @@ def arrival_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_sketches(reports: DataFrame) -> DataFrame:
     """Per day, the number of reports and a mergeable HyperLogLog sketch of their aircraft."""
-    # The day is kept as text because Parquet refuses the ancient dates that a faulty clock can produce.
-    day = F.to_date("ts").cast("string").alias("report_day")
+    day = F.to_date("ts").alias("report_day")
     sketch = F.hll_sketch_agg(F.xxhash64("aircraft_id"), _SKETCH_BITS).alias("aircraft")
     return timed(reports.where("aircraft_id IS NOT NULL")).groupBy(day).agg(F.count("*").alias("n_reports"), sketch)
 
@@ -92,7 +91,7 @@ def daily_sketches(reports: DataFrame) -> DataFrame:
 def roll_up_sketches(sketches: DataFrame) -> DataFrame:
     """Reports and estimated aircraft per day, per week from Monday and overall, from :func:`daily_sketches` alone."""
     periods = "stack(3, 'day', day, 'week', date_sub(day, weekday(day)), 'all', NULL) AS (grain, period)"
-    days = sketches.withColumn("day", F.to_date("report_day")).selectExpr("*", periods)
+    days = sketches.withColumnRenamed("report_day", "day").selectExpr("*", periods)
     totals = days.groupBy("grain", "period").agg(
         F.coalesce("period", F.min("day")).alias("period_start"),
         F.sum("n_reports").alias("n_reports"),
