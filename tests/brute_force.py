@@ -7,14 +7,14 @@ from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 
-from trackspark.functions.text import NULL_MARKERS
+from trackspark.functions.csv_text import NULL_MARKERS
 from trackspark.schema import REPORT_COLUMNS
 from trackspark.sources.report_files import HEADER_NAMES
 
 
 def csv_records(content: bytes) -> list[tuple[list[str], str | None]]:
     """Each record's fields and its damage, if any, read one character at a time."""
-    text = content.decode("utf-8", "surrogateescape").removeprefix("﻿")
+    text = content.decode("utf-8", "surrogateescape").removeprefix("\ufeff")
     records, fields, line, state = [], [""], "", "field_start"
     for index, character in enumerate(text):
         if state != "quoted" and text[index : index + 2] == "\r\n":

@@ -20,10 +20,10 @@ METRES_PER_DEGREE = 111_200
 _REPORTS = pa.schema([("seq", pa.int64()), *((name, pa.string()) for name in REPORT_COLUMNS)])
 _DETAILS = ("registration", "icao24", "icaoaircrafttype", "manufacturer", "model_name", "built", "notes")
 
-_ODD_NUMBERS = [None, None, None, "", " ", "nan", "inf", "12d", "0x1p3", "1,200", "1e999", "١٢", "\t7.\n", "-.5", "+1E2"]
+_ODD_NUMBERS = [None] * 3 + ["", " ", "nan", "inf", "12d", "0x1p3", "1,200", "1e999", "١٢", "\t7.\n", "-.5", "+1E2"]
 _ODD_DATES = [None, "2024-02-30", "20240301", "0000-01-01", "0001-01-01", "1582-10-10", "1969-12-31", "12/31/9999"]
 _ODD_TIMES = [None, "24:00:00", "no sync", "1:00:00", "01:00:00", "01:00:00.0", "02:30:60", "02:30:00.1234567"]
-_ODD_TAILS = [None, None, None, "", "  ", "unknown", "straße", "　shared\t", "CHAIN"]
+_ODD_TAILS = [None, None, None, "", "\xa0 ", "unknown", "straße", "\u3000shared\t", "CHAIN"]
 _METARS = [None, "", "AUTO 24008KT", "VRB04KT 10010KT", "X\n350105G120KT\tY", "/////KT", "24008kt", "A24008KT 09007KT"]
 
 
@@ -115,7 +115,7 @@ def write_odd_tables(folder: Path, seed: int = 7) -> None:
         table = table.add_column(1, "source_file", files).rename_columns({"seq": seq})
         pq.write_table(table, folder / f"{name}.parquet")
 
-    tails = ["T9", "t9 ", "T9", "T007", "T7", "STRASSE", " Unknown", " ", None, "SHARED", "Tdateless", "idle"]
+    tails = ["T9", "t9\xa0", "T9", "T007", "T7", "STRASSE", " Unknown", " ", None, "SHARED", "Tdateless", "idle"]
     entries = [{"reg_seq": 100 - n} | _details(tail, rng) for n, tail in enumerate(tails)]
     pq.write_table(pa.Table.from_pylist(entries), folder / "aircraft_registry.parquet")
     changes = [("t9", False), ("T9 ", None), ("T7", False), ("T7", True), (None, True), ("t～", False), ("no", True)]

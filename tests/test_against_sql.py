@@ -56,6 +56,7 @@ OTHER_JOBS = [
     run_log.speedup_report,
     run_log.speedup_by_size,
     run_log.parallel_speedup_table,
+    run_log.run_phase_profile,
     updates.merge_late_reports,
     updates.upsert_late_features,
     updates.upsert_registry,

@@ -37,16 +37,17 @@ def test_the_repeated_duration_filter(spark, either_layout):
     found = filter_until_stable(duration_table(spark, durations)).orderBy("sample_index").collect()
     for aircraft, values in durations.items():
         removed, median = brute_force.repeated_filter(values)
-        assert [row[2:] for row in found if row.aircraft_id == aircraft] == [(*row, median) for row in zip(values, removed)]
+        expected = [(value, removed_in, median) for value, removed_in in zip(values, removed)]
+        assert [row[2:] for row in found if row.aircraft_id == aircraft] == expected
 
 
 def test_estimated_limits_keep_their_rank_error(spark):
     rng = random.Random(4)
     durations = {"long": [rng.expovariate(0.01) for _ in range(30_000)], "pair": [1, 9], "zero": [0, 0, 4]}
     for row in approximate_limits(duration_table(spark, durations).repartition(5)).collect():
-        values = np.array(durations[row.aircraft_id])
-        assert max((values < row.approx_median).sum(), (values > row.approx_median).sum()) <= math.ceil(0.51 * len(values))
-        assert row[1:] == (len(values), row.approx_median, 1.5 * row.approx_median, (values <= row.duration_limit).sum())
+        values, median = np.array(durations[row.aircraft_id]), row.approx_median
+        assert max((values < median).sum(), (values > median).sum()) <= math.ceil(0.51 * len(values))
+        assert row[1:] == (len(values), median, 1.5 * median, (values <= 1.5 * median).sum())
 
 
 def test_components_of_chains_that_no_single_batch_sees(spark, configure):
@@ -64,7 +65,8 @@ def test_no_close_pair_is_missed(spark, crowd_size):
     places = {f"a{n:03}": tuple(rng.uniform(-400, 400) for _ in range(3)) for n in range(250)}
     places |= {f"b{n:02}": (0.0, 0.0, 0.0) for n in range(20)} | {"c": (100.0, 0.0, 0.0)}
     places |= {"d": (1e300, 0.0, 0.0), "e": (1e300, 0.0, 5.0), "f": (2e300, 0.0, 0.0)}
-    rows = [(name, NOON, *place) for name, place in places.items()] + [("g", NOON + timedelta(seconds=10), 0.0, 0.0, 0.0)]
+    rows = [(name, NOON, *place) for name, place in places.items()]
+    rows.append(("g", NOON + timedelta(seconds=10), 0.0, 0.0, 0.0))
     positions = small_table(spark, rows, "aircraft_id string, grid_time timestamp_ntz, x double, y double, z double")
     found = sorted(row[:2] for row in close_pairs(positions, 100.0, crowd_size).collect())
     assert found == [(a, b) for a, b in itertools.combinations(places, 2) if math.dist(places[a], places[b]) < 100]
@@ -95,13 +97,14 @@ def test_nearest_blocks_are_the_true_nearest(spark, fleet):
     rng = np.random.default_rng(7)
     clouds = [(["patrol"] * 400, rng.normal(4, 0.01, (400, 3))), (["stray"] * 3, rng.normal(0, 90, (3, 3)))]
     if fleet == "mixed":
-        clouds += [(rng.choice(list("abcdefgh"), n), rng.normal(0, spread, (n, 3))) for n, spread in ((500, 1), (300, 0))]
+        clouds.append((rng.choice(list("abcdefgh"), 500), rng.normal(0, 1, (500, 3))))
+        clouds.append((rng.choice(list("abcdefgh"), 300), np.zeros((300, 3))))
     owners, points = (np.concatenate(part) for part in zip(*clouds))
     rows = [(str(owner), n, *point) for n, (owner, point) in enumerate(zip(owners, points.tolist()))]
     blocks = small_table(spark, rows, "aircraft_id string, sample_index bigint, a double, b double, c double")
 
-    found = nearest_blocks(blocks, ["a", "b", "c"], k=5, cell_points=12).orderBy("sample_index", "neighbour_rank").collect()
-    neighbours = {n: list(group) for n, group in itertools.groupby(found, lambda row: row.sample_index)}
+    found = nearest_blocks(blocks, ["a", "b", "c"], k=5, cell_points=12).orderBy("sample_index", "neighbour_rank")
+    neighbours = {n: list(group) for n, group in itertools.groupby(found.collect(), lambda row: row.sample_index)}
     for n, point in enumerate(points):
         distances = np.linalg.norm(points - point, axis=1)
         chosen = [row.neighbour_index for row in neighbours[n]]
@@ -131,7 +134,7 @@ def test_smoothing_rejects_strays_and_comes_nearer_to_the_truth(spark, noisy_fli
     assert {n for n, fix in enumerate(smoothed) if fix.is_stray} == strays
 
     def errors(path):
-        offsets = np.array([(fix["lat"] - real["lat"], 0.7 * (fix["lon"] - real["lon"])) for fix, real in zip(path, truth)])
+        offsets = [(fix["lat"] - real["lat"], 0.7 * (fix["lon"] - real["lon"])) for fix, real in zip(path, truth)]
         return np.linalg.norm(offsets, axis=1) * METRES_PER_DEGREE
 
     assert np.median(errors(smoothed)) < 0.5 * np.median(errors(noisy))

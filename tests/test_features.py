@@ -12,6 +12,7 @@ from tests.made_up import NOON, report, report_rows
 from trackspark import CARRY_FILL, FeatureOptions, extract_features, write_features
 from trackspark.operators.blocks import extract_blocks
 from trackspark.operators.cleaning import clean_points
+from trackspark.operators.labels import number_types
 from trackspark.sources.tables import read_reports, small_table
 
 SMALL = FeatureOptions(min_rows=2, sample_size=3)
@@ -20,7 +21,9 @@ REGISTRY_SCHEMA = "reg_seq bigint, registration string, icao24 string, icaoaircr
 
 def test_blocks_of_hand_made_tracks(spark):
     rows = [
-        *(report("turn", n, heading=heading, speed=10 * n, lat=0, lon=90 * n) for n, heading in enumerate([350, 10, 190])),
+        report("turn", 0, heading=350, speed=0, lat=0, lon=0),
+        report("turn", 1, heading=10, speed=10, lat=0, lon=90),
+        report("turn", 2, heading=190, speed=20, lat=0, lon=180),
         report("turn", 3, heading=0, speed=999, lat=0, lon=0),
         *(report("untimed end", n, tail=tail) for n, tail in enumerate([None, " n1"])),
         report("untimed end", 2, report_date=None),
@@ -53,7 +56,18 @@ def test_repeated_registrations_weigh_in_the_median_and_clashing_columns_are_ren
     entries = [(3, "n1", "a", "L2J", "x"), (1, " N1", None, "L1P", "y"), (2, "N1", "c", None, "z")]
     features = extract_features(reports, small_table(spark, entries, REGISTRY_SCHEMA), SMALL).orderBy("reg_seq")
     labels = features.select("sample_index", "duration", "icao24", "icaoaircrafttype", "duration_db", "type_code")
-    assert labels.collect() == [(0, 2, "UNKNOWN", "L1P", "y", 1), (0, 2, "c", "UNKNOWN", "z", 2), (0, 2, "a", "L2J", "x", 3)]
+    assert labels.collect() == [
+        (0, 2, "UNKNOWN", "L1P", "y", 1),
+        (0, 2, "c", "UNKNOWN", "z", 2),
+        (0, 2, "a", "L2J", "x", 3),
+    ]
+
+
+@pytest.mark.parametrize("max_local", [2, 3], ids=["distributed", "constant"])
+def test_types_get_the_same_codes_however_many_there_are(spark, max_local):
+    types = small_table(spark, [("L2J", 5), ("H1T", 9), ("L1P", 2)], "icaoaircrafttype string, first_seen int")
+    codes = number_types(types, "first_seen", first_code=4, max_local=max_local)
+    assert dict(codes.collect()) == {"L1P": 4, "L2J": 5, "H1T": 6}
 
 
 def test_only_the_id_and_time_columns_are_required(spark):

@@ -58,7 +58,7 @@ def test_periods_round_down_before_1970_too(spark):
 
 
 def test_tails_lose_case_and_outer_white_space_only(spark):
-    cases = {"\xa0 n1 a\t\n": "N1 A", "straße": "STRASSE", "i": "I", "　": "", "​x": "​X", None: None}
+    cases = {"\xa0 n1 a\t\n": "N1 A", "straße": "STRASSE", "i": "I", "\u3000": "", "\u200bx": "\u200bX", None: None}
     assert evaluate(spark, text.normalise_tail, "a string", cases) == list(cases.values())
 
 

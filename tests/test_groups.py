@@ -53,9 +53,11 @@ def test_every_scan_matches_plain_python(spark, series, either_layout):
         values, n = series[row.key], row.position
         before, after, known = ([v for v in part if v is not None] for part in (values[:n], values[n + 1 :], values))
         assert row.place == (n - 20) ** 5
-        assert (row.size, row.running, row.total) == (len(values), sum(before) + row.filled, sum(known) if known else None)
+        assert (row.size, row.running) == (len(values), sum(before) + row.filled)
+        assert row.total == (sum(known) if known else None)
         assert (row.record, row.greatest) == (max(before, default=None), max(known, default=None))
-        assert [row.previous, row.following, row.first] == [(part or [None])[0] for part in (before[::-1], after, known)]
+        nearest = [next(iter(part), None) for part in (reversed(before), after, known)]
+        assert [row.previous, row.following, row.first] == nearest
 
 
 def test_medians_are_exact(spark, series, either_layout):
@@ -81,9 +83,9 @@ def test_a_key_with_a_third_of_the_rows_is_cut_evenly_without_any_setting(spark)
     bursts = F.when(F.col("id") < n_rows - 100, F.col("id")).otherwise(F.col("id") * 10**12)
     rows = spark.range(n_rows).select(F.expr("if(id % 3 = 0, -1, id % 1000) AS key"), bursts.alias("place"))
     groups = Groups.of(rows, "key").ordered_by("place")
-    assert groups.hot_sizes == (n_rows // 3,)
-    largest_slice = groups.sliced.groupBy(groups.sliced.columns[-1]).count().agg(F.max("count")).first()[0]
-    assert largest_slice < n_rows / 50
+    assert groups.n_hot_rows == n_rows // 3
+    slices = groups.hot.groupBy(groups.slice_number).count()
+    assert slices.agg(F.max("count")).first()[0] < n_rows / 50
 
 
 def test_scans_need_an_order(spark):

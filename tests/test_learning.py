@@ -102,7 +102,7 @@ def test_forecasts_learn_to_follow_turns_despite_strays(spark, tmp_path):
     rows += fly("7", [0, 10, 20, 30, 40, 110, 120, 130, 140, 200], turn_rate=0)
     rows += fly("8", range(0, 100, 5), turn_rate=2)
     pq.write_table(report_table(rows), tmp_path / "position_reports.parquet")
-    straight, turning = forecast.position_forecast(spark, str(tmp_path)).where("held_out").orderBy("aircraft_id").collect()
+    straight, turning = sorted(forecast.position_forecast(spark, str(tmp_path)).where("held_out").collect())
     assert (straight.grid_time.minute, straight.grid_time.second) == (2, 20)
     assert straight.moved_m == pytest.approx(60 * 120 * 1852 / 3600, rel=0.01)
     assert max(straight.error_m, turning.error_m) < 0.02 * turning.moved_m
@@ -114,9 +114,11 @@ def test_anomalies_are_judged_by_their_own_type(spark):
     def block(name, label, speed, turning=1.0, detour=1.0):
         return (name, 0, label, 100.0, speed, turning * rng.uniform(0.5, 1.5), speed * 51.4 * detour)
 
-    usual = [block(f"{label}{n}", label, rng.gauss(speed, 8)) for label, speed in (("L1P", 100), ("L2J", 450)) for n in range(80)]
+    speeds = {"L1P": 100, "L2J": 450}
+    usual = [block(f"{label}{n}", label, rng.gauss(speeds[label], 8)) for label in speeds for n in range(80)]
+    usual += [block("rare", "G1P", 450.0), ("blank", 0, "L1P", 0.0, 100.0, 1.0, None)]
     odd = [block("fast", "L1P", 450.0), block("wild", "L2J", 450.0, turning=60), block("jumpy", "L1P", 100.0, detour=9)]
-    table = small_table(spark, [*usual, *odd, block("rare", "G1P", 450.0), ("blank", 0, "L1P", 0.0, 100.0, 1.0, None)], BLOCK_SCHEMA)
+    table = small_table(spark, usual + odd, BLOCK_SCHEMA)
     scored = {row.aircraft_id: row for row in anomalies.score_blocks(table, anomalies.learn_norms(table)).collect()}
     flagged = {name: row.main_cause for name, row in scored.items() if row.is_anomalous}
     assert flagged == {"fast": "speed", "wild": "turning", "jumpy": "path_mismatch"}
@@ -141,5 +143,6 @@ def test_routes_group_flights_by_shape_and_direction(spark):
     found = routes.find_routes(routes.outline_flights(smooth_legs(report_rows(spark, rows)))).collect()
 
     groups = Counter((row.aircraft_id.split("/")[0], row.kind, row.route_flights, row.route_id) for row in found)
-    expected = {(name, name.split()[0], 6): 6 for name in patterns} | {("lone", "transit", None): 1}
+    expected = {(name, name.split()[0], 6): 6 for name in patterns}
+    expected |= {("lone", "transit", None): 1, ("hop", "fragment", None): 1}
     assert {key[:3]: count for key, count in groups.items()} == expected

@@ -19,10 +19,11 @@ from trackspark.sources.sinks import write_table
 from trackspark.sources.tables import small_table
 
 # These files and their damage are made up for the test.
+ODD_NAME = "with space/100% [odd] #1+é=?.csv"
 ODD_FILES = {
     "plain.csv": b"ID,Time,Date,Speed\n007,1:00:00,2024-03-05, 12 \n,NA,\"N/A\",n/a \n",
     "deep/er/reordered.csv": b"\xef\xbb\xbfTime,Extra,ID,ID\r\n\r\n \t\r\n1:00:00,x,first,second\r\n2:00:00",
-    "with space/100% [odd] #1+é=?.csv": b'"ID","Metar"\n"a ""b""","one,\r\n\r\ntwo"\n12",a"b\n"c"d"e",\xef\xbf\xbd\rx\r',
+    ODD_NAME: b'"ID","Metar"\n"a ""b""","one,\r\n\r\ntwo"\n12",a"b\n"c"d"e",\xef\xbf\xbd\rx\r',
     "_archive/_kept.csv": b"\n\nID\nID\n\"\"\n\xef\xbb\xbf1\n",
     "header only.csv": b"ID,Time",
     "short.csv": b"ID,Time,Date\n1\n,\n",
@@ -69,17 +70,17 @@ def test_scan_reads_each_usable_file_by_its_own_header(spark, files, tree, eithe
     delivery, expected = scan_reports(spark, tree), read_delivery(files)
     assert [tuple(row)[1:] for row in delivery.reports.orderBy("seq").collect()] == expected["scan"]
     assert in_order(delivery.files) == [row[:2] for row in expected["audit"] if row[1] != "ignored"]
-    assert delivery.report_files() == len(files) - 4
+    assert delivery.n_files == len(files) - 4
     assert "as no_id, such as no id.csv" in caplog.text
 
 
 def test_scan_keeps_text_as_it_was_written(spark, tmp_path):
     records = scan_reports(spark, write_tree(tmp_path, ODD_FILES)).records
-    found = {row[:2]: row[2:] for row in records.select("file_path", "record_no", "aircraft_id", "speed", "metar").collect()}
+    found = {(row.file_path, row.record_no): (row.aircraft_id, row.speed, row.metar) for row in records.collect()}
     assert found["plain.csv", 1] == ("007", " 12 ", None)
     assert found["plain.csv", 2] == (None, "n/a ", None)
     assert found["deep/er/reordered.csv", 1] == ("first", None, None)
-    assert found["with space/100% [odd] #1+é=?.csv", 1] == ('a "b"', None, "one,\r\n\r\ntwo")
+    assert found[ODD_NAME, 1] == ('a "b"', None, "one,\r\n\r\ntwo")
     assert found["_archive/_kept.csv", 1] == ("ID", None, None)
 
 
@@ -98,7 +99,8 @@ def test_audit_of_a_tree(spark, files, tree, either_file_size):
 def test_audit_of_a_table_of_files(spark, files, sample_dir, tmp_path):
     sample = pq.read_table(f"{sample_dir}/report_files.parquet").to_pydict()
     files = files | dict(zip(sample["file_path"], sample["content"]))
-    pq.write_table(pa.table({"file_path": list(files), "content": list(files.values())}), tmp_path / "report_files.parquet")
+    table = pa.table({"file_path": list(files), "content": list(files.values())})
+    pq.write_table(table, tmp_path / "report_files.parquet")
     assert in_order(report_file_audit(spark, str(tmp_path))) == read_delivery(files)["audit"]
 
 

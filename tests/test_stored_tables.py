@@ -50,10 +50,10 @@ def test_a_keyed_table_replaces_whole_keys(spark, tmp_path, max_batches):
 
 def test_merging_a_delivery_twice_changes_nothing(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path))
-    first = report_rows(spark, [report("a", 0, speed=1), report("a", 0, report_time=None, speed=2)])
-    late = report_rows(spark, [report("a", 0, report_time=None), report("a", 1, speed=3), report("a", 1), report(None, 2)])
+    first = [report("a", 0, speed=1), report("a", 0, report_time=None, speed=2)]
+    late = [report("a", 0, report_time=None), report("a", 1, speed=3), report("a", 1), report(None, 2)]
     for delivery in (first, late, late):
-        updates.merge_reports(table, delivery)
+        updates.merge_reports(table, report_rows(spark, delivery))
     assert sorted(row.speed for row in table.read().collect()) == ["1", "2", "3"]
 
 
@@ -100,19 +100,17 @@ def test_every_report_is_a_fix_or_in_quarantine(spark, tmp_path):
     assert quarantine.collect() == [*reasons, (5, "1", "bad_position")]
 
 
-def test_run_log_reports_on_disk(spark, tmp_path):
-    runs = [(1, "cpu", "small", 9.0, None), (2, "GPU", "small", 4.0, None), (3, "gpu", "large", None, "no device")]
-    log = small_table(
-        spark,
-        [*runs, (4, "cpu_parallel", "small", 8.0, None)],
-        "run_id bigint, run_method string, dataset_size string, total_time double, error_text string",
-    )
-    numbers = ("comparison_id", "processed_aircraft", "extracted_features", "files_processed")
-    log = log.withColumns(dict.fromkeys(numbers, F.lit(7)) | dict.fromkeys(("read_time", "process_time", "post_time"), F.lit(1.0)))
-    log.write.parquet(table_path(str(tmp_path), "job_runs"))
+def test_logged_runs_and_their_reports_on_disk(spark, tmp_path):
+    metrics = dict.fromkeys(("processed_aircraft", "extracted_features", "files_processed"), 7)
+    metrics |= dict.fromkeys(("read_time", "process_time", "post_time"), 1.0)
+    for method, seconds in (("cpu", 99.0), ("cpu", 9.0), ("GPU", 4.0), ("cpu_parallel", 8.0)):
+        run_log.log_run(spark, str(tmp_path), metrics | {"total_time": seconds}, 1, method, "small")
+    failure = {"dataset_size": F.lit("large"), "error_text": F.lit("no device")}
+    failed = read_table(spark, str(tmp_path), "job_runs").where("run_method = 'GPU'").withColumns(failure)
+    failed.write.mode("append").parquet(table_path(str(tmp_path), "job_runs"))
 
     run_log.speedup_report(spark, str(tmp_path), str(tmp_path / "json"))
-    (record,) = [json.loads(line) for part in (tmp_path / "json").glob("*.json") for line in part.read_text().splitlines()]
+    record = json.loads("".join(part.read_text() for part in (tmp_path / "json").glob("*.json")))
     assert (record["datasets_tested"], record["average_speedup"]) == (2, 2.25) and record["report_time"]
     assert record["detailed_results"]["gpu"]["large"]["error"] == "no device"
     assert record["detailed_results"]["cpu"]["small"]["total_time"] == 9.0

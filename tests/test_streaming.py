@@ -71,7 +71,8 @@ def test_latest_positions(deliver):
     later = [report("a", 9, **HERE), report("a", 11, lat=95, lon=0), report("b", 10, seq=-1, **HERE)]
     deliver(LatestPositions, later, fail_after="positions")
     table = deliver(LatestPositions, [report("b", 10, **HERE), report("c", 11, **HERE)])
-    assert sorted(table.select("aircraft_id", "seq", "speed").collect()) == [("a", 0, None), ("b", -1, None), ("c", 201, None)]
+    positions = table.select("aircraft_id", "seq", "speed")
+    assert sorted(positions.collect()) == [("a", 0, None), ("b", -1, None), ("c", 201, None)]
 
 
 def test_type_traffic(deliver, registry):
@@ -96,9 +97,10 @@ def test_live_features_revise_earlier_blocks(deliver, registry):
         return sorted(table.select("aircraft_id", "sample_index", "duration").collect())
 
     first = [report(name, second) for name in ("a", "quiet") for second in (10, 11, 20, 21)] + [report("b", 0)]
-    assert blocks(first) == [("a", 0, 1), ("a", 1, 1), ("quiet", 0, 1), ("quiet", 1, 1)]
+    untouched = [("quiet", 0, 1), ("quiet", 1, 1)]
+    assert blocks(first) == [("a", 0, 1), ("a", 1, 1), *untouched]
     later = [report("a", 8), *(report("b", second) for second in (3, 6, 9))]
-    assert blocks(later, fail_after="reports") == [("a", 0, 2), ("b", 0, 3), ("b", 1, 3), ("quiet", 0, 1), ("quiet", 1, 1)]
+    assert blocks(later, fail_after="reports") == [("a", 0, 2), ("b", 0, 3), ("b", 1, 3), *untouched]
 
 
 @pytest.mark.parametrize("fail_after", ["blocks", "waiting"])
@@ -117,8 +119,8 @@ def test_file_ingest_takes_each_file_once(spark, tmp_path):
     # Made-up deliveries; later ones bring a new header, damage and names that Spark's file stream hides.
     deliveries = [
         {"b/1.csv": b"ID,Time\n1,1:00:00\n", "zero.csv": b""},
-        {"a b/100%25 +.csv": b"Tail,ID\nN1,2\n", "torn.csv": b'ID\n"3\n', "_old/1.csv": b"ID\n4\n", "x.txt": b"ID\n5\n"},
-        {"_old/2.csv": b"ID\n6\n", ".part/1.csv": b"ID\n7\n"},
+        {"a b/100%25 +.csv": b"Tail,ID\nN1,2\n", "torn.csv": b'ID\n"3\n', "_old/1.csv": b"ID\n4\n"},
+        {"x.txt": b"ID\n5\n", "_old/2.csv": b"ID\n6\n", ".part/1.csv": b"ID\n7\n"},
     ]
     for files in deliveries:
         ingest = FileIngest(spark, str(tmp_path / "job"), write_tree(tmp_path / "in box", files))

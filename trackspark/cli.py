@@ -20,6 +20,7 @@ from trackspark.plans.deliveries import (
     salvage_delivery,
 )
 from trackspark.plans.resumable import ResumableRun
+from trackspark.plans.run_log import PARALLEL, SERIAL, log_run
 from trackspark.session import build_session
 from trackspark.sources.registry_file import read_registry_csv
 from trackspark.sources.report_files import audit_tree
@@ -49,18 +50,23 @@ def _features(spark: SparkSession, arguments: argparse.Namespace) -> None:
     options = _options(arguments)
     run = run_feature_job(spark, arguments.input, arguments.output, arguments.registry, options, arguments.format)
     print(json.dumps(run.metrics()))
+    if arguments.run_log:
+        log_run(spark, arguments.run_log, run.metrics(), arguments.comparison, arguments.method, arguments.size)
 
 
 def _tiers(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """run the feature job on a small, a medium and the full set of files"""
-    for tier in run_size_tiers(spark, arguments.input, arguments.output, arguments.registry, _options(arguments)).collect():
+    tiers = run_size_tiers(spark, arguments.input, arguments.output, arguments.registry, _options(arguments))
+    for tier in tiers.collect():
         print(json.dumps(tier.asDict()))
 
 
 def _resume(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """start or continue a feature run over a Parquet table of reports"""
-    registry, options = read_registry_csv(spark, arguments.registry), _options(arguments)
-    run = ResumableRun(spark, arguments.input, registry, arguments.work_dir, arguments.output, options, arguments.shards)
+    registry = read_registry_csv(spark, arguments.registry)
+    run = ResumableRun(
+        spark, arguments.input, registry, arguments.work_dir, arguments.output, _options(arguments), arguments.shards
+    )
     published = run.advance(arguments.max_shards) is not None
     print(json.dumps({"published": published, "pending_shards": len(run.pending_shards())}))
 
@@ -72,7 +78,8 @@ def _audit(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _salvage(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """store the sound records of all files, and the broken ones in a quarantine"""
-    write_table(salvage_delivery(spark, arguments.input, f"{arguments.output}/quarantine"), f"{arguments.output}/records")
+    records = salvage_delivery(spark, arguments.input, f"{arguments.output}/quarantine")
+    write_table(records, f"{arguments.output}/records")
 
 
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -124,7 +131,11 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--dedup-by-date", action="store_true", help="keep equal times on different dates")
         return added
 
-    add("features", _features, STANDARD, "csv")
+    logged = add("features", _features, STANDARD, "csv").add_argument_group("run log")
+    logged.add_argument("--run-log", metavar="FOLDER", help="append the metrics to the job_runs table in this folder")
+    logged.add_argument("--comparison", type=int, default=0, help="the series of runs that this one belongs to")
+    logged.add_argument("--method", default=PARALLEL, help=f"how the job was run; {SERIAL} is the baseline")
+    logged.add_argument("--size", default="large", help="a name for the size of the input")
     add("tiers", _tiers, TIER_OPTIONS)
     resume = add("resume", _resume, STANDARD)
     resume.add_argument("--work-dir", required=True, help="where finished work is kept")

@@ -4,44 +4,46 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and ``Path`` for a path."""
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def absolute(spark: SparkSession, path: str) -> str:
     """A path as Spark's file sources spell it: absolute and with its scheme, but not escaped."""
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     return file_system.makeQualified(target).toString()
 
 
 def to_uri(spark: SparkSession, path: str) -> str:
     """The absolute URI of a path, with its scheme."""
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     return file_system.makeQualified(target).toUri().toASCIIString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     return file_system.exists(target)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     return file_system.isDirectory(target)
 
 
 def file_size(spark: SparkSession, path: str) -> int:
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     return file_system.getFileStatus(target).getLen()
 
 
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The names directly inside a folder; none if it doesn't exist."""
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     if not file_system.exists(target):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(target))
@@ -49,19 +51,19 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file and the folders above it."""
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     file_system.createNewFile(target)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     file_system.mkdirs(target)
 
 
 def make_session_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Create a folder with a fresh name inside ``parent``, to be removed when the application ends."""
     path = f"{parent}/{label}-{uuid.uuid4().hex}"
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     file_system.mkdirs(target)
     file_system.deleteOnExit(target)
     return path

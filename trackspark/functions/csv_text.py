@@ -13,6 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The field texts that stand for a missing value in a CSV file.
+NULL_MARKERS = (
+    "", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null", "None",
+    "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+)
+
 # All quantifiers are possessive, which makes matching linear in time and constant in stack depth.
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
@@ -49,6 +55,11 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(_raw_fields(record), _unquote)).otherwise(F.split(record, ","))
 
 
+def field_value(fields: str, index: str | int) -> Column:
+    """One of a record's split ``fields``; null if the record has no such field or it is one of ``NULL_MARKERS``."""
+    return F.expr(f"if(get({fields}, {index}) IN {NULL_MARKERS!r}, NULL, get({fields}, {index}))")
+
+
 def field_count(record: Column) -> Column:
     """The number of fields in a record, without building them."""
     commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))

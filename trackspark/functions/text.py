@@ -7,21 +7,10 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The field texts that stand for a missing value in a CSV file.
-NULL_MARKERS = (
-    "", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null", "None",
-    "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
-)
-
 _DECIMAL = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
 _OUTER_WHITE_SPACE = r"\A\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
 
 
-def null_if_marker(text: Column) -> Column:
-    """Null where the text is exactly one of ``NULL_MARKERS``."""
-    return F.when(~F.array_contains(F.expr(f"array{NULL_MARKERS!r}"), text), text)
-
-
 def finite(number: Column) -> Column:
     """Null in place of NaN and the infinities."""
     return F.when(F.abs(number) < math.inf, number)

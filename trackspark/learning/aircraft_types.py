@@ -88,7 +88,8 @@ def infer_types(features: DataFrame, model_path: str) -> DataFrame:
     """One type per aircraft: the one that its blocks' predictions support with the most confidence in total."""
     features = checkpoint(features.select(*BLOCK_KEY, AIRCRAFT_TYPE, *BLOCK_MEASURES))
     known = F.nullif(F.col(AIRCRAFT_TYPE), F.lit(UNKNOWN))
-    listed = features.groupBy("aircraft_id").agg(F.when(F.min(known) == F.max(known), F.min(known)).alias("listed_type"))
+    only_type = F.when(F.min(known) == F.max(known), F.min(known))
+    listed = features.groupBy("aircraft_id").agg(only_type.alias("listed_type"))
     blocks = checkpoint(features.drop(AIRCRAFT_TYPE).distinct().join(listed, "aircraft_id", "left"))
     model = train_type_model(blocks.where(F.isnotnull("listed_type") & ~held_out()), "listed_type", model_path)
     votes = (

@@ -15,12 +15,14 @@ from trackspark.sources.sinks import store
 ANOMALY_THRESHOLD = 4.0
 MIN_TYPE_BLOCKS = 50
 
+_PATH_SPEED_KT = f"try_divide(distance, duration) / {METRES_PER_SECOND_PER_KNOT}D"
+
 # Logarithms make the traits' spreads relative. The mismatch compares the path with the one that the speed implies.
 TRAITS = {
     "speed": "log1p(greatest(mean_speed, 0))",
     "turning": "log1p(mean_changeofheading)",
     "report_interval": "log1p(nullif(duration, 0))",
-    "path_mismatch": f"log1p(try_divide(distance, duration) / {METRES_PER_SECOND_PER_KNOT}D) - log1p(nullif(mean_speed, 0))",
+    "path_mismatch": f"log1p({_PATH_SPEED_KT}) - log1p(nullif(mean_speed, 0))",
 }
 
 # A normal distribution has its 5% and 95% quantiles this many standard deviations from its median.

@@ -75,7 +75,7 @@ def find_similar(features: DataFrame, k: int = N_NEIGHBOURS) -> DataFrame:
 
 
 def cluster_regimes(features: DataFrame, model_path: str, k: int = N_REGIMES) -> DataFrame:
-    """Cluster blocks by k-means, save the :class:`RegimeModel`, and give each block's distance to its cluster's mean."""
+    """Cluster blocks by k-means, save the :class:`RegimeModel`, and measure each from its cluster's mean."""
     styles = block_styles(features)
     if styles.isEmpty():
         return styles.selectExpr(*BLOCK_KEY, "int(NULL) AS cluster_id", "double(NULL) AS centre_distance")

@@ -7,6 +7,7 @@ fitted to the least sum of distances, not of their squares, which stray position
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 import numpy as np
@@ -38,13 +39,15 @@ def forecast_examples(positions: DataFrame) -> DataFrame:
     Every position is sent to each of the examples that needs it, so no window over a track is required.
     """
     roles = positions.withColumn("moment", F.explode(F.lit(list(_MOMENTS.values()))))
+    coordinates = (
+        F.expr(f"max({axis}) FILTER (WHERE moment = {moment}) AS {name}_{axis}")
+        for name, moment in _MOMENTS.items()
+        for axis in AXES
+    )
     gathered = (
         roles.withColumn("grid_time", F.col("grid_time") - seconds(F.col("moment") * GRID_SECONDS))
         .groupBy("aircraft_id", "grid_time")
-        .agg(
-            F.count("*").alias("n_moments"),
-            *(F.expr(f"max({axis}) FILTER (WHERE moment = {n}) AS {name}_{axis}") for name, n in _MOMENTS.items() for axis in AXES),
-        )
+        .agg(F.count("*").alias("n_moments"), *coordinates)
         .where(F.col("n_moments") == len(_MOMENTS))
     )
     spans = {"step1": ("ago1", "ago0"), "step2": ("ago2", "ago1"), "step3": ("ago3", "ago2"), "move": ("ago0", "later")}
@@ -65,7 +68,8 @@ def fit_forecast(examples: DataFrame) -> list[float]:
     reach = {"step1": 1, "step2": 1, "step3": 1, "move": HORIZON_STEPS}
     for name, n_steps in reach.items():
         examples = examples.where(norm(_vector(name)) <= n_steps * _MAX_STEP_M)
-    products = (" + ".join(f"{row}_{axis} * {column}_{axis}" for axis in AXES) for row in TERMS for column in (*TERMS, "move"))
+    pairs = itertools.product(TERMS, (*TERMS, "move"))
+    products = (" + ".join(f"{row}_{axis} * {column}_{axis}" for axis in AXES) for row, column in pairs)
     sums = [f"zeroifnull(sum(({product}) / error))" for product in products]
     weights = prior = np.array(CONSTANT_VELOCITY)
     for _ in range(_REWEIGHTINGS):

@@ -9,5 +9,5 @@ HELD_OUT_ENDINGS = ("7", "8", "9")
 
 
 def held_out() -> Column:
-    """Whether a row's aircraft is kept from training. Splitting by aircraft stops a model from merely recognising it."""
+    """Whether a row's aircraft is kept from training. Splitting by aircraft rules out merely recognising one."""
     return F.substring("aircraft_id", -1, 1).isin(*HELD_OUT_ENDINGS)

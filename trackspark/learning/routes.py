@@ -33,14 +33,16 @@ _LEVEL_GRADIENT_FT_PER_M = 0.02
 
 
 def outline_flights(path: DataFrame) -> DataFrame:
-    """One row per flight of :func:`smooth_legs` that is long and complete enough, with its outline and its ``kind``."""
+    """One row per flight of :func:`smooth_legs`, with its outline and its ``kind``.
+
+    A flight that is too short, or was heard too rarely, to have all its waypoints is a ``fragment`` without an outline.
+    """
     points = stage_table(path.where("lat IS NOT NULL").select(*LEG_KEY, "ts", "lat", "lon", "altitude", "step_m"))
-    part = F.least(F.floor(F.col("flown_m") / F.col("length_m") * N_WAYPOINTS), F.lit(N_WAYPOINTS - 1))
+    part = F.least(F.floor(F.try_divide("flown_m", "length_m") * N_WAYPOINTS), F.lit(N_WAYPOINTS - 1))
     waypoints = (
         Groups.of(points, *LEG_KEY)
         .ordered_by("ts")
         .scan(flown_m=running_sum("step_m"), length_m=total("step_m"))
-        .where(F.col("length_m") >= MIN_FLIGHT_LENGTH_M)
         .with_columns({"part": part, **ecef(F.col("lat"), F.col("lon"), 0.0)})
         .aggregate(
             (*LEG_KEY, "part"),
@@ -57,15 +59,17 @@ def outline_flights(path: DataFrame) -> DataFrame:
         F.sqrt(sum((F.max(axis) - F.min(axis)) ** 2 for axis in AXES)).alias("span_m"),
     )
     gradient = F.col("climb_ft") / F.col("length_m")
+    complete = (F.size("outline") == N_WAYPOINTS) & (F.col("length_m") >= MIN_FLIGHT_LENGTH_M)
     kind = (
-        F.when(F.col("span_m") < _CIRCUIT_STRAIGHTNESS * F.col("length_m"), "circuit")
+        F.when(~complete, "fragment")
+        .when(F.col("span_m") < _CIRCUIT_STRAIGHTNESS * F.col("length_m"), "circuit")
         .when(gradient > _LEVEL_GRADIENT_FT_PER_M, "departure")
         .when(gradient < -_LEVEL_GRADIENT_FT_PER_M, "arrival")
         .otherwise("transit")
     )
     tolerance = F.greatest(_RELATIVE_TOLERANCE * F.col("span_m"), F.lit(_LEAST_TOLERANCE_M))
-    complete = flights.where(F.size("outline") == N_WAYPOINTS)
-    return complete.withColumns({"kind": kind, "tolerance_m": tolerance}).drop("climb_ft", "span_m")
+    described = {"kind": kind, "tolerance_m": tolerance, "outline": F.when(complete, F.col("outline"))}
+    return flights.withColumns(described).drop("climb_ft", "span_m")
 
 
 def find_routes(outlines: DataFrame, min_flights: int = MIN_ROUTE_FLIGHTS) -> DataFrame:
@@ -122,10 +126,12 @@ def _alike_pairs(flights: DataFrame) -> DataFrame:
         for axis in AXES
     )
     bucketed = (
-        flights.withColumn("grid", F.explode(F.sequence(F.lit(1), F.lit(_N_GRIDS))))
+        flights.where("outline IS NOT NULL")
+        .withColumn("grid", F.explode(F.sequence(F.lit(1), F.lit(_N_GRIDS))))
         .withColumn("width", _CELL_TOLERANCES * F.pow(2.0, scale))
         .select("node", "outline", "tolerance_m", F.xxhash64("grid", "kind", "width", *cells).alias("bucket"))
     )
     pivot = F.min_by(F.struct("node", "outline"), F.xxhash64("bucket", "node")).alias("pivot")
     compared = bucketed.join(bucketed.groupBy("bucket").agg(pivot), "bucket")
-    return compared.where(_mean_distance("outline", "pivot.outline") <= F.col("tolerance_m")).select("node", "pivot.node")
+    alike = _mean_distance("outline", "pivot.outline") <= F.col("tolerance_m")
+    return compared.where(alike).select("node", "pivot.node")

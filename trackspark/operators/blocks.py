@@ -12,17 +12,17 @@ from pyspark.sql import functions as F
 
 from trackspark.functions.geo import angle_between, norm
 from trackspark.functions.times import seconds_between
-from trackspark.operators.cleaning import clean_points, filled_tracks, number_by_time
+from trackspark.operators.cleaning import filled_tracks, number_by_time
 from trackspark.operators.groups import Groups
 from trackspark.operators.scans import previous
 from trackspark.options import STANDARD, FeatureOptions
-from trackspark.schema import BLOCK_COLUMNS, BLOCK_KEY
+from trackspark.schema import BLOCK_COLUMNS, BLOCK_KEY, MOTION_FIELDS
 
 MIN_BLOCK_POINTS = 2
 PLANAR_AXES = ("x", "y")
 
 # The report fields that reach a feature.
-FEATURE_FIELDS = ("speed", "heading", "lat", "lon", "tail")
+FEATURE_FIELDS = (*MOTION_FIELDS, "tail")
 
 
 def extract_blocks(reports: DataFrame, options: FeatureOptions = STANDARD) -> DataFrame:
@@ -59,38 +59,35 @@ def measure_blocks(
     ``size`` replaces the fixed block size by a column, and ``keep`` names further columns to group by.
     """
     size = F.lit(options.sample_size) if size is None else size
-    opens_block = F.col("point_index") % size == 0
     keys = [*BLOCK_KEY, *keep]
-    # A text value in an aggregate would force a sort of all points. With the tail as a grouping column, the points go
-    # through a hash aggregate that leaves two rows per block: its first point, and all the others.
-    halves = (
-        steps.withColumns({"sample_index": block_number("point_index", size), "tail": F.when(opens_block, steps["tail"])})
-        .groupBy(*keys, "tail")
-        .agg(
-            F.count("*").alias("n_points"),
-            F.max_by("ts", "point_index").alias("ts"),
-            F.sum("speed").alias("speed_sum"),
-            F.count("speed").alias("n_speeds"),
-            F.avg("turn").alias("turn"),
-            F.sum("step").alias("path"),
-            F.every(F.isnotnull("step")).alias("placed"),
-        )
+    placed = {"sample_index": block_number("point_index", size), "is_first": F.col("point_index") % size == 0}
+    points = steps.withColumns(placed).withColumn("tail", F.expr("if(is_first, tail, NULL)"))
+    # A text value inside an aggregate would force a sort of all points. With the tail as a grouping column they go
+    # through a hash aggregate instead, which leaves two rows per block: its first point, and all the later ones.
+    parts = points.groupBy(*keys, "is_first", "tail").agg(
+        F.expr("count(*) AS n_points"),
+        F.expr("max_by(ts, point_index) AS last_ts"),
+        F.expr("sum(speed) AS speed_sum"),
+        F.expr("count(speed) AS n_speeds"),
+        F.expr("avg(turn) AS mean_turn"),
+        F.expr("sum(step) AS path"),
     )
-    path = "zeroifnull(max(path) FILTER (WHERE tail IS NULL))"
-    if not options.skip_missing_positions:
-        path = "max(path) FILTER (WHERE tail IS NULL AND placed)"
-    blocks = halves.groupBy(*keys).agg(
+    blocks = parts.groupBy(*keys).agg(
         F.expr("sum(n_points) AS n_points"),
         F.expr("max(tail) AS tail"),
-        F.expr("max(ts) FILTER (WHERE tail IS NOT NULL) AS entry_time"),
-        F.expr("max(ts) FILTER (WHERE tail IS NULL) AS exit_time"),
+        F.expr("max(last_ts) FILTER (WHERE is_first) AS entry_time"),
+        F.expr("max(last_ts) FILTER (WHERE NOT is_first) AS exit_time"),
         F.expr("zeroifnull(try_divide(sum(speed_sum), sum(n_speeds))) AS mean_speed"),
-        F.expr("zeroifnull(max(turn) FILTER (WHERE tail IS NULL)) AS mean_changeofheading"),
-        F.expr(f"{path} AS distance"),
+        F.expr("zeroifnull(max(mean_turn) FILTER (WHERE NOT is_first)) AS mean_changeofheading"),
+        F.expr("max(path) FILTER (WHERE NOT is_first) AS path"),
     )
-    duration = seconds_between(F.col("entry_time"), F.col("exit_time"))
-    timed = blocks.withColumn("duration", duration if options.drop_untimed_blocks else F.zeroifnull(duration))
-    return timed.select(*BLOCK_COLUMNS, *keep, "n_points")
+    # A filled track has coordinates at all of its points or at none, so the path is null just when one is missing.
+    duration, path = seconds_between(F.col("entry_time"), F.col("exit_time")), F.col("path")
+    measures = {
+        "duration": duration if options.drop_untimed_blocks else F.zeroifnull(duration),
+        "distance": F.zeroifnull(path) if options.skip_missing_positions else path,
+    }
+    return blocks.withColumns(measures).select(*BLOCK_COLUMNS, *keep, "n_points")
 
 
 def block_number(index: str, size: int | Column) -> Column:
@@ -98,10 +95,9 @@ def block_number(index: str, size: int | Column) -> Column:
     return F.call_function("div", F.col(index), F.lit(size))
 
 
-def blocked_points(reports: DataFrame, options: FeatureOptions, fields: Sequence[str]) -> Groups:
-    """Cleaned points with the ``sample_index`` of their block."""
-    points = clean_points(reports, options, fields)
-    return points.with_columns({"sample_index": block_number("point_index", options.sample_size)})
+def number_blocks(tracks: Groups, sample_size: int) -> Groups:
+    """Put filled tracks in time order, and add each point's ``point_index`` and the ``sample_index`` of its block."""
+    return number_by_time(tracks).with_columns({"sample_index": block_number("point_index", sample_size)})
 
 
 def summarise_blocks(points: Groups, keys: tuple[str, ...] = BLOCK_KEY, **measures: Column) -> DataFrame:

@@ -9,62 +9,62 @@ from pyspark.sql import functions as F
 
 from trackspark.functions.geo import ecef
 from trackspark.functions.times import UNDATED_DAY, to_timestamp
-from trackspark.operators.fill import fill_carry, fill_linear
+from trackspark.operators import fill
 from trackspark.operators.groups import Groups
 from trackspark.operators.reports import conform, first_reports, parsed, repeat_key
 from trackspark.operators.scans import Scan, first_known, greatest, group_size, position
 from trackspark.options import STANDARD, FeatureOptions
 from trackspark.schema import NUMERIC_FIELDS, REPORT_FIELDS, TEXT_FIELDS, UNKNOWN
 
+_FILL_METHODS = {"linear": fill.linear, "carry": fill.carry}
+
 
 def raw_tracks(reports: DataFrame, fields: Sequence[str]) -> Groups:
     """The reports that name an aircraft, grouped by it and narrowed to ``fields``."""
     return Groups.of(conform(reports, fields).where("aircraft_id IS NOT NULL"), "aircraft_id")
 
 
-def filled_tracks(reports: DataFrame, options: FeatureOptions, fields: Sequence[str]) -> Groups:
+def filled_tracks(
+    reports: DataFrame, options: FeatureOptions, fields: Sequence[str], flagged: Sequence[str] = ()
+) -> Groups:
     """The typed reports of every accepted track, with gaps filled in arrival order.
 
     Only ``fields`` are read and filled, and ``x``, ``y`` and ``z`` are added when they include the position. Each
-    numeric field has a ``<field>_reported`` flag that is false where its value was missing, and ``track_rows`` is the
-    length of the report's track.
+    of the ``flagged`` fields gets a column ``<field>_reported`` that is false where its value was missing, and
+    ``track_rows`` is the length of the report's track.
     """
     numeric = [name for name in fields if name in NUMERIC_FIELDS]
     text = [name for name in fields if name in TEXT_FIELDS]
-    tracks = (
+    typed = (
         raw_tracks(reports, fields)
+        .ordered_by("seq")
         .map(first_reports, options.dedup_by_date)
         .with_columns({"dated": F.isnotnull("report_date"), "report_date": F.nvl("report_date", F.lit(UNDATED_DAY))})
         .with_columns(parsed(numeric))
+        .with_columns({f"{name}_reported": F.isnotnull(name) for name in flagged})
         .drop("report_date", "report_time")
-        .staged()
-        .ordered_by("seq")
-        .scan(
-            arrival_index=position(),
-            track_rows=group_size(),
-            track_dated=greatest("dated"),
-            **{f"first_{name}": first_known(name) for name in text},
-        )
-        .where((F.col("track_rows") >= options.min_rows) & (F.col("track_dated") | options.keep_undated))
+    )
+    track_facts = {"track_rows": group_size(), "track_dated": greatest("dated")}
+    track_facts |= {f"first_{name}": first_known(name) for name in text}
+    filled = (
+        fill.fill_gaps(typed, map(_FILL_METHODS[options.fill], numeric), **track_facts)
+        .where(f"track_rows >= {options.min_rows} AND (track_dated OR {options.keep_undated})")
         .select(
             "aircraft_id",
             "seq",
-            "arrival_index",
             "track_rows",
             F.expr("if(dated OR NOT track_dated, ts, NULL) AS ts"),
             *numeric,
-            *(F.expr(f"{name} IS NOT NULL AS {name}_reported") for name in numeric),
+            *(f"{name}_reported" for name in flagged),
             *(F.coalesce(name, f"first_{name}", F.lit(UNKNOWN)).alias(name) for name in text),
         )
     )
-    filled = fill_linear(tracks, numeric, "arrival_index") if options.fill == "linear" else fill_carry(tracks, numeric)
-    filled = filled.drop("arrival_index")
     return filled.with_columns(ecef(F.col("lat"), F.col("lon"))) if {"lat", "lon"} <= set(fields) else filled
 
 
 def number_by_time(tracks: Groups, **more_scans: Scan) -> Groups:
     """Add ``point_index``, from 0 by ``ts`` with untimed rows last and ties in arrival order, and further scans."""
-    in_time_order = tracks.staged().with_columns({"untimed": F.isnull("ts")}).ordered_by("untimed", "ts", "seq")
+    in_time_order = tracks.with_columns({"untimed": F.isnull("ts")}).ordered_by("untimed", "ts", "seq")
     return in_time_order.scan(point_index=position(), **more_scans)
 
 
@@ -102,6 +102,7 @@ def order_by_best_clock(reports: DataFrame) -> DataFrame:
     has_timestamps, has_times = F.isnotnull("last_ts"), F.isnotnull("last_clock")
     tracks = (
         raw_tracks(reports, ())
+        .ordered_by("seq")
         .map(first_reports)
         .select(
             "aircraft_id",
@@ -109,8 +110,6 @@ def order_by_best_clock(reports: DataFrame) -> DataFrame:
             to_timestamp(F.col("report_date"), time).alias("ts"),
             to_timestamp(F.lit(UNDATED_DAY), time).alias("clock"),
         )
-        .staged()
-        .ordered_by("seq")
         .scan(last_ts=greatest("ts"), last_clock=greatest("clock"))
         .select(
             "aircraft_id",

@@ -1,8 +1,12 @@
-"""Ways to fill the gaps in numeric columns of ordered tracks. Known values never change."""
+"""Ways to fill the gaps in the numeric columns of ordered tracks. Known values never change.
+
+A method is a function from a column's name to a :class:`Fill`.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,56 +14,50 @@ from pyspark.sql import functions as F
 from trackspark.functions.geo import wrap_angle
 from trackspark.functions.times import seconds_between
 from trackspark.operators.groups import Groups
-from trackspark.operators.scans import first_known, following, previous
+from trackspark.operators.scans import Scan, first_known, following, gap_ends, position, previous
 
-Estimate = Callable[[str, Column, Column], Column]
 
+class Fill(NamedTuple):
+    """The ``estimate`` for the nulls of one ``column``, and the ``scans`` whose results it uses."""
 
-def _fill(tracks: Groups, columns: Sequence[str], axis: str, estimate: Estimate) -> Groups:
-    """Replace nulls by ``estimate(name, before, after)``; the last two are the nearest known ``(at, value)``."""
-    if not columns:
-        return tracks
-    anchors, neighbours, filled = {}, {}, {}
-    for name in columns:
-        known, before, after = f"{name}_known", f"{name}_before", f"{name}_after"
-        anchors[known] = F.expr(f"if(`{name}` IS NULL, NULL, named_struct('at', `{axis}`, 'value', `{name}`))")
-        neighbours |= {before: previous(known), after: following(known)}
-        filled[name] = F.coalesce(name, estimate(name, F.col(before), F.col(after)))
-    return tracks.with_columns(anchors).scan(**neighbours).with_columns(filled).drop(*anchors, *neighbours)
+    column: str
+    scans: Mapping[str, Scan]
+    estimate: Column
 
 
-def fill_linear(tracks: Groups, columns: Sequence[str], axis: str) -> Groups:
-    """Interpolate along the numeric column ``axis``. Nulls at either end take the nearest known value."""
+def fill_gaps(tracks: Groups, fills: Iterable[Fill], **more_scans: Scan) -> Groups:
+    """Apply the fills, and add the further scans, in one pass over the tracks in their current order."""
+    fills = list(fills)
+    neighbours = {name: scan for fill in fills for name, scan in fill.scans.items()}
+    filled = {fill.column: F.coalesce(fill.column, fill.estimate) for fill in fills}
+    return tracks.scan(**neighbours, **more_scans).with_columns(filled).drop(*neighbours)
 
-    def estimate(name: str, before: Column, after: Column) -> Column:
-        slope = (after["value"] - before["value"]) / (after["at"] - before["at"])
-        return F.coalesce(slope * (F.col(axis) - before["at"]) + before["value"], before["value"], after["value"])
 
-    return _fill(tracks, columns, axis, estimate)
+def linear(column: str) -> Fill:
+    """Interpolate by row position. Nulls at either end of a track take the nearest known value."""
+    before, after = f"{column}_before", f"{column}_after"
+    slope = f"({after}.value - {before}.value) / ({after}.at - {before}.at)"
+    estimate = f"coalesce({slope} * (row_index - {before}.at) + {before}.value, {before}.value, {after}.value)"
+    gap_start, gap_end = gap_ends(column)
+    return Fill(column, {"row_index": position(), before: gap_start, after: gap_end}, F.expr(estimate))
 
 
-def fill_carry(tracks: Groups, columns: Sequence[str]) -> Groups:
-    """Repeat the last known value. Nulls at the start take the first known one."""
-    if not columns:
-        return tracks
-    known = {f"{name}_before": previous(name) for name in columns}
-    known |= {f"{name}_first": first_known(name) for name in columns}
-    filled = {name: F.coalesce(name, f"{name}_before", f"{name}_first") for name in columns}
-    return tracks.scan(**known).with_columns(filled).drop(*known)
+def carry(column: str) -> Fill:
+    """Repeat the last known value. Nulls at the start of a track take the first known one."""
+    known = {f"{column}_before": previous(column), f"{column}_first": first_known(column)}
+    return Fill(column, known, F.coalesce(*known))
 
 
-def fill_by_time(tracks: Groups, columns: Sequence[str], max_gap_s: float, angles: Mapping[str, float]) -> Groups:
+def by_time(column: str, max_gap_s: float, lowest_angle: float | None = None) -> Fill:
     """Interpolate by elapsed ``ts``, but only between known values at most ``max_gap_s`` apart.
 
-    ``angles`` maps each circular column to the lowest value of its range; these move along the shorter arc.
+    With ``lowest_angle``, the column holds degrees: it moves along the shorter arc and stays in the range from there.
     """
-
-    def estimate(name: str, before: Column, after: Column) -> Column:
-        gap = seconds_between(before["at"], after["at"])
-        share = seconds_between(before["at"], F.col("ts")) / gap
-        change = after["value"] - before["value"]
-        if name in angles:
-            return F.when(gap <= max_gap_s, wrap_angle(before["value"] + wrap_angle(change) * share, angles[name]))
-        return F.when(gap <= max_gap_s, before["value"] + change * share)
-
-    return _fill(tracks, columns, "ts", estimate)
+    known = f"if({column} IS NULL, NULL, named_struct('ts', ts, 'value', {column}))"
+    ends = {f"{column}_before": previous(known), f"{column}_after": following(known)}
+    before, after = ends
+    start, gap = F.col(f"{before}.value"), seconds_between(F.col(f"{before}.ts"), F.col(f"{after}.ts"))
+    change, share = F.col(f"{after}.value") - start, seconds_between(F.col(f"{before}.ts"), F.col("ts")) / gap
+    if lowest_angle is None:
+        return Fill(column, ends, F.when(gap <= max_gap_s, start + change * share))
+    return Fill(column, ends, F.when(gap <= max_gap_s, wrap_angle(start + wrap_angle(change) * share, lowest_angle)))

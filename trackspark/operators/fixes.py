@@ -13,9 +13,8 @@ from trackspark.operators.cleaning import raw_tracks
 from trackspark.operators.groups import Groups
 from trackspark.operators.reports import keep_first, numbers, parsed, with_columns_once
 from trackspark.operators.scans import previous
-from trackspark.schema import REPORT_FIELDS
+from trackspark.schema import POSITION_FIELDS, REPORT_FIELDS
 
-POSITION_FIELDS = ("lat", "lon")
 GRID_SECONDS = 10
 MAX_RESAMPLED_GAP_S = 60
 MAX_PLAUSIBLE_SPEED_M_S = 1000.0
@@ -57,12 +56,14 @@ def set_aside(reports: DataFrame, fixes: DataFrame) -> DataFrame:
 
 def fix_tracks(reports: DataFrame, fields: Sequence[str] = ()) -> Groups:
     """Each aircraft's fixes, with the position and ``fields``, ready for scans in time order."""
-    return raw_tracks(reports, (*POSITION_FIELDS, *fields)).map(to_fixes).drop("seq").staged().ordered_by("ts")
+    usable = raw_tracks(reports, (*POSITION_FIELDS, *fields)).map(usable_reports)
+    return usable.ordered_by("ts").map(first_per_instant).drop("seq")
 
 
 def with_previous_point(tracks: Groups) -> Groups:
-    """Add ``previous_ts`` and ``previous_x`` to ``previous_z`` to ordered points."""
-    return tracks.scan(**{f"previous_{name}": previous(name) for name in ("ts", *AXES)})
+    """Reduce ordered points to their time and coordinates, and add the same of the point before as ``previous_*``."""
+    names = ("ts", *AXES)
+    return tracks.select("aircraft_id", *names).scan(**{f"previous_{name}": previous(name) for name in names})
 
 
 def find_jumps(reports: DataFrame, max_speed: float = MAX_PLAUSIBLE_SPEED_M_S) -> DataFrame:
@@ -75,7 +76,7 @@ def find_jumps(reports: DataFrame, max_speed: float = MAX_PLAUSIBLE_SPEED_M_S) -
         seconds_between(F.col("previous_ts"), F.col("ts")).alias("elapsed"),
         norm(F.col(axis) - F.col(f"previous_{axis}") for axis in AXES).alias("step_m"),
     )
-    return steps.withColumn("implied_speed", F.col("step_m") / F.col("elapsed")).where(F.col("implied_speed") > max_speed)
+    return steps.selectExpr("*", "step_m / elapsed AS implied_speed").where(F.col("implied_speed") > max_speed)
 
 
 def resample(reports: DataFrame, step_s: int = GRID_SECONDS, max_gap_s: int = MAX_RESAMPLED_GAP_S) -> DataFrame:

@@ -12,15 +12,14 @@ Both kinds give the same results, and the hot branch is left out of the plan whe
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from trackspark.operators.scans import Scan
+from trackspark.operators.scans import ROW, ROWS_BEFORE, Scan
 from trackspark.scratch import stage_table
 from trackspark.session import task_count
 
@@ -31,48 +30,48 @@ NEVER_HOT_ROWS = 100_000
 ALWAYS_HOT_ROWS = 5_000_000
 
 _MAX_HOT_GROUPS = 20_000
-_SLICES_PER_TASK = 8
-_MAX_SLICES = 32_768
-_SAMPLES_PER_SLICE = 32
-_MAX_BROADCAST_SUMMARIES = 50_000
+_TASKS_PER_CORE = 4
+_SLICES_PER_TASK = 16
+_MAX_SLICES = 65_536
+_SAMPLES_PER_SLICE = 16
 
-_SLICE, _SORT_KEY = "_slice", "_sort_key"
+_SLICE, _IS_LAST = "_slice", "_is_last"
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
 class Groups:
-    """The rows of a table, grouped by non-null ``keys``: ``whole`` holds ordinary groups, ``sliced`` hot ones."""
+    """The rows of a table, grouped by non-null ``keys``: ``whole`` holds ordinary groups and ``hot`` the others."""
 
     keys: tuple[str, ...]
     whole: DataFrame
-    sliced: DataFrame | None = None
-    hot_sizes: tuple[int, ...] = ()
+    hot: DataFrame | None = None
+    n_hot_rows: int = 0
     order: tuple[str, ...] = ()
-    subdivided: bool = False
+    slice_number: Column | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: str) -> Groups:
         """Group ``rows``, which are read more than once and so should be a table or a checkpoint."""
-        key_hash = F.xxhash64(*keys)
-        hot = _hot_groups(rows, key_hash)
+        large = _large_groups(rows, keys)
+        limit = _hot_limit(rows) if large else 0
+        hot = {key_hash: size for key_hash, size in large.items() if size > limit}
+        largest_whole = next((key_hash for key_hash in large if key_hash not in hot), None)
         if not hot:
-            return cls(keys, rows.repartition(*keys))
-        is_hot = key_hash.isin(list(hot))
-        return cls(keys, rows.where(~is_hot).repartition(*keys), rows.where(is_hot), tuple(hot.values()))
+            return cls(keys, _shuffle(rows, keys, largest_whole))
+        is_hot = F.hash(*keys).isin(list(hot))
+        return cls(keys, _shuffle(rows.where(~is_hot), keys, largest_whole), rows.where(is_hot), sum(hot.values()))
 
     def map(self, step: Callable[..., DataFrame], *args, **kwargs) -> Groups:
         """Apply a step that works on single rows, pre-aggregates, or works on parts of bounded size."""
-        sliced = None if self.sliced is None else step(self.sliced, *args, **kwargs)
-        return replace(self, whole=step(self.whole, *args, **kwargs), sliced=sliced)
+        hot = None if self.hot is None else step(self.hot, *args, **kwargs)
+        return replace(self, whole=step(self.whole, *args, **kwargs), hot=hot)
 
     def where(self, condition: Column | str) -> Groups:
         return self.map(lambda rows: rows.where(condition))
 
     def select(self, *columns: Column | str) -> Groups:
-        if self.sliced is None or not self.order:
-            return self.map(lambda rows: rows.select(*columns))
-        return replace(self, whole=self.whole.select(*columns), sliced=self.sliced.select(*columns, _SLICE))
+        return self.map(lambda rows: rows.select(*columns))
 
     def with_columns(self, columns: Mapping[str, Column]) -> Groups:
         return self.map(lambda rows: rows.withColumns(dict(columns)))
@@ -80,57 +79,57 @@ class Groups:
     def drop(self, *names: str) -> Groups:
         return self.map(lambda rows: rows.drop(*names))
 
-    def within(self, *more_keys: str) -> Groups:
-        """Let later scans start afresh for each value of further keys. The order stays."""
-        return replace(self, keys=(*self.keys, *more_keys), subdivided=True)
+    def ordered_by(self, *order: str) -> Groups:
+        """Set the ascending order for later scans, by which time it must have no ties within a group.
 
-    def staged(self) -> Groups:
-        """Store the hot rows. Every scan reads them twice, so this is worth doing after expensive steps."""
-        return self if self.sliced is None else replace(self, sliced=stage_table(self.sliced))
+        This samples the hot rows, so it is best done before a step that shuffles them.
+        """
+        slice_number = None if self.hot is None else _slice_number(self.hot, order, self.n_hot_rows)
+        return replace(self, order=order, slice_number=slice_number)
 
-    def ordered_by(self, *order: str) -> Groups:
-        """Set the ascending order for later scans. It must have no ties in a group, and its first column no nulls."""
-        if self.sliced is None:
-            return replace(self, order=order)
-        return replace(self, order=order, sliced=_cut(self.sliced, order, self._slice_count(), sum(self.hot_sizes)))
+    def within(self, *more_keys: str) -> Groups:
+        """Let later scans start afresh for each value of further keys. The order stays."""
+        return replace(self, keys=(*self.keys, *more_keys))
 
     def scan(self, **scans: Scan) -> Groups:
         """Add one column per keyword, computed over each group in the current order."""
         if not self.order:
             raise ValueError("call ordered_by() before scan()")
-        window = Window.partitionBy(*self.keys).orderBy(*self.order)
-        whole = self.whole.withColumns({name: scan.within(scan.column, window) for name, scan in scans.items()})
-        return replace(self, whole=whole, sliced=None if self.sliced is None else self._scan_slices(self.sliced, scans))
+        whole = _scan_within(self.whole, _window(self.keys, self.order), scans).drop(ROW)
+        return replace(self, whole=whole, hot=None if self.hot is None else self._scan_slices(scans))
 
-    def aggregate(self, by: tuple[str, ...], **measures: Column) -> DataFrame:
+    def aggregate(self, by: Sequence[str], **measures: Column) -> DataFrame:
         """One row per value of ``by``. It should include the keys, so that ordinary groups need no new shuffle."""
         aggregates = [measure.alias(name) for name, measure in measures.items()]
         return self.map(lambda rows: rows.groupBy(*by).agg(*aggregates)).rows()
 
     def rows(self) -> DataFrame:
         """All rows as one DataFrame."""
-        return self.whole if self.sliced is None else self.whole.unionByName(self.sliced.drop(_SLICE))
-
-    def _slice_count(self) -> int:
-        return min(_SLICES_PER_TASK * task_count(self.whole.sparkSession), _MAX_SLICES)
-
-    def _scan_slices(self, rows: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
-        slice_key = [*self.keys, _SLICE]
-        carried = {f"_carried_{name}": scan for name, scan in scans.items()}
-        sort_key = _sort_key(self.order)
-        summaries = rows.groupBy(*slice_key).agg(
-            *(scan.summary(scan.column, sort_key).alias(name) for name, scan in carried.items())
+        return self.whole if self.hot is None else self.whole.unionByName(self.hot)
+
+    def _scan_slices(self, scans: Mapping[str, Scan]) -> DataFrame:
+        slice_key = [_SLICE, *self.keys]
+        one_slice, all_slices = _window(slice_key, self.order), _window(self.keys, [_SLICE])
+        is_last = Scan("lead(false, 1, true) OVER ({window})")
+        sliced = self.hot.withColumn(_SLICE, self.slice_number).repartition(*slice_key)
+        rows = stage_table(_scan_within(sliced, one_slice, {**scans, _IS_LAST: is_last}))
+
+        summaries = (
+            rows.where(f"{ROW} = 0 OR {_IS_LAST}")
+            .groupBy(*slice_key)
+            .agg(
+                F.expr(f"max({ROW}) + 1 AS _n_rows"),
+                *(F.expr(f"{scan.summary.format(own=name)} AS {name}") for name, scan in scans.items()),
+            )
+            .selectExpr("*", f"sum(_n_rows) OVER ({all_slices}) - _n_rows AS {ROWS_BEFORE}")
         )
-        all_slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        received = summaries.withColumns({name: scan.across(name, all_slices) for name, scan in carried.items()})
-        if not self.subdivided and len(self.hot_sizes) * self._slice_count() <= _MAX_BROADCAST_SUMMARIES:
-            received = F.broadcast(received)
-        one_slice = Window.partitionBy(*slice_key).orderBy(*self.order)
-        results = {
-            name: scan.merge(scan.within(scan.column, one_slice), F.col(carried_name))
-            for name, (carried_name, scan) in zip(scans, carried.items())
-        }
-        return rows.join(received, slice_key, "left").withColumns(results).drop(*carried)
+        received = {name: f"_received_{name}" for name in scans}
+        across = (f"{scans[name].across.format(summary=name, window=all_slices)} AS {received[name]}" for name in scans)
+        # As a stored table the summaries have a known size, which Spark checks before it broadcasts them.
+        carried = stage_table(summaries.selectExpr(*slice_key, ROWS_BEFORE, *across))
+        merged = {name: F.expr(scan.merge.format(own=name, received=received[name])) for name, scan in scans.items()}
+        helpers = (_SLICE, _IS_LAST, ROW, ROWS_BEFORE, *received.values())
+        return rows.join(carried, slice_key, "left").withColumns(merged).drop(*helpers)
 
 
 def scan_table(rows: DataFrame, *order: str, **scans: Scan) -> DataFrame:
@@ -139,42 +138,62 @@ def scan_table(rows: DataFrame, *order: str, **scans: Scan) -> DataFrame:
     return table.ordered_by(*order).scan(**scans).rows().drop("_table")
 
 
-def _hot_groups(rows: DataFrame, key_hash: Column) -> dict[int, int]:
-    """The row count of each hot group, by the hash of its key, from one pre-aggregated pass over the key columns.
+def _large_groups(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The size of each group that could be hot, by the hash of its key and largest first, from one counting pass.
 
-    Only the largest ``_MAX_HOT_GROUPS`` are returned. Any further one holds less than that fraction of the table and
-    is processed whole, with the same result.
+    At most ``_MAX_HOT_GROUPS`` are returned. Any further group holds less than that fraction of the table and is
+    processed whole, with the same result.
     """
+    least = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(NEVER_HOT_ROWS)))
+    sizes = rows.groupBy(F.hash(*keys).alias("key_hash")).count().where(f"count > {least}")
+    return dict(sizes.orderBy(F.desc("count"), "key_hash").take(_MAX_HOT_GROUPS))
+
+
+def _hot_limit(rows: DataFrame) -> float:
     spark = rows.sparkSession
-    fixed_limit = spark.conf.get(HOT_ROWS_SETTING, None)
-    sizes = rows.groupBy(key_hash.alias("key_hash")).count()
-    large = sizes.where(F.col("count") > int(fixed_limit or NEVER_HOT_ROWS))
-    candidates = dict(large.orderBy(F.desc("count"), "key_hash").take(_MAX_HOT_GROUPS))
-    if fixed_limit or not candidates:
-        return candidates
-    limit = min(rows.count() / spark.sparkContext.defaultParallelism, ALWAYS_HOT_ROWS)
-    return {key: size for key, size in candidates.items() if size > limit}
+    configured = spark.conf.get(HOT_ROWS_SETTING, None)
+    return int(configured) if configured else min(rows.count() / spark.sparkContext.defaultParallelism, ALWAYS_HOT_ROWS)
 
 
-def _sort_key(order: tuple[str, ...]) -> Column:
-    return F.col(order[0]) if len(order) == 1 else F.struct(*order)
+def _shuffle(rows: DataFrame, keys: Sequence[str], largest_hash: int | None) -> DataFrame:
+    """Partition by key.
+
+    With few partitions per core, one large group would make its task end long after the others. There are more
+    partitions in that case, in a number that puts the group into one of the first to start.
+    """
+    spark = rows.sparkSession
+    enough = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    if largest_hash is None or task_count(spark) >= enough:
+        return rows.repartition(*keys)
+    return rows.repartition(min(range(enough, enough * 3 // 2), key=lambda count: largest_hash % count), *keys)
 
 
-def _cut(rows: DataFrame, order: tuple[str, ...], n_slices: int, n_rows: int) -> DataFrame:
-    """Give each row a slice number below ``n_slices`` that never decreases along ``order``.
+def _slice_number(rows: DataFrame, order: Sequence[str], n_rows: int) -> Column:
+    """An expression that never decreases along ``order`` and cuts a table of at most ``n_rows`` into even slices.
 
-    The cuts are quantiles of a fixed-size sample, so bursts and gaps in the sort key don't unbalance the slices. They
+    The cuts are quantiles of a sample of fixed size, so bursts and gaps in the order don't unbalance the slices. They
     enter the plan as a constant: a task that is run again after an executor is lost puts each row in the same slice.
     """
-    rows = rows.withColumns({_SORT_KEY: _sort_key(order), _SLICE: F.lit(0)})
-    sample = rows.select(_SORT_KEY).sample(min(1.0, _SAMPLES_PER_SLICE * n_slices / n_rows), seed=0)
+    n_slices = min(_SLICES_PER_TASK * task_count(rows.sparkSession), _MAX_SLICES)
+    sort_key = F.col(order[0]) if len(order) == 1 else F.struct(*order)
+    keys = rows.select(sort_key.alias("key"))
+    sample = keys.sample(min(1.0, _SAMPLES_PER_SLICE * n_slices / n_rows), seed=0)
     quantiles = F.expr(f"filter(keys, (key, i) -> i > 0 AND i % greatest(ceil(size(keys) / {n_slices}), 3) = 0)")
-    sorted_sample = sample.agg(F.sort_array(F.collect_list(_SORT_KEY)).alias("keys"))
-    cuts_json = sorted_sample.select(F.to_json(quantiles, _JSON_OPTIONS)).first()[0]
-    cuts = F.from_json(F.lit(cuts_json), ArrayType(rows.schema[_SORT_KEY].dataType), _JSON_OPTIONS)
-    # A binary search with one projection per step, which stays inside generated code.
-    current, sort_key = F.col(_SLICE), F.col(_SORT_KEY)
-    for bit in reversed(range(math.ceil(math.log2(n_slices)))):
-        further = current + 2**bit
-        rows = rows.withColumn(_SLICE, F.when(F.try_element_at(cuts, further) <= sort_key, further).otherwise(current))
-    return rows.drop(_SORT_KEY)
+    in_order = sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    as_json = in_order.select(F.to_json(quantiles, _JSON_OPTIONS)).first()[0]
+    cuts = F.from_json(F.lit(as_json), ArrayType(keys.schema["key"].dataType), _JSON_OPTIONS)
+
+    def binary_search_step(passed: Column, step: Column) -> Column:
+        return F.when(F.try_element_at(cuts, passed + step) <= sort_key, passed + step).otherwise(passed)
+
+    steps = [2**bit for bit in reversed(range((n_slices - 1).bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), binary_search_step)
+
+
+def _window(keys: Sequence[str], order: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
+
+
+def _scan_within(rows: DataFrame, window: str, scans: Mapping[str, Scan]) -> DataFrame:
+    numbered = rows.selectExpr("*", f"bigint(row_number() OVER ({window})) - 1 AS {ROW}")
+    return numbered.selectExpr("*", *(f"{scan.within.format(window=window)} AS {name}" for name, scan in scans.items()))

@@ -10,6 +10,9 @@ from trackspark.operators.groups import scan_table
 from trackspark.operators.scans import position
 from trackspark.schema import AIRCRAFT_TYPE, BLOCK_KEY, LABEL_COLUMNS, UNKNOWN, require_columns
 from trackspark.scratch import checkpoint
+from trackspark.sources.tables import small_table
+
+MAX_LOCAL_TYPES = 10_000
 
 _CLASH_SUFFIX = "_db"
 _ADDED_LATER = ("type_code", "median_duration")
@@ -45,21 +48,29 @@ def with_placeholder_labels(blocks: DataFrame) -> DataFrame:
     return blocks.withColumns({**labels, "type_code": F.lit(1).cast("long")})
 
 
-def number_types(types: DataFrame, order: str, name: str = "type_code", first_code: int = 1) -> DataFrame:
-    """Add consecutive codes, by ``order``, to a table with one row per type."""
-    return scan_table(types, order, **{name: position()}).withColumn(name, F.col(name) + first_code)
+def number_types(types: DataFrame, order: str, first_code: int = 1, max_local: int = MAX_LOCAL_TYPES) -> DataFrame:
+    """A dictionary of consecutive ``type_code`` values, by ``order``, for a table with one row per type.
+
+    Real fleets have a few dozen types, which become a constant table. Beyond ``max_local``, numbering is distributed.
+    """
+    head = types.orderBy(order).select(AIRCRAFT_TYPE).take(max_local + 1)
+    if len(head) <= max_local:
+        codes = [(name, code) for code, (name,) in enumerate(head, start=first_code)]
+        return small_table(types.sparkSession, codes, f"{AIRCRAFT_TYPE} string, type_code bigint")
+    numbered = scan_table(checkpoint(types), order, number=position())
+    return numbered.select(AIRCRAFT_TYPE, (F.col("number") + first_code).alias("type_code"))
 
 
 def type_codes(labelled: DataFrame) -> DataFrame:
     """The code of each type, from 1 in order of first appearance by aircraft, block and registry row."""
     types = labelled.groupBy(AIRCRAFT_TYPE).agg(F.min(F.struct(*BLOCK_KEY, "reg_seq")).alias("first_seen"))
-    return number_types(checkpoint(types), "first_seen").drop("first_seen")
+    return number_types(types, "first_seen")
 
 
 def extend_type_codes(codes: DataFrame, labelled: DataFrame) -> DataFrame:
     """Keep all existing codes, and give the new types of ``labelled`` the next ones in alphabetical order."""
     highest = codes.agg(F.max("type_code")).first()[0] or 0
-    new_types = checkpoint(labelled.select(AIRCRAFT_TYPE).distinct().join(codes, AIRCRAFT_TYPE, "left_anti"))
+    new_types = labelled.select(AIRCRAFT_TYPE).distinct().join(codes, AIRCRAFT_TYPE, "left_anti")
     return codes.unionByName(number_types(new_types, AIRCRAFT_TYPE, first_code=highest + 1))
 
 

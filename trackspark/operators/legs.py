@@ -16,12 +16,12 @@ from trackspark.operators.blocks import (
     summarise_blocks,
     turn_since_known,
 )
-from trackspark.operators.fixes import POSITION_FIELDS, fix_tracks, to_fixes
+from trackspark.operators.fixes import fix_tracks, to_fixes
 from trackspark.operators.groups import Groups
 from trackspark.operators.reports import conform
 from trackspark.operators.scans import position, previous, running_sum
 from trackspark.options import STANDARD
-from trackspark.schema import LEG_KEY
+from trackspark.schema import LEG_KEY, POSITION_FIELDS
 
 MAX_SILENCE_S = 600
 SPELL_KEY = ("aircraft_id", "spell")
@@ -41,7 +41,7 @@ def number_legs(tracks: Groups, max_silence_s: int = MAX_SILENCE_S, start: str =
 
 def leg_fixes(reports: DataFrame, fields: Sequence[str] = (), max_silence_s: int = MAX_SILENCE_S) -> Groups:
     """Fixes with their ``leg_index``, ready for scans that stay inside a leg."""
-    return number_legs(fix_tracks(reports, fields), max_silence_s).staged().within("leg_index")
+    return number_legs(fix_tracks(reports, fields), max_silence_s).within("leg_index")
 
 
 def spell_fixes(reports: DataFrame, max_silence_s: int = MAX_SILENCE_S) -> DataFrame:

@@ -1,10 +1,14 @@
-"""Exact medians per key that never hold a hot key's values in one task."""
+"""Exact medians per key, the midpoint for an even count, that never hold a hot key's values in one task.
+
+Ordinary keys use Spark's ``percentile``, which gathers a key's distinct values in memory. For hot keys, equal values
+are counted and a running sum of the counts over slices finds the one or two values in the middle.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackspark.operators.groups import Groups
@@ -12,18 +16,29 @@ from trackspark.operators.scans import running_sum, total
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str, weight: str | None = None) -> DataFrame:
-    """One row per key that has a non-null ``value``, with the median as ``name``; the midpoint for an even count.
+    """One row per key that has a non-null ``value``, with its median as ``name``. A row counts ``weight`` times."""
+    copies = F.col(weight) if weight else F.lit(1)
+    groups = Groups.of(rows.where(F.isnotnull(value)), *keys)
+    ordinary = groups.whole.groupBy(*keys).agg(F.percentile(value, 0.5, copies).alias(name))
+    return ordinary if groups.hot is None else ordinary.union(_hot_medians(groups, value, name, copies))
+
+
+def with_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the median of ``value`` over each row's key as ``name``."""
+    groups = Groups.of(rows, *keys)
+    ordinary = groups.whole.withColumn(name, F.median(value).over(Window.partitionBy(*keys)))
+    if groups.hot is None:
+        return ordinary
+    # There is one median per hot group, and Groups bounds their number.
+    medians = F.broadcast(_hot_medians(groups.where(F.isnotnull(value)), value, name, F.lit(1)))
+    return ordinary.unionByName(groups.hot.join(medians, list(keys), "left"))
+
 
-    Equal values are counted first, each row ``weight`` times. A running sum of the counts then finds the one or two
-    values in the middle, where Spark's ``median`` would gather them all. ``rows`` should be a table or a checkpoint.
-    """
-    copies = (F.sum(weight) if weight else F.count("*")).alias("copies")
+def _hot_medians(groups: Groups, value: str, name: str, copies: Column) -> DataFrame:
     middle = (
-        Groups.of(rows.where(F.isnotnull(value)), *keys)
-        .map(lambda part: part.groupBy(*keys, value).agg(copies))
-        .staged()
-        .ordered_by(value)
+        groups.ordered_by(value)
+        .map(lambda rows: rows.groupBy(*groups.keys, value).agg(F.sum(copies).alias("copies")))
         .scan(through=running_sum("copies"), n_values=total("copies"))
         .where("n_values BETWEEN 2 * (through - copies) AND 2 * through")
     )
-    return middle.aggregate(tuple(keys), **{name: F.min(value) / 2 + F.max(value) / 2})
+    return middle.hot.groupBy(*groups.keys).agg((F.min(value) / 2 + F.max(value) / 2).alias(name))

@@ -22,6 +22,7 @@ from trackspark.operators.groups import scan_table
 from trackspark.operators.scans import position
 from trackspark.schema import BLOCK_KEY
 from trackspark.scratch import checkpoint
+from trackspark.session import task_count
 
 CELL_POINTS = 256
 
@@ -35,23 +36,26 @@ def nearest_blocks(points: DataFrame, axes: Sequence[str], k: int, cell_points:
     """For each block the ``k`` nearest blocks of other aircraft, by Euclidean distance over standardised ``axes``."""
     axes = list(axes)
     points = checkpoint(points.select(*BLOCK_KEY, *axes, _z_order(axes).alias("z_order")))
-    cell_size = max(cell_points, math.ceil(points.count() / _MAX_CELLS))
+    spark, n_points = points.sparkSession, points.count()
+    cell_size = max(cell_points, math.ceil(n_points / _MAX_CELLS))
+    # The rows are narrow but costly, so the number of tasks is fixed here instead of following their size.
+    n_tasks = min(n_points // cell_size + 1, task_count(spark))
     ranked = scan_table(points, "z_order", *BLOCK_KEY, rank=position())
     cells = checkpoint(ranked.select(*BLOCK_KEY, *axes, block_number("rank", cell_size).alias("cell")))
 
     # There are at most _MAX_CELLS boxes, however many blocks there are.
     corners = (pick(axis).alias(f"{side}_{axis}") for side, pick in (("low", F.min), ("high", F.max)) for axis in axes)
     sole_owner = F.when(F.min("aircraft_id") == F.max("aircraft_id"), F.min("aircraft_id")).alias("sole_owner")
-    boxes = points.sparkSession.sparkContext.broadcast(cells.groupBy("cell").agg(sole_owner, *corners).toArrow().to_pandas())
+    boxes = spark.sparkContext.broadcast(cells.groupBy("cell").agg(sole_owner, *corners).toArrow().to_pandas())
 
-    visits = cells.groupBy("cell").applyInPandas(
-        lambda cell: _plan_visits(cell, boxes.value, axes, k), cells.withColumn("host", F.col("cell")).schema
-    )
+    with_host = cells.withColumn("host", F.col("cell"))
+    by_cell = cells.repartition(n_tasks, "cell").groupBy("cell")
+    visits = by_cell.applyInPandas(lambda cell: _plan_visits(cell, boxes.value, axes, k), with_host.schema)
     # A cell that very many blocks visit is copied into several lanes, each with the visitors from a few cells.
     visits = checkpoint(visits.withColumn("lane", block_number("cell", _CELLS_PER_LANE)))
-    hosts = checkpoint(cells.withColumnRenamed("cell", "host").join(visits.select("host", "lane").distinct(), "host"))
-    meetings = visits.groupBy("host", "lane").cogroup(hosts.groupBy("host", "lane"))
-    answers = meetings.applyInPandas(lambda visitors, cell: _answer(visitors, cell, axes, k), _ANSWER)
+    hosts = checkpoint(with_host.join(visits.select("host", "lane").distinct(), "host"))
+    guests, homes = (rows.repartition(n_tasks, "host", "lane").groupBy("host", "lane") for rows in (visits, hosts))
+    answers = guests.cogroup(homes).applyInPandas(lambda visitors, cell: _answer(visitors, cell, axes, k), _ANSWER)
 
     rank = F.row_number().over(Window.partitionBy(*BLOCK_KEY).orderBy("separation", "neighbour_id", "neighbour_index"))
     nearest = answers.withColumn("neighbour_rank", rank).where(F.col("neighbour_rank") <= k)

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackspark.operators.groups import Groups
-from trackspark.operators.medians import exact_medians
+from trackspark.operators.joins import join_skewed
+from trackspark.operators.medians import with_median
 from trackspark.options import STANDARD
 from trackspark.schema import BLOCK_KEY
 from trackspark.scratch import checkpoint, stage_table
@@ -20,8 +21,7 @@ from trackspark.scratch import checkpoint, stage_table
 
 def with_median_duration(blocks: DataFrame, keys: Sequence[str] = ("aircraft_id",)) -> DataFrame:
     """Add each key's exact ``median_duration``. ``blocks`` should be a table or a checkpoint."""
-    medians = exact_medians(blocks, keys, "duration", "median_duration")
-    return blocks.join(medians, list(keys), "left")
+    return with_median(blocks, keys, "duration", "median_duration")
 
 
 def is_overlong(factor: float = STANDARD.outlier_factor) -> Column:
@@ -37,36 +37,37 @@ def drop_overlong(
 
 
 def filter_until_stable(blocks: DataFrame, factor: float = STANDARD.outlier_factor) -> DataFrame:
-    """Repeat the duration filter until it removes nothing, and tell for each block in which round it went.
+    """Repeat the duration filter until it removes nothing, and tell for each block which pass removed it.
 
-    An ordinary aircraft goes through all its rounds inside one task. Hot ones take one distributed pass per round.
+    An ordinary aircraft goes through all its passes inside one task. For hot ones, each pass is distributed.
     """
     tracks = Groups.of(checkpoint(blocks.select(*BLOCK_KEY, "duration")), "aircraft_id")
     schema = "aircraft_id string, sample_index bigint, duration double, removed_in_round int, final_median double"
     settled = tracks.whole.groupBy("aircraft_id").applyInPandas(lambda track: _settle_track(track, factor), schema)
-    return settled if tracks.sliced is None else settled.unionByName(_settle_hot_tracks(tracks.sliced, factor))
+    return settled if tracks.hot is None else settled.unionByName(_settle_hot_tracks(tracks.hot, factor))
 
 
 def _settle_track(blocks: pd.DataFrame, factor: float) -> pd.DataFrame:
     durations = blocks["duration"].to_numpy()
     removed_in = np.zeros(len(durations), dtype=np.int32)
-    for round_no in count(1):
+    for pass_no in count(1):
         median = np.median(durations[removed_in == 0])
         overlong = (removed_in == 0) & (durations > factor * median)
         if not overlong.any():
-            return blocks.assign(removed_in_round=pd.arrays.IntegerArray(removed_in, removed_in == 0), final_median=median)
-        removed_in[overlong] = round_no
+            break
+        removed_in[overlong] = pass_no
+    return blocks.assign(removed_in_round=pd.arrays.IntegerArray(removed_in, removed_in == 0), final_median=median)
 
 
 def _settle_hot_tracks(remaining: DataFrame, factor: float) -> DataFrame:
     outcomes = []
-    for round_no in count(1):
+    for pass_no in count(1):
         judged = stage_table(with_median_duration(remaining))
         overlong = judged.where(is_overlong(factor)).drop("median_duration")
         remaining = judged.where(~is_overlong(factor)).drop("median_duration")
         if overlong.isEmpty():
             break
-        outcomes.append(overlong.withColumn("removed_in_round", F.lit(round_no)))
+        outcomes.append(overlong.withColumn("removed_in_round", F.lit(pass_no)))
     outcomes.append(remaining.withColumn("removed_in_round", F.lit(None).cast("int")))
     medians = judged.groupBy("aircraft_id").agg(F.max("median_duration").alias("final_median"))
     return reduce(DataFrame.unionByName, outcomes).join(medians, "aircraft_id", "left")
@@ -75,9 +76,10 @@ def _settle_hot_tracks(remaining: DataFrame, factor: float) -> DataFrame:
 def approximate_limits(blocks: DataFrame, factor: float = STANDARD.outlier_factor, accuracy: int = 1000) -> DataFrame:
     """Each aircraft's median duration within a rank error of ``1 / accuracy``, its limit, and the blocks under it."""
     durations = checkpoint(blocks.select("aircraft_id", "duration"))
-    medians = durations.groupBy("aircraft_id").agg(F.percentile_approx("duration", 0.5, accuracy).alias("approx_median"))
+    estimate = F.percentile_approx("duration", 0.5, accuracy).alias("approx_median")
     # A sketch depends on the order in which it is merged, so the estimates are fixed before several tasks use them.
-    limited = durations.join(checkpoint(medians), "aircraft_id", "left")
+    medians = checkpoint(durations.groupBy("aircraft_id").agg(estimate))
+    limited = join_skewed(durations, medians, ["aircraft_id"], "left")
     limit = factor * F.col("approx_median")
     return limited.groupBy("aircraft_id").agg(
         F.count("*").alias("n_blocks"),

@@ -64,8 +64,8 @@ def first_reports(reports: DataFrame, by_date: bool = False, order: str = "seq")
     return keep_first(reports.where("aircraft_id IS NOT NULL"), repeat_key(by_date), order)
 
 
-def unseen_reports(reports: DataFrame, seen: DataFrame, order: str = "seq") -> DataFrame:
-    """The first arrivals among ``reports`` that repeat no row of ``seen``."""
+def unseen_reports(reports: DataFrame, seen: DataFrame) -> DataFrame:
+    """The reports that repeat no row of ``seen``."""
     earlier = seen.selectExpr("aircraft_id AS seen_id", "report_time AS seen_time")
     repeats = F.expr("aircraft_id = seen_id AND report_time <=> seen_time")
-    return first_reports(reports, order=order).join(earlier, repeats, "left_anti")
+    return reports.join(earlier, repeats, "left_anti")

@@ -1,122 +1,130 @@
 """Window computations that can be carried from one slice of a long group to the next.
 
-Each scan is an associative fold. Its value on a row is the fold over the row's own slice, merged with the fold of the
-one-row summaries of the other slices. :class:`trackspark.operators.groups.Groups` runs them.
+A scan's value on a row is its result within the row's own slice, merged with what the other slices contribute. That
+contribution can be worked out from just the first and the last row of every slice.
+:class:`trackspark.operators.groups.Groups` runs them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, Window, WindowSpec
-from pyspark.sql import functions as F
+# Columns that every scan may use: a row's number in its slice, from 0, and the number of rows in earlier slices.
+ROW, ROWS_BEFORE = "_row", "_rows_before"
 
-WindowFold = Callable[[str, WindowSpec], Column]
-
-_BEFORE, _THROUGH, _ALL = -1, Window.currentRow, Window.unboundedFollowing
+_BEFORE = "OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+_THROUGH = "OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+_ALL = "OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
 
 
 @dataclass(frozen=True)
 class Scan:
-    """One ordered computation over a group.
+    """One ordered computation over a group, as four SQL expressions.
 
     Attributes:
-        column: The name of the input column.
-        within: The result over an ordered window of rows, given that name.
-        summary: The aggregate that stands for a whole slice, given that name and the sort key.
-        across: What a slice receives from the others, given the name of the summary column.
-        merge: Joins the result within a slice with what the slice receives.
+        within: The result over a ``{window}`` of rows. For a group that is not sliced, this is all there is to do.
+        summary: An aggregate over a slice's first and last row and their ``{own}`` results; it stands for the slice.
+        across: What a slice receives, given each ``{summary}`` in a ``{window}`` of slices.
+        merge: The final result, from a row's ``{own}`` result and what its slice ``{received}``.
     """
 
-    column: str
-    within: WindowFold
-    summary: Callable[[str, Column], Column]
-    across: WindowFold
-    merge: Callable[[Column, Column], Column]
+    within: str
+    summary: str = "0"
+    across: str = "0"
+    merge: str = "{received}"
 
 
 def position() -> Scan:
     """The number of earlier rows."""
-    return Scan("*", _rows_before, _unordered(F.count), _over(F.sum, _BEFORE), _add)
+    return Scan(ROW, merge=f"{ROWS_BEFORE} + {ROW}")
 
 
 def group_size() -> Scan:
     """The number of rows in the group."""
-    return Scan("*", _over(F.count, _ALL), _unordered(F.count), _over(F.sum, _ALL), _received)
-
-
-def running_sum(column: str) -> Scan:
-    """The sum of a column without nulls, up to and including this row."""
-    return Scan(column, _over(F.sum, _THROUGH), _unordered(F.sum), _over(F.sum, _BEFORE), _add)
+    return Scan(f"count(*) {_ALL}", "max({own})", "sum({summary}) " + _ALL)
 
 
 def total(column: str) -> Scan:
     """The sum over the whole group."""
-    return Scan(column, _over(F.sum, _ALL), _unordered(F.sum), _over(F.sum, _ALL), _received)
-
-
-def greatest_before(column: str) -> Scan:
-    """The greatest value on an earlier row."""
-    return Scan(column, _over(F.max, _BEFORE), _unordered(F.max), _over(F.max, _BEFORE), F.greatest)
+    return Scan(f"sum({column}) {_ALL}", "max({own})", "sum({summary}) " + _ALL)
 
 
 def greatest(column: str) -> Scan:
     """The greatest value of the whole group; for a flag, whether any row has it."""
-    return Scan(column, _over(F.max, _ALL), _unordered(F.max), _over(F.max, _ALL), _received)
-
-
-def previous(column: str) -> Scan:
-    """The nearest non-null value on an earlier row."""
-    return Scan(column, _over(_last_value, _BEFORE), _latest, _over(_last_value, _BEFORE), F.coalesce)
-
-
-def following(column: str) -> Scan:
-    """The nearest non-null value on a later row."""
-    return Scan(column, _first_after, _earliest, _first_after, F.coalesce)
+    return Scan(f"max({column}) {_ALL}", "max({own})", "max({summary}) " + _ALL)
 
 
 def first_known(column: str) -> Scan:
     """The first non-null value of the whole group."""
-    return Scan(column, _over(_first_value, _ALL), _earliest, _over(_first_value, _ALL), _received)
+    return Scan(f"first({column}) IGNORE NULLS {_ALL}", "max({own})", "first({summary}) IGNORE NULLS " + _ALL)
 
 
-def _over(aggregate: Callable[[str], Column], last_row: int) -> WindowFold:
-    return lambda name, window: aggregate(name).over(window.rowsBetween(Window.unboundedPreceding, last_row))
+def running_sum(column: str) -> Scan:
+    """The sum of a column without nulls, up to and including this row."""
+    return Scan(
+        within=f"sum({column}) {_THROUGH}",
+        summary=_on_last_row("{own}"),
+        across="sum({summary}) " + _BEFORE,
+        merge="{own} + coalesce({received}, 0)",
+    )
 
 
-def _unordered(aggregate: Callable[[str], Column]) -> Callable[[str, Column], Column]:
-    return lambda name, sort_key: aggregate(name)
+def greatest_before(column: str) -> Scan:
+    """The greatest value on an earlier row."""
+    return Scan(
+        within=f"max({column}) {_BEFORE}",
+        summary=_on_last_row(f"greatest({column}, {{own}})"),
+        across="max({summary}) " + _BEFORE,
+        merge="greatest({own}, {received})",
+    )
 
 
-def _rows_before(name: str, window: WindowSpec) -> Column:
-    return F.row_number().over(window).cast("long") - 1
+def previous(column: str) -> Scan:
+    """The nearest non-null value on an earlier row."""
+    summary = _on_last_row(f"coalesce({column}, {{own}})")
+    return Scan(_known_before(column), summary, _known_before("{summary}"), "coalesce({own}, {received})")
+
+
+def following(column: str) -> Scan:
+    """The nearest non-null value on a later row."""
+    summary = _on_first_row(f"coalesce({column}, {{own}})")
+    return Scan(_known_after(column), summary, _known_after("{summary}"), "coalesce({own}, {received})")
 
 
-def _first_after(name: str, window: WindowSpec) -> Column:
-    # A frame that ends at unboundedFollowing is rescanned for every row; this form takes linear time.
-    return F.expr(f"lead(`{name}`) IGNORE NULLS").over(window)
+def gap_ends(column: str) -> tuple[Scan, Scan]:
+    """Where the column is null: the ``value`` and the position ``at`` of the nearest known rows before and after."""
+    here = _placed(column, ROW)
 
+    def in_group(end: str) -> str:
+        return _placed(f"{end}.value", f"{end}.at + {ROWS_BEFORE}")
 
-def _first_value(name: str) -> Column:
-    return F.first(name, ignorenulls=True)
+    return tuple(
+        Scan(
+            within=f"if({column} IS NULL, {nearest(here)}, NULL)",
+            summary=on_edge(f"coalesce({here}, {{own}})"),
+            across=nearest(in_group("{summary}")),
+            merge=f"if({column} IS NULL, coalesce({in_group('{own}')}, {{received}}), NULL)",
+        )
+        for nearest, on_edge in ((_known_before, _on_last_row), (_known_after, _on_first_row))
+    )
 
 
-def _last_value(name: str) -> Column:
-    return F.last(name, ignorenulls=True)
+def _placed(value: str, at: str) -> str:
+    return f"if({value} IS NULL, NULL, named_struct('at', {at}, 'value', {value}))"
 
 
-def _earliest(name: str, sort_key: Column) -> Column:
-    return F.min_by(name, F.when(F.isnotnull(name), sort_key))
+def _known_before(value: str) -> str:
+    return f"last({value}) IGNORE NULLS {_BEFORE}"
 
 
-def _latest(name: str, sort_key: Column) -> Column:
-    return F.max_by(name, F.when(F.isnotnull(name), sort_key))
+def _known_after(value: str) -> str:
+    # A frame that ends at UNBOUNDED FOLLOWING is rescanned for every row; lead() takes linear time.
+    return f"lead({value}) IGNORE NULLS OVER ({{window}})"
 
 
-def _add(own: Column, received: Column) -> Column:
-    return own + F.coalesce(received, F.lit(0))
+def _on_first_row(value: str) -> str:
+    return f"min_by({value}, {ROW})"
 
 
-def _received(own: Column, received: Column) -> Column:
-    return received
+def _on_last_row(value: str) -> str:
+    return f"max_by({value}, {ROW})"

@@ -34,9 +34,9 @@ def simplify_legs(legs: Groups, tolerance_m: float = TOLERANCE_M, max_task_point
         return rows.groupBy(*keys).applyInArrow(lambda table: _thin(table, tolerance_m), schema)
 
     kept = finish(points.whole, "aircraft_id")
-    if points.sliced is None:
+    if points.hot is None:
         return kept
-    pending, finished = points.sliced.select(*_KEPT_COLUMNS, *AXES, F.lit("").alias("stretch")), []
+    pending, finished = points.hot.select(*_KEPT_COLUMNS, *AXES, F.lit("").alias("stretch")), []
     while True:
         ends = stage_table(_stretch_ends(pending).where(F.col("n_points") > max(max_task_points, 2)))
         finished.append(pending.join(ends, _STRETCH, "left_anti"))

@@ -41,8 +41,9 @@ def smooth_legs(reports: DataFrame, tile_points: int = TILE_POINTS) -> DataFrame
     and a leg of any length is spread over tasks with the same result.
     """
     reach = 4 * _VOTERS + _FIT_NEIGHBOURS + 1
-    tiles = f"explode(sequence(greatest(fix_index - {reach}, 0) div {tile_points}, (fix_index + {reach}) div {tile_points}))"
-    estimated = _dead_reckon(reports).with_columns({"tile": F.expr(tiles)}).map(_flag_strays).map(_fit_offsets).rows()
+    first_tile, last_tile = (F.expr(f"greatest(fix_index + {shift}, 0) div {tile_points}") for shift in (-reach, reach))
+    tiled = _dead_reckon(reports).with_columns({"tile": F.explode(F.sequence(first_tile, last_tile))})
+    estimated = tiled.map(_flag_strays).map(_fit_offsets).rows()
     return (
         estimated.where(F.col("tile") == block_number("fix_index", tile_points))
         .withColumns(surface_position(*map(F.col, AXES)))

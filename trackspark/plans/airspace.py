@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackspark.operators.components import connected_components
-from trackspark.operators.fixes import POSITION_FIELDS, resample, to_fixes
+from trackspark.operators.fixes import resample, to_fixes
 from trackspark.operators.medians import exact_medians
 from trackspark.operators.proximity import find_encounters
 from trackspark.operators.reports import conform
+from trackspark.schema import POSITION_FIELDS
 from trackspark.scratch import checkpoint, stage_table
 from trackspark.sources.tables import read_reports
 

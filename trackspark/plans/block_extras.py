@@ -7,22 +7,19 @@ from pyspark.sql import functions as F
 
 from trackspark.functions.times import seconds_between
 from trackspark.functions.weather import wind_direction, wind_group, wind_speed
-from trackspark.operators.blocks import (
-    PLANAR_AXES,
-    blocked_points,
-    earlier_in_block,
-    step_since_known,
-    summarise_blocks,
-)
+from trackspark.operators.blocks import PLANAR_AXES, earlier_in_block, number_blocks, step_since_known, summarise_blocks
+from trackspark.operators.cleaning import filled_tracks
 from trackspark.options import STANDARD, FeatureOptions
+from trackspark.schema import MOTION_FIELDS, POSITION_FIELDS
 from trackspark.sources.tables import read_reports
 
 
 def valid_point_distance(spark: SparkSession, data_dir: str, options: FeatureOptions = STANDARD) -> DataFrame:
     """Each block's path length over the positions that were really reported, passing over the filled ones."""
     reported = F.col("lat_reported") & F.col("lon_reported")
+    tracks = filled_tracks(read_reports(spark, data_dir), options, POSITION_FIELDS, flagged=POSITION_FIELDS)
     points = (
-        blocked_points(read_reports(spark, data_dir), options, ("lat", "lon"))
+        number_blocks(tracks, options.sample_size)
         .with_columns({axis: F.when(reported, F.col(axis)) for axis in PLANAR_AXES})
         .with_columns({"step": step_since_known(earlier_in_block())})
     )
@@ -36,9 +33,9 @@ def block_reliability(spark: SparkSession, data_dir: str, options: FeatureOption
         return F.isnotnull(name) & ~F.col(f"{name}_reported")
 
     gap = seconds_between(F.last("ts").over(earlier_in_block()), F.col("ts"))
-    points = blocked_points(read_reports(spark, data_dir), options, ("speed", "heading", "lat", "lon"))
+    tracks = filled_tracks(read_reports(spark, data_dir), options, MOTION_FIELDS, flagged=MOTION_FIELDS)
     return summarise_blocks(
-        points.with_columns({"gap": gap}),
+        number_blocks(tracks, options.sample_size).with_columns({"gap": gap}),
         n_speed_filled=F.count_if(filled("speed")),
         n_heading_filled=F.count_if(filled("heading")),
         n_position_filled=F.count_if(filled("lat") | filled("lon")),
@@ -52,7 +49,8 @@ def block_wind(spark: SparkSession, data_dir: str, options: FeatureOptions = STA
     # Reducing the text to its wind group first keeps it out of the shuffle; filling treats both alike.
     wind = F.col("metar")
     reports = read_reports(spark, data_dir).withColumn("metar", wind_group(wind))
-    points = blocked_points(reports, options, ("heading", "metar")).with_columns({"wind_speed": wind_speed(wind)})
+    tracks = filled_tracks(reports, options, ("heading", "metar"))
+    points = number_blocks(tracks, options.sample_size).with_columns({"wind_speed": wind_speed(wind)})
     headwind = F.col("wind_speed") * F.cos(F.radians(wind_direction(wind) - F.col("heading")))
     blocks = summarise_blocks(
         points, n_wind=F.count("wind_speed"), mean_wind_speed=F.avg("wind_speed"), mean_headwind=F.avg(headwind)

@@ -35,7 +35,6 @@ class FeatureRun:
         aircraft_found: Distinct aircraft in the records read.
         processed_aircraft: Aircraft whose track passed cleaning.
         extracted_features: The number of rows written.
-        total_time: Elapsed seconds, which are the sum of the three phases.
         read_time: Seconds spent listing and parsing the files.
         process_time: Seconds spent cleaning tracks and measuring blocks.
         post_time: Seconds spent labelling, filtering and writing.
@@ -84,8 +83,8 @@ def run_feature_job(
     started = time.monotonic()
     delivery = scan_reports(spark, input_dir)
     registry = read_registry_csv(spark, registry_path)
-    run = _run(delivery.reports, delivery.report_files(), registry, output_path, options, file_format)
-    return replace(run, read_time=time.monotonic() - started - run.total_time)
+    read_time = time.monotonic() - started
+    return _run(delivery.reports, delivery.n_files, registry, output_path, options, file_format, read_time)
 
 
 def tier_file_counts(n_files: int) -> dict[str, int]:
@@ -110,13 +109,13 @@ def run_size_tiers(
     """
     delivery = scan_reports(spark, input_dir)
     registry = read_registry_csv(spark, registry_path)
-    n_files, results = delivery.report_files(), []
-    for tier, count in tier_file_counts(n_files).items():
+    results = []
+    for tier, count in tier_file_counts(delivery.n_files).items():
         reports = delivery.reports
-        if count < n_files:
+        if count < delivery.n_files:
             last_path = delivery.files.orderBy("file_path").take(count)[-1]["file_path"]
             reports = reports.where(F.col("file_path") <= last_path)
-        run = _run(reports, count, registry, f"{output_dir}/{tier}", options, "csv")
+        run = _run(reports, count, registry, f"{output_dir}/{tier}", options)
         results.append((tier, run.files_processed, run.processed_aircraft, run.extracted_features))
     schema = "dataset_size string, files_processed bigint, processed_aircraft bigint, extracted_features bigint"
     return small_table(spark, results, schema)
@@ -132,7 +131,6 @@ def salvage_delivery(spark: SparkSession, input_dir: str, quarantine_path: str)
 def compact_delivery(spark: SparkSession, input_dir: str, table_path: str) -> DataFrame:
     """Replace ``table_path`` by the delivery's records as typed Parquet, divided by day, and return that table."""
     delivery = scan_reports(spark, input_dir)
-    delivery.report_files()
     columns = ("file_path", "record_no", "aircraft_id", "ts", "report_day", *REPORT_FIELDS)
     typed = delivery.records.withColumns(parsed()).withColumn("report_day", F.to_date("ts")).select(*columns)
     # Rebalancing gives each day few large files, and shares a very busy day between tasks.
@@ -145,12 +143,21 @@ def _run(
     registry: DataFrame | None,
     output_path: str,
     options: FeatureOptions,
-    file_format: str,
+    file_format: str = "csv",
+    read_time: float = 0.0,
 ) -> FeatureRun:
     started = time.monotonic()
     blocks = checkpoint(all_blocks(reports, options))
     found, processed = (rows.agg(F.count_distinct("aircraft_id")).first()[0] for rows in (reports, blocks))
     measured = time.monotonic()
     features = write_unless_empty(finish_features(usable_blocks(blocks), registry, options), output_path, file_format)
-    n_features = features.count()
-    return FeatureRun(features, n_files, found, processed, n_features, 0.0, measured - started, time.monotonic() - measured)
+    return FeatureRun(
+        features=features,
+        files_processed=n_files,
+        aircraft_found=found,
+        processed_aircraft=processed,
+        extracted_features=features.count(),
+        read_time=read_time,
+        process_time=measured - started,
+        post_time=time.monotonic() - measured,
+    )

@@ -98,13 +98,13 @@ def fill_variant_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature rows of the interpolating and of the carrying variant side by side."""
     reports, registry = read_reports(spark, data_dir), read_registry(spark, data_dir)
     variants = {"linear": STANDARD, "carry": CARRY_FILL}
-    rows = (uncoded_features(reports, registry, options).withColumn("side", F.lit(side)) for side, options in variants.items())
+    rows = (uncoded_features(reports, registry, variants[side]).withColumn("side", F.lit(side)) for side in variants)
     sides = (
         F.max(F.when(F.col("side") == side, F.col(measure))).alias(f"{side}_{name}")
         for name, measure in _COMPARED_MEASURES.items()
         for side in variants
     )
-    found_in = F.expr("CASE WHEN count(*) > 1 THEN 'both' WHEN any(side = 'linear') THEN 'linear_only' ELSE 'carry_only' END")
+    found_in = F.expr("if(count(*) > 1, 'both', max(side) || '_only')")
     return reduce(DataFrame.unionByName, rows).groupBy(*BLOCK_KEY, "reg_seq").agg(found_in.alias("found_in"), *sides)
 
 
@@ -114,7 +114,9 @@ def type_code_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = labelled.groupBy(AIRCRAFT_TYPE).agg(
         F.count("*").alias("n_rows"), F.count_distinct("aircraft_id").alias("n_aircraft")
     )
-    types = number_types(checkpoint(sizes.join(type_codes(labelled), AIRCRAFT_TYPE)), AIRCRAFT_TYPE, "label_code")
+    codes = type_codes(labelled)
+    alphabetical = number_types(codes, AIRCRAFT_TYPE).withColumnRenamed("type_code", "label_code")
+    types = sizes.join(codes, AIRCRAFT_TYPE).join(alphabetical, AIRCRAFT_TYPE)
     return types.select(AIRCRAFT_TYPE, "type_code", "label_code", "n_rows", "n_aircraft")
 
 

@@ -46,7 +46,6 @@ def tail_history(spark: SparkSession, data_dir: str) -> DataFrame:
         .map(with_columns_once, {**parsed(()), "tail": normalise_tail(F.col("tail"))})
         .where("ts IS NOT NULL AND tail != ''")
         .select("aircraft_id", "ts", "seq", "tail")
-        .staged()
         .ordered_by("ts", "seq")
         .scan(last_tail=previous("tail"), next_ts=following("ts"))
         .with_columns({"changed": F.expr("if(tail != last_tail, 1, 0)")})
@@ -72,6 +71,7 @@ def identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     claims = stage_table(sent.distinct().join(owners, "tail", "left"))
     leaders = connected_components(claims.select("aircraft_id", "owner")).toDF("aircraft_id", "leader")
     ids = claims.groupBy("aircraft_id").agg(F.count_if(F.col("owner") == F.col("aircraft_id")).alias("n_owned"))
-    members = checkpoint(ids.join(leaders, "aircraft_id", "left").withColumn("group_id", F.nvl("leader", "aircraft_id")))
+    led = ids.join(leaders, "aircraft_id", "left")
+    members = checkpoint(led.withColumn("group_id", F.nvl("leader", "aircraft_id")))
     groups = members.groupBy("group_id").agg(F.count("*").alias("n_ids"), F.sum("n_owned").alias("n_tails"))
     return members.join(groups, "group_id", "left").select("aircraft_id", "group_id", "n_ids", "n_tails")

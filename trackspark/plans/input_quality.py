@@ -28,15 +28,13 @@ def field_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
         "report_time": is_clock_time(F.col("report_time")),
         **{name: number.isNotNull() for name, number in numbers().items()},
     }
-    checked = read_reports(spark, data_dir).select(
-        "source_file", *(F.when(F.isnotnull(name), check).alias(name) for name, check in readable.items())
-    )
+    checked = read_reports(spark, data_dir).withColumns({f"{name}_ok": check for name, check in readable.items()})
     tallies = (
         F.struct(
             F.lit(name).alias("field_name"),
-            F.count_if(F.isnull(name)).alias("n_missing"),
-            F.count_if(~F.col(name)).alias("n_unreadable"),
-            F.count_if(name).alias("n_readable"),
+            F.expr(f"count(*) - count({name}) AS n_missing"),
+            F.expr(f"count({name}) - count_if({name}_ok) AS n_unreadable"),
+            F.expr(f"count_if({name}_ok) AS n_readable"),
         )
         for name in readable
     )
@@ -62,11 +60,10 @@ def arrival_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
     lateness = F.when(F.col("ts") < F.col("newest"), seconds_between(F.col("ts"), F.col("newest")))
     tallies = checkpoint(
         raw_tracks(read_reports(spark, data_dir), ())
+        .ordered_by("seq")
         .map(first_reports)
         .map(timed)
         .select("aircraft_id", "seq", "ts")
-        .staged()
-        .ordered_by("seq")
         .scan(newest=greatest_before("ts"))
         .with_columns({"lateness": lateness})
         .aggregate(("aircraft_id", "lateness"), n_reports=F.count("*"))

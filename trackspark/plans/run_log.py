@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import datetime, timedelta
+from time import time_ns
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +13,7 @@ from trackspark.functions.text import finite
 from trackspark.operators.reports import keep_first
 from trackspark.scratch import checkpoint, new_folder
 from trackspark.sources.sinks import write_table, write_unless_empty
-from trackspark.sources.tables import read_table
+from trackspark.sources.tables import read_table, small_table, table_path
 
 SERIAL, PARALLEL, GPU = "cpu", "cpu_parallel", "gpu"
 
@@ -17,6 +21,24 @@ _TRIAL = ["comparison_id", "dataset_size"]
 _RUN_KEY = ["comparison_id", "run_method", "dataset_size"]
 _TIMES = ("total_time", "read_time", "process_time", "post_time")
 _COUNTS = ("processed_aircraft", "extracted_features", "files_processed")
+_RUN_SCHEMA = ", ".join(
+    [
+        "run_id bigint, comparison_id bigint, started_at timestamp_ntz, run_method string, dataset_size string",
+        *(f"{name} double" for name in _TIMES),
+        *(f"{name} bigint" for name in _COUNTS),
+        "error_text string",
+    ]
+)
+
+
+def log_run(
+    spark: SparkSession, data_dir: str, metrics: Mapping[str, float], comparison_id: int, method: str, size: str
+) -> None:
+    """Append a run that has just finished to the ``job_runs`` table. Ids rise with time, so a rerun supersedes."""
+    started_at = datetime.now() - timedelta(seconds=metrics["total_time"])
+    measures = (metrics[name] for name in (*_TIMES, *_COUNTS))
+    run = (time_ns() // 1000, comparison_id, started_at, method, size, *measures, None)
+    small_table(spark, [run], _RUN_SCHEMA).write.mode("append").parquet(table_path(data_dir, "job_runs"))
 
 
 def standing_runs(runs: DataFrame) -> DataFrame:
@@ -116,6 +138,21 @@ def parallel_speedup_table(spark: SparkSession, data_dir: str, output_path: str
     return table
 
 
+def run_phase_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the time goes for each method and size, and the most that faster processing alone could gain.
+
+    The shares are of the summed time of the successful runs whose phases all took a finite time, none negative.
+    """
+    phases = [name.removesuffix("_time") for name in _TIMES[1:]]
+    runs = _successful(_read_runs(spark, data_dir)).where(" AND ".join(f"{phase}_time >= 0" for phase in phases))
+    elapsed = F.expr("sum(read_time + process_time + post_time)")
+    return runs.groupBy("run_method", "dataset_size").agg(
+        F.count("*").alias("n_runs"),
+        *(F.try_divide(F.sum(f"{phase}_time"), elapsed).alias(f"{phase}_share") for phase in phases),
+        F.try_divide(elapsed, F.expr("sum(read_time + post_time)")).alias("speedup_limit"),
+    )
+
+
 def _read_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "job_runs")
 

@@ -8,7 +8,8 @@ WITH neighbours AS (
 ),
 interpolated AS (
     SELECT seq, field,
-           coalesce(value, before + (after - before) * (place - before_at) / (after_at - before_at), before, after) AS value
+           coalesce(value, before + (after - before) * (place - before_at) / (after_at - before_at),
+                    before, after) AS value
     FROM neighbours
 ),
 filled AS (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trackspark.functions.geo import AXES, ecef, height_from_altitude
 from trackspark.operators.cleaning import clean_points, find_rejected_tracks, order_by_best_clock, raw_tracks
-from trackspark.operators.fill import fill_by_time
+from trackspark.operators.fill import by_time, fill_gaps
 from trackspark.operators.fixes import first_per_instant, set_aside, to_fixes
 from trackspark.operators.reports import conform, first_reports, numbers, parsed, timed
 from trackspark.options import CARRY_FILL, STANDARD, FeatureOptions
@@ -71,9 +71,10 @@ def time_weighted_fill(spark: SparkSession, data_dir: str, max_gap_s: float = MA
         .map(timed)
         .with_columns(numbers())
         .select("aircraft_id", "ts", "seq", *NUMERIC_FIELDS)
+        .ordered_by("ts")
         .map(first_per_instant)
     )
-    return fill_by_time(tracks.staged().ordered_by("ts"), NUMERIC_FIELDS, max_gap_s, _ANGLES).rows()
+    return fill_gaps(tracks, (by_time(name, max_gap_s, _ANGLES.get(name)) for name in NUMERIC_FIELDS)).rows()
 
 
 def validate_reports(reports: DataFrame, fixes_path: str, quarantine_path: str) -> DataFrame:

@@ -7,7 +7,9 @@ from collections.abc import Iterable
 # The label of a tail, weather text, address or type that nothing supplies.
 UNKNOWN = "UNKNOWN"
 
-NUMERIC_FIELDS = ("altitude", "speed", "heading", "lat", "lon")
+POSITION_FIELDS = ("lat", "lon")
+MOTION_FIELDS = ("speed", "heading", *POSITION_FIELDS)
+NUMERIC_FIELDS = ("altitude", *MOTION_FIELDS)
 TEXT_FIELDS = ("tail", "metar")
 REPORT_FIELDS = (*NUMERIC_FIELDS, *TEXT_FIELDS)
 REPORT_COLUMNS = ("aircraft_id", "report_date", "report_time", *REPORT_FIELDS)

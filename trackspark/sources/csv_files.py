@@ -41,9 +41,8 @@ def read_pieces(files: DataFrame, root: str) -> DataFrame:
 
 def pieces_of_contents(files: DataFrame) -> DataFrame:
     """One piece for each row that holds a whole file as binary ``content``."""
-    records = csv_text.split_records(F.col("content"))
-    split = files.withColumn("content", csv_text.without_byte_order_mark(F.col("content"))).withColumn("records", records)
-    return _judge(_inspect(split.drop("content")).withColumn("records_before", F.lit(0).cast("long")))
+    texts = files.withColumn("content", csv_text.without_byte_order_mark(F.col("content")))
+    return _judge(_inspect(_split(texts)).withColumn("records_before", F.lit(0).cast("long")))
 
 
 def explode_records(pieces: DataFrame, usable: Column) -> DataFrame:
@@ -56,6 +55,10 @@ def explode_records(pieces: DataFrame, usable: Column) -> DataFrame:
     return exploded.withColumns(columns).drop("records", "records_before", "offset")
 
 
+def _split(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("records", csv_text.split_records(F.col("content"))).drop("content")
+
+
 def _inspect(pieces: DataFrame) -> DataFrame:
     records = F.col("records")
     return pieces.withColumns(
@@ -89,12 +92,8 @@ def _read_text(ranges: DataFrame, root: str, n_tasks: int, whole_lines: bool = F
 
 def _pieces_of_large_files(files: DataFrame, root: str, piece_bytes: int, n_tasks: int) -> DataFrame:
     """Inspect the pieces, share the findings within each file, and read the pieces again; no content is shuffled."""
-
-    def read_records(ranges: DataFrame) -> DataFrame:
-        records = csv_text.split_records(F.col("content"))
-        return _read_text(ranges, root, n_tasks).withColumn("records", records).drop("content")
-
-    inspected = _inspect(read_records(_record_ranges(files, root, piece_bytes, n_tasks)))
+    ranges = _record_ranges(files, root, piece_bytes, n_tasks)
+    inspected = _inspect(_split(_read_text(ranges, root, n_tasks)))
     in_order = Window.partitionBy("file_path").orderBy("start")
     whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     shared = {name: F.max(name).over(whole_file) for name in _FINDINGS} | {
@@ -102,7 +101,7 @@ def _pieces_of_large_files(files: DataFrame, root: str, piece_bytes: int, n_task
         "records_before": F.sum("n_records").over(in_order) - F.col("n_records"),
     }
     findings = checkpoint(inspected.withColumn("n_records", F.array_size("records")).drop("records"))
-    return read_records(_judge(findings.withColumns(shared).drop("n_records")))
+    return _split(_read_text(_judge(findings.withColumns(shared).drop("n_records")), root, n_tasks))
 
 
 def _record_ranges(files: DataFrame, root: str, piece_bytes: int, n_tasks: int) -> DataFrame:

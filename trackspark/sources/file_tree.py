@@ -96,7 +96,9 @@ def _read(root_uri: str, whole_lines: bool, batches: Iterator[pa.RecordBatch]) -
         for row in batch.to_pylist():
             try:
                 with io.BufferedReader(file_system.open_input_file(f"{root}/{row['file_path']}")) as file:
-                    start, end = (_line_start(file, row[edge]) if whole_lines else row[edge] for edge in ("start", "end"))
+                    start, end = row["start"], row["end"]
+                    if whole_lines:
+                        start, end = _line_start(file, start), _line_start(file, end)
                     file.seek(start)
                     rows.append({**row, "start": start, "content": file.read(end - start)})
                     n_bytes += end - start

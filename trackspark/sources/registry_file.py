@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackspark import filesystem
-from trackspark.functions.text import null_if_marker
+from trackspark.functions.csv_text import field_value
 from trackspark.operators.labels import normalise_registry
 from trackspark.scratch import checkpoint, stage_table
 from trackspark.sources.csv_files import explode_records, read_pieces
@@ -41,7 +41,7 @@ def read_registry_csv(spark: SparkSession, path: str | None) -> DataFrame | None
 
     columns = {"reg_seq": F.col("record_no")}
     for column in dict.fromkeys(filter(None, header)):
-        columns[column] = null_if_marker(F.get("fields", header.index(column)))
+        columns[column] = field_value("fields", header.index(column))
     columns["reg_seq"] = columns["reg_seq"].cast("long")
     records = explode_records(pieces, F.lit(True)).where("record_no > 0")
     return stage_table(normalise_registry(records.select(*(value.alias(column) for column, value in columns.items()))))

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from trackspark.functions.csv_text import has_open_quote
-from trackspark.functions.text import null_if_marker
+from trackspark.functions.csv_text import field_value, has_open_quote
 from trackspark.operators.groups import scan_table
 from trackspark.operators.scans import running_sum
 from trackspark.schema import REPORT_COLUMNS
@@ -61,13 +61,19 @@ class Delivery:
     def skipped(self) -> DataFrame:
         return self.files.where("status != 'ok'")
 
-    def report_files(self) -> int:
-        """Log one warning for each reason for which files were skipped, and return the number of files opened."""
-        tallies = self.files.groupBy("status").agg(F.count("*"), F.min("file_path")).collect()
-        for status, n_files, example in tallies:
+    @property
+    def n_files(self) -> int:
+        return sum(n_files for _, n_files, _ in self._by_status)
+
+    def log_skipped(self) -> None:
+        """Log one warning for each reason for which files were skipped."""
+        for status, n_files, example in self._by_status:
             if status != "ok":
                 log.warning("skipped %d file(s) as %s, such as %s", n_files, status, example)
-        return sum(n_files for _, n_files, _ in tallies)
+
+    @cached_property
+    def _by_status(self) -> list[Row]:
+        return self.files.groupBy("status").agg(F.count("*"), F.min("file_path")).collect()
 
 
 def is_csv_file() -> Column:
@@ -82,11 +88,13 @@ def find_csv_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_reports(spark: SparkSession, root: str) -> Delivery:
-    """Read all CSV files below ``root``. A file that is damaged or has no ``ID`` column is skipped whole."""
+    """Read all CSV files below ``root``. A file that is damaged or lacks ``ID`` is logged and skipped whole."""
     # A file has fewer records than bytes, so the bytes of all earlier files make a starting number that cannot clash.
     files = scan_table(find_csv_files(spark, root), "file_path", first_seq=running_sum("size"))
     files = checkpoint(files.withColumn("first_seq", F.col("first_seq") - F.col("size")))
-    return Delivery(stage_table(delivery_rows(read_pieces(files, root), "first_seq")))
+    delivery = Delivery(stage_table(delivery_rows(read_pieces(files, root), "first_seq")))
+    delivery.log_skipped()
+    return delivery
 
 
 def delivery_rows(pieces: DataFrame, *keep: str) -> DataFrame:
@@ -166,4 +174,4 @@ def _with_column_numbers(pieces: DataFrame) -> DataFrame:
 
 
 def _report_fields(records: DataFrame) -> DataFrame:
-    return records.withColumns({column: null_if_marker(F.get("fields", column)) for column in HEADER_NAMES})
+    return records.withColumns({column: field_value("fields", column) for column in HEADER_NAMES})

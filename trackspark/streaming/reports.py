@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trackspark.functions.text import normalise_tail
 from trackspark.functions.times import period_number, period_start
 from trackspark.operators.fixes import usable_reports
+from trackspark.operators.joins import join_skewed
 from trackspark.operators.labels import normalise_registry
 from trackspark.operators.reports import conform, numbers, timed
 from trackspark.plans.updates import merge_reports
@@ -44,7 +45,8 @@ class LatestPositions(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         recency = F.struct("ts", F.bitwise_not("seq").alias("earliness"))
         latest = F.max_by(F.struct("ts", "seq", *NUMERIC_FIELDS), recency).alias("fix")
-        return usable_reports(conform(stream, NUMERIC_FIELDS)).groupBy("aircraft_id").agg(latest).select("aircraft_id", "fix.*")
+        fixes = usable_reports(conform(stream, NUMERIC_FIELDS))
+        return fixes.groupBy("aircraft_id").agg(latest).select("aircraft_id", "fix.*")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         # Spark commits the streaming state as the rows are read, so they are read once even if the batch is a repeat.
@@ -72,8 +74,9 @@ class TypeTraffic(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         window_start = period_start(period_number(F.col("ts"), TRAFFIC_WINDOW_S), TRAFFIC_WINDOW_S)
-        reports = timed(conform(stream, ("speed", "tail")).where("aircraft_id IS NOT NULL")).withColumns(numbers(["speed"]))
-        return reports.select(window_start.alias("window_start"), "aircraft_id", "tail", "speed")
+        reports = timed(conform(stream, ("speed", "tail")).where("aircraft_id IS NOT NULL"))
+        typed = reports.withColumns({"window_start": window_start, **numbers(["speed"])})
+        return typed.select("window_start", "aircraft_id", "tail", "speed")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         by_tail = rows.groupBy("window_start", "aircraft_id", "tail").agg(
@@ -83,15 +86,11 @@ class TypeTraffic(StreamJob):
         self.tallies.append(typed.drop("tail").fillna(UNKNOWN, [AIRCRAFT_TYPE]), batch)
 
         touched = self.tallies.read([batch]).select(*self._KEY).distinct()
-        counts = (
-            self.tallies.read()
-            .join(touched, self._KEY, "left_semi")
-            .groupBy(*self._KEY)
-            .agg(
-                F.sum("n_reports").alias("n_reports"),
-                F.count_distinct("aircraft_id").alias("n_aircraft"),
-                F.try_divide(F.sum("speed_sum"), F.sum("n_speeds")).alias("mean_speed"),
-            )
+        tallies = join_skewed(self.tallies.read(), touched, self._KEY, "left_semi")
+        counts = tallies.groupBy(*self._KEY).agg(
+            F.sum("n_reports").alias("n_reports"),
+            F.count_distinct("aircraft_id").alias("n_aircraft"),
+            F.try_divide(F.sum("speed_sum"), F.sum("n_speeds")).alias("mean_speed"),
         )
         self.counts.replace(counts, touched, batch)
 
