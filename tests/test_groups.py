@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from trackspark.operators import scans
 from trackspark.operators.groups import NEVER_HOT_ROWS, Groups, scan_table
+from trackspark.operators.joins import join_skewed
 from trackspark.operators.medians import exact_medians
 from trackspark.sources.tables import small_table
 
@@ -88,6 +89,17 @@ def test_a_key_with_a_third_of_the_rows_is_cut_evenly_without_any_setting(spark)
     assert slices.agg(F.max("count")).first()[0] < n_rows / 50
 
 
+def test_joining_an_aggregate_back_lets_spark_split_the_hot_key(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    rows = spark.range(0, 60_000, numPartitions=6).selectExpr("id", "if(id % 10 > 0, -1, nullif(id % 1000, 0)) AS key")
+    joined = join_skewed(rows, rows.groupBy("key").count(), ["key"])
+    assert set(joined.toArrow()["count"].to_pylist()) == {54_000, 60, None}
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_scans_need_an_order(spark):
     with pytest.raises(ValueError, match="ordered_by"):
         Groups.of(spark.range(3), "id").scan(position=scans.position())

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from trackspark.functions.text import finite
 from trackspark.learning.holdout import held_out
+from trackspark.operators.joins import join_skewed
 from trackspark.operators.reports import keep_first
 from trackspark.plans.features import uncoded_features
 from trackspark.schema import AIRCRAFT_TYPE, BLOCK_KEY, BLOCK_MEASURES, UNKNOWN
@@ -90,7 +91,7 @@ def infer_types(features: DataFrame, model_path: str) -> DataFrame:
     known = F.nullif(F.col(AIRCRAFT_TYPE), F.lit(UNKNOWN))
     only_type = F.when(F.min(known) == F.max(known), F.min(known))
     listed = features.groupBy("aircraft_id").agg(only_type.alias("listed_type"))
-    blocks = checkpoint(features.drop(AIRCRAFT_TYPE).distinct().join(listed, "aircraft_id", "left"))
+    blocks = checkpoint(join_skewed(features.drop(AIRCRAFT_TYPE).distinct(), listed, ["aircraft_id"]))
     model = train_type_model(blocks.where(F.isnotnull("listed_type") & ~held_out()), "listed_type", model_path)
     votes = (
         predict_types(blocks, model)

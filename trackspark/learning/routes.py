@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from trackspark.functions.geo import AXES, ecef
 from trackspark.operators.components import connected_components
 from trackspark.operators.groups import Groups, scan_table
+from trackspark.operators.joins import join_skewed
 from trackspark.operators.scans import position, running_sum, total
 from trackspark.operators.smoothing import smooth_legs
 from trackspark.schema import LEG_KEY
@@ -79,17 +80,17 @@ def find_routes(outlines: DataFrame, min_flights: int = MIN_ROUTE_FLIGHTS) -> Da
     """
     flights = checkpoint(scan_table(checkpoint(outlines), *LEG_KEY, node=position()))
     labelled = flights.join(connected_components(_alike_pairs(flights)), "node", "left")
-    members = checkpoint(labelled.withColumn("group", F.nvl("component", "node")))
+    members = checkpoint(labelled.withColumn("cluster", F.nvl("component", "node")))
     mean_outline = F.array(
         *(F.struct(*(F.avg(F.col("outline")[part][axis]).alias(axis) for axis in AXES)) for part in range(N_WAYPOINTS))
     )
-    routes = members.groupBy("group").agg(
-        F.col("group").alias("route_id"),
+    routes = members.groupBy("cluster").agg(
+        F.col("cluster").alias("route_id"),
         F.count("*").alias("route_flights"),
         F.count_distinct("aircraft_id").alias("route_aircraft"),
         mean_outline.alias("route_outline"),
     )
-    return members.join(routes.where(F.col("route_flights") >= min_flights), "group", "left").select(
+    return join_skewed(members, routes.where(F.col("route_flights") >= min_flights), ["cluster"]).select(
         *LEG_KEY,
         "start_time",
         "length_m",
@@ -132,6 +133,6 @@ def _alike_pairs(flights: DataFrame) -> DataFrame:
         .select("node", "outline", "tolerance_m", F.xxhash64("grid", "kind", "width", *cells).alias("bucket"))
     )
     pivot = F.min_by(F.struct("node", "outline"), F.xxhash64("bucket", "node")).alias("pivot")
-    compared = bucketed.join(bucketed.groupBy("bucket").agg(pivot), "bucket")
+    compared = join_skewed(bucketed, bucketed.groupBy("bucket").agg(pivot), ["bucket"])
     alike = _mean_distance("outline", "pivot.outline") <= F.col("tolerance_m")
     return compared.where(alike).select("node", "pivot.node")

@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackspark.operators.joins import join_skewed
 from trackspark.scratch import stage_table
 
 
@@ -37,13 +38,13 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to its least neighbour."""
     least = _least_neighbours(links).withColumnRenamed("node", "component")
-    return links.join(least, "component", "left").selectExpr("node", "coalesce(least, component) AS component")
+    return join_skewed(links, least, ["component"]).selectExpr("node", "coalesce(least, component) AS component")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to its least neighbour."""
     least = _least_neighbours(links)
-    others = links.join(least, "node", "left").where("component != least").select("component", "least")
+    others = join_skewed(links, least, ["node"]).where("component != least").select("component", "least")
     return least.union(others).toDF("node", "component")
 
 

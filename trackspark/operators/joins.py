@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A ``left`` or ``left_semi`` join on non-null keys, to be followed by a step on the same keys.
+def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """An equi-join in which adaptive execution can always split the partitions of a key that is hot in ``rows``.
 
-    After a plain sort-merge join, Spark would reuse the join's partitioning for that step, and to keep it intact,
-    adaptive execution would leave a hot key's partition whole. Null-safe equality partitions on derived values
-    instead. Nothing later can reuse those, so skewed partitions are split.
+    It leaves them whole when the join shares its shuffle with a neighbouring step, as it does when ``lookup`` is an
+    aggregate by the same keys or when one follows. Null-safe equality partitions on derived values, which no other
+    step can share. Null keys still match nothing.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
-    return rows.join(lookup.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+    known = lookup.dropna(subset=list(keys)).withColumnsRenamed(aliases)
+    return rows.join(known, condition, how).drop(*aliases.values())

@@ -70,7 +70,7 @@ def _settle_hot_tracks(remaining: DataFrame, factor: float) -> DataFrame:
         outcomes.append(overlong.withColumn("removed_in_round", F.lit(pass_no)))
     outcomes.append(remaining.withColumn("removed_in_round", F.lit(None).cast("int")))
     medians = judged.groupBy("aircraft_id").agg(F.max("median_duration").alias("final_median"))
-    return reduce(DataFrame.unionByName, outcomes).join(medians, "aircraft_id", "left")
+    return join_skewed(reduce(DataFrame.unionByName, outcomes), medians, ["aircraft_id"])
 
 
 def approximate_limits(blocks: DataFrame, factor: float = STANDARD.outlier_factor, accuracy: int = 1000) -> DataFrame:
@@ -79,7 +79,7 @@ def approximate_limits(blocks: DataFrame, factor: float = STANDARD.outlier_facto
     estimate = F.percentile_approx("duration", 0.5, accuracy).alias("approx_median")
     # A sketch depends on the order in which it is merged, so the estimates are fixed before several tasks use them.
     medians = checkpoint(durations.groupBy("aircraft_id").agg(estimate))
-    limited = join_skewed(durations, medians, ["aircraft_id"], "left")
+    limited = join_skewed(durations, medians, ["aircraft_id"])
     limit = factor * F.col("approx_median")
     return limited.groupBy("aircraft_id").agg(
         F.count("*").alias("n_blocks"),

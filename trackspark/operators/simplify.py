@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from trackspark.functions.geo import AXES, dot, ecef, norm
 from trackspark.operators.groups import Groups
+from trackspark.operators.joins import join_skewed
 from trackspark.schema import LEG_KEY
 from trackspark.scratch import stage_table
 
@@ -39,10 +40,10 @@ def simplify_legs(legs: Groups, tolerance_m: float = TOLERANCE_M, max_task_point
     pending, finished = points.hot.select(*_KEPT_COLUMNS, *AXES, F.lit("").alias("stretch")), []
     while True:
         ends = stage_table(_stretch_ends(pending).where(F.col("n_points") > max(max_task_points, 2)))
-        finished.append(pending.join(ends, _STRETCH, "left_anti"))
+        finished.append(join_skewed(pending, ends, _STRETCH, "left_anti"))
         if ends.isEmpty():
             return kept.unionByName(finish(reduce(DataFrame.unionByName, finished), *_STRETCH).distinct())
-        pending = stage_table(_split_at_farthest(pending.join(ends, _STRETCH), tolerance_m))
+        pending = stage_table(_split_at_farthest(pending, ends, tolerance_m))
 
 
 def _stretch_ends(points: DataFrame) -> DataFrame:
@@ -61,16 +62,17 @@ def _distance_from_chord() -> Column:
     return norm(part - along * direction for part, direction in zip(offset, chord))
 
 
-def _split_at_farthest(points: DataFrame, tolerance_m: float) -> DataFrame:
-    """Cut each stretch in two that share the farthest fix, or reduce it to its ends if all fixes are near enough."""
+def _split_at_farthest(points: DataFrame, ends: DataFrame, tolerance_m: float) -> DataFrame:
+    """Cut each stretch of ``ends`` in two that share its farthest fix, or keep just its ends if no fix is far."""
     ts, pivot = F.col("ts"), F.col("pivot")
     inner = (ts > F.col("first_ts")) & (ts < F.col("last_ts"))
-    far = points.where(inner).withColumn("distance", _distance_from_chord()).where(F.col("distance") > tolerance_m)
+    candidates = join_skewed(points, ends, _STRETCH, "inner").where(inner)
+    far = candidates.withColumn("distance", _distance_from_chord()).where(F.col("distance") > tolerance_m)
     pivots = far.groupBy(*_STRETCH).agg(F.min(F.struct(-F.col("distance"), "ts"))["ts"].alias("pivot"))
     sides = F.array(
         F.when((ts <= pivot) | (pivot.isNull() & ~inner), F.col("stretch")), F.when(ts >= pivot, pivot.cast("string"))
     )
-    with_pivot = points.join(stage_table(pivots), _STRETCH, "left")
+    with_pivot = join_skewed(points, stage_table(ends.join(pivots, _STRETCH, "left")), _STRETCH, "inner")
     return with_pivot.select(*_KEPT_COLUMNS, *AXES, F.explode(F.array_compact(sides)).alias("stretch"))
 
 

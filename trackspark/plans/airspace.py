@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from trackspark.operators.components import connected_components
 from trackspark.operators.fixes import resample, to_fixes
+from trackspark.operators.joins import join_skewed
 from trackspark.operators.medians import exact_medians
 from trackspark.operators.proximity import find_encounters
 from trackspark.operators.reports import conform
@@ -59,7 +60,7 @@ def busy_airspace_regions(spark: SparkSession, data_dir: str, min_aircraft: int
         F.count("*").alias("region_cells"),
         F.sum("n_fixes").alias("region_fixes"),
     )
-    return members.select(*_CELL, "region").join(regions, "region", "left").drop("region")
+    return join_skewed(members.select(*_CELL, "region"), regions, ["region"]).drop("region")
 
 
 def close_encounters(spark: SparkSession, data_dir: str) -> DataFrame:

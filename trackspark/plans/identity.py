@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trackspark.functions.text import normalise_tail
 from trackspark.operators.cleaning import raw_tracks
 from trackspark.operators.components import connected_components
+from trackspark.operators.joins import join_skewed
 from trackspark.operators.labels import normalise_registry
 from trackspark.operators.reports import parsed, with_columns_once
 from trackspark.operators.scans import following, previous, running_sum
@@ -68,10 +69,10 @@ def identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     sent = read_reports(spark, data_dir).where("aircraft_id IS NOT NULL").select("aircraft_id", "tail").distinct()
     sent = stage_table(sent.withColumn("tail", normalise_tail(F.col("tail"))))
     owners = sent.where("tail != ''").groupBy("tail").agg(F.min("aircraft_id").alias("owner"))
-    claims = stage_table(sent.distinct().join(owners, "tail", "left"))
+    claims = stage_table(join_skewed(sent.distinct(), owners, ["tail"]))
     leaders = connected_components(claims.select("aircraft_id", "owner")).toDF("aircraft_id", "leader")
     ids = claims.groupBy("aircraft_id").agg(F.count_if(F.col("owner") == F.col("aircraft_id")).alias("n_owned"))
     led = ids.join(leaders, "aircraft_id", "left")
     members = checkpoint(led.withColumn("group_id", F.nvl("leader", "aircraft_id")))
     groups = members.groupBy("group_id").agg(F.count("*").alias("n_ids"), F.sum("n_owned").alias("n_tails"))
-    return members.join(groups, "group_id", "left").select("aircraft_id", "group_id", "n_ids", "n_tails")
+    return join_skewed(members, groups, ["group_id"]).select("aircraft_id", "group_id", "n_ids", "n_tails")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackspark import filesystem
+from trackspark.operators.joins import join_skewed
 from trackspark.sources.sinks import write_table
 
 _BATCH, _REMOVES = "batch_no", "removes_key"
@@ -77,7 +78,7 @@ class KeyedTable(_BatchFolders):
         if not live:
             self._write(added, batch, _SNAPSHOT)
         elif len(live) >= self.max_batches:
-            others = self.read().join(removed, self.key, "left_anti").withColumn(_REMOVES, F.lit(False))
+            others = join_skewed(self.read(), removed, self.key, "left_anti").withColumn(_REMOVES, F.lit(False))
             self._write(added.unionByName(others), batch, _SNAPSHOT)
         else:
             removals = removed.withColumn(_REMOVES, F.lit(True))
@@ -86,13 +87,12 @@ class KeyedTable(_BatchFolders):
     def read(self) -> DataFrame:
         """The current rows."""
         live = self._live_batches()
-        stored = self._read(live)
-        rows = stored.where(~F.col(_REMOVES))
+        rows = self._read(live).where(~F.col(_REMOVES))
         if len(live) > 1:
             removals = self._read(live[1:]).where(F.col(_REMOVES))
             latest = removals.groupBy(*self.key).agg(F.max(_BATCH).alias("_replaced_in"))
-            rows = rows.join(latest, self.key, "left").where(f"_replaced_in IS NULL OR {_BATCH} >= _replaced_in")
-        return rows.to(stored.drop(_BATCH, _REMOVES).schema)
+            rows = join_skewed(rows, latest, self.key).where(f"_replaced_in IS NULL OR {_BATCH} >= _replaced_in")
+        return rows.drop(_BATCH, _REMOVES, "_replaced_in")
 
     def _live_batches(self) -> list[int]:
         batches = self.batches()

@@ -20,7 +20,7 @@ from trackspark.scratch import checkpoint
 from trackspark.sources.file_tree import read_ranges, reading_tasks
 
 PIECE_BYTES_SETTING = "spark.trackspark.csvPieceBytes"
-DEFAULT_PIECE_BYTES = 16 << 20
+DEFAULT_PIECE_BYTES = 8 << 20
 
 _FINDINGS = ("header_record", "unreadable", "bad_encoding", "open_quote", "most_fields")
 

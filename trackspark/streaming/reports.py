@@ -82,7 +82,7 @@ class TypeTraffic(StreamJob):
         by_tail = rows.groupBy("window_start", "aircraft_id", "tail").agg(
             F.count("*").alias("n_reports"), F.sum("speed").alias("speed_sum"), F.count("speed").alias("n_speeds")
         )
-        typed = by_tail.withColumn("tail", normalise_tail(F.col("tail"))).join(self.types, "tail", "left")
+        typed = join_skewed(by_tail.withColumn("tail", normalise_tail(F.col("tail"))), self.types, ["tail"])
         self.tallies.append(typed.drop("tail").fillna(UNKNOWN, [AIRCRAFT_TYPE]), batch)
 
         touched = self.tallies.read([batch]).select(*self._KEY).distinct()
