@@ -15,9 +15,15 @@ pytest.register_assert_rewrite("tests.comparison")
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    # The zone changes to summer time during the reports' month, so any dependence on it shows.
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/New_York"}
-    session = build_session("local[*]", {**settings, "spark.driver.memory": "6g"})
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        # This zone changes to summer time during the reports' month, so any dependence on it shows.
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.driver.memory": "6g",
+        # Many short queries finish sooner without the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from trackspark.functions.text import finite
 from trackspark.learning.holdout import held_out
 from trackspark.operators.joins import join_skewed
-from trackspark.operators.reports import keep_first
+from trackspark.operators.rows import keep_first
 from trackspark.plans.features import uncoded_features
 from trackspark.schema import AIRCRAFT_TYPE, BLOCK_KEY, BLOCK_MEASURES, UNKNOWN
 from trackspark.scratch import checkpoint, new_folder

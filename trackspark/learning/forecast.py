@@ -80,6 +80,15 @@ def fit_forecast(examples: DataFrame) -> list[float]:
     return weights.tolist()
 
 
+def save_weights(spark: SparkSession, weights: Sequence[float], path: str) -> None:
+    write_table(small_table(spark, list(zip(TERMS, weights)), "term string, weight double"), path)
+
+
+def load_weights(spark: SparkSession, path: str) -> list[float]:
+    weights = dict(spark.read.parquet(path).collect())
+    return [weights[term] for term in TERMS]
+
+
 def apply_forecast(examples: DataFrame, weights: Sequence[float]) -> DataFrame:
     """The predicted position of each example, with the distance really moved and the error."""
     predicted = {f"predicted_{axis}": F.col(axis) + move for axis, move in zip(AXES, _predicted_move(weights))}
@@ -97,10 +106,9 @@ def apply_forecast(examples: DataFrame, weights: Sequence[float]) -> DataFrame:
 def position_forecast(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """One-minute forecasts along all tracks, from weights that are learned without the held-out aircraft and saved."""
     examples = checkpoint(forecast_examples(resample(read_reports(spark, data_dir))))
-    weights = fit_forecast(examples.where(~held_out()))
-    model = small_table(spark, list(zip(TERMS, weights)), "term string, weight double")
-    write_table(model, model_path or new_folder(spark, "forecast-model"))
-    return apply_forecast(examples, weights)
+    model_path = model_path or new_folder(spark, "forecast-model")
+    save_weights(spark, fit_forecast(examples.where(~held_out())), model_path)
+    return apply_forecast(examples, load_weights(spark, model_path))
 
 
 def _vector(name: str) -> list[Column]:

@@ -78,7 +78,7 @@ def find_routes(outlines: DataFrame, min_flights: int = MIN_ROUTE_FLIGHTS) -> Da
 
     The route columns are null for a flight with fewer than ``min_flights`` in its group.
     """
-    flights = checkpoint(scan_table(checkpoint(outlines), *LEG_KEY, node=position()))
+    flights = checkpoint(scan_table(outlines, *LEG_KEY, node=position()))
     labelled = flights.join(connected_components(_alike_pairs(flights)), "node", "left")
     members = checkpoint(labelled.withColumn("cluster", F.nvl("component", "node")))
     mean_outline = F.array(

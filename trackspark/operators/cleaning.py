@@ -11,7 +11,7 @@ from trackspark.functions.geo import ecef
 from trackspark.functions.times import UNDATED_DAY, to_timestamp
 from trackspark.operators import fill
 from trackspark.operators.groups import Groups
-from trackspark.operators.reports import conform, first_reports, parsed, repeat_key
+from trackspark.operators.reports import conform, parsed, repeat_key
 from trackspark.operators.scans import Scan, first_known, greatest, group_size, position
 from trackspark.options import STANDARD, FeatureOptions
 from trackspark.schema import NUMERIC_FIELDS, REPORT_FIELDS, TEXT_FIELDS, UNKNOWN
@@ -24,6 +24,11 @@ def raw_tracks(reports: DataFrame, fields: Sequence[str]) -> Groups:
     return Groups.of(conform(reports, fields).where("aircraft_id IS NOT NULL"), "aircraft_id")
 
 
+def arrived_tracks(reports: DataFrame, fields: Sequence[str] = (), by_date: bool = False) -> Groups:
+    """:func:`raw_tracks` without repeated reports, ready for scans in arrival order."""
+    return raw_tracks(reports, fields).ordered_by("seq").keep_first(repeat_key(by_date), "seq")
+
+
 def filled_tracks(
     reports: DataFrame, options: FeatureOptions, fields: Sequence[str], flagged: Sequence[str] = ()
 ) -> Groups:
@@ -36,9 +41,7 @@ def filled_tracks(
     numeric = [name for name in fields if name in NUMERIC_FIELDS]
     text = [name for name in fields if name in TEXT_FIELDS]
     typed = (
-        raw_tracks(reports, fields)
-        .ordered_by("seq")
-        .map(first_reports, options.dedup_by_date)
+        arrived_tracks(reports, fields, options.dedup_by_date)
         .with_columns({"dated": F.isnotnull("report_date"), "report_date": F.nvl("report_date", F.lit(UNDATED_DAY))})
         .with_columns(parsed(numeric))
         .with_columns({f"{name}_reported": F.isnotnull(name) for name in flagged})
@@ -101,9 +104,7 @@ def order_by_best_clock(reports: DataFrame) -> DataFrame:
     time = F.col("report_time")
     has_timestamps, has_times = F.isnotnull("last_ts"), F.isnotnull("last_clock")
     tracks = (
-        raw_tracks(reports, ())
-        .ordered_by("seq")
-        .map(first_reports)
+        arrived_tracks(reports)
         .select(
             "aircraft_id",
             "seq",

@@ -11,9 +11,10 @@ from trackspark.functions.geo import AXES, ecef, height_from_altitude, norm
 from trackspark.functions.times import period_number, period_start, seconds_between
 from trackspark.operators.cleaning import raw_tracks
 from trackspark.operators.groups import Groups
-from trackspark.operators.reports import keep_first, numbers, parsed, with_columns_once
+from trackspark.operators.reports import numbers, parsed
+from trackspark.operators.rows import keep_first, with_columns_once
 from trackspark.operators.scans import previous
-from trackspark.schema import POSITION_FIELDS, REPORT_FIELDS
+from trackspark.schema import FIX_KEY, POSITION_FIELDS, REPORT_FIELDS
 
 GRID_SECONDS = 10
 MAX_RESAMPLED_GAP_S = 60
@@ -40,11 +41,7 @@ def usable_reports(reports: DataFrame) -> DataFrame:
 
 def to_fixes(reports: DataFrame) -> DataFrame:
     """The usable reports that arrived first for their aircraft and instant."""
-    return first_per_instant(usable_reports(reports))
-
-
-def first_per_instant(rows: DataFrame) -> DataFrame:
-    return keep_first(rows, ("aircraft_id", "ts"), "seq")
+    return keep_first(usable_reports(reports), FIX_KEY, "seq")
 
 
 def set_aside(reports: DataFrame, fixes: DataFrame) -> DataFrame:
@@ -57,7 +54,7 @@ def set_aside(reports: DataFrame, fixes: DataFrame) -> DataFrame:
 def fix_tracks(reports: DataFrame, fields: Sequence[str] = ()) -> Groups:
     """Each aircraft's fixes, with the position and ``fields``, ready for scans in time order."""
     usable = raw_tracks(reports, (*POSITION_FIELDS, *fields)).map(usable_reports)
-    return usable.ordered_by("ts").map(first_per_instant).drop("seq")
+    return usable.ordered_by("ts").keep_first(FIX_KEY, "seq").drop("seq")
 
 
 def with_previous_point(tracks: Groups) -> Groups:

@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from trackspark.operators.rows import keep_first
 from trackspark.operators.scans import ROW, ROWS_BEFORE, Scan
-from trackspark.scratch import stage_table
+from trackspark.scratch import checkpoint, stage_table
 from trackspark.session import task_count
 
 # A group is hot when it has more rows than this setting says. Without the setting, the limit is one core's share of
@@ -79,6 +80,18 @@ class Groups:
     def drop(self, *names: str) -> Groups:
         return self.map(lambda rows: rows.drop(*names))
 
+    def keep_first(self, by: Sequence[str], order: str) -> Groups:
+        """One row, the first by ``order``, for each value of ``by``, which must include the keys.
+
+        Ordinary groups compare each row with the one before, which is cheaper than a window for every value.
+        """
+        rest = [name for name in by if name not in self.keys]
+        window = _window(self.keys, [*rest, order])
+        has_previous = f"lag(true, 1, false) OVER ({window})"
+        repeats = " AND ".join([has_previous, *(f"{name} <=> lag({name}) OVER ({window})" for name in rest)])
+        whole = self.whole.selectExpr("*", f"{repeats} AS _repeats").where("NOT _repeats").drop("_repeats")
+        return replace(self, whole=whole, hot=None if self.hot is None else keep_first(self.hot, by, order))
+
     def ordered_by(self, *order: str) -> Groups:
         """Set the ascending order for later scans, by which time it must have no ties within a group.
 
@@ -134,7 +147,7 @@ class Groups:
 
 def scan_table(rows: DataFrame, *order: str, **scans: Scan) -> DataFrame:
     """Run scans over a whole table in the given order, in slices if the table is large."""
-    table = Groups.of(rows.withColumn("_table", F.lit(0)), "_table")
+    table = Groups.of(checkpoint(rows.withColumn("_table", F.lit(0))), "_table")
     return table.ordered_by(*order).scan(**scans).rows().drop("_table")
 
 

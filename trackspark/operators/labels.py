@@ -9,7 +9,6 @@ from trackspark.functions.text import normalise_tail
 from trackspark.operators.groups import scan_table
 from trackspark.operators.scans import position
 from trackspark.schema import AIRCRAFT_TYPE, BLOCK_KEY, LABEL_COLUMNS, UNKNOWN, require_columns
-from trackspark.scratch import checkpoint
 from trackspark.sources.tables import small_table
 
 MAX_LOCAL_TYPES = 10_000
@@ -57,7 +56,7 @@ def number_types(types: DataFrame, order: str, first_code: int = 1, max_local: i
     if len(head) <= max_local:
         codes = [(name, code) for code, (name,) in enumerate(head, start=first_code)]
         return small_table(types.sparkSession, codes, f"{AIRCRAFT_TYPE} string, type_code bigint")
-    numbered = scan_table(checkpoint(types), order, number=position())
+    numbered = scan_table(types, order, number=position())
     return numbered.select(AIRCRAFT_TYPE, (F.col("number") + first_code).alias("type_code"))
 
 

@@ -35,7 +35,7 @@ _ANSWER = "aircraft_id string, sample_index bigint, neighbour_id string, neighbo
 def nearest_blocks(points: DataFrame, axes: Sequence[str], k: int, cell_points: int = CELL_POINTS) -> DataFrame:
     """For each block the ``k`` nearest blocks of other aircraft, by Euclidean distance over standardised ``axes``."""
     axes = list(axes)
-    points = checkpoint(points.select(*BLOCK_KEY, *axes, _z_order(axes).alias("z_order")))
+    points = points.select(*BLOCK_KEY, *axes, _z_order(axes).alias("z_order"))
     spark, n_points = points.sparkSession, points.count()
     cell_size = max(cell_points, math.ceil(n_points / _MAX_CELLS))
     # The rows are narrow but costly, so the number of tasks is fixed here instead of following their size.

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackspark.functions.text import to_number
 from trackspark.functions.times import to_timestamp
+from trackspark.operators.rows import keep_first, with_columns_once
 from trackspark.schema import NUMERIC_FIELDS, REPORT_FIELDS, require_columns
 
 
@@ -35,25 +36,6 @@ def timed(reports: DataFrame) -> DataFrame:
     return with_columns_once(reports, parsed(())).where("ts IS NOT NULL")
 
 
-def with_columns_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """``withColumns`` for costly expressions that a filter will test.
-
-    Catalyst pushes a filter below a projection by copying the projected expression into every condition that names
-    it. It doesn't do that with the output of a generator, so here each expression is evaluated once per row.
-    """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(values)))
-
-
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
-    """One row per key, the first by ``order``. Null is a key like any other.
-
-    Spark applies the limit before the shuffle too, so a key with very many copies sends one row per input task.
-    """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
-    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
-
-
 def repeat_key(by_date: bool = False) -> tuple[str, ...]:
     """The columns in which two reports agree, as exact text, when one repeats the other."""
     return ("aircraft_id", "report_time", "report_date") if by_date else ("aircraft_id", "report_time")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import time
 from dataclasses import dataclass, replace
 
@@ -19,6 +20,8 @@ from trackspark.sources.report_files import salvage_reports, scan_reports
 from trackspark.sources.sinks import store, write_table, write_unless_empty
 from trackspark.sources.tables import small_table
 
+log = logging.getLogger(__name__)
+
 TIER_OPTIONS = replace(STANDARD, min_rows=500)
 
 _COUNTS = ("files_processed", "aircraft_found", "processed_aircraft", "extracted_features")
@@ -151,12 +154,14 @@ def _run(
     found, processed = (rows.agg(F.count_distinct("aircraft_id")).first()[0] for rows in (reports, blocks))
     measured = time.monotonic()
     features = write_unless_empty(finish_features(usable_blocks(blocks), registry, options), output_path, file_format)
+    n_features = features.count()
+    log.info("%d files, %d aircraft of which %d were processed, %d features", n_files, found, processed, n_features)
     return FeatureRun(
         features=features,
         files_processed=n_files,
         aircraft_found=found,
         processed_aircraft=processed,
-        extracted_features=features.count(),
+        extracted_features=n_features,
         read_time=read_time,
         process_time=measured - started,
         post_time=time.monotonic() - measured,

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from trackspark.operators.blocks import extract_blocks
@@ -12,11 +10,10 @@ from trackspark.operators.outliers import drop_overlong, is_overlong, with_media
 from trackspark.options import CARRY_FILL, DATED_DEDUP, STANDARD, FeatureOptions
 from trackspark.schema import BLOCK_KEY
 from trackspark.scratch import checkpoint, new_folder
+from trackspark.sources.registry_file import read_registry_csv
 from trackspark.sources.sinks import write_unless_empty
 from trackspark.sources.tables import read_registry, read_reports
 
-log = logging.getLogger(__name__)
-
 
 def finish_features(blocks: DataFrame, registry: DataFrame | None, options: FeatureOptions = STANDARD) -> DataFrame:
     """Label measured blocks, number their types and drop the overlong ones.
@@ -44,14 +41,18 @@ def extract_features(
 
 def write_features(
     reports: DataFrame,
-    registry: DataFrame | None,
+    registry: DataFrame | str | None,
     output_path: str,
     options: FeatureOptions = STANDARD,
     file_format: str = "csv",
 ) -> DataFrame:
-    """Extract features, replace ``output_path`` with them unless there are none, and return them."""
-    if registry is None:
-        log.warning("no aircraft registry: every block is labelled UNKNOWN")
+    """Extract features, replace ``output_path`` with them unless there are none, and return them.
+
+    The registry is a table or the path of a CSV file. If there is none, or the file is missing, the job warns and
+    gives every block placeholder labels.
+    """
+    if not isinstance(registry, DataFrame):
+        registry = read_registry_csv(reports.sparkSession, registry)
     return write_unless_empty(extract_features(reports, registry, options), output_path, file_format)
 
 
@@ -60,26 +61,35 @@ def labelled_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpoint(match_registry(block_features(spark, data_dir), read_registry(spark, data_dir)))
 
 
-def flight_features(spark: SparkSession, data_dir: str, options: FeatureOptions = STANDARD) -> DataFrame:
-    """The whole feature job: clean tracks, measure blocks, label them and drop the overlong ones."""
+def flight_features(
+    spark: SparkSession,
+    data_dir: str,
+    output_path: str | None = None,
+    options: FeatureOptions = STANDARD,
+    file_format: str = "parquet",
+) -> DataFrame:
+    """The whole feature job: clean tracks, measure blocks, label them, drop the overlong ones and write the rest."""
     reports, registry = read_reports(spark, data_dir), read_registry(spark, data_dir)
-    return write_features(reports, registry, new_folder(spark, "features"), options, "parquet")
+    return write_features(reports, registry, output_path or new_folder(spark, "features"), options, file_format)
 
 
-def flight_features_dated_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def flight_features_dated_dedup(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The feature job for archives of many days, in which a clock time may recur on another date."""
-    return flight_features(spark, data_dir, DATED_DEDUP)
+    return flight_features(spark, data_dir, output_path, DATED_DEDUP)
 
 
-def flight_features_carry_fill(spark: SparkSession, data_dir: str, options: FeatureOptions = CARRY_FILL) -> DataFrame:
+def flight_features_carry_fill(
+    spark: SparkSession, data_dir: str, output_path: str | None = None, options: FeatureOptions = CARRY_FILL
+) -> DataFrame:
     """The variant that carries values over gaps, accepts dateless tracks and drops blocks without a duration."""
-    reports, registry = read_reports(spark, data_dir), read_registry(spark, data_dir)
-    return write_features(reports, registry, new_folder(spark, "features"), options)
+    return flight_features(spark, data_dir, output_path, options, "csv")
 
 
-def flight_features_no_registry(spark: SparkSession, data_dir: str, options: FeatureOptions = STANDARD) -> DataFrame:
-    """The feature job without a registry: the same blocks with placeholder labels."""
-    return write_features(read_reports(spark, data_dir), None, new_folder(spark, "features"), options)
+def flight_features_no_registry(
+    spark: SparkSession, data_dir: str, output_path: str | None = None, options: FeatureOptions = STANDARD
+) -> DataFrame:
+    """The feature job without a registry: the same blocks with placeholder labels, written as CSV."""
+    return write_features(read_reports(spark, data_dir), None, output_path or new_folder(spark, "features"), options)
 
 
 def block_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from trackspark.operators.cleaning import raw_tracks
 from trackspark.operators.components import connected_components
 from trackspark.operators.joins import join_skewed
 from trackspark.operators.labels import normalise_registry
-from trackspark.operators.reports import parsed, with_columns_once
+from trackspark.operators.reports import parsed
+from trackspark.operators.rows import with_columns_once
 from trackspark.operators.scans import following, previous, running_sum
 from trackspark.plans.features import block_features
 from trackspark.schema import AIRCRAFT_TYPE

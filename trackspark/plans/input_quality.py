@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackspark.functions.times import is_clock_time, is_date, seconds_between
-from trackspark.operators.cleaning import raw_tracks
+from trackspark.operators.cleaning import arrived_tracks
 from trackspark.operators.medians import exact_medians
-from trackspark.operators.reports import first_reports, numbers, repeat_key, timed
+from trackspark.operators.reports import numbers, repeat_key, timed
 from trackspark.operators.scans import greatest_before
 from trackspark.options import STANDARD
 from trackspark.scratch import checkpoint, new_folder
@@ -59,9 +59,7 @@ def arrival_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each aircraft's reports arrive after a later one, and by how many seconds."""
     lateness = F.when(F.col("ts") < F.col("newest"), seconds_between(F.col("ts"), F.col("newest")))
     tallies = checkpoint(
-        raw_tracks(read_reports(spark, data_dir), ())
-        .ordered_by("seq")
-        .map(first_reports)
+        arrived_tracks(read_reports(spark, data_dir))
         .map(timed)
         .select("aircraft_id", "seq", "ts")
         .scan(newest=greatest_before("ts"))

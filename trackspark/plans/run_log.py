@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackspark.functions.text import finite
-from trackspark.operators.reports import keep_first
+from trackspark.operators.rows import keep_first
 from trackspark.scratch import checkpoint, new_folder
 from trackspark.sources.sinks import write_table, write_unless_empty
 from trackspark.sources.tables import read_table, small_table, table_path

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from trackspark.functions.geo import AXES, ecef, height_from_altitude
 from trackspark.operators.cleaning import clean_points, find_rejected_tracks, order_by_best_clock, raw_tracks
 from trackspark.operators.fill import by_time, fill_gaps
-from trackspark.operators.fixes import first_per_instant, set_aside, to_fixes
+from trackspark.operators.fixes import set_aside, to_fixes
 from trackspark.operators.reports import conform, first_reports, numbers, parsed, timed
 from trackspark.options import CARRY_FILL, STANDARD, FeatureOptions
-from trackspark.schema import NUMERIC_FIELDS, REPORT_FIELDS
+from trackspark.schema import FIX_KEY, NUMERIC_FIELDS, REPORT_FIELDS
 from trackspark.scratch import new_folder
 from trackspark.sources.sinks import store, write_table
 from trackspark.sources.tables import read_reports
@@ -72,7 +72,7 @@ def time_weighted_fill(spark: SparkSession, data_dir: str, max_gap_s: float = MA
         .with_columns(numbers())
         .select("aircraft_id", "ts", "seq", *NUMERIC_FIELDS)
         .ordered_by("ts")
-        .map(first_per_instant)
+        .keep_first(FIX_KEY, "seq")
     )
     return fill_gaps(tracks, (by_time(name, max_gap_s, _ANGLES.get(name)) for name in NUMERIC_FIELDS)).rows()
 
@@ -84,7 +84,7 @@ def validate_reports(reports: DataFrame, fixes_path: str, quarantine_path: str)
     return fixes
 
 
-def valid_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+def valid_fixes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The reports that are usable position fixes. The rest go to a quarantine table."""
-    folder = new_folder(spark, "fixes")
+    folder = output_dir or new_folder(spark, "fixes")
     return validate_reports(read_reports(spark, data_dir), f"{folder}/fixes", f"{folder}/quarantine")

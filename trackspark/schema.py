@@ -21,6 +21,7 @@ BLOCK_KEY = ("aircraft_id", "sample_index")
 BLOCK_MEASURES = ("duration", "mean_speed", "mean_changeofheading", "distance")
 BLOCK_COLUMNS = ("aircraft_id", "tail", "sample_index", "entry_time", "exit_time", *BLOCK_MEASURES)
 
+FIX_KEY = ("aircraft_id", "ts")
 LEG_KEY = ("aircraft_id", "leg_index")
 
 AIRCRAFT_TYPE = "icaoaircrafttype"

@@ -24,10 +24,8 @@ def read_registry_csv(spark: SparkSession, path: str | None) -> DataFrame | None
     orders the rows; it is the record number unless the file has such a column. A damaged file is an error, since
     going on without it would mislabel every block.
     """
-    if path is None:
-        return None
-    if not filesystem.exists(spark, path):
-        log.warning("aircraft registry not found, going on without labels: %s", path)
+    if path is None or not filesystem.exists(spark, path):
+        log.warning("aircraft registry not found (%s): every block is labelled UNKNOWN", path or "none given")
         return None
     if filesystem.is_folder(spark, path):
         raise IsADirectoryError(f"the aircraft registry must be one CSV file: {path}")

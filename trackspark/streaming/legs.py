@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackspark.operators.fixes import first_per_instant
 from trackspark.operators.legs import SPELL_FIELDS, SPELL_KEY, join_spells, spell_fixes, summarise_spells
 from trackspark.operators.reports import conform
+from trackspark.operators.rows import keep_first
+from trackspark.schema import FIX_KEY
 from trackspark.scratch import checkpoint, stage_table
 from trackspark.streaming.job import StreamJob
 
@@ -34,7 +35,7 @@ class LiveLegs(StreamJob):
         first, last = touched.agg(F.min("spell"), F.max("spell")).first()
         # The range lets Parquet statistics skip the batches that covered other times.
         fixes = self.fixes.read().where(F.col("spell").between(first, last)).join(touched, list(SPELL_KEY), "left_semi")
-        self.spells.replace(summarise_spells(first_per_instant(fixes)), touched, batch)
+        self.spells.replace(summarise_spells(keep_first(fixes, FIX_KEY, "seq")), touched, batch)
 
         spells = checkpoint(self.spells.read().join(touched, "aircraft_id", "left_semi"))
         self.legs.replace(join_spells(spells).drop("leg_index"), touched, batch)
