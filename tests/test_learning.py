@@ -1,4 +1,4 @@
-"""Models are judged on aircraft that they have not seen, and on made-up flights whose answer is known."""
+"""Models are tested on aircraft that they have not seen, and on made-up flights whose answer is known."""
 
 from __future__ import annotations
 
@@ -108,7 +108,7 @@ def test_forecasts_learn_to_follow_turns_despite_strays(spark, tmp_path):
     assert max(straight.error_m, turning.error_m) < 0.02 * turning.moved_m
 
 
-def test_anomalies_are_judged_by_their_own_type(spark):
+def test_anomalies_are_measured_against_their_own_type(spark):
     rng = random.Random(9)
 
     def block(name, label, speed, turning=1.0, detour=1.0):

@@ -40,7 +40,7 @@ def without_byte_order_mark(content: Column) -> Column:
 def split_records(content: Column) -> Column:
     """The records of binary CSV content, without line ends. A quote that never closes takes the rest of the content.
 
-    Invalid bytes stay as they are, so that ``is_valid_utf8`` can still judge each record.
+    Invalid bytes stay as they are, so that ``is_valid_utf8`` can still check each record.
     """
     text, pattern = content.cast("string"), F.lit(_NEXT_RECORD)
     byte_by_byte = F.transform(

@@ -28,6 +28,8 @@ log = logging.getLogger(__name__)
 # Real registries have a few dozen classes. The limit keeps a column of free text from exhausting the trees' memory.
 MAX_TYPES = 256
 
+_FOREST = {"numTrees": 24, "maxDepth": 7, "maxBins": 64, "minInstancesPerNode": 3, "seed": 0}
+_MAX_AIRCRAFT_WEIGHT = 50
 _TRAINING_ROWS_PER_TASK = 10_000
 _MISSING = -1.0
 
@@ -42,9 +44,9 @@ def train_type_model(blocks: DataFrame, label: str, model_path: str) -> Pipeline
     number = (F.array_position(F.lit(types), F.col(label)) - 1).cast("double").alias("label", metadata=classes)
     # Trees sample by position in a partition, so a fixed layout makes the model depend on the training rows alone.
     n_tasks = min(math.ceil(n_rows / _TRAINING_ROWS_PER_TASK), task_count(blocks.sparkSession))
-    laid_out = _with_inputs(blocks).repartition(n_tasks, *BLOCK_KEY).sortWithinPartitions(*BLOCK_KEY)
-    examples = checkpoint(laid_out.select("features", number).where("label >= 0"))
-    forest = RandomForestClassifier(numTrees=24, maxDepth=7, maxBins=64, minInstancesPerNode=3, seed=0).fit(examples)
+    laid_out = _with_inputs(_with_weights(blocks)).repartition(n_tasks, *BLOCK_KEY).sortWithinPartitions(*BLOCK_KEY)
+    examples = checkpoint(laid_out.select("features", "weight", number).where("label >= 0"))
+    forest = RandomForestClassifier(weightCol="weight", **_FOREST).fit(examples)
     names = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types)
     PipelineModel([forest, names]).save(model_path)
     return PipelineModel.load(model_path)
@@ -116,6 +118,12 @@ def infer_aircraft_types(spark: SparkSession, data_dir: str, model_path: str | N
     return infer_types(features, model_path or new_folder(spark, "type-model"))
 
 
+def _with_weights(blocks: DataFrame) -> DataFrame:
+    """Scale down the blocks of an aircraft that flies far more than others, so that it cannot stand for the fleet."""
+    weight = F.least(_MAX_AIRCRAFT_WEIGHT / F.count("*"), F.lit(1.0)).alias("weight")
+    return join_skewed(blocks, blocks.groupBy("aircraft_id").agg(weight), ["aircraft_id"])
+
+
 def _with_inputs(blocks: DataFrame) -> DataFrame:
     measures = (*map(F.col, BLOCK_MEASURES), F.try_divide("distance", "duration"))
     inputs = (F.coalesce(finite(measure), F.lit(_MISSING)) for measure in measures)

@@ -80,10 +80,10 @@ def clean_points(
 
 def find_rejected_tracks(reports: DataFrame, options: FeatureOptions = STANDARD) -> DataFrame:
     """The aircraft that cleaning leaves out, with their row counts and the reason."""
-    return judge_tracks(reports, options).where("reason IS NOT NULL")
+    return screen_tracks(reports, options).where("reason IS NOT NULL")
 
 
-def judge_tracks(reports: DataFrame, options: FeatureOptions = STANDARD) -> DataFrame:
+def screen_tracks(reports: DataFrame, options: FeatureOptions = STANDARD) -> DataFrame:
     """Each aircraft's report count before and after deduplication, and why cleaning rejects it; null if it doesn't."""
     kept = (
         conform(reports, ())

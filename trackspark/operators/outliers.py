@@ -62,14 +62,14 @@ def _settle_track(blocks: pd.DataFrame, factor: float) -> pd.DataFrame:
 def _settle_hot_tracks(remaining: DataFrame, factor: float) -> DataFrame:
     outcomes = []
     for pass_no in count(1):
-        judged = stage_table(with_median_duration(remaining))
-        overlong = judged.where(is_overlong(factor)).drop("median_duration")
-        remaining = judged.where(~is_overlong(factor)).drop("median_duration")
+        compared = stage_table(with_median_duration(remaining))
+        overlong = compared.where(is_overlong(factor)).drop("median_duration")
+        remaining = compared.where(~is_overlong(factor)).drop("median_duration")
         if overlong.isEmpty():
             break
         outcomes.append(overlong.withColumn("removed_in_round", F.lit(pass_no)))
     outcomes.append(remaining.withColumn("removed_in_round", F.lit(None).cast("int")))
-    medians = judged.groupBy("aircraft_id").agg(F.max("median_duration").alias("final_median"))
+    medians = compared.groupBy("aircraft_id").agg(F.max("median_duration").alias("final_median"))
     return join_skewed(reduce(DataFrame.unionByName, outcomes), medians, ["aircraft_id"])
 
 

@@ -81,20 +81,28 @@ def _thin(fixes: pa.Table, tolerance_m: float) -> pa.Table:
     fixes = fixes.sort_by("ts")
     points = np.array([fixes[axis].to_numpy() for axis in AXES])
     leg_changes = np.diff(fixes["leg_index"].to_numpy()) != 0
-    kept = np.r_[True, leg_changes] | np.r_[leg_changes, True]
-    undecided = np.flatnonzero(~kept)
-    while len(undecided):
-        anchors = np.flatnonzero(kept)
-        chord_no = np.searchsorted(anchors, undecided)
-        first = points[:, anchors[chord_no - 1]]
-        chord, offset = points[:, anchors[chord_no]] - first, points[:, undecided] - first
-        squared_length = (chord * chord).sum(axis=0)
-        along = ((offset * chord).sum(axis=0) / np.where(squared_length > 0, squared_length, 1)).clip(0, 1)
-        distance = np.linalg.norm(offset - along * chord, axis=0)
-        greatest = np.zeros(len(anchors))
-        np.maximum.at(greatest, chord_no, distance)
-        splits = greatest[chord_no] > tolerance_m
-        farthest = np.flatnonzero(splits & (distance == greatest[chord_no]))
-        kept[undecided[farthest[np.unique(chord_no[farthest], return_index=True)[1]]]] = True
-        undecided = undecided[splits & ~kept[undecided]]
-    return fixes.filter(kept).select(_KEPT_COLUMNS)
+    firsts, lasts = np.flatnonzero(np.r_[True, leg_changes]), np.flatnonzero(np.r_[leg_changes, True])
+    kept = [firsts, lasts]
+    while (has_inner := lasts - firsts > 1).any():
+        firsts, lasts = firsts[has_inner], lasts[has_inner]
+        farthest, distance = _farthest_from_chords(points, firsts, lasts)
+        splits = distance > tolerance_m
+        kept.append(farthest[splits])
+        firsts, lasts = np.concatenate([firsts[splits], kept[-1]]), np.concatenate([kept[-1], lasts[splits]])
+    return fixes.take(np.unique(np.concatenate(kept))).select(_KEPT_COLUMNS)
+
+
+def _farthest_from_chords(points: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each pair of indexes, the earliest point between them that is farthest from their chord, and its distance."""
+    sizes = lasts - firsts - 1
+    starts = np.cumsum(sizes) - sizes
+    inner = np.arange(sizes.sum()) + (firsts + 1 - starts).repeat(sizes)
+    origins = points.take(firsts, axis=1)
+    chord = (points.take(lasts, axis=1) - origins).repeat(sizes, axis=1)
+    offset = points.take(inner, axis=1) - origins.repeat(sizes, axis=1)
+    squared_length = np.einsum("ij,ij->j", chord, chord)
+    offset -= chord * (np.einsum("ij,ij->j", offset, chord) / np.where(squared_length, squared_length, 1)).clip(0, 1)
+    squares = np.einsum("ij,ij->j", offset, offset)
+    greatest = np.maximum.reduceat(squares, starts)
+    candidates = np.where(squares == greatest.repeat(sizes), inner, points.shape[1])
+    return np.minimum.reduceat(candidates, starts), np.sqrt(greatest)

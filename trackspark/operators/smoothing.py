@@ -21,12 +21,17 @@ from trackspark.schema import LEG_KEY
 
 TILE_POINTS = 10_000
 
+# The fixes on each side that vote on a fix, and those that its estimate is fitted to.
 _VOTERS = 3
-_LEAST_RELATIVE_SUPPORT = 0.25
 _FIT_NEIGHBOURS = 3
+_LEAST_RELATIVE_SUPPORT = 0.25
+
 _MAX_STEP_S = 30
 _MAX_SPEED_KT = 1000
+
+# The error allowed in a position, and the error per second of reckoning with and without a recent velocity.
 _POSITION_ERROR_M = 150.0
+_RECENT_VELOCITY_S = 3
 _RECKONING_ERROR_M_S = 40.0
 _BLIND_ERROR_M_S = 400.0
 
@@ -58,7 +63,7 @@ def _dead_reckon(reports: DataFrame) -> Groups:
     elapsed = F.col("elapsed")
     is_gap = elapsed > _MAX_STEP_S
     since_velocity = seconds_between(F.col("last_velocity_ts"), F.col("ts"))
-    error_rate = F.when(since_velocity <= _VOTERS, _RECKONING_ERROR_M_S).otherwise(_BLIND_ERROR_M_S)
+    error_rate = F.when(since_velocity <= _RECENT_VELOCITY_S, _RECKONING_ERROR_M_S).otherwise(_BLIND_ERROR_M_S)
     # The mean of the velocities at both ends of a step. The last known velocity holds until there is a new one.
     moves = {
         f"move_{axis}": F.expr(f"elapsed * coalesce((v_{axis} + last_v_{axis}) / 2, last_v_{axis}, 0)") for axis in AXES
@@ -108,9 +113,13 @@ def _flag_strays(fixes: DataFrame) -> DataFrame:
 
 
 def _fit_offsets(fixes: DataFrame) -> DataFrame:
-    """Replace ``x``, ``y`` and ``z`` by the estimate. A fit never reaches over a gap in reception."""
+    """Replace ``x``, ``y`` and ``z`` by the estimate.
+
+    A fit stays within a run of fixes without a gap in reception, and counts time from there to keep its squares small.
+    """
     tile = Window.partitionBy(*LEG_KEY, "tile").orderBy("run", "ts")
-    nearby = Window.partitionBy(*LEG_KEY, "tile", "run").orderBy("ts").rowsBetween(-_FIT_NEIGHBOURS, _FIT_NEIGHBOURS)
+    run = Window.partitionBy(*LEG_KEY, "tile", "run").orderBy("ts")
+    nearby = run.rowsBetween(-_FIT_NEIGHBOURS, _FIT_NEIGHBOURS)
     trusted = ~F.col("is_stray")
     terms = {"t": "clock", "tt": "clock * clock"}
     for axis in AXES:
@@ -125,7 +134,8 @@ def _fit_offsets(fixes: DataFrame) -> DataFrame:
     # A stray with no trusted fix nearby has no estimate, and the next step starts from the last fix that has one.
     before = tile.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        fixes.withColumns(means)
+        fixes.withColumn("clock", F.col("clock") - F.first("clock").over(run))
+        .withColumns(means)
         .withColumns({f"fitted_{axis}": fitted(axis) for axis in AXES})
         .withColumn("correction_m", norm(F.col(f"fitted_{axis}") - F.col(axis) for axis in AXES))
         .withColumns({axis: F.col(f"fitted_{axis}") for axis in AXES})

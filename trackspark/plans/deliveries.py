@@ -94,9 +94,8 @@ def tier_file_counts(n_files: int) -> dict[str, int]:
     """How many of a delivery's files make a small, a medium and a large trial."""
     if not n_files:
         return {}
-    # Each tier's share of the files, with its least and its greatest count.
-    tiers = {"small": (4, 1, 10), "medium": (2, 5, 30), "large": (1, 1, n_files)}
-    return {name: min(max(n_files // divisor, least), most, n_files) for name, (divisor, least, most) in tiers.items()}
+    # The tier sizes: a quarter of the files but 1 to 10, half of them but 5 to 30, and all.
+    return {"small": min(10, max(1, n_files // 4)), "medium": min(30, max(5, n_files // 2), n_files), "large": n_files}
 
 
 def run_size_tiers(

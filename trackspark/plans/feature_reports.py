@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackspark.operators.blocks import MIN_BLOCK_POINTS, measure_blocks, track_steps, usable_blocks
-from trackspark.operators.cleaning import judge_tracks
+from trackspark.operators.cleaning import screen_tracks
 from trackspark.operators.labels import match_registry, number_types, type_codes
 from trackspark.operators.medians import exact_medians
 from trackspark.operators.outliers import approximate_limits, drop_overlong, filter_until_stable
@@ -26,7 +26,7 @@ _COMPARED_MEASURES = {"speed": "mean_speed", "heading_change": "mean_changeofhea
 def stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and the aircraft that each stage of the feature job passes on."""
     reports = read_reports(spark, data_dir)
-    tracks = checkpoint(judge_tracks(reports))
+    tracks = checkpoint(screen_tracks(reports))
     anonymous = reports.where("aircraft_id IS NULL").groupBy("aircraft_id").agg(F.count("*").alias("n_reports"))
     blocks = checkpoint(block_features(spark, data_dir).select(*BLOCK_KEY, "tail", "duration"))
     labelled = checkpoint(match_registry(blocks, read_registry(spark, data_dir)).select("aircraft_id", "duration"))

@@ -42,7 +42,7 @@ def read_pieces(files: DataFrame, root: str) -> DataFrame:
 def pieces_of_contents(files: DataFrame) -> DataFrame:
     """One piece for each row that holds a whole file as binary ``content``."""
     texts = files.withColumn("content", csv_text.without_byte_order_mark(F.col("content")))
-    return _judge(_inspect(_split(texts)).withColumn("records_before", F.lit(0).cast("long")))
+    return _diagnose(_inspect(_split(texts)).withColumn("records_before", F.lit(0).cast("long")))
 
 
 def explode_records(pieces: DataFrame, usable: Column) -> DataFrame:
@@ -72,7 +72,7 @@ def _inspect(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _judge(pieces: DataFrame) -> DataFrame:
+def _diagnose(pieces: DataFrame) -> DataFrame:
     header = F.col("header_record")
     defect = (
         F.when(F.col("unreadable"), "unreadable")
@@ -101,7 +101,7 @@ def _pieces_of_large_files(files: DataFrame, root: str, piece_bytes: int, n_task
         "records_before": F.sum("n_records").over(in_order) - F.col("n_records"),
     }
     findings = checkpoint(inspected.withColumn("n_records", F.array_size("records")).drop("records"))
-    return _split(_read_text(_judge(findings.withColumns(shared).drop("n_records")), root, n_tasks))
+    return _split(_read_text(_diagnose(findings.withColumns(shared).drop("n_records")), root, n_tasks))
 
 
 def _record_ranges(files: DataFrame, root: str, piece_bytes: int, n_tasks: int) -> DataFrame:

@@ -99,8 +99,8 @@ def scan_reports(spark: SparkSession, root: str) -> Delivery:
 
 def delivery_rows(pieces: DataFrame, *keep: str) -> DataFrame:
     """The rows of a :class:`Delivery`."""
-    judged = _with_column_numbers(pieces).withColumn("status", _status())
-    return _report_fields(explode_records(judged, F.col("status") == "ok")).select(*RECORD_COLUMNS, "status", *keep)
+    checked = _with_column_numbers(pieces).withColumn("status", _status())
+    return _report_fields(explode_records(checked, F.col("status") == "ok")).select(*RECORD_COLUMNS, "status", *keep)
 
 
 def salvage_reports(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -118,13 +118,13 @@ def salvage_reports(spark: SparkSession, root: str) -> tuple[DataFrame, DataFram
         .when(F.array_size("fields") > F.col("n_columns"), "too_many_fields")
     )
     broken = F.isnotnull("reason")
-    judged = (
+    checked = (
         explode_records(pieces, _has_id())
         .where("record_no > 0")
         .withColumn("reason", reason)
         .withColumns({"content": F.when(broken, record.cast("binary")), "fields": F.when(~broken, F.col("fields"))})
     )
-    rows = stage_table(_report_fields(judged).select(*RECORD_COLUMNS, "reason", "content"))
+    rows = stage_table(_report_fields(checked).select(*RECORD_COLUMNS, "reason", "content"))
     quarantine = rows.where(broken).select("file_path", "record_no", "reason", "content")
     return rows.where(~broken).select(*RECORD_COLUMNS), quarantine
 
