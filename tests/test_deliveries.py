@@ -8,10 +8,12 @@ from datetime import date
 
 import pytest
 
+from tests.brute_force import read_delivery
 from tests.made_up import write_tree
 from trackspark import FeatureOptions, run_feature_job
 from trackspark.cli import main
 from trackspark.plans.deliveries import compact_delivery, run_size_tiers, tier_file_counts
+from trackspark.streaming.files import FileIngest
 
 # A made-up delivery in which aircraft 1 is spread over three files, one of them damaged.
 DELIVERY = {
@@ -66,6 +68,29 @@ def test_any_table_job_can_be_run_by_name(spark, odd_dir, tmp_path):
     assert {row["aircraft_id"]: row["reason"] for row in read_csv(tmp_path)}["dateless"] == "missing_date"
 
 
+@pytest.mark.parametrize(
+    ("command", "table", "n_rows"),
+    [(["audit", "--format", "parquet"], "", 4), (["salvage"], "quarantine", 1), (["compact"], "", 5)],
+    ids=["audit", "salvage", "compact"],
+)
+def test_file_commands_accept_uris(spark, tmp_path, command, table, n_rows):
+    tree = write_tree(tmp_path / "in", DELIVERY)
+    assert main([*command, f"file://{tree}/", f"file://{tmp_path}/out"]) == 0
+    assert spark.read.parquet(str(tmp_path / "out" / table)).count() == n_rows
+
+
+def test_ingesting_twice_from_the_command_line(spark, tmp_path):
+    arguments = [f"file://{write_tree(tmp_path / 'in', DELIVERY)}/", f"file://{tmp_path}/out"]
+    assert [main(["ingest", *arguments]) for _ in range(2)] == [0, 0]
+    assert sorted(FileIngest(spark, *reversed(arguments)).table().collect()) == read_delivery(DELIVERY)["scan"]
+
+
+def test_a_resumable_run_tells_how_far_it_is(spark, odd_dir, tmp_path, capsys):
+    paths = [f"{odd_dir}/position_reports.parquet", str(tmp_path / "out"), "--work-dir", str(tmp_path / "work")]
+    assert main(["resume", *paths, "--shards", "3", "--max-shards", "0"]) == 0
+    assert json.loads(capsys.readouterr().out) == {"published": False, "pending_shards": 3}
+
+
 def test_an_empty_tree_gives_zero_counts_and_no_output(spark, tmp_path):
     run = run_feature_job(spark, write_tree(tmp_path / "in", {}), str(tmp_path / "out"), str(tmp_path / "absent.csv"))
     assert run.metrics_table().drop("total_time", "read_time", "process_time", "post_time").collect() == [(0,) * 5]

@@ -85,6 +85,14 @@ def test_nothing_is_written_without_features(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_a_missing_registry_file_gives_a_warning_and_placeholder_labels(spark, tmp_path, caplog):
+    reports = report_rows(spark, [report("a", n, tail=" n1") for n in range(2)])
+    write_features(reports, str(tmp_path / "absent.csv"), str(tmp_path / "out"), SMALL)
+    assert "registry not found" in caplog.text
+    written = spark.read.csv(str(tmp_path / "out"), header=True).select("tail", "icaoaircrafttype", "type_code")
+    assert written.collect() == [(" n1", "UNKNOWN", "1")]
+
+
 @pytest.mark.parametrize("setting", [{"sample_size": 0}, {"fill": "spline"}, {"outlier_factor": 0.5}])
 def test_impossible_options_are_refused(setting):
     with pytest.raises(ValueError, match=next(iter(setting))):

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import json
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, run_sql
 from tests.made_up import report, report_rows
-from trackspark import scratch
+from trackspark import filesystem, scratch
 from trackspark.plans import run_log, sql, updates
 from trackspark.plans.resumable import ResumableRun
 from trackspark.plans.tracks import validate_reports
@@ -124,3 +125,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     folder = scratch.shared_folder(spark).removeprefix("file:")
     assert all(folder in path for path in scratch.stage_table(spark.range(3)).inputFiles())
     assert folder in spark.sparkContext.getCheckpointDir()
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_only_the_stages_of_a_block_go_when_it_ends(spark):
+    lasting = scratch.stage_table(spark.range(3))
+    with scratch.short_lived_stages():
+        passing = scratch.stage_table(lasting).inputFiles()
+    assert passing and not any(filesystem.exists(spark, path) for path in passing)
+    assert scratch.stage_table(lasting).count() == 3

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -53,17 +51,3 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file and the folders above it."""
     file_system, target = resolve(spark, path)
     file_system.createNewFile(target)
-
-
-def make_folder(spark: SparkSession, path: str) -> None:
-    file_system, target = resolve(spark, path)
-    file_system.mkdirs(target)
-
-
-def make_session_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Create a folder with a fresh name inside ``parent``, to be removed when the application ends."""
-    path = f"{parent}/{label}-{uuid.uuid4().hex}"
-    file_system, target = resolve(spark, path)
-    file_system.mkdirs(target)
-    file_system.deleteOnExit(target)
-    return path

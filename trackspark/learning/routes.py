@@ -8,6 +8,7 @@ group of the pairs that pass. The work therefore grows in proportion to the numb
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,24 +114,19 @@ def _mean_distance(first: str, second: str) -> Column:
     return F.expr(f"aggregate({distances}, 0D, (total, distance) -> total + distance) / {N_WAYPOINTS}")
 
 
-def _shift(purpose: str) -> Column:
-    """A number from 0 to 1 that looks random but is fixed for each grid and purpose."""
-    return F.expr(f"pmod(xxhash64(grid, '{purpose}'), 1000) / 1000")
-
-
 def _alike_pairs(flights: DataFrame) -> DataFrame:
+    # A grid is a set of fixed random shifts: one for each coordinate of the outline's two ends, and one for the scale.
+    ends = [F.col("outline")[part][axis] for part in (0, N_WAYPOINTS - 1) for axis in AXES]
+    grids = np.random.default_rng(0).random((_N_GRIDS, len(ends) + 1)).tolist()
+    *shifts, scale_shift = (F.col("grid")[index] for index in range(len(ends) + 1))
     # Cells grow with the flights, in steps of two, so that long and short flights each meet their like.
-    scale = F.floor(F.log2("tolerance_m") + _shift("scale")) - _shift("scale")
-    cells = (
-        F.floor(F.col("outline")[part][axis] / F.col("width") + _shift(f"{axis}{part}"))
-        for part in (0, N_WAYPOINTS - 1)
-        for axis in AXES
-    )
+    scale = F.floor(F.log2("tolerance_m") + scale_shift) - scale_shift
+    cells = (F.floor(coordinate / F.col("width") + shift) for coordinate, shift in zip(ends, shifts))
     bucketed = (
         flights.where("outline IS NOT NULL")
-        .withColumn("grid", F.explode(F.sequence(F.lit(1), F.lit(_N_GRIDS))))
+        .withColumn("grid", F.explode(F.lit(grids)))
         .withColumn("width", _CELL_TOLERANCES * F.pow(2.0, scale))
-        .select("node", "outline", "tolerance_m", F.xxhash64("grid", "kind", "width", *cells).alias("bucket"))
+        .select("node", "outline", "tolerance_m", F.xxhash64("kind", "width", *cells).alias("bucket"))
     )
     pivot = F.min_by(F.struct("node", "outline"), F.xxhash64("bucket", "node")).alias("pivot")
     compared = join_skewed(bucketed, bucketed.groupBy("bucket").agg(pivot), ["bucket"])

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import logging
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,14 +113,20 @@ def run_size_tiers(
     """
     delivery = scan_reports(spark, input_dir)
     registry = read_registry_csv(spark, registry_path)
-    results = []
-    for tier, count in tier_file_counts(delivery.n_files).items():
+    counts = tier_file_counts(delivery.n_files)
+
+    def run_tier(tier: str) -> tuple[str, int, int, int]:
         reports = delivery.reports
-        if count < delivery.n_files:
-            last_path = delivery.files.orderBy("file_path").take(count)[-1]["file_path"]
+        if counts[tier] < delivery.n_files:
+            last_path = delivery.files.orderBy("file_path").take(counts[tier])[-1]["file_path"]
             reports = reports.where(F.col("file_path") <= last_path)
-        run = _run(reports, count, registry, f"{output_dir}/{tier}", options)
-        results.append((tier, run.files_processed, run.processed_aircraft, run.extracted_features))
+        run = _run(reports, counts[tier], registry, f"{output_dir}/{tier}", options)
+        return tier, run.files_processed, run.processed_aircraft, run.extracted_features
+
+    # The smaller tiers cannot fill a cluster, so all run side by side.
+    with ThreadPoolExecutor() as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(run_tier), tier) for tier in counts]
+    results = [run.result() for run in runs]
     schema = "dataset_size string, files_processed bigint, processed_aircraft bigint, extracted_features bigint"
     return small_table(spark, results, schema)
 

@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +15,8 @@ from trackspark import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_clean_up: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may go without the setting."""
@@ -19,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="trackspark-")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
@@ -38,8 +43,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stage_table(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet: for large results whose readers need only some columns."""
+    """Like :func:`checkpoint`, but as Parquet, so that readers can skip columns and Spark knows the true size.
+
+    The table's folder is new, and is removed when the application or the enclosing :func:`short_lived_stages` ends.
+    """
     spark = rows.sparkSession
-    path = filesystem.make_session_folder(spark, shared_folder(spark), "trackspark-stage") + "/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = new_folder(spark, "stage")
+    rows.write.mode("errorifexists").parquet(folder)
+    file_system, created = filesystem.resolve(spark, folder)
+    if clean_up := _clean_up.get():
+        clean_up.callback(file_system.delete, created, True)
+    else:
+        file_system.deleteOnExit(created)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def short_lived_stages() -> Iterator[None]:
+    """Remove the tables staged in this block when it ends, so that a long-running stream doesn't pile them up."""
+    with ExitStack() as clean_up:
+        clean_up.callback(_clean_up.reset, _clean_up.set(clean_up))
+        yield

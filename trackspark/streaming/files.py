@@ -18,7 +18,7 @@ class FileIngest(StreamJob):
     """The records of the usable CSV files below ``root``, each read by its own header. Files must appear whole.
 
     Spark's file stream announces new files and remembers which it has announced. It never shows empty files or names
-    that start with an underscore; :meth:`sweep` takes those in, and :meth:`catch_up` ends with a sweep.
+    that start with an underscore, so every batch and every :meth:`catch_up` also makes a :meth:`sweep` for those.
     """
 
     def __init__(self, spark: SparkSession, folder: str, root: str):
@@ -40,10 +40,13 @@ class FileIngest(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self.announced.append(self._read(rows), batch)
+        self.sweep()
 
     def catch_up(self, stream: DataFrame) -> None:
+        next_batch = self.announced.next_batch()
         super().catch_up(stream)
-        self.sweep()
+        if self.announced.next_batch() == next_batch:
+            self.sweep()
 
     def sweep(self) -> None:
         """Take in the new files that the stream cannot announce."""
