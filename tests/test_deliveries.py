@@ -63,6 +63,12 @@ def test_a_missing_input_folder_is_a_clear_failure(spark, tmp_path, caplog):
     assert "input folder not found" in caplog.text
 
 
+def test_the_output_may_not_replace_the_input(spark, tmp_path):
+    tree = write_tree(tmp_path, {"part-1.csv": DELIVERY["a/1.csv"]})
+    with pytest.raises(ValueError, match="would replace the input"):
+        run_feature_job(spark, tree, f"file://{tree}/", options=FeatureOptions(min_rows=2))
+
+
 def test_any_table_job_can_be_run_by_name(spark, odd_dir, tmp_path):
     assert main(["table", odd_dir, str(tmp_path), "--job", "plans.tracks.rejected_tracks", "--format", "csv"]) == 0
     assert {row["aircraft_id"]: row["reason"] for row in read_csv(tmp_path)}["dateless"] == "missing_date"

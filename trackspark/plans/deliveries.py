@@ -19,7 +19,7 @@ from trackspark.schema import REPORT_FIELDS
 from trackspark.scratch import checkpoint
 from trackspark.sources.registry_file import read_registry_csv
 from trackspark.sources.report_files import salvage_reports, scan_reports
-from trackspark.sources.sinks import store, write_table, write_unless_empty
+from trackspark.sources.sinks import require_separate, store, write_table, write_unless_empty
 from trackspark.sources.tables import small_table
 
 log = logging.getLogger(__name__)
@@ -67,7 +67,7 @@ class FeatureRun:
         return {name: getattr(self, name) for name in (*_COUNTS, *_TIMES)}
 
     def metrics_table(self) -> DataFrame:
-        """:meth:`metrics` as one row, for appending to a run log."""
+        """:meth:`metrics` as a table of one row."""
         schema = ", ".join([*(f"{name} bigint" for name in _COUNTS), *(f"{name} double" for name in _TIMES)])
         return small_table(self.features.sparkSession, [self.metrics().values()], schema)
 
@@ -85,6 +85,7 @@ def run_feature_job(
     Unusable files are skipped and logged, and a missing registry gives placeholder labels. Earlier output is replaced,
     unless there are no features: then nothing is written. A missing ``input_dir`` raises ``FileNotFoundError``.
     """
+    require_separate(spark, input_dir, output_path)
     started = time.monotonic()
     delivery = scan_reports(spark, input_dir)
     registry = read_registry_csv(spark, registry_path)
@@ -133,6 +134,7 @@ def run_size_tiers(
 
 def salvage_delivery(spark: SparkSession, input_dir: str, quarantine_path: str) -> DataFrame:
     """Return all sound records below ``input_dir``, also those of damaged files, and store the broken ones."""
+    require_separate(spark, input_dir, quarantine_path)
     records, broken = salvage_reports(spark, input_dir)
     write_table(broken, quarantine_path)
     return records
@@ -140,6 +142,7 @@ def salvage_delivery(spark: SparkSession, input_dir: str, quarantine_path: str)
 
 def compact_delivery(spark: SparkSession, input_dir: str, table_path: str) -> DataFrame:
     """Replace ``table_path`` by the delivery's records as typed Parquet, divided by day, and return that table."""
+    require_separate(spark, input_dir, table_path)
     delivery = scan_reports(spark, input_dir)
     columns = ("file_path", "record_no", "aircraft_id", "ts", "report_day", *REPORT_FIELDS)
     typed = delivery.records.withColumns(parsed()).withColumn("report_day", F.to_date("ts")).select(*columns)

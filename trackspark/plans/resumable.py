@@ -14,7 +14,7 @@ from trackspark.options import STANDARD, FeatureOptions
 from trackspark.plans.features import finish_features
 from trackspark.scratch import new_folder
 from trackspark.sources.batch_table import AppendTable
-from trackspark.sources.sinks import write_table
+from trackspark.sources.sinks import require_separate, write_table
 from trackspark.sources.tables import read_registry, table_path
 
 
@@ -36,6 +36,7 @@ class ResumableRun:
         options: FeatureOptions = STANDARD,
         n_shards: int = 16,
     ):
+        require_separate(spark, reports_path, output_path)
         self.spark, self.reports_path, self.registry = spark, reports_path, registry
         self.work_dir, self.output_path = work_dir, output_path
         self.options, self.n_shards = options, n_shards

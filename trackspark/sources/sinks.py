@@ -25,9 +25,19 @@ FORMAT_OPTIONS = {
     "parquet": {},
 }
 
+# How the names begin that a finished or interrupted Spark write leaves in its folder.
+_OUTPUT_PREFIXES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", "__magic")
+
+
+def require_separate(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Refuse an output that is, or contains, the job's own input, since replacing it would destroy the input."""
+    source, target = (filesystem.absolute(spark, path).rstrip("/") + "/" for path in (input_path, output_path))
+    if source.startswith(target):
+        raise ValueError(f"the output {output_path} would replace the input {input_path}")
+
 
 def _check_replaceable(spark: SparkSession, path: str, partition_by: Sequence[str]) -> None:
-    output_prefixes = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", *(f"{c}=" for c in partition_by))
+    output_prefixes = (*_OUTPUT_PREFIXES, *(f"{column}=" for column in partition_by))
     foreign = [name for name in filesystem.child_names(spark, path) if not name.startswith(output_prefixes)]
     if foreign:
         raise FileExistsError(f"will not replace {path}: it holds {foreign[0]}, which is not an earlier output")
