@@ -100,6 +100,7 @@ def test_forecasts_learn_to_follow_turns_despite_strays(spark, tmp_path):
     rows = [row for n in range(1, 6) for row in fly(str(n), range(0, 600, 5), turn_rate=n - 3.5)]
     rows += [report("1", second, seq=-second, lat=0, lon=0, altitude=0) for second in (100, 300)]
     rows += fly("7", [0, 10, 20, 30, 40, 110, 120, 130, 140, 200], turn_rate=0)
+    rows += [report("7", 120, seq=-1, lat=0, lon=0, altitude=0)]
     rows += fly("8", range(0, 100, 5), turn_rate=2)
     pq.write_table(report_table(rows), tmp_path / "position_reports.parquet")
     straight, turning = sorted(forecast.position_forecast(spark, str(tmp_path)).where("held_out").collect())

@@ -23,7 +23,8 @@ from trackspark.sources.sinks import write_table
 from trackspark.sources.tables import read_reports, small_table
 
 HORIZON_STEPS = 6
-TERMS = ("step1", "step2", "step3", "arc")
+STEPS = ("step1", "step2", "step3")
+TERMS = (*STEPS, "arc")
 CONSTANT_VELOCITY = (float(HORIZON_STEPS), 0.0, 0.0, 0.0)
 
 # Each position of an example, by the number of grid steps from the present.
@@ -57,7 +58,7 @@ def forecast_examples(positions: DataFrame) -> DataFrame:
         *(f"ago0_{axis} AS {axis}" for axis in AXES),
         *(f"{end}_{axis} - {start}_{axis} AS {name}_{axis}" for name, (start, end) in spans.items() for axis in AXES),
     )
-    return _with_arc(vectors)
+    return _with_arc(_without_leaps(vectors))
 
 
 def fit_forecast(examples: DataFrame) -> list[float]:
@@ -65,9 +66,7 @@ def fit_forecast(examples: DataFrame) -> list[float]:
 
     Each pass is one distributed sum of a small fixed matrix.
     """
-    reach = {"step1": 1, "step2": 1, "step3": 1, "move": HORIZON_STEPS}
-    for name, n_steps in reach.items():
-        examples = examples.where(norm(_vector(name)) <= n_steps * _MAX_STEP_M)
+    examples = examples.where(norm(_vector("move")) <= HORIZON_STEPS * _MAX_STEP_M)
     pairs = itertools.product(TERMS, (*TERMS, "move"))
     products = (" + ".join(f"{row}_{axis} * {column}_{axis}" for axis in AXES) for row, column in pairs)
     sums = [f"zeroifnull(sum(({product}) / error))" for product in products]
@@ -119,6 +118,17 @@ def _predicted_move(weights: Sequence[float]) -> list[Column]:
     return [dot((F.col(f"{term}_{axis}") for term in TERMS), map(float, weights)) for axis in AXES]
 
 
+def _without_leaps(examples: DataFrame) -> DataFrame:
+    """Replace a step to or from a stray position by the latest step that an aircraft could have flown, or by none."""
+    flags = {f"{step}_flown": norm(_vector(step)) <= _MAX_STEP_M for step in STEPS}
+    repaired = {}
+    for axis in AXES:
+        flown = {step: f"if({step}_flown, {step}_{axis}, NULL)" for step in STEPS}
+        latest = f"coalesce({', '.join(flown.values())}, 0)"
+        repaired |= {f"{step}_{axis}": F.expr(f"coalesce({flown[step]}, {latest})") for step in STEPS}
+    return examples.withColumns(flags).withColumns(repaired).drop(*flags)
+
+
 def _with_arc(examples: DataFrame) -> DataFrame:
     """Steps of equal length that turn by a constant angle obey ``next = 2 cos(angle) * last - before``."""
     last, before = _vector("step1"), _vector("step2")
