@@ -6,8 +6,9 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,8 @@ from trackspark import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_clean_up: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
+_watched: ContextVar[list[DataFrame] | None] = ContextVar("watched", default=None)
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,7 +39,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage, for a result that is read several times."""
+    """Compute ``rows`` once and cut their lineage, for a result that is read several times.
+
+    Where stages are being watched the rows become one, since Spark's own checkpoints can't be removed on demand.
+    """
+    if _watched.get() is not None:
+        return stage_table(rows)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -45,22 +52,45 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def stage_table(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet, so that readers can skip columns and Spark knows the true size.
 
-    The table's folder is new, and is removed when the application or the enclosing :func:`short_lived_stages` ends.
+    The table's folder is new, and is removed by :func:`discard_stage` or when the application ends.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "stage")
     rows.write.mode("errorifexists").parquet(folder)
     file_system, created = filesystem.resolve(spark, folder)
-    if clean_up := _clean_up.get():
-        clean_up.callback(file_system.delete, created, True)
-    else:
-        file_system.deleteOnExit(created)
-    return spark.read.schema(rows.schema).parquet(folder)
+    file_system.deleteOnExit(created)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _folders[table] = folder
+    if (watched := _watched.get()) is not None:
+        watched.append(table)
+    return table
+
+
+def discard_stage(table: DataFrame) -> None:
+    """Remove a table that :func:`stage_table` returned, once nothing will read it again. Any other is left alone."""
+    if folder := _folders.pop(table, None):
+        file_system, created = filesystem.resolve(table.sparkSession, folder)
+        file_system.delete(created, True)
+        file_system.cancelDeleteOnExit(created)
+
+
+@contextmanager
+def watched_stages() -> Iterator[list[DataFrame]]:
+    """A list of the tables that are staged in this block."""
+    tables = []
+    outer = _watched.set(tables)
+    try:
+        yield tables
+    finally:
+        _watched.reset(outer)
 
 
 @contextmanager
 def short_lived_stages() -> Iterator[None]:
     """Remove the tables staged in this block when it ends, so that a long-running stream doesn't pile them up."""
-    with ExitStack() as clean_up:
-        clean_up.callback(_clean_up.reset, _clean_up.set(clean_up))
-        yield
+    with watched_stages() as tables:
+        try:
+            yield
+        finally:
+            for table in tables:
+                discard_stage(table)
