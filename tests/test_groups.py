@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trackspark.operators import scans
-from trackspark.operators.groups import NEVER_HOT_ROWS, Groups, scan_table
+from trackspark.operators.groups import HOT_ROWS_SETTING, MAX_NAMED_GROUPS, NEVER_HOT_ROWS, Groups, scan_table
 from trackspark.operators.joins import join_skewed
 from trackspark.operators.medians import exact_medians
 from trackspark.sources.tables import small_table
@@ -89,6 +89,14 @@ def test_a_key_with_a_third_of_the_rows_is_cut_evenly_without_any_setting(spark)
     assert slices.agg(F.max("count")).first()[0] < n_rows / 50
 
 
+def test_any_number_of_hot_groups_is_sliced(spark, configure):
+    configure(HOT_ROWS_SETTING, 3)
+    n_hot = MAX_NAMED_GROUPS + 50
+    groups = Groups.of(spark.range(4 * n_hot + 2).selectExpr("id div 4 AS key", "id"), "key").ordered_by("id")
+    assert (groups.whole.count(), groups.n_hot_rows) == (2, 4 * n_hot)
+    assert groups.scan(n=scans.position()).rows().where("n = id % 4").count() == 4 * n_hot + 2
+
+
 def test_joining_an_aggregate_back_lets_spark_split_the_hot_key(spark, configure, capsys):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")

@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -30,8 +30,9 @@ HOT_ROWS_SETTING = "spark.trackspark.hotGroupRows"
 NEVER_HOT_ROWS = 100_000
 ALWAYS_HOT_ROWS = 5_000_000
 
-_MAX_HOT_GROUPS = 20_000
-_TASKS_PER_CORE = 4
+# So many hot groups can be named in a filter that reaches the scan. More are picked out by a join.
+MAX_NAMED_GROUPS = 1_000
+
 _SLICES_PER_TASK = 16
 _MAX_SLICES = 65_536
 _SAMPLES_PER_SLICE = 16
@@ -52,16 +53,25 @@ class Groups:
     slice_number: Column | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, *keys: str) -> Groups:
-        """Group ``rows``, which are read more than once and so should be a table or a checkpoint."""
-        large = _large_groups(rows, keys)
-        limit = _hot_limit(rows) if large else 0
-        hot = {key_hash: size for key_hash, size in large.items() if size > limit}
-        largest_whole = next((key_hash for key_hash in large if key_hash not in hot), None)
-        if not hot:
-            return cls(keys, _shuffle(rows, keys, largest_whole))
-        is_hot = F.hash(*keys).isin(list(hot))
-        return cls(keys, _shuffle(rows.where(~is_hot), keys, largest_whole), rows.where(is_hot), sum(hot.values()))
+    def of(cls, rows: DataFrame, *keys: str, counted: DataFrame | None = None) -> Groups:
+        """Group ``rows``, which are read up to three times and so should be a table or a checkpoint.
+
+        ``counted`` is a table with the same keys that is cheaper to count.
+        """
+        is_plain = len(keys) == 1 and dict(rows.dtypes)[keys[0]] == "string"
+        label = F.col(keys[0]) if is_plain else F.xxhash64(*keys)
+        sizes = (rows if counted is None else counted).groupBy(label.alias("_label")).count()
+        hot_sizes = _hot_sizes(sizes)
+        if hot_sizes == {}:
+            return cls(keys, rows.repartition(*keys))
+        if hot_sizes:
+            is_hot = label.isin(list(hot_sizes))
+            whole, hot = rows.where(~is_hot | label.isNull()), stage_table(rows.where(is_hot))
+            return cls(keys, whole.repartition(*keys), hot, sum(hot_sizes.values()))
+        hot_labels = stage_table(sizes.where(F.col("count") > _hot_limit(rows.sparkSession, rows.count())))
+        whole, hot = (rows.join(hot_labels, label == F.col("_label"), how) for how in ("left_anti", "left_semi"))
+        hot = stage_table(hot)
+        return cls(keys, whole.repartition(*keys), hot, hot.count() or 1)
 
     def map(self, step: Callable[..., DataFrame], *args, **kwargs) -> Groups:
         """Apply a step that works on single rows, pre-aggregates, or works on parts of bounded size."""
@@ -80,6 +90,11 @@ class Groups:
     def drop(self, *names: str) -> Groups:
         return self.map(lambda rows: rows.drop(*names))
 
+    def without_short(self, min_rows: int) -> Groups:
+        """Spare later steps the ordinary groups of fewer than ``min_rows``. Hot groups stay, whatever their size."""
+        sized = self.whole.withColumn("_size", F.count("*").over(Window.partitionBy(*self.keys)))
+        return replace(self, whole=sized.where(F.col("_size") >= min_rows).drop("_size"))
+
     def keep_first(self, by: Sequence[str], order: str) -> Groups:
         """One row, the first by ``order``, for each value of ``by``, which must include the keys.
 
@@ -151,34 +166,22 @@ def scan_table(rows: DataFrame, *order: str, **scans: Scan) -> DataFrame:
     return table.ordered_by(*order).scan(**scans).rows().drop("_table")
 
 
-def _large_groups(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The size of each group that could be hot, by the hash of its key and largest first, from one counting pass.
-
-    At most ``_MAX_HOT_GROUPS`` are returned. Any further group holds less than that fraction of the table and is
-    processed whole, with the same result.
-    """
-    least = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(NEVER_HOT_ROWS)))
-    sizes = rows.groupBy(F.hash(*keys).alias("key_hash")).count().where(f"count > {least}")
-    return dict(sizes.orderBy(F.desc("count"), "key_hash").take(_MAX_HOT_GROUPS))
-
-
-def _hot_limit(rows: DataFrame) -> float:
-    spark = rows.sparkSession
-    configured = spark.conf.get(HOT_ROWS_SETTING, None)
-    return int(configured) if configured else min(rows.count() / spark.sparkContext.defaultParallelism, ALWAYS_HOT_ROWS)
+def _hot_sizes(sizes: DataFrame) -> dict[object, int] | None:
+    """The size of each hot group by its label, from one counting pass; None if there may be too many to name."""
+    spark = sizes.sparkSession
+    large_label = F.when(F.col("count") > _hot_limit(spark, 0), F.col("_label"))
+    # All other groups add up to one row without a label, which completes the total.
+    counts = dict(sizes.groupBy(large_label).sum("count").limit(MAX_NAMED_GROUPS + 1).collect())
+    if len(counts) > MAX_NAMED_GROUPS:
+        return None
+    limit = _hot_limit(spark, sum(counts.values()))
+    return {label: size for label, size in counts.items() if label is not None and size > limit}
 
 
-def _shuffle(rows: DataFrame, keys: Sequence[str], largest_hash: int | None) -> DataFrame:
-    """Partition by key.
-
-    With few partitions per core, one large group would make its task end long after the others. There are more
-    partitions in that case, in a number that puts the group into one of the first to start.
-    """
-    spark = rows.sparkSession
-    enough = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
-    if largest_hash is None or task_count(spark) >= enough:
-        return rows.repartition(*keys)
-    return rows.repartition(min(range(enough, enough * 3 // 2), key=lambda count: largest_hash % count), *keys)
+def _hot_limit(spark: SparkSession, n_rows: int) -> float:
+    if configured := spark.conf.get(HOT_ROWS_SETTING, None):
+        return int(configured)
+    return min(max(n_rows / spark.sparkContext.defaultParallelism, NEVER_HOT_ROWS), ALWAYS_HOT_ROWS)
 
 
 def _slice_number(rows: DataFrame, order: Sequence[str], n_rows: int) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from trackspark.operators.groups import Groups
 from trackspark.operators.scans import running_sum, total
+from trackspark.scratch import stage_table
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str, weight: str | None = None) -> DataFrame:
@@ -29,8 +30,7 @@ def with_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
     ordinary = groups.whole.withColumn(name, F.median(value).over(Window.partitionBy(*keys)))
     if groups.hot is None:
         return ordinary
-    # There is one median per hot group, and Groups bounds their number.
-    medians = F.broadcast(_hot_medians(groups.where(F.isnotnull(value)), value, name, F.lit(1)))
+    medians = stage_table(_hot_medians(groups.where(F.isnotnull(value)), value, name, F.lit(1)))
     return ordinary.unionByName(groups.hot.join(medians, list(keys), "left"))
 
 
