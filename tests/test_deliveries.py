@@ -125,3 +125,9 @@ def test_compacting_again_replaces_the_table(spark, tmp_path):
     expected = [(day, 100.0), (day, None), (None, None), (date(2024, 3, 6), 555.0), (day, 120.0)]
     assert rows.select("report_day", "speed").collect() == expected
     assert (tmp_path / "table" / "report_day=2024-03-06").is_dir()
+
+
+@pytest.mark.parametrize("job", [run_feature_job, run_size_tiers, compact_delivery])
+def test_an_output_inside_the_input_tree_is_refused(spark, tmp_path, job):
+    with pytest.raises(ValueError, match="inside the input"):
+        job(spark, write_tree(tmp_path, DELIVERY), str(tmp_path / "a/out"))

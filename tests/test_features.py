@@ -12,6 +12,7 @@ from tests.made_up import NOON, report, report_rows
 from trackspark import CARRY_FILL, FeatureOptions, extract_features, write_features
 from trackspark.operators.blocks import extract_blocks
 from trackspark.operators.cleaning import clean_points
+from trackspark.operators.groups import HOT_ROWS_SETTING
 from trackspark.operators.labels import number_types
 from trackspark.sources.tables import read_reports, small_table
 
@@ -107,3 +108,31 @@ def test_ordinary_tracks_take_one_shuffle_no_python_and_only_the_needed_columns(
     assert not re.search("Python|Pandas|Arrow", " ".join(operators))
     assert "IsNotNull(aircraft_id)" in re.search("PushedFilters: .*", plan).group()
     assert not re.search("ReadSchema: .*(metar|altitude|source_file)", plan)
+
+
+def test_a_hot_track_is_staged_and_filtered_out_at_the_scan(spark, sample_dir, configure, capsys):
+    reports = read_reports(spark, sample_dir)
+    busiest = reports.groupBy("aircraft_id").count().orderBy("count", ascending=False).first()
+    configure(HOT_ROWS_SETTING, busiest["count"] - 1)
+    extract_blocks(reports).explain("formatted")
+    (source_filters,) = re.findall(r"position_reports.parquet]\nPushedFilters: (.*)", capsys.readouterr().out)
+    assert f"Not(EqualTo(aircraft_id,{busiest.aircraft_id}))" in source_filters
+
+
+def test_a_registry_needs_no_row_order(spark):
+    reports = report_rows(spark, [report("a", second, tail="N1") for second in range(3)])
+    registry = small_table(spark, [(1, "N1", "a", "L2J", "x"), (2, "N1", "b", "H1T", "y")], REGISTRY_SCHEMA)
+    features = extract_features(reports, registry.drop("reg_seq"), SMALL)
+    assert dict(features.select("icaoaircrafttype", "type_code").collect()) == {"H1T": 1, "L2J": 2}
+
+
+def test_further_date_and_time_formats(spark):
+    stamps = [("2024/03/05", "120000"), ("2024-03-05", "12:00:01"), ("5.3.2024", "120007")]
+    reports = report_rows(spark, [report("a", 0, report_date=day, report_time=clock) for day, clock in stamps])
+    options = replace(SMALL, date_formats=("yyyy/MM/dd", "d.M.yyyy"), time_formats=("HHmmss",))
+    assert extract_blocks(reports, options).select("entry_time", "duration").collect() == [(NOON, 7.0)]
+
+
+def test_filling_between_extreme_values_does_not_overflow(spark):
+    reports = report_rows(spark, [report("a", n, speed=speed) for n, speed in enumerate([1e308, None, -1e308])])
+    assert clean_points(reports, SMALL, ["speed"]).rows().where("point_index = 1").first().speed == 0

@@ -64,8 +64,8 @@ def dot(first: Iterable[Column], second: Iterable[Column]) -> Column:
 
 
 def norm(components: Iterable[Column]) -> Column:
-    """The Euclidean length of a vector; null if a component is."""
-    return F.sqrt(reduce(operator.add, (component**2 for component in components)))
+    """The Euclidean length of a vector of two or more components, whose squares may overflow; null if one is."""
+    return reduce(F.hypot, components)
 
 
 def wrap_angle(degrees: Column, lowest: float = -180.0) -> Column:

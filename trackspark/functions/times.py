@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,9 +33,17 @@ def is_clock_time(text: Column) -> Column:
     return text.rlike(_CLOCK_TIME)
 
 
-def to_timestamp(date: Column, time: Column) -> Column:
-    """The instant that a date text and a time text name together; null unless both are readable."""
-    return F.concat(_iso_date_text(date), F.lit(" "), F.when(is_clock_time(time), time)).try_cast("timestamp_ntz")
+def to_timestamp(
+    date: Column, time: Column, date_formats: Sequence[str] = (), time_formats: Sequence[str] = ()
+) -> Column:
+    """The instant that a date text and a time text name together; null unless both are readable.
+
+    A text in none of the usual forms is tried against the given Spark datetime patterns.
+    """
+    day = F.coalesce(_iso_date_text(date), *(F.try_to_date(date, form).cast("string") for form in date_formats))
+    other_clocks = (F.date_format(F.try_to_timestamp(time, F.lit(form)), "HH:mm:ss.SSSSSS") for form in time_formats)
+    clock = F.coalesce(F.when(is_clock_time(time), time), *other_clocks)
+    return F.concat(day, F.lit(" "), clock).try_cast("timestamp_ntz")
 
 
 def seconds(count: int | Column) -> Column:

@@ -11,7 +11,7 @@ from trackspark.functions.geo import ecef
 from trackspark.functions.times import UNDATED_DAY, to_timestamp
 from trackspark.operators import fill
 from trackspark.operators.groups import Groups
-from trackspark.operators.reports import conform, parsed, repeat_key
+from trackspark.operators.reports import conform, numbers, repeat_key
 from trackspark.operators.scans import Scan, first_known, greatest, group_size, position
 from trackspark.options import STANDARD, FeatureOptions
 from trackspark.schema import NUMERIC_FIELDS, REPORT_FIELDS, TEXT_FIELDS, UNKNOWN
@@ -40,10 +40,12 @@ def filled_tracks(
     """
     numeric = [name for name in fields if name in NUMERIC_FIELDS]
     text = [name for name in fields if name in TEXT_FIELDS]
+    ts = to_timestamp(F.col("report_date"), F.col("report_time"), options.date_formats, options.time_formats)
     typed = (
         arrived_tracks(reports, fields, options.dedup_by_date)
+        .without_short(options.min_rows)
         .with_columns({"dated": F.isnotnull("report_date"), "report_date": F.nvl("report_date", F.lit(UNDATED_DAY))})
-        .with_columns(parsed(numeric))
+        .with_columns({"ts": ts, **numbers(numeric)})
         .with_columns({f"{name}_reported": F.isnotnull(name) for name in flagged})
         .drop("report_date", "report_time")
     )

@@ -37,7 +37,12 @@ def linear(column: str) -> Fill:
     """Interpolate by row position. Nulls at either end of a track take the nearest known value."""
     before, after = f"{column}_before", f"{column}_after"
     slope = f"({after}.value - {before}.value) / ({after}.at - {before}.at)"
-    estimate = f"coalesce({slope} * (row_index - {before}.at) + {before}.value, {before}.value, {after}.value)"
+    steps = f"(row_index - {before}.at)"
+    share = f"({steps} / ({after}.at - {before}.at))"
+    # The slope keeps a constant value exact. The weighted mean is for ends so far apart that the slope overflows.
+    weighted = f"{before}.value * (1 - {share}) + {after}.value * {share}"
+    inner = f"if(abs({slope}) = double('inf'), {weighted}, {slope} * {steps} + {before}.value)"
+    estimate = f"coalesce({inner}, {before}.value, {after}.value)"
     gap_start, gap_end = gap_ends(column)
     return Fill(column, {"row_index": position(), before: gap_start, after: gap_end}, F.expr(estimate))
 

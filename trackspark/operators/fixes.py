@@ -11,7 +11,7 @@ from trackspark.functions.geo import AXES, ecef, height_from_altitude, norm
 from trackspark.functions.times import period_number, period_start, seconds_between
 from trackspark.operators.cleaning import raw_tracks
 from trackspark.operators.groups import Groups
-from trackspark.operators.reports import numbers, parsed
+from trackspark.operators.reports import conform, numbers, parsed
 from trackspark.operators.rows import keep_first, with_columns_once
 from trackspark.operators.scans import previous
 from trackspark.schema import FIX_KEY, POSITION_FIELDS, REPORT_FIELDS
@@ -44,11 +44,12 @@ def to_fixes(reports: DataFrame) -> DataFrame:
     return keep_first(usable_reports(reports), FIX_KEY, "seq")
 
 
-def set_aside(reports: DataFrame, fixes: DataFrame) -> DataFrame:
-    """The raw reports that did not become one of ``fixes``, each with its ``reason``."""
-    others = reports.join(fixes.select("seq"), "seq", "left_anti")
-    checked = others.withColumn("_raw", F.struct("*")).withColumns(parsed(POSITION_FIELDS))
-    return checked.select("_raw.*", F.coalesce(fault(), F.lit("repeat")).alias("reason"))
+def judge_reports(reports: DataFrame) -> DataFrame:
+    """The raw reports, each with the ``reason`` why it is no fix; null if it is one."""
+    keyed = conform(reports, POSITION_FIELDS, keep=["struct(*) AS raw"]).withColumn("track", F.nvl("aircraft_id", F.lit("")))
+    checked = Groups.of(keyed, "track").with_columns(parsed(POSITION_FIELDS)).with_columns({"fault": fault()})
+    judged = checked.ordered_by("ts", "seq").scan(last_fix_ts=previous("if(fault IS NULL, ts, NULL)"))
+    return judged.rows().selectExpr("raw.*", "coalesce(fault, if(ts = last_fix_ts, 'repeat', NULL)) AS reason")
 
 
 def fix_tracks(reports: DataFrame, fields: Sequence[str] = ()) -> Groups:

@@ -61,8 +61,12 @@ def number_types(types: DataFrame, order: str, first_code: int = 1, max_local: i
 
 
 def type_codes(labelled: DataFrame) -> DataFrame:
-    """The code of each type, from 1 in order of first appearance by aircraft, block and registry row."""
-    types = labelled.groupBy(AIRCRAFT_TYPE).agg(F.min(F.struct(*BLOCK_KEY, "reg_seq")).alias("first_seen"))
+    """The code of each type, from 1 in order of first appearance by aircraft, block and registry row.
+
+    The rows of a registry without ``reg_seq`` have no order, so one block's types then go by name.
+    """
+    entry_order = "reg_seq" if "reg_seq" in labelled.columns else AIRCRAFT_TYPE
+    types = labelled.groupBy(AIRCRAFT_TYPE).agg(F.min(F.struct(*BLOCK_KEY, entry_order)).alias("first_seen"))
     return number_types(types, "first_seen")
 
 

@@ -13,12 +13,16 @@ from trackspark.operators.rows import keep_first, with_columns_once
 from trackspark.schema import NUMERIC_FIELDS, REPORT_FIELDS, require_columns
 
 
-def conform(reports: DataFrame, fields: Sequence[str] = REPORT_FIELDS) -> DataFrame:
-    """Keep the identifying columns and ``fields``, as text. Optional columns that are absent become null."""
+def conform(reports: DataFrame, fields: Sequence[str] = REPORT_FIELDS, keep: Sequence[str] = ()) -> DataFrame:
+    """Keep the identifying columns and ``fields``, as text, and the expressions ``keep``.
+
+    Optional columns that are absent become null.
+    """
     require_columns(reports.columns, ("seq", "aircraft_id", "report_time"), "position reports")
     present = set(reports.columns)
     names = ("aircraft_id", "report_date", "report_time", *fields)
-    return reports.selectExpr("seq", *(f"string({name if name in present else 'NULL'}) AS {name}" for name in names))
+    texts = (f"string({name if name in present else 'NULL'}) AS {name}" for name in names)
+    return reports.selectExpr("seq", *texts, *keep)
 
 
 def numbers(fields: Sequence[str] = NUMERIC_FIELDS) -> dict[str, Column]:

@@ -20,6 +20,8 @@ class FeatureOptions:
         keep_undated: Tracks without any date stay and are ordered by time of day.
         skip_missing_positions: ``distance`` passes over points without coordinates instead of becoming null.
         drop_untimed_blocks: A block without an entry or exit time is dropped instead of lasting 0 seconds.
+        date_formats: Spark datetime patterns for dates, tried after ``yyyy-MM-dd`` and ``MM/dd/yyyy``.
+        time_formats: The same for clock times, tried after ``H:mm:ss`` with up to six fraction digits.
     """
 
     min_rows: int = 1000
@@ -30,6 +32,8 @@ class FeatureOptions:
     keep_undated: bool = False
     skip_missing_positions: bool = False
     drop_untimed_blocks: bool = False
+    date_formats: tuple[str, ...] = ()
+    time_formats: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if self.sample_size < 1:

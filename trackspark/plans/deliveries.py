@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from trackspark.operators.blocks import all_blocks, usable_blocks
 from trackspark.operators.reports import parsed
 from trackspark.options import STANDARD, FeatureOptions
-from trackspark.plans.features import finish_features
+from trackspark.plans.features import save_features, stored_blocks
 from trackspark.schema import REPORT_FIELDS
-from trackspark.scratch import checkpoint
 from trackspark.sources.registry_file import read_registry_csv
 from trackspark.sources.report_files import salvage_reports, scan_reports
 from trackspark.sources.sinks import require_separate, store, write_table, write_unless_empty
@@ -41,8 +40,8 @@ class FeatureRun:
         processed_aircraft: Aircraft whose track passed cleaning.
         extracted_features: The number of rows written.
         read_time: Seconds spent listing and parsing the files.
-        process_time: Seconds spent cleaning tracks and measuring blocks.
-        post_time: Seconds spent labelling, filtering and writing.
+        process_time: Seconds spent cleaning tracks, and measuring and labelling blocks.
+        post_time: Seconds spent numbering types, filtering and writing.
     """
 
     features: DataFrame
@@ -112,6 +111,8 @@ def run_size_tiers(
 
     The files are parsed once and none is copied. Each tier's features go to its own folder in ``output_dir``.
     """
+    for tier in tier_file_counts(1):
+        require_separate(spark, input_dir, f"{output_dir}/{tier}")
     delivery = scan_reports(spark, input_dir)
     registry = read_registry_csv(spark, registry_path)
     counts = tier_file_counts(delivery.n_files)
@@ -160,11 +161,10 @@ def _run(
     read_time: float = 0.0,
 ) -> FeatureRun:
     started = time.monotonic()
-    blocks = checkpoint(all_blocks(reports, options))
+    blocks = stored_blocks(all_blocks(reports, options), registry)
     found, processed = (rows.agg(F.count_distinct("aircraft_id")).first()[0] for rows in (reports, blocks))
     measured = time.monotonic()
-    features = write_unless_empty(finish_features(usable_blocks(blocks), registry, options), output_path, file_format)
-    n_features = features.count()
+    features, n_features = save_features(usable_blocks(blocks), output_path, options, file_format)
     log.info("%d files, %d aircraft of which %d were processed, %d features", n_files, found, processed, n_features)
     return FeatureRun(
         features=features,

@@ -8,35 +8,47 @@ from trackspark.operators.blocks import extract_blocks
 from trackspark.operators.labels import match_registry, type_codes, with_placeholder_labels, with_type_codes
 from trackspark.operators.outliers import drop_overlong, is_overlong, with_median_duration
 from trackspark.options import CARRY_FILL, DATED_DEDUP, STANDARD, FeatureOptions
-from trackspark.schema import BLOCK_KEY
+from trackspark.schema import AIRCRAFT_TYPE, BLOCK_KEY
 from trackspark.scratch import checkpoint, new_folder
 from trackspark.sources.registry_file import read_registry_csv
 from trackspark.sources.sinks import write_unless_empty
 from trackspark.sources.tables import read_registry, read_reports
 
 
-def finish_features(blocks: DataFrame, registry: DataFrame | None, options: FeatureOptions = STANDARD) -> DataFrame:
-    """Label measured blocks, number their types and drop the overlong ones.
+def stored_blocks(blocks: DataFrame, registry: DataFrame | None) -> DataFrame:
+    """Blocks with their registry entries, if there is a registry.
 
-    Blocks are a small fraction of the reports and are read several times, so they are checkpointed here. Types are
-    numbered before the filter, and a block that matches several registry rows weighs as often in the median.
+    They are a small fraction of the reports and are read several times, so this is the job's one checkpoint.
     """
-    if registry is None:
-        return with_placeholder_labels(drop_overlong(checkpoint(blocks), options.outlier_factor))
-    labelled = checkpoint(match_registry(blocks, registry))
-    return with_type_codes(drop_overlong(labelled, options.outlier_factor), type_codes(labelled))
+    return checkpoint(blocks if registry is None else match_registry(blocks, registry))
+
+
+def finish_features(stored: DataFrame, options: FeatureOptions = STANDARD) -> DataFrame:
+    """Number the types of :func:`stored_blocks`, and drop the overlong blocks.
+
+    Types are numbered before the filter, and a block that matches several registry rows weighs as often in the median.
+    """
+    kept = drop_overlong(stored, options.outlier_factor)
+    return with_type_codes(kept, type_codes(stored)) if AIRCRAFT_TYPE in stored.columns else with_placeholder_labels(kept)
+
+
+def save_features(stored: DataFrame, path: str, options: FeatureOptions, file_format: str) -> tuple[DataFrame, int]:
+    """Finish :func:`stored_blocks` and write them, unless none is left. Return the features and their number."""
+    features = finish_features(stored, options)
+    # The filter always keeps some of an aircraft's blocks that have a duration.
+    return features, write_unless_empty(features, path, file_format, origin=stored.where("duration IS NOT NULL"))
 
 
 def uncoded_features(reports: DataFrame, registry: DataFrame, options: FeatureOptions = STANDARD) -> DataFrame:
     """Labelled and filtered blocks without ``type_code``, the one column that depends on other aircraft."""
-    return drop_overlong(checkpoint(match_registry(extract_blocks(reports, options), registry)), options.outlier_factor)
+    return drop_overlong(stored_blocks(extract_blocks(reports, options), registry), options.outlier_factor)
 
 
 def extract_features(
     reports: DataFrame, registry: DataFrame | None = None, options: FeatureOptions = STANDARD
 ) -> DataFrame:
     """Turn raw position reports into one labelled feature row per block of each aircraft's track."""
-    return finish_features(extract_blocks(reports, options), registry, options)
+    return finish_features(stored_blocks(extract_blocks(reports, options), registry), options)
 
 
 def write_features(
@@ -53,12 +65,13 @@ def write_features(
     """
     if not isinstance(registry, DataFrame):
         registry = read_registry_csv(reports.sparkSession, registry)
-    return write_unless_empty(extract_features(reports, registry, options), output_path, file_format)
+    stored = stored_blocks(extract_blocks(reports, options), registry)
+    return save_features(stored, output_path, options, file_format)[0]
 
 
 def labelled_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard blocks of a data folder with their registry entries, checkpointed."""
-    return checkpoint(match_registry(block_features(spark, data_dir), read_registry(spark, data_dir)))
+    return stored_blocks(block_features(spark, data_dir), read_registry(spark, data_dir))
 
 
 def flight_features(

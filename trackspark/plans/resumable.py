@@ -11,11 +11,12 @@ from trackspark import filesystem
 from trackspark.operators.blocks import FEATURE_FIELDS, extract_blocks
 from trackspark.operators.reports import conform
 from trackspark.options import STANDARD, FeatureOptions
-from trackspark.plans.features import finish_features
+from trackspark.plans.features import finish_features, stored_blocks
 from trackspark.scratch import new_folder
 from trackspark.sources.batch_table import AppendTable
 from trackspark.sources.sinks import require_separate, write_table
 from trackspark.sources.tables import read_registry, table_path
+from trackspark.sources.versions import latest_version, publish
 
 
 class ResumableRun:
@@ -24,6 +25,9 @@ class ResumableRun:
     The reports are first divided by aircraft into ``n_shards`` folders, so that every later step reads only its own
     rows. Then each shard's blocks are stored. Type codes and medians need all blocks and come last, together with the
     output. A step that has no record is done again from its start.
+
+    The table is published as the next version in ``output_path``, so an earlier one stays whole until that moment. A
+    work folder belongs to one run: a start with other arguments, report files or registry rows is refused.
     """
 
     def __init__(
@@ -51,9 +55,10 @@ class ResumableRun:
         if self.pending_shards():
             return None
         if not self._is_done("published"):
-            write_table(finish_features(self.blocks.read(), self.registry, self.options), self.output_path)
+            features = finish_features(stored_blocks(self.blocks.read(), self.registry), self.options)
+            publish(self.spark, self.output_path, features.write.parquet)
             self._record("published")
-        return self.spark.read.parquet(self.output_path)
+        return self.spark.read.parquet(latest_version(self.spark, self.output_path))
 
     def pending_shards(self) -> list[int]:
         return sorted(set(range(self.n_shards)) - set(self.blocks.batches()))
@@ -68,10 +73,12 @@ class ResumableRun:
         return self.spark.read.schema(sharded.schema).parquet(path)
 
     def _claim_work_dir(self) -> None:
-        arguments = repr((self.reports_path, self.output_path, self.options, self.n_shards))
+        files = self.spark.read.load(self.reports_path, "binaryFile", recursiveFileLookup=True).drop("content")
+        inputs = [_fingerprint(rows) for rows in (files, self.registry) if rows is not None]
+        arguments = repr((self.reports_path, self.output_path, self.options, self.n_shards, inputs))
         claim = f"started-{hashlib.sha256(arguments.encode()).hexdigest()[:16]}"
         if not self._is_done(claim) and filesystem.child_names(self.spark, f"{self.work_dir}/steps"):
-            raise ValueError(f"{self.work_dir} holds the work of a run with other arguments")
+            raise ValueError(f"{self.work_dir} holds the work of a run with other arguments or inputs")
         self._record(claim)
 
     def _is_done(self, step: str) -> bool:
@@ -81,6 +88,11 @@ class ResumableRun:
         filesystem.touch(self.spark, f"{self.work_dir}/steps/{step}")
 
 
+def _fingerprint(rows: DataFrame) -> tuple:
+    """Equal for tables with the same columns and the same rows in any order."""
+    return rows.dtypes, *rows.agg(F.count("*"), F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38)"))).first()
+
+
 def resumable_feature_run(spark: SparkSession, data_dir: str, n_shards: int = 2) -> DataFrame:
     """The feature table, built in separate starts of one shard each that share nothing but the work folder."""
     folder, registry = new_folder(spark, "resumable"), read_registry(spark, data_dir)

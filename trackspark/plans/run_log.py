@@ -101,7 +101,9 @@ def summarise_comparisons(runs: DataFrame, baseline: str = SERIAL, candidate: st
 
 def run_log_export(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The tidy table of successful runs, which is also written as CSV."""
-    return write_unless_empty(tidy_runs(_read_runs(spark, data_dir)), output_path or new_folder(spark, "run-log"))
+    runs = checkpoint(tidy_runs(_read_runs(spark, data_dir)))
+    write_unless_empty(runs, output_path or new_folder(spark, "run-log"))
+    return runs
 
 
 def speedup_report(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from trackspark.functions.geo import AXES, ecef, height_from_altitude
 from trackspark.operators.cleaning import clean_points, find_rejected_tracks, order_by_best_clock, raw_tracks
 from trackspark.operators.fill import by_time, fill_gaps
-from trackspark.operators.fixes import set_aside, to_fixes
+from trackspark.operators.fixes import judge_reports, usable_reports
 from trackspark.operators.reports import conform, first_reports, numbers, parsed, timed
 from trackspark.options import CARRY_FILL, STANDARD, FeatureOptions
 from trackspark.schema import FIX_KEY, NUMERIC_FIELDS, REPORT_FIELDS
-from trackspark.scratch import new_folder
+from trackspark.scratch import new_folder, stage_table
 from trackspark.sources.sinks import store, write_table
 from trackspark.sources.tables import read_reports
 
@@ -79,9 +79,9 @@ def time_weighted_fill(spark: SparkSession, data_dir: str, max_gap_s: float = MA
 
 def validate_reports(reports: DataFrame, fixes_path: str, quarantine_path: str) -> DataFrame:
     """Store the usable fixes, store all other reports with their reason, and return the stored fixes."""
-    fixes = store(to_fixes(conform(reports)), fixes_path)
-    write_table(set_aside(reports, fixes), quarantine_path)
-    return fixes
+    judged = stage_table(judge_reports(reports))
+    write_table(judged.where("reason IS NOT NULL"), quarantine_path)
+    return store(usable_reports(conform(judged.where("reason IS NULL"))), fixes_path)
 
 
 def valid_fixes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

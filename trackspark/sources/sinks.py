@@ -5,10 +5,10 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from trackspark import filesystem
-from trackspark.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -30,10 +30,12 @@ _OUTPUT_PREFIXES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", "_
 
 
 def require_separate(spark: SparkSession, input_path: str, output_path: str) -> None:
-    """Refuse an output that is, or contains, the job's own input, since replacing it would destroy the input."""
+    """Refuse an output that overlaps the job's own input: it would destroy the input, or be read by the next run."""
     source, target = (filesystem.absolute(spark, path).rstrip("/") + "/" for path in (input_path, output_path))
     if source.startswith(target):
         raise ValueError(f"the output {output_path} would replace the input {input_path}")
+    if target.startswith(source):
+        raise ValueError(f"the output {output_path} lies inside the input {input_path}")
 
 
 def _check_replaceable(spark: SparkSession, path: str, partition_by: Sequence[str]) -> None:
@@ -55,14 +57,17 @@ def write_table(rows: DataFrame, path: str, file_format: str = "parquet", partit
     writer.partitionBy(*partition_by).mode("overwrite").save(path)
 
 
-def write_unless_empty(rows: DataFrame, path: str, file_format: str = "csv") -> DataFrame:
-    """Compute ``rows`` once, write them if there are any, and return them."""
-    rows = checkpoint(rows)
-    if rows.isEmpty():
+def write_unless_empty(rows: DataFrame, path: str, file_format: str = "csv", origin: DataFrame | None = None) -> int:
+    """Write ``rows`` if there are any, and tell how many there were.
+
+    ``origin`` is a stored table that is empty exactly when ``rows`` are, and saves computing them to find out.
+    """
+    if (rows if origin is None else origin).isEmpty():
         log.warning("no rows to write, so %s is left as it was", path)
-    else:
-        write_table(rows, path, file_format)
-    return rows
+        return 0
+    written = Observation()
+    write_table(rows.observe(written, F.count("*").alias("n_rows")), path, file_format)
+    return written.get["n_rows"]
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
