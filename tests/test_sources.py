@@ -8,11 +8,12 @@ import random
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.brute_force import read_delivery
 from tests.made_up import NOON, write_tree
 from trackspark.sources.csv_files import PIECE_BYTES_SETTING
-from trackspark.sources.file_tree import list_files
+from trackspark.sources.file_tree import list_files, storage_at
 from trackspark.sources.registry_file import read_registry_csv
 from trackspark.sources.report_files import audit_tree, report_file_audit, salvage_reports, scan_reports
 from trackspark.sources.sinks import write_table
@@ -105,7 +106,21 @@ def test_audit_of_a_table_of_files(spark, files, sample_dir, tmp_path):
 
 
 def test_listing_in_several_passes_finds_every_file_once(spark, files, tree):
-    assert in_order(list_files(spark, tree, folders_per_task=2)) == sorted((name, len(files[name])) for name in files)
+    assert in_order(list_files(spark, tree, entries_per_task=40)) == sorted((name, len(files[name])) for name in files)
+
+
+def test_a_wide_tree_is_listed_by_several_tasks(spark, tmp_path):
+    root = write_tree(tmp_path, {f"{folder}/{number}.csv": b"" for folder in range(12) for number in range(50)})
+    per_task = list_files(spark, root, entries_per_task=140).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in per_task) == 600 and max(row["count"] for row in per_task) <= 100
+
+
+def test_tasks_use_the_s3_settings_of_the_session():
+    # Made-up settings and credentials.
+    settings = {"fs.s3a.access.key": "id", "fs.s3a.secret.key": "secret", "fs.s3a.endpoint.region": "us-east-2"}
+    settings["fs.s3a.bucket.reports.endpoint.region"] = "eu-west-1"
+    file_system, path = storage_at("s3a://reports/in%20box/", settings.get)
+    assert (file_system.region, path) == ("eu-west-1", "reports/in box")
 
 
 def test_registry_comes_back_as_written(spark, tmp_path, either_file_size):

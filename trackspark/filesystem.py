@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -18,12 +20,6 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(target).toString()
 
 
-def to_uri(spark: SparkSession, path: str) -> str:
-    """The absolute URI of a path, with its scheme."""
-    file_system, target = resolve(spark, path)
-    return file_system.makeQualified(target).toUri().toASCIIString()
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, target = resolve(spark, path)
     return file_system.exists(target)
@@ -51,3 +47,16 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file and the folders above it."""
     file_system, target = resolve(spark, path)
     file_system.createNewFile(target)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file and create the folders above it."""
+    file_system, target = resolve(spark, path)
+    with closing(file_system.create(target)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, target = resolve(spark, path)
+    with closing(file_system.open(target)) as stream:
+        return stream.readAllBytes().decode()

@@ -2,17 +2,17 @@
 
 Spark's file sources keep the whole listing in one process, and they hide empty files and every name that starts with
 an underscore. A delivery has very many small files and each must be accounted for, so here the listing is a DataFrame.
-Any file system that PyArrow can open works.
+Tasks open the storage through PyArrow, with the session's mounts and S3 settings; see :func:`open_storage`.
 """
 
 from __future__ import annotations
 
 import io
 import math
-import re
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -23,35 +23,77 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from trackspark import filesystem
 from trackspark.scratch import checkpoint
 
-FOLDERS_PER_TASK = 2_000
+ENTRIES_PER_TASK = 50_000
+# Opening a folder takes about as long as listing so many entries.
+_ENTRIES_PER_FOLDER = 20
+_FIRST_PASS_SHARE = 0.1
 _RANGES_PER_TASK = 2_000
 _BYTES_PER_TASK = 128 << 20
 _BYTES_PER_BATCH = 4 << 20
 
+# Hadoop's settings for S3, below "fs.s3a.", with their names in PyArrow.
+_S3_SETTINGS = {
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+    "assumed.role.arn": "role_arn",
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+}
 
-def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    """The PyArrow file system and the path on it for a URI as Hadoop writes it."""
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+Storage = tuple[fs.FileSystem, str]
 
 
-def list_files(spark: SparkSession, root: str, folders_per_task: int = FOLDERS_PER_TASK) -> DataFrame:
-    """The relative ``file_path`` and ``size`` of every file below ``root``.
+def open_storage(spark: SparkSession, root: str) -> Storage:
+    """The PyArrow file system, which can be sent to tasks, and the path on it of a folder that the session can see.
 
-    A task opens a limited number of folders and hands those it didn't reach to the next pass, so a large subtree is
-    spread over the cluster while a small tree takes a single task.
+    If PyArrow cannot see the same folder, this fails at once instead of letting tasks find it empty.
     """
     if not filesystem.is_folder(spark, root):
         raise FileNotFoundError(f"input folder not found: {root}")
-    walk = partial(_walk, filesystem.to_uri(spark, root), folders_per_task)
+    hadoop_system, hadoop_path = filesystem.resolve(spark, root)
+    uri = hadoop_system.resolvePath(hadoop_path).toUri().toASCIIString()
+    try:
+        file_system, path = storage_at(uri, hadoop_system.getConf().get)
+        if file_system.get_file_info(path).type != fs.FileType.Directory:
+            raise FileNotFoundError(path)
+    except (OSError, pa.ArrowException) as error:
+        raise OSError(f"Spark can read {root}, but PyArrow, with which tasks read CSV files, cannot: {error}") from error
+    return file_system, path
+
+
+def storage_at(uri: str, setting: Callable[[str], str | None]) -> Storage:
+    """The storage for a URI as Hadoop writes it, given a way to look up Hadoop's settings."""
+    scheme, bucket, path, *_ = urlsplit(uri)
+    if scheme not in ("s3", "s3a", "s3n"):
+        return fs.FileSystem.from_uri(uri)
+    options = {
+        option: value
+        for name, option in _S3_SETTINGS.items()
+        if (value := setting(f"fs.s3a.bucket.{bucket}.{name}") or setting(f"fs.s3a.{name}"))
+    }
+    file_system = fs.S3FileSystem(**options) if options else fs.FileSystem.from_uri(f"s3://{bucket}")[0]
+    return file_system, bucket + unquote(path).rstrip("/")
+
+
+def list_files(spark: SparkSession, root: str, entries_per_task: int = ENTRIES_PER_TASK) -> DataFrame:
+    """The relative ``file_path`` and ``size`` of every file below ``root``.
+
+    A task stops opening folders once it has listed ``entries_per_task``, and hands the rest to the next pass, which
+    spreads them over the cluster. The first task stops much sooner, so only a small tree is listed by one task.
+    """
+    storage, budget = open_storage(spark, root), math.ceil(entries_per_task * _FIRST_PASS_SHARE)
     folders, passes = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path")), []
     while True:
-        entries = checkpoint(folders.mapInArrow(walk, "file_path string, size bigint"))
+        entries = checkpoint(folders.mapInArrow(partial(_walk, storage, budget), "file_path string, size bigint"))
         passes.append(entries.where("size IS NOT NULL"))
         n_folders = entries.where("size IS NULL").count()
         if not n_folders:
             return reduce(DataFrame.union, passes)
-        n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(10 * n_folders / FOLDERS_PER_TASK))
-        folders = entries.where("size IS NULL").repartition(min(n_folders, n_tasks))
+        budget = entries_per_task
+        needed = math.ceil(n_folders * _ENTRIES_PER_FOLDER / (budget * _FIRST_PASS_SHARE))
+        n_tasks = min(n_folders, max(spark.sparkContext.defaultParallelism, needed))
+        folders = entries.where("size IS NULL").repartition(n_tasks)
 
 
 def reading_tasks(spark: SparkSession, n_files: int, n_bytes: int) -> int:
@@ -67,29 +109,31 @@ def read_ranges(ranges: DataFrame, root: str, n_tasks: int, whole_lines: bool =
     It is null if the file is gone or may not be read. With ``whole_lines`` both ends first move on to the start of a
     line, and ``start`` is updated.
     """
-    read = partial(_read, filesystem.to_uri(ranges.sparkSession, root), whole_lines)
+    read = partial(_read, open_storage(ranges.sparkSession, root), whole_lines)
     schema = StructType([*ranges.schema.fields, StructField("content", BinaryType())])
     return ranges.repartition(n_tasks).mapInArrow(read, schema)
 
 
-def _walk(root_uri: str, budget: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, root = open_file_system(root_uri)
+def _walk(storage: Storage, budget: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Yield each folder's files as soon as it is listed, and last the folders not reached, which have no size."""
+
+    def listed(paths: list[str], sizes: list[int | None]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(paths, pa.string()), pa.array(sizes, pa.int64())], ["file_path", "size"])
+
+    file_system, root = storage
     folders = deque(folder for batch in batches for folder in batch["file_path"].to_pylist())
-    paths, sizes = [], []
-    while folders and budget:
-        folder, budget = folders.popleft(), budget - 1
-        for entry in file_system.get_file_info(fs.FileSelector(f"{root}/{folder}", allow_not_found=True)):
-            if entry.type == fs.FileType.Directory:
-                folders.append(f"{folder}{entry.base_name}/")
-            elif entry.type == fs.FileType.File:
-                paths.append(folder + entry.base_name)
-                sizes.append(entry.size)
-    columns = [pa.array([*paths, *folders], pa.string()), pa.array(sizes + [None] * len(folders), pa.int64())]
-    yield pa.record_batch(columns, names=["file_path", "size"])
-
-
-def _read(root_uri: str, whole_lines: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, root = open_file_system(root_uri)
+    while folders and budget > 0:
+        folder = folders.popleft()
+        entries = file_system.get_file_info(fs.FileSelector(f"{root}/{folder}", allow_not_found=True))
+        budget -= _ENTRIES_PER_FOLDER + len(entries)
+        folders.extend(f"{folder}{entry.base_name}/" for entry in entries if entry.type == fs.FileType.Directory)
+        if files := [entry for entry in entries if entry.type == fs.FileType.File]:
+            yield listed([folder + entry.base_name for entry in files], [entry.size for entry in files])
+    yield listed(list(folders), [None] * len(folders))
+
+
+def _read(storage: Storage, whole_lines: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = storage
     for batch in batches:
         schema = batch.schema.append(pa.field("content", pa.binary()))
         rows, n_bytes = [], 0
