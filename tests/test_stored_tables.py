@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, run_sql
 from tests.made_up import report, report_rows
-from trackspark import filesystem, scratch
+from trackspark import FeatureOptions, filesystem, scratch
 from trackspark.plans import run_log, sql, updates
 from trackspark.plans.resumable import ResumableRun
 from trackspark.plans.tracks import validate_reports
-from trackspark.sources.batch_table import AppendTable, KeyedTable
+from trackspark.sources.batch_table import AppendTable, KeyedTable, Layout
 from trackspark.sources.tables import read_registry, read_table, small_table, table_path
+from trackspark.sources.versions import latest_version
 
 
 def pairs(spark, *rows):
@@ -38,6 +39,17 @@ def test_an_unfinished_batch_is_not_read_and_a_finished_one_is_not_written_again
     assert sorted(table.read().collect()) == [(1, "a"), (2, "b")]
 
 
+def test_compaction_keeps_the_rows_and_cuts_the_folders_to_read(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), Layout("value", "value div 2"), fan_in=2)
+    for value in range(5):
+        table.append(pairs(spark, (value, "a")))
+    assert sorted(table.read().collect()) == [(value, "a") for value in range(5)]
+    assert {path.split("/")[-3] for path in table.read().inputFiles()} == {"batch_no=0-3", "batch_no=4"}
+    assert table.read([2]).collect() == table.read(near=pairs(spark, (2, "b"), (None, "b"))).collect() == [(2, "a")]
+    many_keys = spark.range(3, 3000).selectExpr("int(id) AS value")
+    assert sorted(row.value for row in table.read(near=many_keys).collect()) == [2, 3, 4]
+
+
 @pytest.mark.parametrize("max_batches", [2, 32], ids=["with snapshots", "changes only"])
 def test_a_keyed_table_replaces_whole_keys(spark, tmp_path, max_batches):
     table = KeyedTable(spark, str(tmp_path), ["key"], max_batches)
@@ -85,6 +97,32 @@ def test_a_stopped_run_keeps_finished_work_and_publishes_only_at_the_end(spark,
         start(n_shards=3)
 
 
+def test_a_failure_while_publishing_leaves_the_earlier_output_and_other_inputs_are_refused(spark, tmp_path, monkeypatch):
+    reports, out, touch = str(tmp_path / "reports"), str(tmp_path / "out"), filesystem.touch
+    report_rows(spark, [report("a", second, tail="N1") for second in range(3)]).write.parquet(reports)
+
+    def start(work: str, label: str):
+        registry = small_table(spark, [("N1", "x", label)], "registration string, icao24 string, icaoaircrafttype string")
+        return ResumableRun(spark, reports, registry, str(tmp_path / work), out, FeatureOptions(min_rows=2), 1).advance()
+
+    def fail_to_publish(session, path):
+        if "_published" in path:
+            raise OSError("made-up failure")
+        touch(session, path)
+
+    start("first", "L1P")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(filesystem, "touch", fail_to_publish)
+        start("second", "L2J")
+    assert [row.icaoaircrafttype for row in spark.read.parquet(latest_version(spark, out)).collect()] == ["L1P"]
+    assert [row.icaoaircrafttype for row in start("second", "L2J").collect()] == ["L2J"]
+    with pytest.raises(ValueError, match="other arguments or inputs"):
+        start("second", "H1T")
+    report_rows(spark, [report("a", 9)]).write.mode("append").parquet(reports)
+    with pytest.raises(ValueError, match="other arguments or inputs"):
+        start("second", "L2J")
+
+
 def test_every_report_is_a_fix_or_in_quarantine(spark, tmp_path):
     rows = [
         report("a", 0, lat=91, lon=0),
@@ -136,6 +174,6 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_only_the_stages_of_a_block_go_when_it_ends(spark):
     lasting = scratch.stage_table(spark.range(3))
     with scratch.short_lived_stages():
-        passing = scratch.stage_table(lasting).inputFiles()
+        passing = scratch.stage_table(lasting).inputFiles() + scratch.checkpoint(lasting).inputFiles()
     assert passing and not any(filesystem.exists(spark, path) for path in passing)
     assert scratch.stage_table(lasting).count() == 3

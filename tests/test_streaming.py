@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -11,6 +12,8 @@ from pyspark.errors import StreamingQueryException
 from tests.brute_force import read_delivery
 from tests.made_up import NOON, report, report_table, write_tree
 from trackspark import FeatureOptions, filesystem
+from trackspark.scratch import shared_folder
+from trackspark.sources.batch_table import BUCKETS_SETTING
 from trackspark.sources.tables import small_table
 from trackspark.streaming.features import ArrivalBlocks, LiveFeatures
 from trackspark.streaming.files import FileIngest
@@ -124,7 +127,42 @@ def test_file_ingest_takes_each_file_once(spark, tmp_path):
     ]
     for files in deliveries:
         ingest = FileIngest(spark, str(tmp_path / "job"), write_tree(tmp_path / "in box", files))
-        ingest.catch_up(ingest.new_files())
+        ingest.catch_up(ingest.ticks())
     expected = read_delivery({path: content for files in deliveries for path, content in files.items()})
     assert sorted(ingest.table().collect()) == expected["scan"]
     assert sorted(ingest.skipped_files().collect()) == [("torn.csv", "malformed"), ("zero.csv", "empty")]
+
+
+def test_a_running_ingest_notices_a_name_that_starts_with_an_underscore(spark, tmp_path):
+    ingest = FileIngest(spark, str(tmp_path / "job"), write_tree(tmp_path / "inbox", {}))
+
+    def wait_for(n_batches: int) -> None:
+        deadline = time.monotonic() + 120
+        while len(ingest.records.batches()) < n_batches and query.isActive and time.monotonic() < deadline:
+            time.sleep(0.1)
+
+    query = ingest.start(ingest.ticks(), processingTime="1 second")
+    try:
+        wait_for(1)
+        (tmp_path / "whole").write_bytes(b"ID\n4\n")
+        (tmp_path / "inbox/_late.csv").hardlink_to(tmp_path / "whole")
+        wait_for(2)
+    finally:
+        query.stop()
+    assert ingest.table().select("file_path", "aircraft_id").collect() == [("_late.csv", "4")]
+
+
+def test_a_batch_of_one_aircraft_opens_no_other_bucket(spark, deliver, registry, tmp_path, configure):
+    configure(BUCKETS_SETTING, 4)
+    options = FeatureOptions(min_rows=2, sample_size=2)
+    deliver(LiveFeatures, [report(str(number), 0) for number in range(20)], registry, options)
+    files = list((tmp_path / "reports").rglob("*.parquet"))
+    others = [path for path in files if "7" not in pq.read_table(path)["aircraft_id"].to_pylist()]
+    assert (len(files), len(others)) == (4, 3)
+    # Damage that is made up for the test: reading any of these files would now fail.
+    for path in others:
+        path.write_bytes(b"no longer Parquet")
+    folders_before = filesystem.child_names(spark, shared_folder(spark))
+    table = deliver(LiveFeatures, [report("7", 5)], registry, options)
+    assert table.select("aircraft_id", "duration").collect() == [("7", 5.0)]
+    assert filesystem.child_names(spark, shared_folder(spark)) == folders_before

@@ -90,7 +90,7 @@ def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """append the records of the CSV files that are new since the last call"""
     ingest = FileIngest(spark, arguments.output, arguments.input)
-    ingest.catch_up(ingest.new_files())
+    ingest.catch_up(ingest.ticks())
 
 
 def _table(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -107,7 +107,8 @@ def _job_named(name: str) -> Callable:
 
 def _options(arguments: argparse.Namespace) -> FeatureOptions:
     names = ("min_rows", "sample_size", "outlier_factor", "dedup_by_date")
-    return replace(_VARIANTS[arguments.variant], **{name: getattr(arguments, name) for name in names})
+    formats = {"date_formats": tuple(arguments.date_format), "time_formats": tuple(arguments.time_format)}
+    return replace(_VARIANTS[arguments.variant], **{name: getattr(arguments, name) for name in names}, **formats)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -129,6 +130,8 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--outlier-factor", type=float, default=defaults.outlier_factor, help="duration limit")
             added.add_argument("--variant", choices=_VARIANTS, default="linear", help="how gaps are treated")
             added.add_argument("--dedup-by-date", action="store_true", help="keep equal times on different dates")
+            added.add_argument("--date-format", action="append", default=[], help="a further form, such as yyyy/MM/dd")
+            added.add_argument("--time-format", action="append", default=[], help="a further form, such as HHmmss")
         return added
 
     logged = add("features", _features, STANDARD, "csv").add_argument_group("run log")

@@ -2,69 +2,155 @@
 
 Each batch is written to a folder of its own and counts only once its marker exists. Writing a batch number again does
 nothing, and a folder that an interrupted writer left behind is never read. There must be one writer at a time.
+
+A table with a :class:`Layout` divides every batch into parts by a key and sorts them by it. An update then reads only
+the parts, and within them the row groups, that can hold its keys.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from trackspark import filesystem
 from trackspark.operators.joins import join_skewed
 from trackspark.sources.sinks import write_table
 
-_BATCH, _REMOVES = "batch_no", "removes_key"
+BUCKETS_SETTING = "spark.trackspark.tableBuckets"
+MAX_PUSHED_KEYS = 1_000
+
+_BATCH, _REMOVES, _PART = "batch_no", "removes_key", "table_part"
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 
 
+@dataclass(frozen=True)
+class Layout:
+    """Rows are sorted by the column ``key``, in one folder for each value of the SQL expression ``part``.
+
+    ``{n_buckets}`` stands for a number that is fixed with the table's first batch: ``BUCKETS_SETTING``, or else the
+    session's number of cores.
+    """
+
+    key: str
+    part: str
+
+
+BY_AIRCRAFT = Layout("aircraft_id", "pmod(xxhash64(aircraft_id), {n_buckets})")
+
+
 class _BatchFolders:
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
+    def __init__(self, spark: SparkSession, path: str, layout: Layout | None):
+        self.spark, self.path, self.layout = spark, path, layout
 
     def batches(self) -> dict[int, str]:
         """The kind of each finished batch, by number in rising order."""
-        markers = (name.split(".") for name in filesystem.child_names(self.spark, f"{self.path}/_finished"))
-        return dict(sorted((int(number), kind) for number, kind, *_ in markers if number.isdigit()))
+        return dict(sorted((int(name), kind) for name, kind in self._finished().items() if name.isdigit()))
 
     def next_batch(self) -> int:
         return max(self.batches(), default=-1) + 1
 
-    def _write(self, rows: DataFrame, batch: int, kind: str) -> None:
-        write_table(rows, f"{self.path}/{_BATCH}={batch}")
-        filesystem.touch(self.spark, f"{self.path}/_finished/{batch}.{kind}")
+    def _finished(self) -> dict[str, str]:
+        markers = (name.split(".") for name in filesystem.child_names(self.spark, f"{self.path}/_finished"))
+        return {name: kind for name, kind, *_ in markers if name}
+
+    def _write(self, rows: DataFrame, name: int | str, kind: str) -> None:
+        folder = f"{self.path}/{_BATCH}={name}"
+        if not self._finished():
+            self._describe(rows)
+        if self.layout:
+            divided = rows.withColumn(_PART, self._part()).hint("rebalance", _PART)
+            write_table(divided.sortWithinPartitions(_PART, self.layout.key), folder, partition_by=[_PART])
+        else:
+            write_table(rows, folder)
+        filesystem.touch(self.spark, f"{self.path}/_finished/{name}.{kind}")
+
+    def _describe(self, rows: DataFrame) -> None:
+        """Record what can't be told from the parts, of which an empty batch has none."""
+        n_buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(self.spark.sparkContext.defaultParallelism)))
+        description = {"schema": rows.schema.jsonValue(), "n_buckets": n_buckets}
+        filesystem.write_text(self.spark, f"{self.path}/_table.json", json.dumps(description))
+
+    def _description(self) -> dict:
+        return json.loads(filesystem.read_text(self.spark, f"{self.path}/_table.json"))
+
+    def _part(self) -> Column:
+        return F.expr(self.layout.part.format(n_buckets=self._description()["n_buckets"])).cast("int")
 
-    def _read(self, batches: Sequence[int]) -> DataFrame:
-        if not batches:
+    def _read(self, names: Sequence[int | str], near: Column) -> DataFrame:
+        if not names:
             raise FileNotFoundError(f"no batch has been stored in {self.path}")
-        folders = (f"{self.path}/{_BATCH}={batch}" for batch in batches)
-        return self.spark.read.option("basePath", self.path).parquet(*folders)
+        schema = StructType.fromJson(self._description()["schema"]).add(_BATCH, "string").add(_PART, "integer")
+        folders = (f"{self.path}/{_BATCH}={name}" for name in names)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).where(near).drop(_PART)
+
+    def _near(self, keys: DataFrame | None) -> Column:
+        """A filter for the scan that all rows with one of the keys pass: by their parts, and by few enough keys too."""
+        if keys is None or self.layout is None:
+            return F.lit(True)
+        key, key_type = F.col(self.layout.key), keys.schema[self.layout.key].dataType
+        distinct = keys.where(key.isNotNull()).select(self._part().alias(_PART), key.cast("string")).distinct()
+        listed = distinct.limit(MAX_PUSHED_KEYS + 1).collect()
+        if len(listed) > MAX_PUSHED_KEYS:
+            return F.col(_PART).isin([part for (part,) in distinct.select(_PART).distinct().collect()])
+        values = [text if key_type == StringType() else F.lit(text).cast(key_type) for _, text in listed]
+        return F.col(_PART).isin(list({part for part, _ in listed})) & key.isin(values)
 
 
 class AppendTable(_BatchFolders):
-    """A table whose rows never change."""
+    """A table whose rows never change.
+
+    Every ``fan_in`` consecutive batches are compacted into one folder, every ``fan_in`` of those again, and so on. The
+    folders that a reader opens therefore grow with the logarithm of the number of batches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None, fan_in: int = 16):
+        super().__init__(spark, path, layout)
+        self.fan_in = fan_in
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Store ``rows`` as the given batch, or as the next one."""
         batch = self.next_batch() if batch is None else batch
         if batch not in self.batches():
             self._write(rows, batch, _CHANGES)
-
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches, or of all."""
-        return self._read(list(self.batches()) if batches is None else batches).drop(_BATCH)
+        span = 1
+        while (batch + 1) % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        run = range(batch + 1 - span, batch + 1)
+        if set(run) <= set(self.batches()) and len(self._folders(run)) > 1:
+            merged = self.read(run)
+            self._write(merged if self.layout else merged.hint("rebalance"), f"{run[0]}-{run[-1]}", _SNAPSHOT)
+
+    def read(self, batches: Sequence[int] | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The rows of the given batches, or of all. With ``near``, rows with other keys than it has may be missing."""
+        return self._read(self._folders(self.batches() if batches is None else batches), self._near(near)).drop(_BATCH)
+
+    def _folders(self, batches: Iterable[int]) -> list[int | str]:
+        """The fewest folders that hold exactly these batches."""
+        left, names = set(batches), []
+        runs = (tuple(map(int, name.split("-"))) for name in self._finished() if "-" in name)
+        for first, last in sorted(runs, key=lambda run: run[0] - run[1]):
+            if first in left and left.issuperset(range(first, last + 1)):
+                left.difference_update(range(first, last + 1))
+                names.append(f"{first}-{last}")
+        return [*names, *sorted(left)]
 
 
 class KeyedTable(_BatchFolders):
-    """A table in which a batch replaces all rows of some keys.
+    """A table in which a batch replaces all rows of some keys. The key of a layout must be one of ``key``.
 
     A batch stores only its own keys and rows, so its cost follows the size of the change. Readers pick each key's
     latest version. After ``max_batches`` batches a full snapshot is stored, which bounds what readers must merge.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_batches: int = 32):
-        super().__init__(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], max_batches: int = 32, layout: Layout | None = None
+    ):
+        super().__init__(spark, path, layout)
         self.key, self.max_batches = list(key), max_batches
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None, batch: int | None = None) -> None:
@@ -84,14 +170,14 @@ class KeyedTable(_BatchFolders):
             removals = removed.withColumn(_REMOVES, F.lit(True))
             self._write(added.unionByName(removals, allowMissingColumns=True), batch, _CHANGES)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        live = self._live_batches()
-        rows = self._read(live).where(~F.col(_REMOVES))
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows. With ``near``, rows with other keys than it has may be missing."""
+        live, wanted, batch = self._live_batches(), self._near(near), F.col(_BATCH).cast("long")
+        rows = self._read(live, wanted).where(~F.col(_REMOVES))
         if len(live) > 1:
-            removals = self._read(live[1:]).where(F.col(_REMOVES))
-            latest = removals.groupBy(*self.key).agg(F.max(_BATCH).alias("_replaced_in"))
-            rows = join_skewed(rows, latest, self.key).where(f"_replaced_in IS NULL OR {_BATCH} >= _replaced_in")
+            removals = self._read(live[1:], wanted).where(F.col(_REMOVES))
+            latest = removals.groupBy(*self.key).agg(F.max(batch).alias("_replaced_in"))
+            rows = join_skewed(rows, latest, self.key).where(F.isnull("_replaced_in") | (batch >= F.col("_replaced_in")))
         return rows.drop(_BATCH, _REMOVES, "_replaced_in")
 
     def _live_batches(self) -> list[int]:

@@ -2,74 +2,44 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from trackspark import filesystem
-from trackspark.scratch import checkpoint
+from trackspark.scratch import stage_table
 from trackspark.sources.csv_files import read_pieces
-from trackspark.sources.report_files import Delivery, delivery_rows, find_csv_files, is_csv_file
-from trackspark.streaming.job import StreamJob, watch
+from trackspark.sources.report_files import Delivery, delivery_rows, find_csv_files
+from trackspark.streaming.job import StreamJob
 
 
 class FileIngest(StreamJob):
     """The records of the usable CSV files below ``root``, each read by its own header. Files must appear whole.
 
-    Spark's file stream announces new files and remembers which it has announced. It never shows empty files or names
-    that start with an underscore, so every batch and every :meth:`catch_up` also makes a :meth:`sweep` for those.
+    Spark's file stream keeps every path it has seen in one process, and hides empty files and names that start with an
+    underscore. Here each trigger lists the tree on the executors instead, and the files seen so far are a table. A
+    batch of files is stored before it is read, so after a failure the same files make the same batch of records.
     """
 
     def __init__(self, spark: SparkSession, folder: str, root: str):
         super().__init__(spark, folder)
         self.root = root
-        self.announced = self._append_table("announced")
-        self.swept = self._append_table("swept")
-
-    def new_files(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """The stream to start this job on: ``file_path`` and ``size`` of each CSV file that appears."""
-        reader = watch(self.spark, max_files_per_batch).format("binaryFile").option("pathGlobFilter", "*.csv")
-        files = reader.schema("path string, modificationTime timestamp, length bigint, content binary").load(self.root)
-        prefix = filesystem.absolute(self.spark, self.root).rstrip("/") + "/"
-        relative = F.substr("path", F.lit(len(prefix) + 1))
-        return files.select(relative.alias("file_path"), F.col("length").alias("size"))
+        self.seen = self._append_table("seen")
+        self.records = self._append_table("records")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(is_csv_file() & ~_is_unannounced())
+    def ticks(self) -> DataFrame:
+        """The stream to start this job on, which has one row for every trigger."""
+        return self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self.announced.append(self._read(rows), batch)
-        self.sweep()
-
-    def catch_up(self, stream: DataFrame) -> None:
-        next_batch = self.announced.next_batch()
-        super().catch_up(stream)
-        if self.announced.next_batch() == next_batch:
-            self.sweep()
-
-    def sweep(self) -> None:
-        """Take in the new files that the stream cannot announce."""
-        files = find_csv_files(self.spark, self.root).where(_is_unannounced())
-        if self.swept.batches():
-            files = files.join(Delivery(self.swept.read()).files, "file_path", "left_anti")
-        if not self.swept.batches() or not files.isEmpty():
-            self.swept.append(self._read(files))
+        files = find_csv_files(self.spark, self.root)
+        if self.seen.batches():
+            files = stage_table(files.join(self.seen.read(), "file_path", "left_anti"))
+        if not self.seen.batches() or not files.isEmpty():
+            self.seen.append(files)
+        for number in range(self.records.next_batch(), self.seen.next_batch()):
+            self.records.append(delivery_rows(read_pieces(self.seen.read([number]), self.root)), number)
 
     def table(self) -> DataFrame:
-        return self._delivery().records
+        return Delivery(self.records.read()).records
 
     def skipped_files(self) -> DataFrame:
         """The ``file_path`` and ``status`` of each file that was passed over."""
-        return self._delivery().skipped
-
-    def _read(self, files: DataFrame) -> DataFrame:
-        return delivery_rows(read_pieces(checkpoint(files), self.root))
-
-    def _delivery(self) -> Delivery:
-        tables = [table.read() for table in (self.announced, self.swept) if table.batches()]
-        return Delivery(reduce(DataFrame.union, tables or [self.announced.read()]))
-
-
-def _is_unannounced() -> Column:
-    return (F.col("size") == 0) | F.col("file_path").rlike("(^|/)_")
+        return Delivery(self.records.read()).skipped

@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackspark.operators.legs import SPELL_FIELDS, SPELL_KEY, join_spells, spell_fixes, summarise_spells
+from trackspark.operators.legs import MAX_SILENCE_S, SPELL_FIELDS, SPELL_KEY, join_spells, spell_fixes, summarise_spells
 from trackspark.operators.reports import conform
 from trackspark.operators.rows import keep_first
 from trackspark.schema import FIX_KEY
 from trackspark.scratch import checkpoint, stage_table
+from trackspark.sources.batch_table import BY_AIRCRAFT, Layout
 from trackspark.streaming.job import StreamJob
 
+_BY_DAY = Layout("spell", f"spell * {MAX_SILENCE_S} div 86400")
+
 
 class LiveLegs(StreamJob):
     """One row per flight, from batches in any order. A late fix can extend a leg or unite two.
@@ -22,8 +25,8 @@ class LiveLegs(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.fixes = self._append_table("fixes")
-        self.spells = self._keyed_table("spells", *SPELL_KEY)
+        self.fixes = self._append_table("fixes", _BY_DAY)
+        self.spells = self._keyed_table("spells", *SPELL_KEY, layout=BY_AIRCRAFT)
         self.legs = self._keyed_table("legs", "aircraft_id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -32,12 +35,10 @@ class LiveLegs(StreamJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         self.fixes.append(spell_fixes(rows), batch)
         touched = stage_table(self.fixes.read([batch]).select(*SPELL_KEY).distinct())
-        first, last = touched.agg(F.min("spell"), F.max("spell")).first()
-        # The range lets Parquet statistics skip the batches that covered other times.
-        fixes = self.fixes.read().where(F.col("spell").between(first, last)).join(touched, list(SPELL_KEY), "left_semi")
+        fixes = self.fixes.read(near=touched).join(touched, list(SPELL_KEY), "left_semi")
         self.spells.replace(summarise_spells(keep_first(fixes, FIX_KEY, "seq")), touched, batch)
 
-        spells = checkpoint(self.spells.read().join(touched, "aircraft_id", "left_semi"))
+        spells = checkpoint(self.spells.read(near=touched).join(touched, "aircraft_id", "left_semi"))
         self.legs.replace(join_spells(spells).drop("leg_index"), touched, batch)
 
     def table(self) -> DataFrame:

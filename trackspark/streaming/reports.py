@@ -14,17 +14,20 @@ from trackspark.operators.reports import conform, numbers, timed
 from trackspark.plans.updates import merge_reports
 from trackspark.schema import AIRCRAFT_TYPE, NUMERIC_FIELDS, UNKNOWN
 from trackspark.scratch import checkpoint
+from trackspark.sources.batch_table import BY_AIRCRAFT, Layout
 from trackspark.streaming.job import StreamJob
 
 TRAFFIC_WINDOW_S = 15 * 60
 
+_BY_DAY = Layout("window_start", "unix_date(date(window_start))")
+
 
 class FirstReports(StreamJob):
     """The first report for each aircraft and clock time. Batches must come in ``seq`` order; their rows need not."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.reports = self._append_table("reports")
+        self.reports = self._append_table("reports", BY_AIRCRAFT)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         merge_reports(self.reports, conform(rows), batch=batch)
@@ -69,7 +72,7 @@ class TypeTraffic(StreamJob):
         super().__init__(spark, folder)
         entries = normalise_registry(registry).groupBy(F.col("registration").alias("tail"))
         self.types = entries.agg(F.min_by(AIRCRAFT_TYPE, "reg_seq").alias(AIRCRAFT_TYPE))
-        self.tallies = self._append_table("tallies")
+        self.tallies = self._append_table("tallies", _BY_DAY)
         self.counts = self._keyed_table("counts", *self._KEY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -86,7 +89,7 @@ class TypeTraffic(StreamJob):
         self.tallies.append(typed.drop("tail").fillna(UNKNOWN, [AIRCRAFT_TYPE]), batch)
 
         touched = self.tallies.read([batch]).select(*self._KEY).distinct()
-        tallies = join_skewed(self.tallies.read(), touched, self._KEY, "left_semi")
+        tallies = join_skewed(self.tallies.read(near=touched), touched, self._KEY, "left_semi")
         counts = tallies.groupBy(*self._KEY).agg(
             F.sum("n_reports").alias("n_reports"),
             F.count_distinct("aircraft_id").alias("n_aircraft"),
