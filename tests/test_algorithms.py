@@ -15,6 +15,7 @@ from tests import brute_force
 from tests.comparison import assert_same_rows, run_sql
 from tests.made_up import METRES_PER_DEGREE, NOON, fly, report, report_rows
 from trackspark.functions.geo import ecef
+from trackspark.operators import simplify
 from trackspark.operators.components import connected_components
 from trackspark.operators.groups import HOT_ROWS_SETTING
 from trackspark.operators.legs import leg_fixes
@@ -72,7 +73,9 @@ def test_no_close_pair_is_missed(spark, crowd_size):
     assert found == [(a, b) for a, b in itertools.combinations(places, 2) if math.dist(places[a], places[b]) < 100]
 
 
-def test_simplified_legs_follow_the_recursive_rule(spark, either_layout):
+def test_simplified_legs_follow_the_recursive_rule_in_tasks_of_bounded_size(spark, either_layout, monkeypatch):
+    thin = simplify._thin
+    monkeypatch.setattr(simplify, "_thin", lambda fixes, tolerance: thin(fixes, tolerance) if len(fixes) <= 120 else None)
     rows = [
         *fly("circling", range(400), turn_rate=1.7),
         *fly("circling", range(2000, 2050), turn_rate=-3),
@@ -92,8 +95,8 @@ def test_simplified_legs_follow_the_recursive_rule(spark, either_layout):
     assert sorted(simplify_legs(legs, max_task_points=120).collect()) == expected
 
 
-@pytest.mark.parametrize("fleet", ["mixed", "nearly alone"])
-def test_nearest_blocks_are_the_true_nearest(spark, fleet):
+@pytest.mark.parametrize(("fleet", "cell_points"), [("mixed", 12), ("mixed", 3), ("nearly alone", 12)])
+def test_nearest_blocks_are_the_true_nearest(spark, fleet, cell_points):
     rng = np.random.default_rng(7)
     clouds = [(["patrol"] * 400, rng.normal(4, 0.01, (400, 3))), (["stray"] * 3, rng.normal(0, 90, (3, 3)))]
     if fleet == "mixed":
@@ -103,7 +106,7 @@ def test_nearest_blocks_are_the_true_nearest(spark, fleet):
     rows = [(str(owner), n, *point) for n, (owner, point) in enumerate(zip(owners, points.tolist()))]
     blocks = small_table(spark, rows, "aircraft_id string, sample_index bigint, a double, b double, c double")
 
-    found = nearest_blocks(blocks, ["a", "b", "c"], k=5, cell_points=12).orderBy("sample_index", "neighbour_rank")
+    found = nearest_blocks(blocks, ["a", "b", "c"], k=5, cell_points=cell_points).orderBy("sample_index", "neighbour_rank")
     neighbours = {n: list(group) for n, group in itertools.groupby(found.collect(), lambda row: row.sample_index)}
     for n, point in enumerate(points):
         distances = np.linalg.norm(points - point, axis=1)
@@ -142,6 +145,17 @@ def test_smoothing_rejects_strays_and_comes_nearer_to_the_truth(spark, noisy_fli
     assert sum(fix.step_m for fix in smoothed[:300]) == pytest.approx(299 * 120 * 1852 / 3600, rel=0.02)
 
 
+def test_a_stuck_receiver_adds_nothing_to_the_path(spark):
+    runs = {f"{start}+{n}": range(start, start + n) for n in (3, 6, 30) for start in (0, 4, 40, 100 - n)}
+    flights = [(n, fix) for name in runs for n, fix in enumerate(fly(name, range(100), turn_rate=1))]
+    rows = [fix | {"lat": 0, "lon": 0} if n in runs[fix["aircraft_id"]] else fix for n, fix in flights]
+    smoothed = smooth_legs(report_rows(spark, rows)).orderBy("ts").collect()
+    for name, run in runs.items():
+        path = [fix for fix in smoothed if fix.aircraft_id == name]
+        assert [n for n, fix in enumerate(path) if fix.is_stray] == list(run)
+        assert sum(fix.step_m for fix in path) == pytest.approx(99 * 120 * 1852 / 3600, rel=0.02)
+
+
 def test_smoothing_does_not_depend_on_how_a_leg_is_divided(spark, noisy_flights, configure):
     reports = report_rows(spark, [*noisy_flights[1], report("single", 0, lat=1, lon=2)])
     centimetres = {name: F.round(name, 2) for name in ("correction_m", "step_m")}

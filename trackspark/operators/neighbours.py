@@ -2,14 +2,13 @@
 
 1. Blocks are ranked along a Z-order curve and cut into cells of equal size, so a cell is compact and identical points
    cannot overfill one.
-2. Each block finds a search radius from its own cell and from the bounding boxes of all cells, and is sent to those
-   cells that reach into that radius.
+2. Each block takes a search radius from its own cell. It descends a tree of bounding boxes over runs of cells, by one
+   equi-join per level, and is sent to the cells that reach into that radius.
 3. Each cell answers its visitors with its best few blocks, and the best of all answers remain.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -21,14 +20,15 @@ from trackspark.operators.blocks import block_number
 from trackspark.operators.groups import scan_table
 from trackspark.operators.scans import position
 from trackspark.schema import BLOCK_KEY
-from trackspark.scratch import checkpoint
+from trackspark.scratch import checkpoint, stage_table
 from trackspark.session import task_count
 
 CELL_POINTS = 256
 
-_MAX_CELLS = 100_000
+_FAN_OUT = 16
 _CELLS_PER_LANE = 64
 _MAX_MATRIX_ENTRIES = 1 << 20
+_OVERLAPS_WITNESS = "host < witness.host + witness.span AND witness.host < host + span"
 _ANSWER = "aircraft_id string, sample_index bigint, neighbour_id string, neighbour_index bigint, separation double"
 
 
@@ -37,20 +37,16 @@ def nearest_blocks(points: DataFrame, axes: Sequence[str], k: int, cell_points:
     axes = list(axes)
     points = points.select(*BLOCK_KEY, *axes, _z_order(axes).alias("z_order"))
     spark, n_points = points.sparkSession, points.count()
-    cell_size = max(cell_points, math.ceil(n_points / _MAX_CELLS))
+    n_cells = n_points // cell_points + 1
     # The rows are narrow but costly, so the number of tasks is fixed here instead of following their size.
-    n_tasks = min(n_points // cell_size + 1, task_count(spark))
+    n_tasks = min(n_cells, task_count(spark))
     ranked = scan_table(points, "z_order", *BLOCK_KEY, rank=position())
-    cells = checkpoint(ranked.select(*BLOCK_KEY, *axes, block_number("rank", cell_size).alias("cell")))
+    cells = checkpoint(ranked.select(*BLOCK_KEY, *axes, block_number("rank", cell_points).alias("cell")))
 
-    # There are at most _MAX_CELLS boxes, however many blocks there are.
-    corners = (pick(axis).alias(f"{side}_{axis}") for side, pick in (("low", F.min), ("high", F.max)) for axis in axes)
-    sole_owner = F.when(F.min("aircraft_id") == F.max("aircraft_id"), F.min("aircraft_id")).alias("sole_owner")
-    boxes = spark.sparkContext.broadcast(cells.groupBy("cell").agg(sole_owner, *corners).toArrow().to_pandas())
-
-    with_host = cells.withColumn("host", F.col("cell"))
+    with_host, with_radius = cells.withColumn("host", F.col("cell")), cells.withColumn("radius", F.lit(0.0))
     by_cell = cells.repartition(n_tasks, "cell").groupBy("cell")
-    visits = by_cell.applyInPandas(lambda cell: _plan_visits(cell, boxes.value, axes, k), with_host.schema)
+    seekers = by_cell.applyInPandas(lambda cell: cell.assign(radius=_home_radii(cell, axes, k)), with_radius.schema)
+    visits = _plan_visits(seekers, cells, axes, k, n_cells).select(*with_host.columns)
     # A cell that very many blocks visit is copied into several lanes, each with the visitors from a few cells.
     visits = checkpoint(visits.withColumn("lane", block_number("cell", _CELLS_PER_LANE)))
     hosts = checkpoint(with_host.join(visits.select("host", "lane").distinct(), "host"))
@@ -96,29 +92,54 @@ def _least(values: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return mask, np.where(mask.sum(axis=1) == k, values.max(axis=1, where=mask, initial=0), np.inf)
 
 
-def _plan_visits(cell: pd.DataFrame, boxes: pd.DataFrame, axes: list[str], k: int) -> pd.DataFrame:
-    """Repeat each block of a cell once for every ``host`` cell that may hold one of its neighbours."""
-    low, high = (boxes[[f"{side}_{axis}" for axis in axes]].to_numpy() for side in ("low", "high"))
-    radii = np.concatenate([_least(_separations(chunk, cell, axes), k)[1] for chunk in _in_chunks(cell, len(cell))])
-    extent = cell[axes].to_numpy()
-    box_gaps = np.maximum(low - extent.max(axis=0), extent.min(axis=0) - high).clip(0)
-    in_reach = np.linalg.norm(box_gaps, axis=1) <= radii.max()
-    boxes, low, high = boxes[in_reach], low[in_reach], high[in_reach]
-
-    visits = []
-    for chunk in _in_chunks(cell.assign(radius=radii), len(boxes)):
-        point = chunk[axes].to_numpy()[:, None, :]
-        useless = _same_aircraft(chunk["aircraft_id"], boxes["sole_owner"])
-        nearest = np.linalg.norm(np.maximum(low - point, point - high).clip(0), axis=2)
-        farthest = np.linalg.norm(np.maximum(point - low, high - point), axis=2)
-        # Any k useful cells hold k neighbours, which bounds the search of a block surrounded by its own aircraft's.
-        witnesses, bound = _least(np.where(useless, np.inf, farthest), k)
-        radius, bound = chunk[["radius"]].to_numpy(), bound[:, None]
-        is_home = boxes["cell"].to_numpy() == chunk[["cell"]].to_numpy()
-        wanted = np.where(bound < radius, witnesses, is_home) | (nearest < np.minimum(radius, bound))
-        blocks, hosts = np.nonzero(wanted & ~useless)
-        visits.append(chunk.iloc[blocks].assign(host=boxes["cell"].to_numpy()[hosts]))
-    return pd.concat(visits).drop(columns="radius")
+def _home_radii(cell: pd.DataFrame, axes: list[str], k: int) -> np.ndarray:
+    return np.concatenate([_least(_separations(chunk, cell, axes), k)[1] for chunk in _in_chunks(cell, len(cell))])
+
+
+def _plan_visits(seekers: DataFrame, cells: DataFrame, axes: list[str], k: int, n_cells: int) -> DataFrame:
+    """Repeat each block once for every ``host`` cell that may hold one of its neighbours.
+
+    A block carries a *witness*: a run of cells that is sure to hold ``k`` neighbours within a radius. At first that is
+    its own cell. It follows the witness and the boxes that come nearer than the radius.
+    """
+    spans = [1]
+    while spans[0] * _FAN_OUT < n_cells:
+        spans.insert(0, spans[0] * _FAN_OUT)
+    boxes = _bounding_boxes(cells, axes, spans)
+    margins = [(F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}")) for axis in axes]
+    nearest = F.sqrt(sum(F.greatest(below, above, F.lit(0.0)) ** 2 for below, above in margins))
+    farthest = F.sqrt(sum(F.least(below, above) ** 2 for below, above in margins))
+    n_foreign = F.expr("if(aircraft_id = main_aircraft, n_blocks - n_main, greatest(n_blocks - n_main, n_main))")
+    offer = F.when(n_foreign >= k, F.struct(farthest.alias("radius"), "span", "host"))
+
+    own_cell = F.struct("radius", F.lit(1).cast("long").alias("span"), F.col("cell").alias("host"))
+    frontier = seekers.select(*cells.columns, own_cell.alias("witness"), F.lit(0).cast("long").alias("host"))
+    for span in spans:
+        frontier = (
+            frontier.withColumnRenamed("host", "parent")
+            .join(boxes.where(F.col("span") == span), "parent")
+            .where(n_foreign > 0)
+            .withColumn("witness", F.least("witness", F.min(offer).over(Window.partitionBy(*BLOCK_KEY))))
+            .where((nearest < F.col("witness.radius")) | F.expr(_OVERLAPS_WITNESS))
+            .select(*frontier.columns)
+        )
+    return frontier
+
+
+def _bounding_boxes(cells: DataFrame, axes: list[str], spans: list[int]) -> DataFrame:
+    """For each run of ``span`` cells from ``host`` on: its corners, its blocks, and the aircraft that has most of them."""
+    runs = cells.withColumn("span", F.explode(F.lit(spans).cast("array<bigint>")))
+    corners = [(f"{side}_{axis}", pick, axis) for side, pick in (("low", F.min), ("high", F.max)) for axis in axes]
+    by_aircraft = runs.groupBy("span", F.expr("cell - cell % span AS host"), "aircraft_id").agg(
+        F.count("*").alias("n_blocks"), *(pick(axis).alias(name) for name, pick, axis in corners)
+    )
+    boxes = by_aircraft.groupBy("span", "host").agg(
+        F.sum("n_blocks").alias("n_blocks"),
+        F.max("n_blocks").alias("n_main"),
+        F.max_by("aircraft_id", "n_blocks").alias("main_aircraft"),
+        *(pick(name).alias(name) for name, pick, _ in corners),
+    )
+    return stage_table(boxes.withColumn("parent", F.expr(f"host - host % (span * {_FAN_OUT})")))
 
 
 def _answer(visitors: pd.DataFrame, cell: pd.DataFrame, axes: list[str], k: int) -> pd.DataFrame:

@@ -25,25 +25,17 @@ _STRETCH = [*LEG_KEY, "stretch"]
 def simplify_legs(legs: Groups, tolerance_m: float = TOLERANCE_M, max_task_points: int = MAX_TASK_POINTS) -> DataFrame:
     """The fixes that keep each leg within ``tolerance_m`` of its full shape.
 
-    The rule divides and conquers, which also spreads it: a stretch of a hot track with more than ``max_task_points``
-    is split at its farthest fix by a distributed pass, and whatever is shorter is finished inside one task.
+    The rule divides and conquers, which also spreads it: any stretch of more than ``max_task_points`` is split at its
+    farthest fix by a distributed pass, and whatever is shorter is finished inside one task.
     """
-    points = legs.select(*_KEPT_COLUMNS).with_columns(ecef(F.col("lat"), F.col("lon")))
-
-    def finish(rows: DataFrame, *keys: str) -> DataFrame:
-        schema = rows.select(*_KEPT_COLUMNS).schema
-        return rows.groupBy(*keys).applyInArrow(lambda table: _thin(table, tolerance_m), schema)
-
-    kept = finish(points.whole, "aircraft_id")
-    if points.hot is None:
-        return kept
-    pending, finished = points.hot.select(*_KEPT_COLUMNS, *AXES, F.lit("").alias("stretch")), []
-    while True:
-        ends = stage_table(_stretch_ends(pending).where(F.col("n_points") > max(max_task_points, 2)))
+    points = legs.select(*_KEPT_COLUMNS).with_columns({**ecef(F.col("lat"), F.col("lon")), "stretch": F.lit("")})
+    pending, finished = stage_table(points.rows()), []
+    while not (ends := stage_table(_stretch_ends(pending).where(F.col("n_points") > max(max_task_points, 2)))).isEmpty():
         finished.append(join_skewed(pending, ends, _STRETCH, "left_anti"))
-        if ends.isEmpty():
-            return kept.unionByName(finish(reduce(DataFrame.unionByName, finished), *_STRETCH).distinct())
         pending = stage_table(_split_at_farthest(pending, ends, tolerance_m))
+    stretches = reduce(DataFrame.unionByName, finished, pending).groupBy(*_STRETCH)
+    kept = stretches.applyInArrow(lambda fixes: _thin(fixes, tolerance_m), pending.select(*_KEPT_COLUMNS).schema)
+    return kept.distinct() if finished else kept
 
 
 def _stretch_ends(points: DataFrame) -> DataFrame:
@@ -77,11 +69,10 @@ def _split_at_farthest(points: DataFrame, ends: DataFrame, tolerance_m: float) -
 
 
 def _thin(fixes: pa.Table, tolerance_m: float) -> pa.Table:
-    """Simplify all legs in the table together, one level of the recursion per step."""
+    """Simplify one stretch, one level of the recursion per step."""
     fixes = fixes.sort_by("ts")
     points = np.array([fixes[axis].to_numpy() for axis in AXES])
-    leg_changes = np.diff(fixes["leg_index"].to_numpy()) != 0
-    firsts, lasts = np.flatnonzero(np.r_[True, leg_changes]), np.flatnonzero(np.r_[leg_changes, True])
+    firsts, lasts = np.array([0]), np.array([len(fixes) - 1])
     kept = [firsts, lasts]
     while (has_inner := lasts - firsts > 1).any():
         firsts, lasts = firsts[has_inner], lasts[has_inner]

@@ -4,6 +4,9 @@ Reported speeds and headings are integrated into a dead-reckoned path, which has
 *offset* of the reported positions from that path is then only drift, which is slow, plus noise and stray fixes. Strays
 are the fixes whose offset disagrees with their neighbours'. A straight line fitted to the other offsets nearby removes
 the noise without cutting corners, and adding the dead-reckoned path back gives the estimate.
+
+The fixes of a stuck receiver agree with each other, so such runs are found first: a leg is cut at every long step, and
+the segments that most of their surroundings contradict are bridged by dead reckoning.
 """
 
 from __future__ import annotations
@@ -14,10 +17,12 @@ from pyspark.sql import functions as F
 from trackspark.functions.geo import AXES, ecef, ground_velocity, norm, surface_position
 from trackspark.functions.times import seconds_between
 from trackspark.operators.blocks import block_number, step_since_known
+from trackspark.operators.fixes import MAX_PLAUSIBLE_SPEED_M_S
 from trackspark.operators.groups import Groups
 from trackspark.operators.legs import leg_fixes
-from trackspark.operators.scans import position, previous, running_sum
+from trackspark.operators.scans import following, position, previous, running_sum
 from trackspark.schema import LEG_KEY
+from trackspark.scratch import stage_table
 
 TILE_POINTS = 10_000
 
@@ -26,6 +31,11 @@ _VOTERS = 3
 _FIT_NEIGHBOURS = 3
 _LEAST_RELATIVE_SUPPORT = 0.25
 
+# The step that begins a new segment, and the segments on each side that one is held against.
+_CUT_STEP_M = 800.0
+_NEARBY_SEGMENTS = 8
+_SEGMENT_KEY = [*LEG_KEY, "segment"]
+
 _MAX_STEP_S = 30
 _MAX_SPEED_KT = 1000
 
@@ -47,19 +57,66 @@ def smooth_legs(reports: DataFrame, tile_points: int = TILE_POINTS) -> DataFrame
     """
     reach = 4 * _VOTERS + _FIT_NEIGHBOURS + 1
     first_tile, last_tile = (F.expr(f"greatest(fix_index + {shift}, 0) div {tile_points}") for shift in (-reach, reach))
-    tiled = _dead_reckon(reports).with_columns({"tile": F.explode(F.sequence(first_tile, last_tile))})
+    reckoned = _bridge_misplaced(_dead_reckon(_screened_fixes(reports)))
+    tiled = reckoned.with_columns({"tile": F.explode(F.sequence(first_tile, last_tile))})
     estimated = tiled.map(_flag_strays).map(_fit_offsets).rows()
     return (
         estimated.where(F.col("tile") == block_number("fix_index", tile_points))
-        .withColumns(surface_position(*map(F.col, AXES)))
+        .withColumns({**surface_position(*map(F.col, AXES)), "is_stray": F.col("is_stray") | F.col("is_misplaced")})
         .select(*LEG_KEY, "ts", "lat", "lon", "altitude", "is_stray", "correction_m", "step_m")
     )
 
 
-def _dead_reckon(reports: DataFrame) -> Groups:
+def _screened_fixes(reports: DataFrame) -> Groups:
+    """The fixes of each leg at ``x``, ``y`` and ``z``, and whether each ``is_misplaced`` together with its segment."""
+    cut = (
+        leg_fixes(reports, ("altitude", "speed", "heading"))
+        .with_columns(ecef(F.col("lat"), F.col("lon"), 0.0))
+        .with_columns({"point": F.struct("ts", *AXES)})
+        .scan(last_point=previous("point"))
+        .with_columns({"moved_m": _distance("last_point", "point")})
+        .scan(segment=running_sum(f"if(moved_m > {_CUT_STEP_M}, 1, 0)"))
+    )
+    fixes = stage_table(cut.drop("point", "last_point").rows())
+    flagged = fixes.join(_misplaced_segments(fixes), _SEGMENT_KEY, "left").fillna(False, ["is_misplaced"])
+    return Groups.of(flagged, *LEG_KEY, counted=fixes).ordered_by("ts")
+
+
+def _distance(start: str, end: str) -> Column:
+    return norm(F.col(f"{end}.{axis}") - F.col(f"{start}.{axis}") for axis in AXES)
+
+
+def _is_impossible(start: str, end: str) -> Column:
+    """Whether no aircraft could get from one point to a later one, by so much that the way back is a cut too."""
+    elapsed = seconds_between(F.col(f"{start}.ts"), F.col(f"{end}.ts"))
+    return _distance(start, end) > MAX_PLAUSIBLE_SPEED_M_S * elapsed + 2 * _CUT_STEP_M
+
+
+def _misplaced_segments(fixes: DataFrame) -> DataFrame:
+    """Of two segments that cannot both be true, that one is misplaced which more positions contradict.
+
+    A position that a stuck receiver repeats counts once.
+    """
+    point, n_positions = F.struct("ts", *AXES), F.expr("count_if(NOT moved_m <=> 0) AS n_positions")
+    ends = F.min(point).alias("start"), F.max(point).alias("end")
+    segments = stage_table(fixes.groupBy(*_SEGMENT_KEY).agg(n_positions, *ends))
+    earlier = F.explode(F.sequence(F.col("segment") - _NEARBY_SEGMENTS, F.col("segment") - 1)).alias("segment")
+    later = segments.where("segment > 0").select(*LEG_KEY, earlier, F.struct("*").alias("later"))
+    sides = "stack(2, segment, later.segment, later.n_positions, later.segment, segment, n_positions)"
+    pairs = segments.join(later, _SEGMENT_KEY).where(_is_impossible("end", "later.start"))
+    conflicts = pairs.selectExpr(*LEG_KEY, f"{sides} AS (segment, rival, weight)")
+    opposed = conflicts.withColumn("opposition", F.sum("weight").over(Window.partitionBy(*_SEGMENT_KEY)))
+    both_sides = Window.partitionBy(*LEG_KEY, F.least("segment", "rival"), F.greatest("segment", "rival"))
+    judged = opposed.withColumn("is_misplaced", F.col("opposition") > F.min("opposition").over(both_sides))
+    return stage_table(judged.where("is_misplaced").select(*_SEGMENT_KEY, "is_misplaced").distinct())
+
+
+def _dead_reckon(fixes: Groups) -> Groups:
     """Per fix: the reckoned position, the offset from it, and ``doubt``, the error that reckoning may have gathered."""
     speed = F.when(F.col("speed").between(0, _MAX_SPEED_KT), F.col("speed"))
-    velocity = ground_velocity(F.col("lat"), F.col("lon"), speed, F.col("heading"))
+    # A heading is a direction only at the true position, for which the nearest sound fix stands in.
+    place = F.coalesce("place", "last_place", "next_place")
+    velocity = ground_velocity(place["lat"], place["lon"], speed, F.col("heading"))
     elapsed = F.col("elapsed")
     is_gap = elapsed > _MAX_STEP_S
     since_velocity = seconds_between(F.col("last_velocity_ts"), F.col("ts"))
@@ -69,7 +126,8 @@ def _dead_reckon(reports: DataFrame) -> Groups:
         f"move_{axis}": F.expr(f"elapsed * coalesce((v_{axis} + last_v_{axis}) / 2, last_v_{axis}, 0)") for axis in AXES
     }
     return (
-        leg_fixes(reports, ("altitude", "speed", "heading"))
+        fixes.with_columns({"place": F.when(~F.col("is_misplaced"), F.struct("lat", "lon"))})
+        .scan(last_place=previous("place"), next_place=following("place"))
         .with_columns({f"v_{axis}": component for axis, component in velocity.items()})
         .with_columns({"velocity_ts": F.when(F.isnotnull("v_x"), F.col("ts"))})
         .scan(**{f"last_{name}": previous(name) for name in ("ts", "velocity_ts", "v_x", "v_y", "v_z")})
@@ -87,6 +145,22 @@ def _dead_reckon(reports: DataFrame) -> Groups:
     )
 
 
+def _bridge_misplaced(fixes: Groups) -> Groups:
+    """Give misplaced fixes the offset of the sound ones around them, interpolated by time."""
+    offsets = [f"offset_{axis}" for axis in AXES]
+    share = F.try_divide(F.col("clock") - F.col("earlier.clock"), F.col("later.clock") - F.col("earlier.clock"))
+
+    def bridged(name: str) -> Column:
+        earlier, later = F.col(f"earlier.{name}"), F.col(f"later.{name}")
+        return F.coalesce(f"sound.{name}", earlier + (later - earlier) * share, earlier, later)
+
+    return (
+        fixes.with_columns({"sound": F.when(~F.col("is_misplaced"), F.struct("clock", *offsets))})
+        .scan(earlier=previous("sound"), later=following("sound"))
+        .with_columns({name: bridged(name) for name in offsets})
+    )
+
+
 def _flag_strays(fixes: DataFrame) -> DataFrame:
     """A stray has far less support from its neighbours than some fix near it. Where none agree, none is rejected.
 
