@@ -11,12 +11,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests import brute_force
 from tests.comparison import assert_same_rows
 from tests.made_up import fly, report, report_rows, report_table
 from trackspark.learning import aircraft_types, anomalies, flight_styles, forecast, routes
 from trackspark.learning.holdout import held_out
+from trackspark.operators.outlines import alike_groups
 from trackspark.operators.smoothing import smooth_legs
-from trackspark.sources.tables import small_table
+from trackspark.scratch import stage_table
+from trackspark.sources.tables import read_reports, small_table
+from trackspark.sources.versions import latest_version
 
 BLOCK_SCHEMA = (
     "aircraft_id string, sample_index bigint, icaoaircrafttype string,"
@@ -64,6 +68,16 @@ def test_types_with_one_label_or_none_to_learn_from(spark, tmp_path):
     assert untrained.collect() == [("7", 0, "H1T", True, None, None)]
 
 
+def test_every_label_is_learned_and_a_folder_takes_a_second_model(spark, tmp_path):
+    rows = [(f"{n}-{copy}", 0, f"T{n:03}", 99.0, 90.0, 1.0, 5.0) for n in range(299) for copy in range(9)]
+    rarest = [(f"rare-{copy}", 0, "rarest", 99.0, 900.0, 80.0, 50.0) for copy in range(8)]
+    aircraft_types.train_type_model(small_table(spark, rows[:20], BLOCK_SCHEMA), "icaoaircrafttype", str(tmp_path))
+    table = small_table(spark, rows + rarest, BLOCK_SCHEMA)
+    model = aircraft_types.train_type_model(table, "icaoaircrafttype", str(tmp_path))
+    assert len(model.stages[1].getLabels()) == 300 and latest_version(spark, str(tmp_path)).endswith("/v2")
+    assert aircraft_types.predict_types(table.where("mean_speed = 900"), model).first().predicted_type == "rarest"
+
+
 def test_regimes_are_tight_and_the_saved_model_assigns_alike(spark, blocks, tmp_path):
     clustered = flight_styles.cluster_regimes(blocks, str(tmp_path / "model"))
     rows = clustered.join(blocks, ["aircraft_id", "sample_index"]).collect()
@@ -123,7 +137,7 @@ def test_anomalies_are_measured_against_their_own_type(spark):
     scored = {row.aircraft_id: row for row in anomalies.score_blocks(table, anomalies.learn_norms(table)).collect()}
     flagged = {name: row.main_cause for name, row in scored.items() if row.is_anomalous}
     assert flagged == {"fast": "speed", "wild": "turning", "jumpy": "path_mismatch"}
-    assert (len(scored), scored["rare"].compared_with, scored["fast"].compared_with) == (165, "fleet", "type")
+    assert (len(scored), scored["rare"].type_share, scored["fast"].type_share) == (165, 1 / 6, 83 / 88)
 
 
 def test_routes_group_flights_by_shape_and_direction(spark):
@@ -140,10 +154,49 @@ def test_routes_group_flights_by_shape_and_direction(spark):
     for name, pattern in patterns.items():
         for n in range(6):
             varied = pattern | {"heading": pattern["heading"] + rng.uniform(-2, 2), "speed": rng.uniform(112, 128)}
-            rows += fly(f"{name}/{n}", range(0, 300, 2), lat=46 + rng.uniform(-0.003, 0.003), **varied)
+            # One flight of each straight route is out of reception for a third of its way.
+            seconds = [second for second in range(0, 300, 2) if n != 5 or name == "circuit" or not 90 < second < 200]
+            rows += fly(f"{name}/{n}", seconds, lat=46 + rng.uniform(-0.003, 0.003), **varied)
     found = routes.find_routes(routes.outline_flights(smooth_legs(report_rows(spark, rows)))).collect()
 
     groups = Counter((row.aircraft_id.split("/")[0], row.kind, row.route_flights, row.route_id) for row in found)
     expected = {(name, name.split()[0], 6): 6 for name in patterns}
     expected |= {("lone", "transit", None): 1, ("hop", "fragment", None): 1}
     assert {key[:3]: count for key, count in groups.items()} == expected
+
+
+def groups_by_brute_force(flights: list) -> set[frozenset[int]]:
+    """The sets of row numbers that likeness connects, from all pairs."""
+    outlines, tolerances = (np.array([flight[name] for flight in flights]) for name in ("outline", "tolerance_m"))
+    kinds, edges = np.array([flight.kind for flight in flights]), []
+    for n, outline in enumerate(outlines):
+        alike = np.linalg.norm(outlines - outline, axis=2).mean(axis=1) <= np.maximum(tolerances, tolerances[n])
+        edges += [(n, int(other)) for other in np.flatnonzero(alike & (kinds == kinds[n]))]
+    return as_groups(brute_force.components(edges))
+
+
+def as_groups(labels: dict) -> set[frozenset]:
+    return {frozenset(key for key in labels if labels[key] == label) for label in set(labels.values()) - {None}}
+
+
+def test_a_crowd_hides_no_small_route_and_no_chain(spark):
+    rng = np.random.default_rng(11)
+    line = np.linspace([-6000, 0, 0], [6000, 0, 0], routes.N_WAYPOINTS)
+    shapes = [line + rng.normal(0, 150, line.shape) for _ in range(250)]
+    shapes += [line[::-1] + rng.normal(0, 150, line.shape) for _ in range(3)]
+    shapes += [line[:, ::-1] + rng.uniform(-30_000, 30_000, 3) * [1, 1, 0] for _ in range(300)]
+    tolerances = [1500.0] * 253 + rng.uniform(1500, 4500, 300).tolist()
+    rows = [(n, "transit", list(map(tuple, shapes[n].tolist())), tolerance) for n, tolerance in enumerate(tolerances)]
+    schema = "node long, kind string, outline array<struct<x: double, y: double, z: double>>, tolerance_m double"
+    flights = small_table(spark, rows, schema)
+    found = as_groups(dict(alike_groups(flights, pivot_candidates=16).collect()))
+    assert frozenset([250, 251, 252]) in found and found == groups_by_brute_force(flights.collect())
+
+
+def test_routes_of_the_sample_flights_equal_brute_force(spark, data_root):
+    outlines = stage_table(routes.outline_flights(smooth_legs(read_reports(spark, f"{data_root}/sf0.1"))))
+    assert outlines.where(f"outline IS NULL AND length_m >= {routes.MIN_FLIGHT_LENGTH_M}").isEmpty()
+    flights = outlines.where("outline IS NOT NULL").collect()
+    route_ids = {row[:2]: row.route_id for row in routes.find_routes(outlines).collect()}
+    expected = {group for group in groups_by_brute_force(flights) if len(group) >= routes.MIN_ROUTE_FLIGHTS}
+    assert len(expected) > 10 and as_groups({n: route_ids[flight[:2]] for n, flight in enumerate(flights)}) == expected

@@ -22,21 +22,21 @@ from trackspark.scratch import checkpoint, new_folder
 from trackspark.session import task_count
 from trackspark.sources.sinks import store, write_table
 from trackspark.sources.tables import read_registry, read_reports, small_table
+from trackspark.sources.versions import publish
 
 log = logging.getLogger(__name__)
 
-# Real registries have a few dozen classes. The limit keeps a column of free text from exhausting the trees' memory.
-MAX_TYPES = 256
-
 _FOREST = {"numTrees": 24, "maxDepth": 7, "maxBins": 64, "minInstancesPerNode": 3, "seed": 0}
-_MAX_AIRCRAFT_WEIGHT = 50
 _TRAINING_ROWS_PER_TASK = 10_000
 _MISSING = -1.0
 
 
 def train_type_model(blocks: DataFrame, label: str, model_path: str) -> PipelineModel | None:
-    """Fit a random forest to the blocks' measures, save it, and return the saved copy; None if there are no blocks."""
-    counts = blocks.groupBy(label).count().orderBy(F.desc("count"), label).take(MAX_TYPES)
+    """Fit a random forest to all blocks and labels, and return its saved copy; None if there are no blocks.
+
+    The model, which holds the list of labels, is published as the next version in ``model_path``.
+    """
+    counts = blocks.groupBy(label).count().orderBy(F.desc("count"), label).collect()
     if not counts:
         return None
     types, n_rows = [row[label] for row in counts], sum(row["count"] for row in counts)
@@ -45,11 +45,10 @@ def train_type_model(blocks: DataFrame, label: str, model_path: str) -> Pipeline
     # Trees sample by position in a partition, so a fixed layout makes the model depend on the training rows alone.
     n_tasks = min(math.ceil(n_rows / _TRAINING_ROWS_PER_TASK), task_count(blocks.sparkSession))
     laid_out = _with_inputs(_with_weights(blocks)).repartition(n_tasks, *BLOCK_KEY).sortWithinPartitions(*BLOCK_KEY)
-    examples = checkpoint(laid_out.select("features", "weight", number).where("label >= 0"))
+    examples = checkpoint(laid_out.select("features", "weight", number))
     forest = RandomForestClassifier(weightCol="weight", **_FOREST).fit(examples)
     names = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types)
-    PipelineModel([forest, names]).save(model_path)
-    return PipelineModel.load(model_path)
+    return PipelineModel.load(publish(blocks.sparkSession, model_path, PipelineModel([forest, names]).save))
 
 
 def predict_types(blocks: DataFrame, model: PipelineModel | None) -> DataFrame:
@@ -119,8 +118,8 @@ def infer_aircraft_types(spark: SparkSession, data_dir: str, model_path: str | N
 
 
 def _with_weights(blocks: DataFrame) -> DataFrame:
-    """Scale down the blocks of an aircraft that flies far more than others, so that it cannot stand for the fleet."""
-    weight = F.least(_MAX_AIRCRAFT_WEIGHT / F.count("*"), F.lit(1.0)).alias("weight")
+    """An aircraft weighs as the square root of its number of blocks, so that a busy one cannot stand for the fleet."""
+    weight = (1 / F.sqrt(F.count("*"))).alias("weight")
     return join_skewed(blocks, blocks.groupBy("aircraft_id").agg(weight), ["aircraft_id"])
 
 

@@ -13,7 +13,7 @@ from trackspark.scratch import new_folder
 from trackspark.sources.sinks import store
 
 ANOMALY_THRESHOLD = 4.0
-MIN_TYPE_BLOCKS = 50
+FLEET_WEIGHT_BLOCKS = 5
 
 _PATH_SPEED_KT = f"try_divide(distance, duration) / {METRES_PER_SECOND_PER_KNOT}D"
 
@@ -30,28 +30,38 @@ _QUANTILES, _QUANTILE_DEVIATIONS = [0.05, 0.5, 0.95], 1.645
 _LEAST_DEVIATION = 0.1
 
 
-def learn_norms(blocks: DataFrame, min_blocks: int = MIN_TYPE_BLOCKS) -> DataFrame:
-    """Three quantiles of each trait for every known type with enough blocks, and for the fleet under a null type."""
+def learn_norms(blocks: DataFrame) -> DataFrame:
+    """Three quantiles of each trait for every known type, and for the fleet under a null type."""
     quantiles = (F.percentile_approx(trait, _QUANTILES).alias(f"usual_{trait}") for trait in TRAITS)
     norms = _with_traits(blocks).rollup(AIRCRAFT_TYPE).agg(F.count("*").alias("n_blocks"), *quantiles)
-    well_known = (F.col("n_blocks") >= min_blocks) & (F.col(AIRCRAFT_TYPE) != UNKNOWN)
-    return norms.where(well_known | F.isnull(AIRCRAFT_TYPE))
+    return norms.where(~F.col(AIRCRAFT_TYPE).eqNullSafe(UNKNOWN))
 
 
-def score_blocks(blocks: DataFrame, norms: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
+def score_blocks(
+    blocks: DataFrame, norms: DataFrame, threshold: float = ANOMALY_THRESHOLD, fleet_weight: float = FLEET_WEIGHT_BLOCKS
+) -> DataFrame:
     """Score each block by its most unusual trait, in robust standard deviations on that side of the median.
 
-    ``compared_with`` tells whether the block's own type or, for lack of such a norm, the whole fleet was the measure.
+    The measure is a blend of the type's norm, weighted by its number of blocks, and the fleet's, which counts as
+    ``fleet_weight`` blocks. ``type_share`` is the type's part in it.
     """
-    fleet = norms.where(F.isnull(AIRCRAFT_TYPE)).first()
-    fallback = {name: F.lit(fleet and fleet[name]).cast("array<double>") for name in map("usual_{}".format, TRAITS)}
-    compared = _with_traits(blocks).join(norms, AIRCRAFT_TYPE, "left")
-    compared = compared.withColumns({name: F.coalesce(name, default) for name, default in fallback.items()})
+    fleet, share = norms.where(F.isnull(AIRCRAFT_TYPE)).first(), F.col("type_share")
+
+    def blended(name: str) -> Column:
+        usual = F.lit(fleet and fleet[name]).cast("array<double>")
+        return F.zip_with(F.coalesce(name, usual), usual, lambda own, general: share * own + (1 - share) * general)
+
+    compared = (
+        _with_traits(blocks)
+        .join(norms, AIRCRAFT_TYPE, "left")
+        .withColumn("type_share", F.zeroifnull(F.col("n_blocks") / (F.col("n_blocks") + fleet_weight)))
+        .withColumns({name: blended(name) for name in map("usual_{}".format, TRAITS)})
+    )
     worst = F.greatest(*(F.struct(_deviations(trait).alias("score"), F.lit(trait).alias("trait")) for trait in TRAITS))
     return compared.withColumn("worst", worst).select(
         *BLOCK_KEY,
         AIRCRAFT_TYPE,
-        F.when(F.isnull("n_blocks"), "fleet").otherwise("type").alias("compared_with"),
+        "type_share",
         F.col("worst.score").alias("anomaly_score"),
         F.col("worst.trait").alias("main_cause"),
         (F.col("worst.score") > threshold).alias("is_anomalous"),

@@ -1,22 +1,20 @@
 """Discovering routes that are flown again and again.
 
-A flight's *outline* is a few waypoints spread evenly along its smoothed path. Two flights are alike when their
-waypoints lie near each other, in order, relative to the size of the flights. Randomly shifted grids put alike flights
-into common buckets, each flight is compared with just one flight of each of its buckets, and a route is a connected
-group of the pairs that pass. The work therefore grows in proportion to the number of flights.
+A flight's *outline* is a few waypoints spread evenly along its smoothed path. Two flights of the same kind are alike
+when their waypoints lie near each other, in order, relative to the size of the larger flight. A route is a group that
+likeness connects; :mod:`trackspark.operators.outlines` finds these groups exactly.
 """
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackspark.functions.geo import AXES, ecef
-from trackspark.operators.components import connected_components
+from trackspark.functions.geo import AXES, ecef, norm
 from trackspark.operators.groups import Groups, scan_table
 from trackspark.operators.joins import join_skewed
-from trackspark.operators.scans import position, running_sum, total
+from trackspark.operators.outlines import alike_groups, mean_distance
+from trackspark.operators.scans import position, previous, running_sum, total
 from trackspark.operators.smoothing import smooth_legs
 from trackspark.schema import LEG_KEY
 from trackspark.scratch import checkpoint, stage_table
@@ -28,40 +26,44 @@ MIN_FLIGHT_LENGTH_M = 3_000.0
 
 _RELATIVE_TOLERANCE = 0.12
 _LEAST_TOLERANCE_M = 1_500.0
-_CELL_TOLERANCES = 6
-_N_GRIDS = 32
 _CIRCUIT_STRAIGHTNESS = 0.4
 _LEVEL_GRADIENT_FT_PER_M = 0.02
 
 
-def outline_flights(path: DataFrame) -> DataFrame:
+def outline_flights(path: DataFrame, min_length_m: float = MIN_FLIGHT_LENGTH_M) -> DataFrame:
     """One row per flight of :func:`smooth_legs`, with its outline and its ``kind``.
 
-    A flight that is too short, or was heard too rarely, to have all its waypoints is a ``fragment`` without an outline.
+    Waypoints are interpolated, also over gaps in reception. A flight shorter than ``min_length_m`` has no shape to
+    speak of, as it fits within the least tolerance of its middle; it is a ``fragment`` without an outline.
     """
     points = stage_table(path.where("lat IS NOT NULL").select(*LEG_KEY, "ts", "lat", "lon", "altitude", "step_m"))
-    part = F.least(F.floor(F.try_divide("flown_m", "length_m") * N_WAYPOINTS), F.lit(N_WAYPOINTS - 1))
-    waypoints = (
+    parts_flown = F.try_divide("flown_m", "length_m") * N_WAYPOINTS
+
+    def waypoint(number: int) -> Column:
+        beyond_m = F.col("flown_m") - F.col("length_m") * (number + 0.5) / N_WAYPOINTS
+        back = F.zeroifnull(F.try_divide(beyond_m, "step_m"))
+        place = F.struct(*((F.col(axis) + (F.nvl(f"last_{axis}", axis) - F.col(axis)) * back).alias(axis) for axis in AXES))
+        return F.min_by(place, F.when(beyond_m >= 0, F.col("ts")))
+
+    def mean_altitude(part: Column) -> Column:
+        return F.avg(F.when(part, F.col("altitude")))
+
+    flights = (
         Groups.of(points, *LEG_KEY)
         .ordered_by("ts")
-        .scan(flown_m=running_sum("step_m"), length_m=total("step_m"))
-        .with_columns({"part": part, **ecef(F.col("lat"), F.col("lon"), 0.0)})
+        .with_columns(ecef(F.col("lat"), F.col("lon"), 0.0))
+        .scan(flown_m=running_sum("step_m"), length_m=total("step_m"), **{f"last_{a}": previous(a) for a in AXES})
         .aggregate(
-            (*LEG_KEY, "part"),
-            ts=F.min("ts"),
+            LEG_KEY,
+            start_time=F.min("ts"),
             length_m=F.max("length_m"),
-            **{name: F.avg(name) for name in (*AXES, "altitude")},
+            outline=F.array(*map(waypoint, range(N_WAYPOINTS))),
+            climb_ft=mean_altitude(parts_flown >= N_WAYPOINTS - 1) - mean_altitude(parts_flown < 1),
         )
+        .withColumn("span_m", norm(F.array_max(f"outline.{axis}") - F.array_min(f"outline.{axis}") for axis in AXES))
     )
-    flights = waypoints.groupBy(*LEG_KEY).agg(
-        F.min("ts").alias("start_time"),
-        F.max("length_m").alias("length_m"),
-        F.sort_array(F.collect_list(F.struct("part", *AXES))).alias("outline"),
-        (F.max_by("altitude", "part") - F.min_by("altitude", "part")).alias("climb_ft"),
-        F.sqrt(sum((F.max(axis) - F.min(axis)) ** 2 for axis in AXES)).alias("span_m"),
-    )
-    gradient = F.col("climb_ft") / F.col("length_m")
-    complete = (F.size("outline") == N_WAYPOINTS) & (F.col("length_m") >= MIN_FLIGHT_LENGTH_M)
+    gradient = F.try_divide("climb_ft", "length_m")
+    complete = F.col("length_m") >= min_length_m
     kind = (
         F.when(~complete, "fragment")
         .when(F.col("span_m") < _CIRCUIT_STRAIGHTNESS * F.col("length_m"), "circuit")
@@ -80,13 +82,13 @@ def find_routes(outlines: DataFrame, min_flights: int = MIN_ROUTE_FLIGHTS) -> Da
     The route columns are null for a flight with fewer than ``min_flights`` in its group.
     """
     flights = checkpoint(scan_table(outlines, *LEG_KEY, node=position()))
-    labelled = flights.join(connected_components(_alike_pairs(flights)), "node", "left")
-    members = checkpoint(labelled.withColumn("cluster", F.nvl("component", "node")))
+    labelled = flights.join(alike_groups(flights.where("outline IS NOT NULL")), "node", "left")
+    members = checkpoint(labelled.withColumn("cluster", F.nvl("cluster", "node")))
     mean_outline = F.array(
         *(F.struct(*(F.avg(F.col("outline")[part][axis]).alias(axis) for axis in AXES)) for part in range(N_WAYPOINTS))
     )
     routes = members.groupBy("cluster").agg(
-        F.col("cluster").alias("route_id"),
+        F.min("node").alias("route_id"),
         F.count("*").alias("route_flights"),
         F.count_distinct("aircraft_id").alias("route_aircraft"),
         mean_outline.alias("route_outline"),
@@ -99,36 +101,10 @@ def find_routes(outlines: DataFrame, min_flights: int = MIN_ROUTE_FLIGHTS) -> Da
         "route_id",
         "route_flights",
         "route_aircraft",
-        _mean_distance("outline", "route_outline").alias("deviation_m"),
+        mean_distance("outline", "route_outline").alias("deviation_m"),
     )
 
 
-def route_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_patterns(spark: SparkSession, data_dir: str, min_length_m: float = MIN_FLIGHT_LENGTH_M) -> DataFrame:
     """Every flight as an arrival, departure, circuit or transit, with the recurring route that it follows, if any."""
-    return find_routes(outline_flights(smooth_legs(read_reports(spark, data_dir))))
-
-
-def _mean_distance(first: str, second: str) -> Column:
-    squares = " + ".join(f"pow(a.{axis} - b.{axis}, 2)" for axis in AXES)
-    distances = f"zip_with({first}, {second}, (a, b) -> sqrt({squares}))"
-    return F.expr(f"aggregate({distances}, 0D, (total, distance) -> total + distance) / {N_WAYPOINTS}")
-
-
-def _alike_pairs(flights: DataFrame) -> DataFrame:
-    # A grid is a set of fixed random shifts: one for each coordinate of the outline's two ends, and one for the scale.
-    ends = [F.col("outline")[part][axis] for part in (0, N_WAYPOINTS - 1) for axis in AXES]
-    grids = np.random.default_rng(0).random((_N_GRIDS, len(ends) + 1)).tolist()
-    *shifts, scale_shift = (F.col("grid")[index] for index in range(len(ends) + 1))
-    # Cells grow with the flights, in steps of two, so that long and short flights each meet their like.
-    scale = F.floor(F.log2("tolerance_m") + scale_shift) - scale_shift
-    cells = (F.floor(coordinate / F.col("width") + shift) for coordinate, shift in zip(ends, shifts))
-    bucketed = (
-        flights.where("outline IS NOT NULL")
-        .withColumn("grid", F.explode(F.lit(grids)))
-        .withColumn("width", _CELL_TOLERANCES * F.pow(2.0, scale))
-        .select("node", "outline", "tolerance_m", F.xxhash64("kind", "width", *cells).alias("bucket"))
-    )
-    pivot = F.min_by(F.struct("node", "outline"), F.xxhash64("bucket", "node")).alias("pivot")
-    compared = join_skewed(bucketed, bucketed.groupBy("bucket").agg(pivot), ["bucket"])
-    alike = _mean_distance("outline", "pivot.outline") <= F.col("tolerance_m")
-    return compared.where(alike).select("node", "pivot.node")
+    return find_routes(outline_flights(smooth_legs(read_reports(spark, data_dir)), min_length_m))
