@@ -75,7 +75,7 @@ def test_no_close_pair_is_missed(spark, crowd_size):
 
 def test_simplified_legs_follow_the_recursive_rule_in_tasks_of_bounded_size(spark, either_layout, monkeypatch):
     thin = simplify._thin
-    monkeypatch.setattr(simplify, "_thin", lambda fixes, tolerance: thin(fixes, tolerance) if len(fixes) <= 120 else None)
+    monkeypatch.setattr(simplify, "_thin", lambda fixes, metres: thin(fixes, metres) if len(fixes) <= 120 else None)
     rows = [
         *fly("circling", range(400), turn_rate=1.7),
         *fly("circling", range(2000, 2050), turn_rate=-3),
@@ -106,7 +106,7 @@ def test_nearest_blocks_are_the_true_nearest(spark, fleet, cell_points):
     rows = [(str(owner), n, *point) for n, (owner, point) in enumerate(zip(owners, points.tolist()))]
     blocks = small_table(spark, rows, "aircraft_id string, sample_index bigint, a double, b double, c double")
 
-    found = nearest_blocks(blocks, ["a", "b", "c"], k=5, cell_points=cell_points).orderBy("sample_index", "neighbour_rank")
+    found = nearest_blocks(blocks, ["a", "b", "c"], 5, cell_points).orderBy("sample_index", "neighbour_rank")
     neighbours = {n: list(group) for n, group in itertools.groupby(found.collect(), lambda row: row.sample_index)}
     for n, point in enumerate(points):
         distances = np.linalg.norm(points - point, axis=1)

@@ -18,8 +18,8 @@ def stated(sample_dir):
     """The rows of a SQL statement, by some of their columns."""
 
     def rows(name: str, *key: str) -> dict[tuple, dict]:
-        key = key or ("aircraft_id", "sample_index")
-        return {tuple(row[column] for column in key): row for row in run_sql(sql.statement(name), sample_dir).to_pylist()}
+        key, table = key or ("aircraft_id", "sample_index"), run_sql(sql.statement(name), sample_dir)
+        return {tuple(row[column] for column in key): row for row in table.to_pylist()}
 
     return rows
 
@@ -28,7 +28,8 @@ def test_every_kept_block_gets_a_training_label(spark, sample_dir, stated):
     rows = aircraft_types.aircraft_type_classifier(spark, sample_dir).collect()
     assert sorted(row[:2] for row in rows) == sorted(stated("flight_features"))
     assert all(row.held_out == (row.aircraft_id[-1] in "789") for row in rows)
-    assert {row.predicted_type for row in rows} <= {row.icaoaircrafttype for row in rows if not row.held_out} - {"UNKNOWN"}
+    training_labels = {row.icaoaircrafttype for row in rows if not row.held_out} - {"UNKNOWN"}
+    assert {row.predicted_type for row in rows} <= training_labels
 
 
 def test_every_aircraft_gets_a_type(spark, sample_dir, stated):
@@ -63,7 +64,8 @@ def test_duration_limits_of_every_aircraft(spark, sample_dir, stated):
     durations = defaultdict(list)
     for (aircraft, _), block in sorted(stated("block_features").items()):
         durations[aircraft].append(block["duration"])
-    passes = [row.removed_in_round for row in sorted(feature_reports.outlier_filter_fixpoint(spark, sample_dir).collect())]
+    settled = feature_reports.outlier_filter_fixpoint(spark, sample_dir)
+    passes = [row.removed_in_round for row in sorted(settled.collect())]
     assert passes == [number for own in durations.values() for number in brute_force.repeated_filter(own)[0]]
     limits = {row.aircraft_id: row for row in feature_reports.approx_outlier_limits(spark, sample_dir).collect()}
     for aircraft, own in durations.items():

@@ -97,13 +97,14 @@ def test_a_stopped_run_keeps_finished_work_and_publishes_only_at_the_end(spark,
         start(n_shards=3)
 
 
-def test_a_failure_while_publishing_leaves_the_earlier_output_and_other_inputs_are_refused(spark, tmp_path, monkeypatch):
+def test_a_failed_publication_keeps_the_old_output_and_other_inputs_are_refused(spark, tmp_path, monkeypatch):
     reports, out, touch = str(tmp_path / "reports"), str(tmp_path / "out"), filesystem.touch
     report_rows(spark, [report("a", second, tail="N1") for second in range(3)]).write.parquet(reports)
 
     def start(work: str, label: str):
-        registry = small_table(spark, [("N1", "x", label)], "registration string, icao24 string, icaoaircrafttype string")
-        return ResumableRun(spark, reports, registry, str(tmp_path / work), out, FeatureOptions(min_rows=2), 1).advance()
+        schema, options = "registration string, icao24 string, icaoaircrafttype string", FeatureOptions(min_rows=2)
+        registry = small_table(spark, [("N1", "x", label)], schema)
+        return ResumableRun(spark, reports, registry, str(tmp_path / work), out, options, n_shards=1).advance()
 
     def fail_to_publish(session, path):
         if "_published" in path:

@@ -42,8 +42,8 @@ def outline_flights(path: DataFrame, min_length_m: float = MIN_FLIGHT_LENGTH_M)
     def waypoint(number: int) -> Column:
         beyond_m = F.col("flown_m") - F.col("length_m") * (number + 0.5) / N_WAYPOINTS
         back = F.zeroifnull(F.try_divide(beyond_m, "step_m"))
-        place = F.struct(*((F.col(axis) + (F.nvl(f"last_{axis}", axis) - F.col(axis)) * back).alias(axis) for axis in AXES))
-        return F.min_by(place, F.when(beyond_m >= 0, F.col("ts")))
+        place = ((F.col(axis) + (F.nvl(f"last_{axis}", axis) - F.col(axis)) * back).alias(axis) for axis in AXES)
+        return F.min_by(F.struct(*place), F.when(beyond_m >= 0, F.col("ts")))
 
     def mean_altitude(part: Column) -> Column:
         return F.avg(F.when(part, F.col("altitude")))

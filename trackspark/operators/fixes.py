@@ -46,7 +46,7 @@ def to_fixes(reports: DataFrame) -> DataFrame:
 
 def judge_reports(reports: DataFrame) -> DataFrame:
     """The raw reports, each with the ``reason`` why it is no fix; null if it is one."""
-    keyed = conform(reports, POSITION_FIELDS, keep=["struct(*) AS raw"]).withColumn("track", F.nvl("aircraft_id", F.lit("")))
+    keyed = conform(reports, POSITION_FIELDS, keep=["struct(*) AS raw", "coalesce(string(aircraft_id), '') AS track"])
     checked = Groups.of(keyed, "track").with_columns(parsed(POSITION_FIELDS)).with_columns({"fault": fault()})
     judged = checked.ordered_by("ts", "seq").scan(last_fix_ts=previous("if(fault IS NULL, ts, NULL)"))
     return judged.rows().selectExpr("raw.*", "coalesce(fault, if(ts = last_fix_ts, 'repeat', NULL)) AS reason")

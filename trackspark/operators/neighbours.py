@@ -127,7 +127,7 @@ def _plan_visits(seekers: DataFrame, cells: DataFrame, axes: list[str], k: int,
 
 
 def _bounding_boxes(cells: DataFrame, axes: list[str], spans: list[int]) -> DataFrame:
-    """For each run of ``span`` cells from ``host`` on: its corners, its blocks, and the aircraft that has most of them."""
+    """For each run of ``span`` cells from ``host`` on: its corners, its blocks, and its main aircraft."""
     runs = cells.withColumn("span", F.explode(F.lit(spans).cast("array<bigint>")))
     corners = [(f"{side}_{axis}", pick, axis) for side, pick in (("low", F.min), ("high", F.max)) for axis in axes]
     by_aircraft = runs.groupBy("span", F.expr("cell - cell % span AS host"), "aircraft_id").agg(

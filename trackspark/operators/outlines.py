@@ -11,6 +11,7 @@ either one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from itertools import product
 
@@ -56,7 +57,8 @@ def alike_groups(outlines: DataFrame, pivot_candidates: int = PIVOT_CANDIDATES)
     )
     sides = members.select("bundle", F.struct("outline", "tolerance_m"))
     reach_m = F.col("b.radius_m") + F.greatest("one.tolerance_m", "b.widest_m")
-    near = apart.join(sides.toDF("bundle_a", "one"), "bundle_a").where(mean_distance("one.outline", "b.outline") <= reach_m)
+    is_in_reach = mean_distance("one.outline", "b.outline") <= reach_m
+    near = apart.join(sides.toDF("bundle_a", "one"), "bundle_a").where(is_in_reach)
     bridges = near.join(sides.toDF("bundle_b", "other"), "bundle_b").where(_are_alike("one", "other"))
     return members.join(_unite(labels, bridges.select("cluster_a", "cluster_b")), "bundle").select("node", "cluster")
 
@@ -64,7 +66,7 @@ def alike_groups(outlines: DataFrame, pivot_candidates: int = PIVOT_CANDIDATES)
 def _bundle(outlines: DataFrame, pivot_candidates: int) -> DataFrame:
     """Add each outline's ``pivot`` and its distance from it."""
     level = F.ceil(F.log2("tolerance_m"))
-    pending, bundled = outlines.withColumn("cell", _cell(level, [0.0] * len(AXES))), []
+    pending, bundled = outlines.withColumn("cell", _cell(level)), []
     lot = F.row_number().over(Window.partitionBy("cell").orderBy(F.xxhash64("node")))
     while not bundled or not pending.isEmpty():
         candidates = pending.withColumn("lot", lot).where(F.col("lot") <= pivot_candidates)
@@ -97,18 +99,19 @@ def _meetings(bundles: DataFrame) -> DataFrame:
     Such pivots, and so their centres, are at most twice the greater reach apart, which is half a cell at that reach's
     level. A bundle lives in one cell of its own level, and visits the eight nearest at that and every higher level.
     """
-    levelled = bundles.withColumns({"own": F.struct("*"), "level": F.ceil(F.log2(F.col("radius_m") + F.col("widest_m")))})
+    levelled = bundles.withColumns({"own": F.struct("*"), "level": F.expr("ceil(log2(radius_m + widest_m))")})
     top_level = levelled.agg(F.max("level")).first()[0] or 0
     cells = F.array(*(_cell(F.col("visited"), shifts) for shifts in product((-0.5, 0.5), repeat=len(AXES))))
-    visitors = levelled.withColumn("visited", F.explode(F.sequence("level", F.lit(top_level))))
-    visitors = visitors.select(F.explode(cells).alias("cell"), F.col("own").alias("a"), F.expr("level < visited AS is_lower"))
-    residents = levelled.select(_cell(F.col("level"), [0.0] * len(AXES)).alias("cell"), F.col("own").alias("b"))
+    visitors = levelled.withColumn("visited", F.explode(F.sequence("level", F.lit(top_level)))).select(
+        F.explode(cells).alias("cell"), F.col("own").alias("a"), F.expr("level < visited AS is_lower")
+    )
+    residents = levelled.select(_cell(F.col("level")).alias("cell"), F.col("own").alias("b"))
     reach_m = F.col("a.radius_m") + F.col("b.radius_m") + F.greatest("a.widest_m", "b.widest_m")
     pairs = visitors.join(residents, "cell").where("is_lower OR a.node < b.node")
     return stage_table(pairs.where(mean_distance("a.outline", "b.outline") <= reach_m).select("a", "b"))
 
 
-def _cell(level: Column, shifts: tuple[float, ...] | list[float]) -> Column:
+def _cell(level: Column, shifts: Sequence[float] = (0.0, 0.0, 0.0)) -> Column:
     """The cell of an outline's centre, moved by parts of a cell, in a grid of width ``4 * 2**level`` for its kind."""
     places = (_mean(F.col(f"outline.{axis}")) / F.pow(2.0, level + 2) + shift for axis, shift in zip(AXES, shifts))
     return F.xxhash64("kind", level, *map(F.floor, places))
@@ -119,7 +122,8 @@ def _mean(values: Column) -> Column:
 
 
 def _are_alike(one: str, other: str) -> Column:
-    return mean_distance(f"{one}.outline", f"{other}.outline") <= F.greatest(f"{one}.tolerance_m", f"{other}.tolerance_m")
+    tolerance_m = F.greatest(f"{one}.tolerance_m", f"{other}.tolerance_m")
+    return mean_distance(f"{one}.outline", f"{other}.outline") <= tolerance_m
 
 
 def _unite(labels: DataFrame, links: DataFrame) -> DataFrame:

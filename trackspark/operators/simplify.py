@@ -30,7 +30,8 @@ def simplify_legs(legs: Groups, tolerance_m: float = TOLERANCE_M, max_task_point
     """
     points = legs.select(*_KEPT_COLUMNS).with_columns({**ecef(F.col("lat"), F.col("lon")), "stretch": F.lit("")})
     pending, finished = stage_table(points.rows()), []
-    while not (ends := stage_table(_stretch_ends(pending).where(F.col("n_points") > max(max_task_points, 2)))).isEmpty():
+    is_long = F.col("n_points") > max(max_task_points, 2)
+    while not (ends := stage_table(_stretch_ends(pending).where(is_long))).isEmpty():
         finished.append(join_skewed(pending, ends, _STRETCH, "left_anti"))
         pending = stage_table(_split_at_farthest(pending, ends, tolerance_m))
     stretches = reduce(DataFrame.unionByName, finished, pending).groupBy(*_STRETCH)

@@ -18,7 +18,7 @@ from trackspark.plans.features import save_features, stored_blocks
 from trackspark.schema import REPORT_FIELDS
 from trackspark.sources.registry_file import read_registry_csv
 from trackspark.sources.report_files import salvage_reports, scan_reports
-from trackspark.sources.sinks import require_separate, store, write_table, write_unless_empty
+from trackspark.sources.sinks import require_separate, store, write_table
 from trackspark.sources.tables import small_table
 
 log = logging.getLogger(__name__)

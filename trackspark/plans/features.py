@@ -29,7 +29,9 @@ def finish_features(stored: DataFrame, options: FeatureOptions = STANDARD) -> Da
     Types are numbered before the filter, and a block that matches several registry rows weighs as often in the median.
     """
     kept = drop_overlong(stored, options.outlier_factor)
-    return with_type_codes(kept, type_codes(stored)) if AIRCRAFT_TYPE in stored.columns else with_placeholder_labels(kept)
+    if AIRCRAFT_TYPE not in stored.columns:
+        return with_placeholder_labels(kept)
+    return with_type_codes(kept, type_codes(stored))
 
 
 def save_features(stored: DataFrame, path: str, options: FeatureOptions, file_format: str) -> tuple[DataFrame, int]:

@@ -177,7 +177,7 @@ class KeyedTable(_BatchFolders):
         if len(live) > 1:
             removals = self._read(live[1:], wanted).where(F.col(_REMOVES))
             latest = removals.groupBy(*self.key).agg(F.max(batch).alias("_replaced_in"))
-            rows = join_skewed(rows, latest, self.key).where(F.isnull("_replaced_in") | (batch >= F.col("_replaced_in")))
+            rows = join_skewed(rows, latest, self.key).where(batch >= F.coalesce("_replaced_in", batch))
         return rows.drop(_BATCH, _REMOVES, "_replaced_in")
 
     def _live_batches(self) -> list[int]:

@@ -58,7 +58,7 @@ def open_storage(spark: SparkSession, root: str) -> Storage:
         if file_system.get_file_info(path).type != fs.FileType.Directory:
             raise FileNotFoundError(path)
     except (OSError, pa.ArrowException) as error:
-        raise OSError(f"Spark can read {root}, but PyArrow, with which tasks read CSV files, cannot: {error}") from error
+        raise OSError(f"tasks read CSV files with PyArrow, which cannot open {root}: {error}") from error
     return file_system, path
 
 

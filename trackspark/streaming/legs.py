@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trackspark.operators.legs import MAX_SILENCE_S, SPELL_FIELDS, SPELL_KEY, join_spells, spell_fixes, summarise_spells
 from trackspark.operators.reports import conform
