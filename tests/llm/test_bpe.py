@@ -39,7 +39,8 @@ def test_joined_halves_equal_the_unsplit_text(vocabulary, tokenizer, text, leaf_
 
 def test_odd_rows_make_the_round_trip(spark, vocabulary, tokenizer, scattered):
     long = prose(1, 20_000)
-    rows = [(1, None), (2, ""), (3, long), (3, long), (3, long[1:]), (None, "b" + "a" * 9001), (4, "<|endoftext|>" * 999)]
+    rows = [(1, None), (2, ""), (3, long), (3, long), (3, long[1:])]
+    rows += [(None, "b" + "a" * 9001), (4, "<|endoftext|>" * 999)]
     encoded = encode_documents(documents(spark, rows, ["ids", "leaf"]), vocabulary, leaf_chars=2000)
     expected = [(key, tokenizer.encode(text or "", add_special_tokens=False).ids, text or "") for key, text in rows]
     assert tuples(decode_documents(encoded, vocabulary)) == in_order(expected)
@@ -64,5 +65,6 @@ def test_sample_table_digests(spark, sample_dir, tokenizer):
     rows = spark.read.parquet(f"{sample_dir}/documents.parquet").collect()
     encodings = tokenizer.encode_batch([row.text for row in rows], add_special_tokens=False)
     assert tuples(token_digests(spark, sample_dir)) == in_order(
-        (row.doc_id, len(own), digest(",".join(map(str, own.ids))), digest(row.text)) for row, own in zip(rows, encodings)
+        (row.doc_id, len(own), digest(",".join(map(str, own.ids))), digest(row.text))
+        for row, own in zip(rows, encodings)
     )

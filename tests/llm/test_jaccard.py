@@ -46,16 +46,18 @@ def test_ties_and_odd_rows(spark):
         return " ".join(f"{prefix}{number}" for number in range(n_words))
 
     huge = prose(1, 100_000)
-    kept = [(1, counted("a", 12)), (3, counted("b", 11)), (4, counted("b", 10)), (5, None), (6, ""), (7, " "), (8, huge)]
-    kept += [(9, "Two words"), (11, "É"), (12, "é"), (12, "same id"), (None, "no id")]
+    kept = [(1, counted("a", 12)), (3, counted("b", 11)), (4, counted("b", 10)), (5, None), (6, ""), (7, " ")]
+    kept += [(8, huge), (9, "Two words"), (11, "É"), (12, "é"), (12, "same id"), (None, "no id")]
     dropped = [(2, counted("a", 11)), (10, "\ttwo\x0bWORDS "), (None, edited(huge, 1, 50)), (9, "Two words"), (6, "")]
     extras = ["row", "doc_hash", "size"]
     result = drop_near_duplicates(documents(spark, dropped + kept, extras), Similarity(3, 0.9))
     assert tuples(result) == in_order((*row, *extras) for row in kept)
 
 
-def test_an_empty_table(spark):
-    assert near_duplicate_components(documents(spark, [])).isEmpty()
+@pytest.mark.parametrize("texts", [[], [None, "", ""]], ids=["no rows", "no words"])
+def test_tables_without_shingles(spark, texts):
+    result = near_duplicate_components(documents(spark, enumerate(texts)))
+    assert tuples(result) == [(n, 0, n) for n in range(len(texts))]
 
 
 def test_a_crowd_of_near_copies_takes_linear_work(spark, monkeypatch):

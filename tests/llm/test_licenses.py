@@ -27,7 +27,7 @@ def test_licences_are_known_in_any_dress(spark):
             "permissive",
         ),
         APACHE.replace("http:", "https:").replace(" and ", " & "): ("Apache-2.0", ["Apache-2.0"], "permissive"),
-        f"{APACHE}\n\n{prose(1, 50)}\nLicensed under CC BY-NC 4.0.": (None, ["Apache-2.0", "CC-BY-NC-4.0"], "restricted"),
+        f"{APACHE}\n\nPictures:\nLicensed under CC BY-NC 4.0.": (None, ["Apache-2.0", "CC-BY-NC-4.0"], "restricted"),
         f"{prose(2, 50)}\n© 2021 Acme. All Rights Reserved": (None, [RESERVED[0]], "proprietary"),
         MIT.replace("free of charge", "for a fee"): (None, [], None),
         "This is not licensed under the MIT License.": (None, [], None),

@@ -40,7 +40,8 @@ def test_each_piece_goes_to_the_cheapest_sequence_with_room(lengths):
 
 
 def test_sequences_give_back_every_document(spark, vocabulary, tokenizer, scattered):
-    rows = [(None, "no id"), (-1, None), (-2, ""), (-3, prose(0, 20_000)), *((n, prose(n % 7, 3 * n)) for n in range(60))]
+    rows = [(None, "no id"), (-1, None), (-2, ""), (-3, prose(0, 20_000))]
+    rows += [(n, prose(n % 7, 3 * n)) for n in range(60)]
     docs, options = documents(spark, rows, ["shard", "ids", "start"]), PackingOptions(capacity=128, shard_bytes=40_000)
     pieces = pack_documents(docs, vocabulary, options)
     sequences = {row.sequence_id: row for row in assemble_sequences(pieces, 128, pad_id=-1).collect()}

@@ -36,7 +36,9 @@ VALUES = {
     "access_key": "AKIA" + "MADEUP2FOR3TESTS",
     "password": 'password = "0123456789abcdef',
 }
-HARMLESS = "4111111111111112, 2023-02-29, 1899-12-31, 666-12-3456, 300.1.2.3, v1.2.3.4.5, 3.14159, GB00WEST12345698765432"
+HARMLESS = (
+    "4111111111111112, 2023-02-29, 1899-12-31, 666-12-3456, 300.1.2.3, v1.2.3.4.5, 3.14159, GB00WEST12345698765432"
+)
 
 
 @pytest.fixture(scope="module")
@@ -105,7 +107,9 @@ def test_odd_rows_and_invalid_values_stay(spark, hidden):
 
 
 def test_sample_table_loses_its_personal_data_without_python(spark, sample_dir):
-    personal = re.compile(r"\S+@\S+|\b[2-6]\d{15}\b|\+1 \(\d+\) \d+-\d+|(?:\d+\.){3}\d+|AKIA\w+|password=\w+|token = \"\w+")
+    personal = re.compile(
+        r"\S+@\S+|\b[2-6]\d{15}\b|\+1 \(\d+\) \d+-\d+|(?:\d+\.){3}\d+|AKIA\w+|password=\w+|token = \"\w+"
+    )
     originals = dict(spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text").collect())
     result = pseudonymised_texts(spark, sample_dir)
     for row in result.collect():

@@ -5,7 +5,7 @@ import pyarrow as pa
 
 from tests.comparison import assert_same_rows
 from tests.llm.made_up import documents, prose, tuples, words
-from trackspark.llm.quality import TEXT_COUNTS_SQL, Rule, assess_documents, keep_good_documents
+from trackspark.llm.quality import DOCUMENT_QUALITY_SQL, Rule, assess_documents, keep_good_documents
 from trackspark.llm.queries import document_quality
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -50,9 +50,8 @@ def test_odd_rows_and_own_rules(spark):
     good, huge = prose(1, 80), prose(2, 100_000)
     docs = documents(spark, [(1, good), (1, good), (None, huge), (2, None), (3, "")], ["kept", "quality"])
     assert tuples(keep_good_documents(docs).drop("text")) == [(key, "kept", "quality") for key in (1, 1, None)]
-    assert tuples(assess_documents(docs, [Rule("long", "n_words", at_most=80)]).where("NOT kept").select("n_words")) == [
-        (100_000,)
-    ]
+    rejected = assess_documents(docs, [Rule("long", "n_words", at_most=80)]).where("NOT kept")
+    assert tuples(rejected.select("n_words")) == [(100_000,)]
     assert assess_documents(documents(spark, [])).isEmpty()
 
 
@@ -60,7 +59,7 @@ def test_sample_table_equals_sql_in_one_projection(spark, sample_dir):
     result = document_quality(spark, sample_dir)
     with duckdb.connect() as connection:
         connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
-        assert_same_rows(result.select("doc_id", *COUNTS, "base_failed"), pa.table(connection.sql(TEXT_COUNTS_SQL)))
+        assert_same_rows(result, pa.table(connection.sql(DOCUMENT_QUALITY_SQL)))
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert plan.count("array_distinct(flatten") == 1
     assert not any(node in plan for node in ("Exchange", "Python", "Generate"))

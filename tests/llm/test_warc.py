@@ -49,8 +49,8 @@ def test_pages_make_the_round_trip(spark, tmp_path, scattered):
 
 
 def test_files_hold_one_gzip_member_for_each_record(spark, tmp_path):
-    pages = small_table(spark, [(number, "http://a.example/?q#top", "ab"[: number // 2 + 1]) for number in range(4)], PAGES)
-    write_archives(pages, str(tmp_path / "out"), NOON, min_revisit_bytes=2)
+    pages = [(number, "http://a.example/?q#top", html) for number, html in enumerate(["a", "a", "ab", "ab"])]
+    write_archives(small_table(spark, pages, PAGES), str(tmp_path / "out"), NOON, min_revisit_bytes=2)
     types = []
     for path in (tmp_path / "out").glob("*.warc.gz"):
         rest = path.read_bytes()
@@ -96,7 +96,8 @@ def test_captures_are_assembled_across_files_and_link_directions(spark, tmp_path
 
 def test_parsing_ignores_how_a_file_is_cut_and_checks_digests():
     headers = {"Content-Type": "application/http", "WARC-Payload-Digest": "sha1:" + "A" * 32}
-    data = record("resource", "a", block=record("resource", "b")) + build_record(headers, b"HTTP/1.0 404\nA: b\n c\n\nbody")
+    data = record("resource", "a", block=record("resource", "b"))
+    data += build_record(headers, b"HTTP/1.0 404\nA: b\n c\n\nbody")
     outer, forged = parse_records(data[at : at + 1] for at in range(len(data)))
     assert [outer, forged] == list(parse_records([data]))
     assert outer["payload"] == record("resource", "b")

@@ -51,7 +51,9 @@ def _schemas(schema: str) -> tuple[StructType, pa.Schema]:
     return fields, to_arrow_schema(fields)
 
 
-def bounded_slices(batches: Iterable[pa.RecordBatch], sized_by: str, size: int = SLICE_SIZE) -> Iterator[pa.RecordBatch]:
+def bounded_slices(
+    batches: Iterable[pa.RecordBatch], sized_by: str, size: int = SLICE_SIZE
+) -> Iterator[pa.RecordBatch]:
     """Non-empty slices that exceed ``size`` by one value at most."""
     for batch in filter(len, batches):
         values = batch[sized_by]

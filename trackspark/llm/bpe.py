@@ -44,8 +44,8 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, leaf_chars: int =
         .groupBy("doc_id", "text_digest", "n_rows")
         .agg(F.sort_array(F.collect_list(F.struct("leaf", "ids")))["ids"].alias("leaves"))
     )
-    leaves_per_slice = _SLICE_TOKENS // leaf_chars + 1
-    joined = map_slices(trees, partial(_join_trees, vocabulary), "doc_id long, ids array<int>", "leaves", leaves_per_slice)
+    schema, leaves_per_slice = "doc_id long, ids array<int>", _SLICE_TOKENS // leaf_chars + 1
+    joined = map_slices(trees, partial(_join_trees, vocabulary), schema, "leaves", leaves_per_slice)
     return _with_ids(texts.where(~is_long), vocabulary, "doc_id long").unionByName(joined)
 
 

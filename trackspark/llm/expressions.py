@@ -31,7 +31,8 @@ def document_key() -> list[Column]:
     Null ids sort last. Rows with the same id and the same text are the same document.
     """
     doc_id = F.col("doc_id").cast("long")
-    return [F.coalesce(doc_id, F.lit(LAST_ID)).alias("doc_order"), F.xxhash64(doc_id, text_or_empty()).alias("doc_hash")]
+    doc_hash = F.xxhash64(doc_id, text_or_empty())
+    return [F.coalesce(doc_id, F.lit(LAST_ID)).alias("doc_order"), doc_hash.alias("doc_hash")]
 
 
 def group_count(texts: DataFrame, group_bytes: int) -> int:

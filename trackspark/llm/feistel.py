@@ -62,13 +62,16 @@ class Cipher:
             own = F.filter(F.lit(list(alphabets)), lambda alphabet: alphabet.contains(F.lower(character)))
             return F.struct(character.alias("character"), F.get(own, 0).alias("alphabet"))
 
+        def digit_of(old: Column) -> Column:
+            return F.zeroifnull(F.instr(old["alphabet"], F.lower(old["character"])) - 1)
+
         def spelled(old: Column, digit: Column) -> Column:
             new = F.substr(old["alphabet"], digit.cast("int") + 1, F.lit(1))
             cased = F.when(old["character"] == F.lower(old["character"]), new).otherwise(F.upper(new))
             return F.coalesce(cased, old["character"])
 
         def permuted(olds: Column) -> Column:
-            digits = F.transform(olds, lambda old: F.zeroifnull(F.instr(old["alphabet"], F.lower(old["character"])) - 1))
+            digits = F.transform(olds, digit_of)
             radices = F.transform(olds, lambda old: F.coalesce(F.length(old["alphabet"]), F.lit(1)))
             return F.concat_ws("", F.zip_with(olds, self.permute(digits, radices), spelled))
 

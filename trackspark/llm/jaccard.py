@@ -31,8 +31,9 @@ _PAIR = ("a", "b", "component_a", "component_b")
 class Similarity:
     """When two documents link, and how the work is divided.
 
-    Texts are split at ASCII white space, with A to Z in lower case. A document's set is its distinct runs of ``n_words``
-    words, or with fewer words the one run of them all. A null or blank text has the empty set and links with nothing.
+    Texts are split at ASCII white space, with A to Z in lower case. A document's set is its distinct runs of
+    ``n_words`` words, or with fewer words the one run of them all. A null or blank text has the empty set and links
+    with nothing.
 
     Attributes:
         n_words: Words in a shingle.
@@ -67,7 +68,10 @@ def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similari
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each component, with all its columns: that with the least id. Of rows equal in id and text, one stays."""
+    """The row with the least id of each component of :func:`near_duplicate_components`, with all its columns.
+
+    Of rows that are equal in id and text, one stays.
+    """
     is_follower = (F.col("leader.doc_order") != F.col("doc_order")) | (F.col("leader.doc_hash") != F.col("doc_hash"))
     followers = stage(_with_leaders(docs, similarity).where(is_follower).select(*DOCUMENT_KEY))
     rows = keep_first(docs.select(F.struct("*").alias("row"), *document_key()), DOCUMENT_KEY, F.lit(0))
@@ -80,7 +84,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     A set goes by the least id of the documents that have it. A crowd of near copies has quadratically many links, so
     prefer :func:`near_duplicate_components` where the groups are all that matters.
     """
-    sets = _grouped_sets(ordered_sets(docs, similarity.n_words, similarity.fraction, similarity.block_bytes), similarity)
+    rows = ordered_sets(docs, similarity.n_words, similarity.fraction, similarity.block_bytes)
+    sets = _grouped_sets(rows, similarity)
     members = sets.select("set_id", "group_id", F.col("set_id").alias("component"))
     links = _verify(_open_pairs(members, _postings(sets, similarity), similarity), sets, similarity)
     ids = F.sort_array(F.array("doc_id_a", "doc_id_b"))
@@ -146,7 +151,9 @@ def _postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
         )
     )
     lists = entries.groupBy("shingle").agg(
-        F.sum("n_sets").alias("n_in_list"), F.min("size").alias("least_size"), F.max("max_partner").alias("most_allowed")
+        F.sum("n_sets").alias("n_in_list"),
+        F.min("size").alias("least_size"),
+        F.max("max_partner").alias("most_allowed"),
     )
     in_lists = join_skewed(entries, lists.where("n_in_list > 1"), ["shingle"], "inner")
     useful = in_lists.where("max_partner >= least_size AND size <= most_allowed").select(*entries.columns)
@@ -191,7 +198,8 @@ def _open_pairs(members: DataFrame, postings: DataFrame, similarity: Similarity)
         probes.join(mixed.select("shingle", all_tiles, "largest", entry.alias("y")), ["shingle", "tile"])
         .where(_passes_filters("x", "y") & F.expr("y.component = largest OR x.component < y.component"))
         .select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"))
-        .selectExpr("x.group_id AS group_a", "x.component AS component_a", "y.group_id AS group_b", "y.component AS component_b")
+        .select("x.group_id", "x.component", "y.group_id", "y.component")
+        .toDF("group_a", "component_a", "group_b", "component_b")
         .distinct()
     )
     sides = members.select("group_id", "component", "set_id")

@@ -1,4 +1,4 @@
-"""Choosing positions by content, so that equal strings choose the same offsets (Schleimer et al., "Winnowing", 2003)."""
+"""Choosing positions by content, so that equal strings choose alike (Schleimer et al., "Winnowing", 2003)."""
 
 from __future__ import annotations
 

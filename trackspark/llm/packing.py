@@ -1,6 +1,6 @@
 """Packing documents into training sequences that are full and cost about the same to compute.
 
-With attention confined to each piece, a sequence costs the sum of ``n + attention_weight * n²`` over its pieces' lengths.
+With attention confined to each piece, a sequence costs the sum of ``n + attention_weight * n²`` over its pieces.
 Pieces are placed longest first, each into the cheapest sequence that has room for it. A piece that fits nowhere is
 cut to fill the largest gap, so the number of sequences is the least possible.
 
@@ -74,7 +74,7 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, options: PackingOpti
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = PackingOptions.capacity, pad_id: int = 0) -> DataFrame:
-    """Each sequence's ``input_ids``, padded to ``capacity``, and the ``lengths`` of its pieces for the attention mask."""
+    """Each sequence's ``input_ids``, padded to ``capacity``, and the ``lengths`` of its pieces, in order."""
 
     def padded(batch: pa.RecordBatch) -> dict:
         data, offsets = flat_bytes(batch["ids"])

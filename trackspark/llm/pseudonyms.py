@@ -29,7 +29,8 @@ def _email(value: Column, cipher: Cipher) -> Column:
     """The top-level domain stays, and addresses that share a domain still share one."""
     alphabets = (ascii_lowercase, digits, _ACCENTED_LETTERS)
     name, host, ending = (F.regexp_extract(value, r"(.+)(@.+)(\..+)", group) for group in (1, 2, 3))
-    return F.concat_ws("", F.transform(F.array(name, host), lambda part: cipher.permute_characters(part, alphabets)), ending)
+    hidden = F.transform(F.array(name, host), lambda part: cipher.permute_characters(part, alphabets))
+    return F.concat_ws("", hidden, ending)
 
 
 def _card(value: Column, cipher: Cipher) -> Column:

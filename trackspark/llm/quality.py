@@ -150,8 +150,8 @@ def _words_in_repeated_windows(windows: Column) -> Column:
     return F.when(all_differ, 0).otherwise(let(F.sort_array(placed), covered))
 
 
-# The counts behind the first two rules, stated in DuckDB's SQL.
-TEXT_COUNTS_SQL = r"""
+# Each document's counts and verdict under the default rules, stated in DuckDB's SQL.
+DOCUMENT_QUALITY_SQL = rf"""
 WITH split AS (
     SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
            [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
@@ -166,12 +166,29 @@ WITH split AS (
 ), covered AS (
     SELECT doc_id, count(DISTINCT word_place) AS n_covered
     FROM (SELECT doc_id, unnest([place, place + 1, place + 2]) AS word_place FROM repeated) GROUP BY doc_id
+), stops AS (
+    SELECT doc_id, count(*) AS n_stops FROM placed
+    WHERE lower(word[1]) || word[2:] IN {tuple(sorted(STOP_WORDS))} GROUP BY doc_id
+), judged AS (
+    SELECT doc_id, len(words) AS n_words,
+           length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+           len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+           len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+           coalesce(n_covered, 0) AS n_repeat_words,
+           n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
+           concat_ws(',',
+               if(n_words < 50, 'length', NULL),
+               if(2 * n_repeat_words > n_words, 'repetition', NULL),
+               if(word_chars NOT BETWEEN 3 * n_words AND 10 * n_words, 'word_length', NULL),
+               if(10 * n_symbols > n_words, 'symbols', NULL),
+               if(100 * coalesce(n_stops, 0) < 3 * n_words, 'stop_words', NULL),
+               if(2 * n_dup_lines > len(lines), 'duplicate_lines', NULL),
+               if(10 * len([1 FOR line IN lines IF regexp_matches(line, '^\s*[-*•‣◦]\s')]) > 9 * len(lines),
+                  'bullet_lines', NULL),
+               if(10 * len([1 FOR line IN lines IF regexp_matches(line, '(\.\.\.|…)[ \t\r]*$')]) > 3 * len(lines),
+                  'ellipsis_lines', NULL)
+           ) AS reasons
+    FROM split LEFT JOIN covered USING (doc_id) LEFT JOIN stops USING (doc_id)
 )
-SELECT doc_id, len(words) AS n_words,
-       length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
-       len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
-       len(lines) - len(list_distinct(lines)) AS n_dup_lines,
-       coalesce(n_covered, 0) AS n_repeat_words,
-       n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
-FROM split LEFT JOIN covered USING (doc_id)
+SELECT * EXCLUDE (reasons), reasons = '' AS kept, reasons FROM judged
 """

@@ -40,7 +40,8 @@ def chat_digests(turns: DataFrame, tokenizer_path: str | None = None) -> DataFra
     """Format conversations, read them back from the ids and the mask, and digest the turns and the learned text."""
     template = chat.ChatTemplate(Vocabulary.load(turns.sparkSession, tokenizer_path))
     parts = chat.read_conversations(chat.format_conversations(turns, template), template)
-    return map_batches(parts.repartition("conv_id").sortWithinPartitions("conv_id", "part"), _digest_chats, _CHAT_DIGESTS)
+    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return map_batches(in_order, _digest_chats, _CHAT_DIGESTS)
 
 
 def _digest_chats(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -120,7 +121,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     base_failed = F.arrays_overlap("failed_rules", F.lit(["length", "repetition"])).alias("base_failed")
     assessed = quality.assess_documents(read_table(spark, data_dir, "documents"))
-    return assessed.select("doc_id", *counts, base_failed, "kept", "failed_rules")
+    return assessed.select("doc_id", *counts, base_failed, "kept", F.array_join("failed_rules", ",").alias("reasons"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

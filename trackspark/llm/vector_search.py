@@ -39,6 +39,7 @@ from trackspark.operators.rows import keep_first
 log = logging.getLogger(__name__)
 
 _SLICE_VALUES = 1 << 20
+_POSTINGS = "vec_id long, vector array<double>, lists array<int>"
 _SHORTLISTS = "query_id long, ids array<long>, scores array<double>"
 
 
@@ -81,8 +82,8 @@ class Router:
 
     def lists_of(self, vectors: np.ndarray) -> np.ndarray:
         graph, points = CentroidGraph(*self.graph.value), _lift(vectors, self.longest)
-        pieces = blocks(len(points), len(graph.centroids))
-        return np.concatenate([graph.assign(points[rows], self.options.replicas, self.options.closure) for rows in pieces])
+        pieces = (points[rows] for rows in blocks(len(points), len(graph.centroids)))
+        return np.concatenate([graph.assign(piece, self.options.replicas, self.options.closure) for piece in pieces])
 
 
 @dataclass(frozen=True)
@@ -100,22 +101,23 @@ def usable_vectors(rows: DataFrame, id_column: str = "vec_id", vector_column: st
     Rows take no part if the id is null, or if the vector is null, all zero, or holds a null or non-finite component.
     Of rows with the same id, that with the least vector counts. Other columns are ignored.
     """
-    vectors = rows.select(F.col(id_column).cast("long"), F.col(vector_column).cast("array<double>")).toDF("vec_id", "vector")
+    vector = F.col(vector_column).cast("array<double>")
+    vectors = rows.select(F.col(id_column).cast("long").alias("vec_id"), vector.alias("vector"))
     is_usable = F.forall("vector", lambda x: F.abs(x) < float("inf")) & F.exists("vector", lambda x: x != 0)
     return stage(keep_first(vectors.where(F.col("vec_id").isNotNull() & is_usable), ["vec_id"], "vector"))
 
 
 def build_index(vectors: DataFrame, options: IndexOptions = IndexOptions()) -> VectorIndex:
     """Index all usable vectors. One that is shorter than others counts as padded with zeros."""
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    n_rows, dimension, longest = vectors.agg(F.count("*"), F.max(F.size("vector")), F.sqrt(F.max(squared_length))).first()
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    n_rows, dimension, longest = vectors.agg(F.count("*"), F.max(F.size("vector")), F.max(length)).first()
     dimension, longest = dimension or 1, longest or 1.0
     sample = _matrix(_sample(vectors, options.sample_rows)["vector"], dimension) if n_rows else np.ones((1, 1))
     graph = CentroidGraph.fit(_lift(sample, longest), min(n_rows // options.list_size + 1, options.max_lists))
     shared_graph = vectors.sparkSession.sparkContext.broadcast((graph.centroids, graph.links))
     router = Router(shared_graph, dimension, longest, options)
 
-    postings = stage(map_batches(vectors, partial(_post, router), "vec_id long, vector array<double>, lists array<int>"))
+    postings = stage(map_batches(vectors, partial(_post, router), _POSTINGS))
     counted = postings.select(F.explode("lists").alias("list")).groupBy("list").count().toArrow()
     list_sizes = np.zeros(len(graph.centroids), np.int64)
     list_sizes[counted["list"].to_numpy()] = counted["count"].to_numpy()
@@ -131,7 +133,7 @@ def search(index: VectorIndex, queries: DataFrame, k: int, target_recall: float
     ratio = tune_ratio(index, queries, k, target_recall)
     shard_rows = index.router.options.shard_rows
     layout = _Layout(index.list_sizes, offsets_of(index.list_sizes)[:-1] // shard_rows, shard_rows)
-    schema = "shard long, vec_id long, vector array<double>, lists array<int>"
+    schema = f"shard long, {_POSTINGS}"
     probes = stage(map_batches(queries, partial(_probe, index.router, layout, ratio, k), schema))
     entries = map_batches(index.postings, partial(_deal_entries, layout), schema)
 
