@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from trackspark.llm.expressions import DOCUMENT_KEY, document_key
 from trackspark.llm.shingles import BLOCK_BYTES, ordered_sets, prefix_length
-from trackspark.llm.staging import stage
+from trackspark.llm.staging import stage, stage_alone
 from trackspark.operators.components import connected_components
 from trackspark.operators.joins import join_skewed
 from trackspark.operators.rows import keep_first
@@ -73,7 +73,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Of rows that are equal in id and text, one stays.
     """
     is_follower = (F.col("leader.doc_order") != F.col("doc_order")) | (F.col("leader.doc_hash") != F.col("doc_hash"))
-    followers = stage(_with_leaders(docs, similarity).where(is_follower).select(*DOCUMENT_KEY))
+    followers = stage_alone(lambda: _with_leaders(docs, similarity).where(is_follower).select(*DOCUMENT_KEY))
     rows = keep_first(docs.select(F.struct("*").alias("row"), *document_key()), DOCUMENT_KEY, F.lit(0))
     return rows.join(followers, DOCUMENT_KEY, "left_anti").select("row.*")
 
