@@ -81,7 +81,7 @@ class Router:
     options: IndexOptions
 
     def lists_of(self, vectors: np.ndarray) -> np.ndarray:
-        graph, points = CentroidGraph(*self.graph.value), _lift(vectors, self.longest)
+        graph, points = CentroidGraph(*self.graph.value), _lift(vectors / self.longest)
         pieces = (points[rows] for rows in blocks(len(points), len(graph.centroids)))
         return np.concatenate([graph.assign(piece, self.options.replicas, self.options.closure) for piece in pieces])
 
@@ -112,8 +112,9 @@ def build_index(vectors: DataFrame, options: IndexOptions = IndexOptions()) -> V
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     n_rows, dimension, longest = vectors.agg(F.count("*"), F.max(F.size("vector")), F.max(length)).first()
     dimension, longest = dimension or 1, longest or 1.0
-    sample = _matrix(_sample(vectors, options.sample_rows)["vector"], dimension) if n_rows else np.ones((1, 1))
-    graph = CentroidGraph.fit(_lift(sample, longest), min(n_rows // options.list_size + 1, options.max_lists))
+    scaled = vectors.withColumn("vector", F.transform("vector", lambda x: (x / longest).cast("float")))
+    sample = _matrix(_sample(scaled, options.sample_rows)["vector"], dimension) if n_rows else np.ones((1, 1))
+    graph = CentroidGraph.fit(_lift(sample), min(n_rows // options.list_size + 1, options.max_lists))
     shared_graph = vectors.sparkSession.sparkContext.broadcast((graph.centroids, graph.links))
     router = Router(shared_graph, dimension, longest, options)
 
@@ -180,7 +181,7 @@ def tune_ratio(index: VectorIndex, queries: DataFrame, k: int, target_recall: fl
 def _sample(vectors: DataFrame, n_rows: int) -> pa.Table:
     """At most ``n_rows``, chosen by a hash of the id and sorted by id."""
     lot = F.pmod(F.xxhash64("vec_id"), F.lit(max(vectors.count(), 1)))
-    drawn = vectors.select("vec_id", "vector").where(lot < 2 * n_rows + 64)
+    drawn = vectors.select("vec_id", "vector").where(lot < 1.1 * n_rows + 64)
     return drawn.orderBy(lot, "vec_id").limit(n_rows).toArrow().sort_by("vec_id")
 
 
@@ -195,8 +196,7 @@ def _matrix(vectors: pa.Array, dimension: int) -> np.ndarray:
     return matrix
 
 
-def _lift(vectors: np.ndarray, longest: float) -> np.ndarray:
-    scaled = vectors / longest
+def _lift(scaled: np.ndarray) -> np.ndarray:
     return unit(np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled * scaled).sum(axis=1), 0))]))
 
 
