@@ -69,9 +69,12 @@ def test_a_crowd_of_near_copies_takes_linear_work(spark, monkeypatch):
 
     monkeypatch.setattr(jaccard, "_verify", counting)
     texts = [*(edited(original, seed, 1 + seed % 3) for seed in range(1500)), *[original] * 500]
+    # Many copies lack the same words, so their edits are no longer private.
+    dropped = (random.Random(seed).sample(range(200), 1 + seed % 3) for seed in range(6000))
+    texts += [" ".join(word for at, word in enumerate(original.split()) if at not in places) for places in dropped]
     result = near_duplicate_components(documents(spark, enumerate(texts)), Similarity(3, 0.9))
-    assert tuples(result.groupBy("component_id").count()) == [(0, 2000)]
-    assert sum(n_verified) < 10 * len(texts)
+    assert tuples(result.groupBy("component_id").count()) == [(0, 8000)]
+    assert sum(n_verified) < 4 * len(texts)
 
 
 def test_sample_table_equals_brute_force(spark, sample_dir):

@@ -124,6 +124,7 @@ def _grouped_sets(rows: DataFrame, similarity: Similarity) -> DataFrame:
             prefix.alias("prefix"),
             "digest",
             "size",
+            "typicality",
             "shared",
         )
     )
@@ -136,17 +137,16 @@ def _postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
     the partner's size by ``max_partner``, which is the length filter and the position filter in one.
     """
     groups = sets.groupBy("group_id", "size", "n_private", "prefix").agg(
-        F.min("set_id").alias("first_set"), F.count("*").alias("n_sets")
+        F.max(F.struct("typicality", "set_id")).alias("model"), F.count("*").alias("n_sets")
     )
     numerator, denominator = similarity.fraction.as_integer_ratio()
     entries = stage(
         groups.select("*", F.posexplode("prefix").alias("index", "shingle")).selectExpr(
             "shingle",
             "group_id",
-            "first_set",
+            "model",
             "n_sets",
             "size",
-            "n_private + index AS place",
             f"(size - n_private - index) * {numerator + denominator} div {numerator} - size AS max_partner",
         )
     )
@@ -165,13 +165,14 @@ def _passes_filters(one: str, other: str) -> Column:
 
 
 def _pivot_pairs(sets: DataFrame, postings: DataFrame) -> DataFrame:
-    """Each set with the pivots of its group's lists. A list's pivot has the fewest rarer shingles, as originals do."""
-    entries = postings.select("shingle", "group_id", F.struct("place", "first_set", "size", "max_partner").alias("own"))
-    pivots = entries.groupBy("shingle").agg(F.min("own").alias("pivot"))
+    """Each set with the pivots of its group's lists. A list's pivot is its most typical set, as an original is."""
+    entries = postings.select("shingle", "group_id", F.struct("model", "size", "max_partner").alias("own"))
+    pivots = entries.groupBy("shingle").agg(F.max("own").alias("pivot"))
     met = join_skewed(entries, pivots, ["shingle"], "inner").where(_passes_filters("own", "pivot"))
-    pairs = join_skewed(sets, met.select("group_id", "pivot.first_set").distinct(), ["group_id"], "inner")
-    ends = F.least("set_id", "first_set"), F.greatest("set_id", "first_set")
-    return pairs.where("set_id != first_set").select(*ends, *ends).toDF(*_PAIR).distinct()
+    by_group = met.selectExpr("group_id", "pivot.model.set_id AS pivot_id").distinct()
+    pairs = join_skewed(sets, by_group, ["group_id"], "inner")
+    ends = F.least("set_id", "pivot_id"), F.greatest("set_id", "pivot_id")
+    return pairs.where("set_id != pivot_id").select(*ends, *ends).toDF(*_PAIR).distinct()
 
 
 def _open_pairs(members: DataFrame, postings: DataFrame, similarity: Similarity) -> DataFrame:

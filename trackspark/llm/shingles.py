@@ -33,7 +33,7 @@ from trackspark.llm.staging import stage
 
 BLOCK_BYTES = 8 << 20
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_SETS = "doc_id long, doc_order long, doc_hash long, size long, digest binary, shared array<long>"
+_SETS = "doc_id long, doc_order long, doc_hash long, size long, digest binary, typicality double, shared array<long>"
 
 
 def prefix_length(size: int | Column, threshold: Fraction) -> float | Column:
@@ -46,7 +46,7 @@ def ordered_sets(docs: DataFrame, n_words: int, threshold: Fraction, block_bytes
     """For each row, its id and key, and the ``size`` and 128-bit ``digest`` of its set of 64-bit shingle hashes.
 
     ``shared`` lists the shingles that some other row has too, rarest first. It is empty if the set's prefix has none,
-    since the row then links with nothing.
+    since the row then links with nothing. ``typicality`` is the mean commonness of all its shingles.
     """
     texts = texts_of(docs)
     n_blocks = max(group_count(texts, block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
@@ -132,5 +132,6 @@ def _order(n_words: int, threshold: Fraction, block: pa.Table, answers: pa.Table
         **{name: block[name] for name in ("doc_id", "doc_order", "doc_hash")},
         "size": sizes,
         "digest": [xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets],
+        "typicality": np.diff(offsets_of(all_commonness)[offsets_of(sizes)]) / np.maximum(sizes, 1),
         "shared": list_array(np.concatenate(kept).view(np.int64), offsets_of([len(shingles) for shingles in kept])),
     }
