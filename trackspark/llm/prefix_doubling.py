@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackspark.llm.minimizers import GRAM_BYTES
+from trackspark.llm.minimizers import GRAM_BYTES, minimizers
 from trackspark.llm.staging import stage
 
 
@@ -37,11 +37,15 @@ class SuffixSampling:
     def offset_bits(self) -> int:
         return self.depth.bit_length()
 
+    def choose(self, data: np.ndarray) -> np.ndarray:
+        """For each position, the sampled suffix that the ``stride`` positions from there on choose."""
+        return minimizers(np.pad(data, (0, self.head_bytes)), self.stride)
+
     def plan(self, starts: np.ndarray, text_ends: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For the suffixes at ``starts``: the offset in bytes for each pass, and where their sorted prefix ends.
 
         The offsets are packed into one number, the first in the lowest ``offset_bits``. The last one is shortened so
-        that the comparison stays within the depth and the text. ``chosen`` holds the minimizer for each position.
+        that the comparison stays within the depth and the text.
         """
         last_head = np.minimum(starts + self.depth, text_ends) - self.head_bytes
         stops, n_hops = [starts], np.zeros(len(starts), np.int64)
@@ -60,12 +64,13 @@ class SuffixSampling:
 
 
 def rank_suffixes(suffixes: DataFrame, sampling: SuffixSampling) -> DataFrame:
-    """Rank a stored table of ``position``, ``head`` and planned ``offsets``.
+    """Rank suffixes given by their ``position``, ``head`` and planned ``offsets``.
 
     The result has the ``position`` and ``rank`` of each suffix whose sorted prefix isn't unique. Two have the same rank
     exactly if these prefixes are equal.
     """
-    passes = [_rerank(suffixes.select("position", "offsets", "head"), ["head"])]
+    suffixes = stage(suffixes)
+    passes = [_rerank(suffixes, ["head"])]
     while not (unfinished := passes[-1].where("offsets != 0")).isEmpty():
         steps = unfinished.select(
             "position",
@@ -76,7 +81,7 @@ def rank_suffixes(suffixes: DataFrame, sampling: SuffixSampling) -> DataFrame:
         ahead = passes[-1].select(F.col("position").alias("target"), F.col("rank").alias("rank_ahead"))
         # A suffix whose partner was discarded as unique is unique itself, and drops out of the join.
         pairs = stage(steps.join(ahead, F.col("position") + F.col("offset") == F.col("target")).drop("target"))
-        passes.append(_rerank(pairs, ["rank", "offset", "rank_ahead"], spent=(pairs,)))
+        passes.append(_rerank(pairs, ["rank", "offset", "rank_ahead"]))
 
     finished = (
         ranked.where("offsets = 0").select("position", (F.col("rank") * len(passes) + number).alias("rank"))
@@ -85,8 +90,8 @@ def rank_suffixes(suffixes: DataFrame, sampling: SuffixSampling) -> DataFrame:
     return stage(reduce(DataFrame.union, finished), spent=passes)
 
 
-def _rerank(rows: DataFrame, keys: list[str], spent: tuple[DataFrame, ...] = ()) -> DataFrame:
-    """Give each row the place of its keys in their sorted order, and discard the rows whose keys are unique.
+def _rerank(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Replace a stage by one in which a row's rank is the place of its keys in their order. Unique rows are dropped.
 
     Equal keys are combined before the sort, and adaptive execution splits them in the join, so a passage that most
     documents share burdens no single task.
@@ -94,4 +99,4 @@ def _rerank(rows: DataFrame, keys: list[str], spent: tuple[DataFrame, ...] = ())
     repeated = rows.groupBy(*keys).count().where("count > 1")
     places = stage(repeated.orderBy(*keys).select(*keys, F.monotonically_increasing_id().alias("place")))
     ranked = rows.join(places, keys).select("position", "offsets", F.col("place").alias("rank"))
-    return stage(ranked, spent=(places, *spent))
+    return stage(ranked, spent=[places, rows])

@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 from trackspark.llm.batches import binary_slices, flat_bytes, flat_values, map_batches, map_slices, owners, ranges
 from trackspark.llm.minimizers import minimizers, window_runs, words_at_each_byte
 from trackspark.llm.staging import stage
-from trackspark.operators.joins import join_skewed
 
+REGION_WINDOWS = 1 << 14
 _CHUNK_BYTES = 1 << 17
-_REGION_WINDOWS = 1 << 14
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -32,10 +31,10 @@ def suspect_regions(texts: DataFrame, length: int) -> DataFrame:
     """
     schema = "fingerprint long, doc_hash long, start int, n_bytes int"
     marks = stage(map_batches(texts.select("doc_hash", "data"), partial(_mark_windows, length), schema))
-    repeated = marks.groupBy("fingerprint").count().where("count > 1").drop("count")
-    suspects = join_skewed(marks, repeated, ["fingerprint"], "left_semi")
+    repeated = stage(marks.groupBy("fingerprint").count().where("count > 1").drop("count"))
+    suspects = marks.join(repeated, "fingerprint", "left_semi")
     spans = F.collect_set(packed_span(F.col("start"), F.col("start") + F.col("n_bytes"))).alias("spans")
-    by_document = stage(suspects.groupBy("doc_hash").agg(spans), spent=[marks])
+    by_document = stage(suspects.groupBy("doc_hash").agg(spans), spent=[marks, repeated])
     schema = "doc_order long, doc_hash long, start long, data binary"
     regions = map_slices(texts.join(by_document, "doc_hash"), partial(_cut_regions, length), schema, "data")
     return stage(regions, spent=[by_document])
@@ -81,12 +80,12 @@ def _cut_regions(length: int, batch: pa.RecordBatch) -> dict:
     rows, starts, ends = merge_spans(batch["spans"])
     # Documents whose hashes collide receive each other's spans.
     ends = np.minimum(ends, np.diff(offsets)[rows])
-    n_regions = np.maximum((ends - starts - length) // _REGION_WINDOWS + 1, 0)
+    n_regions = np.maximum((ends - starts - length) // REGION_WINDOWS + 1, 0)
     rows, starts, ends = (np.repeat(values, n_regions) for values in (rows, starts, ends))
-    starts += ranges(0, n_regions) * _REGION_WINDOWS
+    starts += ranges(0, n_regions) * REGION_WINDOWS
     return {
         "doc_order": batch["doc_order"].take(rows),
         "doc_hash": batch["doc_hash"].take(rows),
         "start": starts,
-        "data": binary_slices(data, offsets[rows] + starts, np.minimum(ends - starts, _REGION_WINDOWS + length - 1)),
+        "data": binary_slices(data, offsets[rows] + starts, np.minimum(ends - starts, REGION_WINDOWS + length - 1)),
     }

@@ -9,20 +9,26 @@ from pyspark.sql import DataFrame
 from trackspark.scratch import discard_stage, stage_table, watched_stages
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_HASH_JOIN_LIMIT = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
+_PARTITION_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 def stage(rows: DataFrame, spent: Iterable[DataFrame] = ()) -> DataFrame:
     """Write ``rows`` to the shared folder, then free the shuffle files of that write and the ``spent`` stages.
 
     Later steps start from the written table, so a lost executor costs only the tasks of the step that is running.
+    A join needn't sort if Spark measures that no partition of one side exceeds the session's advisory size.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, True)
+    wanted = {_FREE_SHUFFLE_FILES: "true", _HASH_JOIN_LIMIT: settings.get(_PARTITION_SIZE)}
+    unset = [name for name in wanted if settings.get(name, None) is None]
+    for name in unset:
+        settings.set(name, wanted[name])
     try:
         table = stage_table(rows)
     finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)
+        for name in unset:
+            settings.unset(name)
     for earlier in spent:
         discard_stage(earlier)
     return table

@@ -12,31 +12,19 @@ No step gathers the occurrences of a string: each is an aggregate with a map-sid
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackspark.llm.batches import (
-    binary_array,
-    binary_slices,
-    bounded_slices,
-    flat_bytes,
-    list_array,
-    map_batches,
-    map_slices,
-    run_starts,
-)
+from trackspark.llm.batches import binary_array, flat_bytes, list_array, map_slices, offsets_of, ranges, run_starts
 from trackspark.llm.expressions import DOCUMENT_KEY, document_key, let, text_or_empty
-from trackspark.llm.minimizers import minimizers, window_runs
+from trackspark.llm.minimizers import window_runs
 from trackspark.llm.prefix_doubling import SuffixSampling, rank_suffixes
-from trackspark.llm.repeat_regions import merge_spans, packed_span, suspect_regions
+from trackspark.llm.repeat_regions import REGION_WINDOWS, merge_spans, packed_span, suspect_regions
 from trackspark.llm.staging import stage
-from trackspark.operators.joins import join_skewed
 from trackspark.operators.rows import keep_first
 
 MIN_MATCH_BYTES = 100
@@ -44,11 +32,11 @@ MIN_MATCH_BYTES = 100
 # A suffix's windows are the bits of one number.
 _MAX_STRIDE = 62
 _SLICE_BYTES = 1 << 18
+_PARTITION_POSITIONS = 1 << 43
 _REGION_KEY = [*DOCUMENT_KEY, "start"]
-_SUFFIXES = (
-    "position long, offsets long, head binary, doc_order long, doc_hash long, start long, n_windows int, "
-    "before binary, after binary"
-)
+_HEADS = "position long, offsets long, head binary"
+_SURROUNDINGS = "position long, n_windows int, n_before int, n_sorted int, surroundings binary"
+_VARIANT = ("variant_high", "variant_low")
 _SPANS = "doc_order long, doc_hash long, spans array<struct<start: int, end: int>>"
 _ALL_WINDOWS = "shiftleft(1L, n_windows) - 1"
 
@@ -56,9 +44,9 @@ _ALL_WINDOWS = "shiftleft(1L, n_windows) - 1"
 def find_repeats(docs: DataFrame, min_bytes: int = MIN_MATCH_BYTES, stride: int | None = None) -> DataFrame:
     """Each row as the struct ``document``, beside the maximal ``spans`` of its text that repeat earlier text.
 
-    A byte of a text's UTF-8 is in a span, from ``start`` up to ``end``, if it lies in a string of ``min_bytes`` that also
-    starts earlier: in a document with a smaller id, or in the same one. Overlaps count, and no match crosses documents.
-    ``stride`` sets how sparse the suffix array is; the result doesn't depend on it.
+    A byte of a text's UTF-8 is in a span, from ``start`` up to ``end``, if it lies in a string of ``min_bytes``
+    that also starts earlier: in a document with a smaller id, or in the same one. Overlaps count, and no match crosses
+    documents. ``stride`` sets how sparse the suffix array is; the result doesn't depend on it.
 
     A null text is empty. Null ids come last, and equal ids are ordered by a hash of the text. Rows with the same id and
     text are one document and get the same spans. Other columns pass through, and an empty table gives no rows.
@@ -69,22 +57,19 @@ def find_repeats(docs: DataFrame, min_bytes: int = MIN_MATCH_BYTES, stride: int
         raise ValueError(f"min_bytes must be at least 8 and 2 * stride + 3, and stride within 1 and {_MAX_STRIDE}")
 
     regions = suspect_regions(docs.select(*document_key(), text_or_empty().cast("binary").alias("data")), min_bytes)
-    digested = regions.withColumn("digest", F.sha2("data", 256))
-    firsts = stage(keep_first(digested, ["digest"], F.struct(*_REGION_KEY)).drop("digest"))
-    whole_span = packed_span(F.col("start"), F.col("start") + F.length("data")).alias("span")
+    firsts = stage(_distinct_regions(regions, min_bytes))
+    whole_span = F.array(packed_span(F.col("start"), F.col("start") + F.length("data"))).alias("spans")
     copies = regions.select(*_REGION_KEY, whole_span).join(firsts.select(*_REGION_KEY), _REGION_KEY, "left_anti")
     copies = stage(copies.drop("start"), spent=[regions])
 
-    in_order = firsts.orderBy(*_REGION_KEY)
-    suffixes = stage(map_batches(in_order, partial(_sample_suffixes, min_bytes, sampling), _SUFFIXES), spent=[firsts])
+    suffixes = map_slices(firsts.select("region", "data"), partial(_heads, sampling), _HEADS, "data", _SLICE_BYTES)
     ranks = rank_suffixes(suffixes, sampling)
-    ranked = suffixes.where("n_windows > 0").drop("offsets", "head").join(ranks, "position")
-    ranked = stage(ranked, spent=[suffixes, ranks])
-    fresh = _first_windows(ranked)
+    ranked = stage(_with_windows(ranks, firsts, min_bytes, sampling), spent=[ranks])
+    fresh = _first_windows(ranked, firsts, min_bytes)
 
-    gathered = _later_windows(ranked, fresh, min_bytes).union(copies).groupBy(*DOCUMENT_KEY)
-    spans = map_slices(gathered.agg(F.collect_set("span").alias("spans")), _merge, _SPANS, "spans")
-    spans = stage(spans, spent=[ranked, fresh, copies])
+    gathered = _later_windows(ranked, fresh, firsts, min_bytes).union(copies).groupBy(*DOCUMENT_KEY)
+    spans = map_slices(gathered.agg(F.flatten(F.collect_set("spans")).alias("spans")), _merge, _SPANS, "spans")
+    spans = stage(spans, spent=[firsts, ranked, fresh, copies])
     rows = docs.select(F.struct("*").alias("document"), *document_key())
     return rows.join(spans, DOCUMENT_KEY, "left").select("document", F.coalesce("spans", F.array()).alias("spans"))
 
@@ -123,70 +108,106 @@ def bytes_outside(data: Column, spans: Column) -> Column:
     return let(data, lambda whole: let(spans, lambda cuts: joined(whole, cuts)))
 
 
-def _sample_suffixes(length: int, sampling: SuffixSampling, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """The sampled suffixes of ordered regions, at positions that ascend through the whole corpus.
+def _distinct_regions(regions: DataFrame, length: int) -> DataFrame:
+    """The first region with each content, with the position ``region`` of its first byte. These ascend."""
+    firsts = keep_first(regions.withColumn("digest", F.sha2("data", 256)), ["digest"], F.struct(*_REGION_KEY))
+    number_in_partition = F.monotonically_increasing_id() % 2**33
+    position = F.spark_partition_id() * _PARTITION_POSITIONS + number_in_partition * (REGION_WINDOWS + length)
+    return firsts.drop("digest").orderBy(*_REGION_KEY).withColumn("region", position)
 
-    A suffix stands for ``n_windows`` windows from ``start`` on. ``before`` and ``after`` are their bytes outside its
-    sorted prefix. A suffix near the end of a region has no windows, and only lends its rank to others.
+
+def _in_region(length: int) -> dict[str, Column]:
+    """The ``region`` that holds a ``position``, and the ``offset`` there."""
+    offset = F.col("position") % _PARTITION_POSITIONS % (REGION_WINDOWS + length)
+    return {"region": F.col("position") - offset, "offset": offset}
+
+
+def _heads(sampling: SuffixSampling, regions: pa.RecordBatch) -> dict:
+    """The sampled suffixes. Those near the end of a region have no window, and only lend their rank to others."""
+    data, edges = flat_bytes(regions["data"])
+    chosen = sampling.choose(data)
+    starts = chosen[run_starts(chosen)]
+    rows = np.minimum(np.searchsorted(edges, starts, "right"), len(regions)) - 1
+    has_head = starts + sampling.head_bytes <= edges[rows + 1]
+    starts, rows = starts[has_head], rows[has_head]
+    heads = np.lib.stride_tricks.sliding_window_view(data, sampling.head_bytes)[starts]
+    return {
+        "position": regions["region"].to_numpy()[rows] + starts - edges[rows],
+        "offsets": sampling.plan(starts, edges[rows + 1], chosen)[0],
+        "head": binary_array(heads.ravel(), np.arange(len(starts) + 1) * sampling.head_bytes),
+    }
+
+
+def _surroundings(length: int, sampling: SuffixSampling, regions: pa.RecordBatch) -> dict:
+    data, edges = flat_bytes(regions["data"])
+    chosen = sampling.choose(data)
+    rows, first, n_windows = window_runs(chosen[: len(data) - length + 1], edges, length)
+    starts = chosen[first]
+    _, ends = sampling.plan(starts, edges[rows + 1], chosen)
+    sizes = np.column_stack([starts - first, first + n_windows - 1 + length - ends]).ravel()
+    around = data[ranges(np.column_stack([first, ends]).ravel(), sizes)]
+    return {
+        "position": regions["region"].to_numpy()[rows] + starts - edges[rows],
+        "n_windows": n_windows,
+        "n_before": starts - first,
+        "n_sorted": ends - starts,
+        "surroundings": binary_array(around, offsets_of(sizes)[::2]),
+    }
+
+
+def _with_windows(ranks: DataFrame, regions: DataFrame, length: int, sampling: SuffixSampling) -> DataFrame:
+    """Add to each ranked suffix the ``n_windows`` that chose it, of which the first starts ``n_before`` bytes earlier.
+
+    ``n_sorted`` bytes of each window are known by the rank. All their other bytes go into a 128-bit ``variant``.
     """
-    position = TaskContext.get().partitionId() << 40
-    for batch in bounded_slices(batches, "data", _SLICE_BYTES):
-        data, edges = flat_bytes(batch["data"])
-        chosen = minimizers(np.pad(data, (0, sampling.head_bytes)), sampling.stride)
-        starts = chosen[run_starts(chosen)]
-        rows = np.minimum(np.searchsorted(edges, starts, "right"), len(batch)) - 1
-        has_head = starts + sampling.head_bytes <= edges[rows + 1]
-        starts, rows = starts[has_head], rows[has_head]
-        offsets, ends = sampling.plan(starts, edges[rows + 1], chosen)
-
-        _, run_first, run_count = window_runs(chosen[: len(data) - length + 1], edges, length)
-        served = np.searchsorted(starts, chosen[run_first])
-        first, n_windows = starts.copy(), np.zeros(len(starts), np.int64)
-        first[served], n_windows[served] = run_first, run_count
-        heads = np.lib.stride_tricks.sliding_window_view(data, sampling.head_bytes)[starts]
-        yield {
-            "position": position + starts,
-            "offsets": offsets,
-            "head": binary_array(heads.ravel(), np.arange(len(starts) + 1) * sampling.head_bytes),
-            "doc_order": batch["doc_order"].take(rows),
-            "doc_hash": batch["doc_hash"].take(rows),
-            "start": batch["start"].to_numpy()[rows] + first - edges[rows],
-            "n_windows": n_windows,
-            "before": binary_slices(data, first, starts - first),
-            "after": binary_slices(data, ends, np.where(n_windows > 0, first + n_windows - 1 + length - ends, 0)),
-        }
-        position += len(data)
-
-
-def _first_windows(ranked: DataFrame) -> DataFrame:
+    step = partial(_surroundings, length, sampling)
+    windows = map_slices(regions.select("region", "data"), step, _SURROUNDINGS, "data", _SLICE_BYTES)
+    variant = {name: F.xxhash64(F.lit(name), "n_before", "surroundings") for name in _VARIANT}
+    return windows.withColumns(variant).drop("surroundings").join(ranks, "position")
+
+
+def _first_windows(ranked: DataFrame, regions: DataFrame, length: int) -> DataFrame:
     """For each suffix with windows that occur for the first time, its ``position`` and those windows as ``fresh`` bits.
 
-    Suffixes with the same rank and surroundings have the same windows, so only the first of them counts. Windows are
-    compared one by one only where a rank has several surroundings, which is near the ends of a repeat.
+    Suffixes of the same rank and variant have the same windows, so only the first of them counts. Windows are compared
+    one by one only where a rank has several variants, which is near the ends of a repeat.
     """
-    variants = stage(ranked.groupBy("rank", "n_windows", "before", "after").agg(F.min("position").alias("position")))
-    n_variants = variants.groupBy("rank").count()
-    variants_counted = stage(join_skewed(variants, n_variants, ["rank"], "inner"), spent=[variants])
-    alone = variants_counted.where("count = 1").select("position", F.expr(_ALL_WINDOWS).alias("fresh"))
-    flanks = F.expr("concat(substr(before, bit + 1), substr(after, 1, length(after) - n_windows + bit + 1))")
+    variants = ranked.groupBy("rank", "n_windows", "n_before", "n_sorted", *_VARIANT)
+    variants = stage(variants.agg(F.min("position").alias("position")).drop(*_VARIANT))
+    sizes = variants.groupBy("rank").agg(
+        F.count("*").alias("n_variants"), F.min("position").alias("position"), F.min("n_windows").alias("n_windows")
+    )
+    sizes = stage(sizes)
+    alone = sizes.where("n_variants = 1").select("position", F.expr(_ALL_WINDOWS).alias("fresh"))
+    n_left = F.col("n_before") - F.col("bit")
+    left = F.substr("data", F.col("offset") - n_left + 1, n_left)
+    right = F.substr("data", F.col("offset") + F.col("n_sorted") + 1, length - n_left - F.col("n_sorted"))
     contested = (
-        variants_counted.where("count > 1")
+        variants.join(sizes.where("n_variants > 1"), "rank", "left_semi")
+        .withColumns(_in_region(length))
+        .join(regions, "region")
         .withColumn("bit", F.explode(F.sequence(F.lit(0), F.col("n_windows") - 1)))
-        .groupBy("rank", F.length("before") - F.col("bit"), flanks)
+        .groupBy("rank", n_left, F.concat(left, right))
         .agg(F.min("position").alias("position"), F.min_by("bit", "position").alias("bit"))
         .groupBy("position")
         .agg(F.expr("bit_or(shiftleft(1L, bit))").alias("fresh"))
     )
-    return stage(alone.union(contested), spent=[variants_counted])
+    return stage(alone.union(contested), spent=[variants, sizes])
 
 
-def _later_windows(ranked: DataFrame, fresh: DataFrame, length: int) -> DataFrame:
-    """The span of each suffix's windows that aren't fresh. They overlap, so the first and the last one bound it."""
-    later = F.expr(f"({_ALL_WINDOWS}) & ~coalesce(fresh, 0)")
+def _later_windows(ranked: DataFrame, fresh: DataFrame, regions: DataFrame, length: int) -> DataFrame:
+    """Per region, the ``spans`` of the windows that aren't fresh. Those of one suffix overlap, and make one span."""
     first_bit, last_bit = F.expr("bit_count((later & -later) - 1)"), F.expr("length(bin(later)) - 1")
-    span = packed_span(F.col("start") + first_bit, F.col("start") + last_bit + length)
-    marked = ranked.select(*_REGION_KEY, "position", "n_windows").join(fresh, "position", "left")
-    return marked.withColumn("later", later).where("later != 0").select(*DOCUMENT_KEY, span.alias("span"))
+    first = F.col("offset") - F.col("n_before")
+    by_region = (
+        ranked.join(fresh, "position", "left")
+        .withColumns({"later": F.expr(f"({_ALL_WINDOWS}) & ~coalesce(fresh, 0)"), **_in_region(length)})
+        .where("later != 0")
+        .groupBy("region")
+        .agg(F.collect_list(packed_span(first + first_bit, first + last_bit + length)).alias("spans"))
+    )
+    in_document = F.transform("spans", lambda span: span + packed_span(F.col("start"), F.col("start")))
+    return by_region.join(regions, "region").select(*DOCUMENT_KEY, in_document.alias("spans"))
 
 
 def _merge(batch: pa.RecordBatch) -> dict:
