@@ -30,7 +30,7 @@ HOT_ROWS_SETTING = "spark.trackspark.hotGroupRows"
 NEVER_HOT_ROWS = 100_000
 ALWAYS_HOT_ROWS = 5_000_000
 
-# So many hot groups can be named in a filter that reaches the scan. More are picked out by a join.
+# Fewer hot groups than this are named in a filter that reaches the scan. More are picked out by a join.
 MAX_NAMED_GROUPS = 1_000
 
 _SLICES_PER_TASK = 16
@@ -61,17 +61,17 @@ class Groups:
         is_plain = len(keys) == 1 and dict(rows.dtypes)[keys[0]] == "string"
         label = F.col(keys[0]) if is_plain else F.xxhash64(*keys)
         sizes = (rows if counted is None else counted).groupBy(label.alias("_label")).count()
-        hot_sizes = _hot_sizes(sizes)
-        if hot_sizes == {}:
+        hot_sizes, limit = _largest_hot_groups(sizes)
+        if not hot_sizes:
             return cls(keys, rows.repartition(*keys))
-        if hot_sizes:
+        if len(hot_sizes) < MAX_NAMED_GROUPS:
             is_hot = label.isin(list(hot_sizes))
             whole, hot = rows.where(~is_hot | label.isNull()), stage_table(rows.where(is_hot))
             return cls(keys, whole.repartition(*keys), hot, sum(hot_sizes.values()))
-        hot_labels = stage_table(sizes.where(F.col("count") > _hot_limit(rows.sparkSession, rows.count())))
+        hot_labels = stage_table(sizes.where(F.col("count") > limit))
         whole, hot = (rows.join(hot_labels, label == F.col("_label"), how) for how in ("left_anti", "left_semi"))
         hot = stage_table(hot)
-        return cls(keys, whole.repartition(*keys), hot, hot.count() or 1)
+        return cls(keys, whole.repartition(*keys), hot, hot.count())
 
     def map(self, step: Callable[..., DataFrame], *args, **kwargs) -> Groups:
         """Apply a step that works on single rows, pre-aggregates, or works on parts of bounded size."""
@@ -166,16 +166,18 @@ def scan_table(rows: DataFrame, *order: str, **scans: Scan) -> DataFrame:
     return table.ordered_by(*order).scan(**scans).rows().drop("_table")
 
 
-def _hot_sizes(sizes: DataFrame) -> dict[object, int] | None:
-    """The size of each hot group by its label, from one counting pass; None if there may be too many to name."""
+def _largest_hot_groups(sizes: DataFrame) -> tuple[dict[object, int], float]:
+    """The sizes of the hot groups by label, and the size that makes a group hot, from one counting pass.
+
+    If ``MAX_NAMED_GROUPS`` are returned, there may be more.
+    """
     spark = sizes.sparkSession
     large_label = F.when(F.col("count") > _hot_limit(spark, 0), F.col("_label"))
-    # All other groups add up to one row without a label, which completes the total.
-    counts = dict(sizes.groupBy(large_label).sum("count").limit(MAX_NAMED_GROUPS + 1).collect())
-    if len(counts) > MAX_NAMED_GROUPS:
-        return None
+    # All small groups add up to one row without a label, which completes the total.
+    totals = sizes.groupBy(large_label).agg(F.sum("count").alias("n_rows"))
+    counts = dict(totals.orderBy(F.desc("n_rows")).take(MAX_NAMED_GROUPS + 1))
     limit = _hot_limit(spark, sum(counts.values()))
-    return {label: size for label, size in counts.items() if label is not None and size > limit}
+    return {label: size for label, size in counts.items() if label is not None and size > limit}, limit
 
 
 def _hot_limit(spark: SparkSession, n_rows: int) -> float:
