@@ -28,6 +28,7 @@ ORDERED_JOBS = [
     tracks.carry_filled_tracks,
     tracks.track_order_fallback,
     tracks.time_weighted_fill,
+    tracks.valid_fixes,
     block_extras.valid_point_distance,
     input_quality.arrival_disorder,
     identity.tail_history,
@@ -51,7 +52,6 @@ OTHER_JOBS = [
     tracks.dedup_reports,
     tracks.rejected_tracks,
     tracks.ecef_at_reported_altitude,
-    tracks.valid_fixes,
     run_log.run_log_export,
     run_log.speedup_report,
     run_log.speedup_by_size,

@@ -9,6 +9,7 @@ import pytest
 
 from tests import brute_force
 from tests.comparison import run_sql
+from tests.made_up import report_rows
 from trackspark.learning import aircraft_types, anomalies, flight_styles, routes
 from trackspark.plans import feature_reports, flights, sql
 
@@ -93,3 +94,9 @@ def test_every_flight_has_a_kind_and_routes_know_their_size(spark, sample_dir, s
     assert sorted(row[:2] for row in rows) == sorted(stated("flight_legs", "aircraft_id", "leg_index"))
     sizes = Counter(row.route_id for row in rows if row.route_id is not None)
     assert sizes and all(row.kind and row.route_flights == sizes.get(row.route_id) for row in rows)
+
+
+@pytest.mark.parametrize("job", [routes.route_patterns, flights.simplified_legs], ids=lambda job: job.__name__)
+def test_no_reports_give_no_rows(spark, tmp_path, job):
+    report_rows(spark, []).write.parquet(str(tmp_path / "position_reports.parquet"))
+    assert job(spark, str(tmp_path)).isEmpty()
