@@ -26,10 +26,11 @@ from trackspark.operators.groups import Groups
 
 TURNS_PER_PART = 512
 _SLICE_TURNS, _SLICE_TOKENS = 4096, 1 << 20
-_FORMATTED = "conv_id long, part long, input_ids array<int>, loss_mask array<boolean>"
+_PART_COLUMNS = ("conv_id", "part", "n_parts")
+_FORMATTED = "conv_id long, part long, n_parts long, input_ids array<int>, loss_mask array<boolean>"
 _READ_BACK = (
-    "conv_id long, part long, turns array<struct<role: string, text: string>>, loss_texts array<string>, "
-    "formatted_chars long"
+    "conv_id long, part long, n_parts long, turns array<struct<role: string, text: string>>, "
+    "loss_texts array<string>, formatted_chars long"
 )
 
 
@@ -79,7 +80,7 @@ class ChatTemplate:
 def format_conversations(turns: DataFrame, template: ChatTemplate, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as ``conv_id``, ``part``, ``input_ids`` and ``loss_mask``.
 
-    A conversation is one row, part 0. One with more than ``turns_per_part`` turns goes on in parts 1, 2 and so on, so
+    A conversation is one row, part 0. One with more than ``turns_per_part`` turns is cut into ``n_parts`` rows, so
     that a conversation of any length is spread over tasks; its parts in order are its whole encoding.
 
     Turns are ordered by ``turn``, nulls last. Ties go by role, then by the first 64 characters of the text, then by
@@ -97,9 +98,11 @@ def format_conversations(turns: DataFrame, template: ChatTemplate, turns_per_par
         text,
     )
     ordered = Groups.of(keyed, "conversation").ordered_by("turn", "role", "opening", "text_hash")
-    numbered = ordered.scan(place=scans.position()).with_columns({"part": F.expr(f"place div {turns_per_part}")})
+    numbered = ordered.scan(place=scans.position(), n_turns=scans.group_size()).with_columns(
+        {"part": F.expr(f"place div {turns_per_part}"), "n_parts": F.expr(f"(n_turns - 1) div {turns_per_part} + 1")}
+    )
     in_order = F.sort_array(F.collect_list(F.struct("place", "role", "text")))
-    parts = numbered.aggregate(["conversation", "conv_id", "part"], turns=in_order).drop("conversation")
+    parts = numbered.aggregate(["conversation", *_PART_COLUMNS], turns=in_order).drop("conversation")
     return map_slices(parts, partial(_assemble, template), _FORMATTED, "turns", _SLICE_TURNS)
 
 
@@ -109,7 +112,7 @@ def read_conversations(formatted: DataFrame, template: ChatTemplate) -> DataFram
     Each part gives its ``turns``, the unescaped ``loss_texts`` under each stretch of the mask, markers aside, and in
     ``formatted_chars`` the length of its formatted string.
     """
-    parts = formatted.select("conv_id", "part", "input_ids", "loss_mask")
+    parts = formatted.select(*_PART_COLUMNS, "input_ids", "loss_mask")
     return map_slices(parts, partial(_take_apart, template), _READ_BACK, "input_ids", _SLICE_TOKENS)
 
 
@@ -137,8 +140,7 @@ def _assemble(template: ChatTemplate, parts: pa.RecordBatch) -> dict:
     switches[text_ends + template.learn_to_stop] -= 1
     part_edges = edges[offsets_of(parts["turns"].value_lengths().to_numpy()) * len(segments)]
     return {
-        "conv_id": parts["conv_id"],
-        "part": parts["part"],
+        **{name: parts[name] for name in _PART_COLUMNS},
         "input_ids": list_array(ids, part_edges),
         "loss_mask": list_array(np.cumsum(switches) > 0, part_edges),
     }
@@ -159,8 +161,7 @@ def _take_apart(template: ChatTemplate, parts: pa.RecordBatch) -> dict:
     unmarked = codec.decode(list_array(ids[is_text], offsets_of(is_text)[part_edges]))
     marker_chars = np.diff(turn_edges) * len(template.start + template.end)
     return {
-        "conv_id": parts["conv_id"],
-        "part": parts["part"],
+        **{name: parts[name] for name in _PART_COLUMNS},
         "turns": list_array(pa.array([template.parse_turn(body) for body in bodies]), turn_edges),
         "loss_texts": list_array(loss_texts, np.searchsorted(rises, part_edges)),
         "formatted_chars": pc.utf8_length(unmarked).to_numpy() + marker_chars,

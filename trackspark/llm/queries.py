@@ -40,36 +40,39 @@ def chat_digests(turns: DataFrame, tokenizer_path: str | None = None) -> DataFra
     """Format conversations, read them back from the ids and the mask, and digest the turns and the learned text."""
     template = chat.ChatTemplate(Vocabulary.load(turns.sparkSession, tokenizer_path))
     parts = chat.read_conversations(chat.format_conversations(turns, template), template)
-    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+
+    def reduced(texts: Column | str) -> Column:
+        joined = F.concat_ws("", texts)
+        return F.when(F.col("n_parts") == 1, F.sha2(joined, 256)).otherwise(joined)
+
+    listed = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    summaries = {
+        "n_turns": F.size("turns"),
+        "loss_chars": F.length(F.concat_ws("", "loss_texts")),
+        "turns": reduced(listed),
+        "loss_texts": reduced("loss_texts"),
+    }
+    in_order = parts.withColumns(summaries).repartition("conv_id").sortWithinPartitions("conv_id", "part")
     return map_batches(in_order, _digest_chats, _CHAT_DIGESTS)
 
 
 def _digest_chats(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """SHA-256 is sequential, so a conversation's parts stream through one task, of which few are held at a time."""
-    parts = (part for batch in bounded_slices(batches, "turns", 4096) for part in batch.to_pylist())
-    digests = (_digest_chat(conv_id, own) for conv_id, own in groupby(parts, itemgetter("conv_id")))
+    parts = (part for batch in bounded_slices(batches, "turns") for part in batch.to_pylist())
+    digests = (_digest_chat(own) for _, own in groupby(parts, itemgetter("conv_id")))
     while rows := list(islice(digests, 4096)):
         yield {name: [row[name] for row in rows] for name in rows[0]}
 
 
-def _digest_chat(conv_id: int | None, parts: Iterable[dict]) -> dict:
-    turns, learned = hashlib.sha256(), hashlib.sha256()
-    n_turns = loss_chars = formatted_chars = 0
+def _digest_chat(parts: Iterable[dict]) -> dict:
+    """An only part arrives as its digests. SHA-256 is sequential, so several parts arrive as text and stream past."""
+    hashes = {"turns": hashlib.sha256(), "loss_texts": hashlib.sha256()}
+    totals = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars"), 0)
     for part in parts:
-        loss_text = "".join(part["loss_texts"])
-        turns.update("".join(f"{turn['role']}\n{turn['text']}\n" for turn in part["turns"]).encode())
-        learned.update(loss_text.encode())
-        n_turns += len(part["turns"])
-        loss_chars += len(loss_text)
-        formatted_chars += part["formatted_chars"]
-    return {
-        "conv_id": conv_id,
-        "n_turns": n_turns,
-        "turns_sha256": turns.hexdigest(),
-        "loss_chars": loss_chars,
-        "loss_sha256": learned.hexdigest(),
-        "formatted_chars": formatted_chars,
-    }
+        totals = {name: total + part[name] for name, total in totals.items()}
+        for name, running in hashes.items():
+            running.update(part[name].encode())
+    turns, learned = (part[name] if part["n_parts"] == 1 else running.hexdigest() for name, running in hashes.items())
+    return {"conv_id": part["conv_id"], "turns_sha256": turns, "loss_sha256": learned, **totals}
 
 
 def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
