@@ -41,9 +41,11 @@ def test_odd_rows_make_the_round_trip(spark, vocabulary, tokenizer, scattered):
     long = prose(1, 20_000)
     rows = [(1, None), (2, ""), (3, long), (3, long), (3, long[1:])]
     rows += [(None, "b" + "a" * 9001), (4, "<|endoftext|>" * 999)]
-    encoded = encode_documents(documents(spark, rows, ["ids", "leaf"]), vocabulary, leaf_chars=2000)
+    docs = documents(spark, rows, ["ids", "leaf"])
+    encoded = encode_documents(docs, vocabulary, leaf_chars=2000)
     expected = [(key, tokenizer.encode(text or "", add_special_tokens=False).ids, text or "") for key, text in rows]
     assert tuples(decode_documents(encoded, vocabulary)) == in_order(expected)
+    assert tuples(encode_documents(docs, vocabulary, leaf_chars=777, decode=True)) == in_order(expected)
     assert decode_documents(encode_documents(documents(spark, []), vocabulary), vocabulary).isEmpty()
 
 

@@ -7,7 +7,7 @@ again, and grows until it agrees exactly with both sides. The ids are those of t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
@@ -22,11 +22,17 @@ from trackspark.llm.expressions import texts_of
 LEAF_CHARS = 32_768
 _FIRST_WINDOW_TOKENS = 64
 _SLICE_TOKENS = 1 << 20
+_ENCODED = "doc_id long, ids array<int>"
+_DECODED = f"{_ENCODED}, text string"
 
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary, leaf_chars: int = LEAF_CHARS) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, vocabulary: Vocabulary, leaf_chars: int = LEAF_CHARS, decode: bool = False
+) -> DataFrame:
     """``doc_id`` and the ``ids`` of its whole text, for each row. No special token is added.
 
+    With ``decode``, the result is that of :func:`decode_documents`, without a second Python worker for each task.
+
     A text of at most ``leaf_chars`` is its own only leaf and isn't shuffled; the ids never depend on that number. A
     null or empty text has no ids. Rows that are repeated or whose id is null are encoded like any other. Other columns
     are ignored, and an empty table gives no rows.
@@ -40,31 +46,31 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, leaf_chars: int =
     leaves = map_slices(long_texts, partial(_cut_leaves, leaf_chars), f"{leaf_key}, text string", "text")
     spread = leaves.groupBy(*leaves.columns).agg(F.count("*").alias("n_rows"))
     trees = (
-        _with_ids(spread, vocabulary, f"{leaf_key}, n_rows long")
+        map_slices(spread, partial(_encode, vocabulary), f"{leaf_key}, n_rows long, ids array<int>", "text")
         .groupBy("doc_id", "text_digest", "n_rows")
         .agg(F.sort_array(F.collect_list(F.struct("leaf", "ids")))["ids"].alias("leaves"))
     )
-    schema, leaves_per_slice = "doc_id long, ids array<int>", _SLICE_TOKENS // leaf_chars + 1
-    joined = map_slices(trees, partial(_join_trees, vocabulary), schema, "leaves", leaves_per_slice)
-    return _with_ids(texts.where(~is_long), vocabulary, "doc_id long").unionByName(joined)
+
+    def finished(rows: DataFrame, step: Callable[[Vocabulary, pa.RecordBatch], dict], *sizing: str | int) -> DataFrame:
+        if decode:
+            return map_slices(rows, lambda batch: _decode(vocabulary, step(vocabulary, batch)), _DECODED, *sizing)
+        return map_slices(rows, partial(step, vocabulary), _ENCODED, *sizing)
+
+    joined = finished(trees, _join_trees, "leaves", _SLICE_TOKENS // leaf_chars + 1)
+    return finished(texts.where(~is_long), _encode, "text").unionByName(joined)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id``, ``ids`` and the ``text`` that they spell, for each row. Null ids spell the empty text."""
+    return map_slices(encoded.select("doc_id", "ids"), partial(_decode, vocabulary), _DECODED, "ids", _SLICE_TOKENS)
 
-    def decode(batch: pa.RecordBatch) -> dict:
-        return {"doc_id": batch["doc_id"], "ids": batch["ids"], "text": vocabulary.codec().decode(batch["ids"])}
-
-    schema = "doc_id long, ids array<int>, text string"
-    return map_slices(encoded.select("doc_id", "ids"), decode, schema, "ids", _SLICE_TOKENS)
 
+def _encode(vocabulary: Vocabulary, batch: pa.RecordBatch) -> dict:
+    return dict(zip(batch.column_names, batch.columns), ids=list_array(*vocabulary.codec().encode(batch["text"])))
 
-def _with_ids(rows: DataFrame, vocabulary: Vocabulary, kept_columns: str) -> DataFrame:
-    def encode(batch: pa.RecordBatch) -> dict:
-        ids = list_array(*vocabulary.codec().encode(batch["text"]))
-        return dict(zip(batch.column_names, batch.columns), ids=ids)
 
-    return map_slices(rows, encode, f"{kept_columns}, ids array<int>", "text")
+def _decode(vocabulary: Vocabulary, encoded: pa.RecordBatch | dict) -> dict:
+    return {"doc_id": encoded["doc_id"], "ids": encoded["ids"], "text": vocabulary.codec().decode(encoded["ids"])}
 
 
 def halve(text: str, leaf_chars: int) -> list[str]:

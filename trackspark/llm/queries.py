@@ -109,9 +109,8 @@ def archived_pages(spark: SparkSession, data_dir: str, output_path: str | None =
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Encode and decode every document, and digest its ids and the text that comes back."""
-    vocabulary = Vocabulary.load(spark, tokenizer_path)
-    encoded = bpe.encode_documents(read_table(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode_documents(encoded, vocabulary).select(
+    docs = read_table(spark, data_dir, "documents")
+    return bpe.encode_documents(docs, Vocabulary.load(spark, tokenizer_path), decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
