@@ -158,12 +158,16 @@ def _surroundings(length: int, sampling: SuffixSampling, regions: pa.RecordBatch
 def _with_windows(ranks: DataFrame, regions: DataFrame, length: int, sampling: SuffixSampling) -> DataFrame:
     """Add to each ranked suffix the ``n_windows`` that chose it, of which the first starts ``n_before`` bytes earlier.
 
-    ``n_sorted`` bytes of each window are known by the rank. All their other bytes go into a 128-bit ``variant``.
+    ``n_sorted`` bytes of each window are known by the rank. Their other bytes decide the suffix's variant.
     """
     step = partial(_surroundings, length, sampling)
     windows = map_slices(regions.select("region", "data"), step, _SURROUNDINGS, "data", _SLICE_BYTES)
-    variant = {name: F.xxhash64(F.lit(name), "n_before", "surroundings") for name in _VARIANT}
-    return windows.withColumns(variant).drop("surroundings").join(ranks, "position")
+    return windows.withColumns(_variant("n_before", "surroundings")).drop("surroundings").join(ranks, "position")
+
+
+def _variant(*values: Column | str) -> dict[str, Column]:
+    """A 128-bit digest, which is smaller to shuffle and faster to group by than the bytes."""
+    return {name: F.xxhash64(F.lit(name), *values) for name in _VARIANT}
 
 
 def _first_windows(ranked: DataFrame, regions: DataFrame, length: int) -> DataFrame:
@@ -187,7 +191,8 @@ def _first_windows(ranked: DataFrame, regions: DataFrame, length: int) -> DataFr
         .withColumns(_in_region(length))
         .join(regions, "region")
         .withColumn("bit", F.explode(F.sequence(F.lit(0), F.col("n_windows") - 1)))
-        .groupBy("rank", n_left, F.concat(left, right))
+        .withColumns(_variant(n_left, left, right))
+        .groupBy("rank", *_VARIANT)
         .agg(F.min("position").alias("position"), F.min_by("bit", "position").alias("bit"))
         .groupBy("position")
         .agg(F.expr("bit_or(shiftleft(1L, bit))").alias("fresh"))
