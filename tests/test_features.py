@@ -129,7 +129,8 @@ def test_a_registry_needs_no_row_order(spark):
 def test_further_date_and_time_formats(spark):
     stamps = [("2024/03/05", "120000"), ("2024-03-05", "12:00:01"), ("5.3.2024", "120007")]
     reports = report_rows(spark, [report("a", 0, report_date=day, report_time=clock) for day, clock in stamps])
-    options = replace(SMALL, date_formats=("yyyy/MM/dd", "d.M.yyyy"), time_formats=("HHmmss",))
+    dates, times = (*SMALL.date_formats, "yyyy/MM/dd", "d.M.yyyy"), (*SMALL.time_formats, "HHmmss")
+    options = replace(SMALL, date_formats=dates, time_formats=times)
     assert extract_blocks(reports, options).select("entry_time", "duration").collect() == [(NOON, 7.0)]
 
 

@@ -47,8 +47,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _features(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """turn a folder tree of CSV reports into a feature table, and print the run's metrics"""
-    options = _options(arguments)
-    run = run_feature_job(spark, arguments.input, arguments.output, arguments.registry, options, arguments.format)
+    paths = (arguments.input, arguments.output, arguments.registry)
+    run = run_feature_job(spark, *paths, _options(arguments), arguments.format, arguments.infer_dates)
     print(json.dumps(run.metrics()))
     if arguments.run_log:
         log_run(spark, arguments.run_log, run.metrics(), arguments.comparison, arguments.method, arguments.size)
@@ -107,7 +107,8 @@ def _job_named(name: str) -> Callable:
 
 def _options(arguments: argparse.Namespace) -> FeatureOptions:
     names = ("min_rows", "sample_size", "outlier_factor", "dedup_by_date")
-    formats = {"date_formats": tuple(arguments.date_format), "time_formats": tuple(arguments.time_format)}
+    given = {"date_formats": arguments.date_format, "time_formats": arguments.time_format}
+    formats = {name: tuple(patterns) for name, patterns in given.items() if patterns}
     return replace(_VARIANTS[arguments.variant], **{name: getattr(arguments, name) for name in names}, **formats)
 
 
@@ -130,11 +131,13 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--outlier-factor", type=float, default=defaults.outlier_factor, help="duration limit")
             added.add_argument("--variant", choices=_VARIANTS, default="linear", help="how gaps are treated")
             added.add_argument("--dedup-by-date", action="store_true", help="keep equal times on different dates")
-            added.add_argument("--date-format", action="append", default=[], help="a further form, such as yyyy/MM/dd")
-            added.add_argument("--time-format", action="append", default=[], help="a further form, such as HHmmss")
+            added.add_argument("--date-format", action="append", help="such as dd/MM/yyyy, instead of the usual ones")
+            added.add_argument("--time-format", action="append", help="such as HHmmss, instead of the usual one")
         return added
 
-    logged = add("features", _features, STANDARD, "csv").add_argument_group("run log")
+    features = add("features", _features, STANDARD, "csv")
+    features.add_argument("--infer-dates", action="store_true", help="work out the date format of each top folder")
+    logged = features.add_argument_group("run log")
     logged.add_argument("--run-log", metavar="FOLDER", help="append the metrics to the job_runs table in this folder")
     logged.add_argument("--comparison", type=int, default=0, help="the series of runs that this one belongs to")
     logged.add_argument("--method", default=PARALLEL, help=f"how the job was run; {SERIAL} is the baseline")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -10,40 +11,65 @@ from pyspark.sql import functions as F
 # The day on which clock times are placed when a track has no dates.
 UNDATED_DAY = "1970-01-01"
 
-# The accepted forms: yyyy-MM-dd, MM/dd/yyyy and H:mm:ss with up to six fraction digits.
-_ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
-_US_DATE = r"\A\d\d/\d\d/(?!0000)\d{4}\z"
+# Formats are Spark datetime patterns. These are the ones that receivers usually write.
+CLOCK_FORMAT = "H:mm:ss[.SSSSSS]"
+DATE_FORMATS = ("yyyy-MM-dd", "MM/dd/yyyy")
+TIME_FORMATS = (CLOCK_FORMAT,)
+
 _CLOCK_TIME = r"\A(?:[01]?\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?\z"
+_DATE_FIELDS = {"yyyy": r"(?!0000)\d{4}", "MM": r"\d\d", "dd": r"\d\d"}
+_FIXED_WIDTH_FORMAT = re.compile(r"(yyyy|MM|dd)([-/. ]?)(yyyy|MM|dd)([-/. ]?)(yyyy|MM|dd)")
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def _iso_date_text(date: Column) -> Column:
-    reordered = F.concat_ws("-", date.substr(7, 4), date.substr(1, 2), date.substr(4, 2))
-    return F.when(date.rlike(_ISO_DATE), date).when(date.rlike(_US_DATE), reordered)
+def _iso_text(text: Column, date_format: str) -> Column:
+    """A text of the format's shape as ``yyyy-MM-dd``, which may yet be no real day; null for any other.
+
+    Formats of fixed width are read by position, since Spark's parser throws and catches an exception for each misfit.
+    """
+    fixed = _FIXED_WIDTH_FORMAT.fullmatch(date_format)
+    if not fixed or not set(_DATE_FIELDS) <= set(fixed.groups()):
+        return F.try_to_date(text, date_format).cast("string")
+    shape = "".join(_DATE_FIELDS.get(part) or re.escape(part) for part in fixed.groups())
+    fields = (text.substr(date_format.index(field) + 1, len(field)) for field in _DATE_FIELDS)
+    return F.when(text.rlike(rf"\A{shape}\z"), text if date_format == "yyyy-MM-dd" else F.concat_ws("-", *fields))
+
+
+def to_day(text: Column, date_formats: Sequence[str] = DATE_FORMATS) -> Column:
+    """The day by the first of the formats that reads the text as a real one; null if none does."""
+    return F.coalesce(*(_iso_text(text, form).try_cast("date") for form in date_formats))
 
 
 def is_date(text: Column) -> Column:
-    """Whether the text names a real day in one of the two accepted forms."""
-    return _iso_date_text(text).try_cast("date").isNotNull()
+    """Whether the text names a real day in one of the usual formats."""
+    return to_day(text).isNotNull()
 
 
 def is_clock_time(text: Column) -> Column:
-    """Whether the text is a time of day; null for null."""
+    """Whether the text is a time of day in the usual format; null for null."""
     return text.rlike(_CLOCK_TIME)
 
 
+def at_clock_time(day: Column, time: Column, time_formats: Sequence[str] = TIME_FORMATS) -> Column:
+    """The instant on a day, given as a date or as ``yyyy-MM-dd``, that a time text names in one of the formats."""
+
+    def clock(form: str) -> Column:
+        if form == CLOCK_FORMAT:
+            return F.when(is_clock_time(time), time)
+        return F.date_format(F.try_to_timestamp(time, F.lit(form)), "HH:mm:ss.SSSSSS")
+
+    return F.concat(day.cast("string"), F.lit(" "), F.coalesce(*map(clock, time_formats))).try_cast("timestamp_ntz")
+
+
 def to_timestamp(
-    date: Column, time: Column, date_formats: Sequence[str] = (), time_formats: Sequence[str] = ()
+    date: Column, time: Column, date_formats: Sequence[str] = DATE_FORMATS, time_formats: Sequence[str] = TIME_FORMATS
 ) -> Column:
-    """The instant that a date text and a time text name together; null unless both are readable.
-
-    A text in none of the usual forms is tried against the given Spark datetime patterns.
-    """
-    day = F.coalesce(_iso_date_text(date), *(F.try_to_date(date, form).cast("string") for form in date_formats))
-    other_clocks = (F.date_format(F.try_to_timestamp(time, F.lit(form)), "HH:mm:ss.SSSSSS") for form in time_formats)
-    clock = F.coalesce(F.when(is_clock_time(time), time), *other_clocks)
-    return F.concat(day, F.lit(" "), clock).try_cast("timestamp_ntz")
+    """The instant that a date text and a time text name together, each by the first format that reads it, or null."""
+    if tuple(date_formats) != DATE_FORMATS:
+        return at_clock_time(to_day(date, date_formats), time, time_formats)
+    # No text has the shape of both usual formats, so one cast can check the day and the time together.
+    return at_clock_time(F.coalesce(*(_iso_text(date, form) for form in DATE_FORMATS)), time, time_formats)
 
 
 def seconds(count: int | Column) -> Column:
@@ -56,6 +82,11 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18, 6)").cast("double")
 
 
+def microseconds_between(start: Column, end: Column) -> Column:
+    """Elapsed microseconds, as an exact whole number."""
+    return ((end - start).cast("decimal(18, 6)") * 1_000_000).cast("long")
+
+
 def period_number(ts: Column, period_seconds: int) -> Column:
     """The number of the period that holds ``ts``, when time is cut into equal periods from 1970 on."""
     whole_seconds = F.floor((ts - F.expr(_EPOCH)).cast("decimal(18, 6)")).cast("long")

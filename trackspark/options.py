@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from trackspark.functions.times import DATE_FORMATS, TIME_FORMATS
+
 FILL_METHODS = ("linear", "carry")
 
 
@@ -20,8 +22,8 @@ class FeatureOptions:
         keep_undated: Tracks without any date stay and are ordered by time of day.
         skip_missing_positions: ``distance`` passes over points without coordinates instead of becoming null.
         drop_untimed_blocks: A block without an entry or exit time is dropped instead of lasting 0 seconds.
-        date_formats: Spark datetime patterns for dates, tried after ``yyyy-MM-dd`` and ``MM/dd/yyyy``.
-        time_formats: The same for clock times, tried after ``H:mm:ss`` with up to six fraction digits.
+        date_formats: Spark datetime patterns. The first that reads a date as a real day counts.
+        time_formats: The same for clock times.
     """
 
     min_rows: int = 1000
@@ -32,8 +34,8 @@ class FeatureOptions:
     keep_undated: bool = False
     skip_missing_positions: bool = False
     drop_untimed_blocks: bool = False
-    date_formats: tuple[str, ...] = ()
-    time_formats: tuple[str, ...] = ()
+    date_formats: tuple[str, ...] = DATE_FORMATS
+    time_formats: tuple[str, ...] = TIME_FORMATS
 
     def __post_init__(self) -> None:
         if self.sample_size < 1:
@@ -42,6 +44,9 @@ class FeatureOptions:
             raise ValueError(f"outlier_factor must be at least 1, not {self.outlier_factor}")
         if self.fill not in FILL_METHODS:
             raise ValueError(f"fill must be one of {FILL_METHODS}, not {self.fill!r}")
+        for name in ("date_formats", "time_formats"):
+            if isinstance(formats := getattr(self, name), str) or not formats:
+                raise ValueError(f"{name} must be a tuple of at least one pattern, not {formats!r}")
 
 
 STANDARD = FeatureOptions()

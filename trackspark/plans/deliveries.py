@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackspark.operators.blocks import all_blocks, usable_blocks
+from trackspark.operators.date_formats import CANDIDATE_DATE_FORMATS, standardise_dates
 from trackspark.operators.reports import parsed
 from trackspark.options import STANDARD, FeatureOptions
 from trackspark.plans.features import save_features, stored_blocks
@@ -78,18 +79,27 @@ def run_feature_job(
     registry_path: str | None = None,
     options: FeatureOptions = STANDARD,
     file_format: str = "csv",
+    infer_dates: bool = False,
 ) -> FeatureRun:
     """Turn the CSV reports below ``input_dir`` into one labelled feature table at ``output_path``.
 
     Unusable files are skipped and logged, and a missing registry gives placeholder labels. Earlier output is replaced,
     unless there are no features: then nothing is written. A missing ``input_dir`` raises ``FileNotFoundError``.
+
+    With ``infer_dates``, each top folder counts as a receiver with its own way of spelling dates, which is chosen from
+    the formats of ``options`` and the common ones.
     """
     require_separate(spark, input_dir, output_path)
     started = time.monotonic()
     delivery = scan_reports(spark, input_dir)
     registry = read_registry_csv(spark, registry_path)
+    reports = delivery.reports
+    if infer_dates:
+        candidates = (*options.date_formats, *CANDIDATE_DATE_FORMATS)
+        reports = standardise_dates(reports, candidates, options.time_formats, "file_path")
+        options = replace(options, date_formats=STANDARD.date_formats)
     read_time = time.monotonic() - started
-    return _run(delivery.reports, delivery.n_files, registry, output_path, options, file_format, read_time)
+    return _run(reports, delivery.n_files, registry, output_path, options, file_format, read_time)
 
 
 def tier_file_counts(n_files: int) -> dict[str, int]:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackspark.functions.times import is_clock_time, is_date, seconds_between
+from trackspark.functions.times import TIME_FORMATS, is_clock_time, is_date, seconds_between
 from trackspark.operators.cleaning import arrived_tracks
+from trackspark.operators.date_formats import CANDIDATE_DATE_FORMATS, read_dates
 from trackspark.operators.medians import exact_medians
 from trackspark.operators.reports import numbers, repeat_key, timed
 from trackspark.operators.scans import greatest_before
@@ -42,6 +45,18 @@ def field_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.select("source_file", F.inline("fields"))
 
 
+def audit_dates(
+    reports: DataFrame, date_formats: Sequence[str] = CANDIDATE_DATE_FORMATS, time_formats: Sequence[str] = TIME_FORMATS
+) -> DataFrame:
+    """For every report, the format of its date, whether that had to be inferred from its receiver, and its time."""
+    return read_dates(reports, date_formats, time_formats).select("seq", "receiver", "date_format", "ambiguous", "ts")
+
+
+def report_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the reports of a data folder spell their dates, with a warning for each receiver that cannot be timed."""
+    return audit_dates(read_reports(spark, data_dir))
+
+
 def cross_day_dedup_loss(spark: SparkSession, data_dir: str, min_rows: int = STANDARD.min_rows) -> DataFrame:
     """The aircraft that lose real reports because deduplication looks at the clock time and not at the date."""
     reports = read_reports(spark, data_dir).where("aircraft_id IS NOT NULL")
