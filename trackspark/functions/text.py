@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 _DECIMAL = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
 _OUTER_WHITE_SPACE = r"\A\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
+_ASCII_WHITE_SPACE = " \t\n\v\f\r"
+_ADDRESS_BITS = 24
 
 
 def finite(number: Column) -> Column:
@@ -28,3 +30,14 @@ def to_number(text: Column) -> Column:
 def normalise_tail(text: Column) -> Column:
     """The form in which tails and registrations are compared: upper case, no outer Unicode white space."""
     return F.upper(F.regexp_replace(text, _OUTER_WHITE_SPACE, ""))
+
+
+def to_address(aircraft_id: Column) -> Column:
+    """The transponder address that a decimal id stands for, as six lower-case hex digits; null if it is none."""
+    number = F.regexp_extract(aircraft_id, r"\A0*(\d{1,8})\z", 1).try_cast("int")
+    return F.when(number < 2**_ADDRESS_BITS, F.format_string("%06x", number))
+
+
+def normalise_address(text: Column) -> Column:
+    """The form in which a registry's hex address is compared: lower case, no outer ASCII white space."""
+    return F.lower(F.btrim(text, F.lit(_ASCII_WHITE_SPACE)))

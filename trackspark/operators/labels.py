@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trackspark.functions.text import normalise_tail
 from trackspark.operators.groups import scan_table
 from trackspark.operators.scans import position
-from trackspark.schema import AIRCRAFT_TYPE, BLOCK_KEY, LABEL_COLUMNS, UNKNOWN, require_columns
+from trackspark.schema import AIRCRAFT_TYPE, BLOCK_KEY, LABEL_COLUMNS, REGISTRY_COLUMNS, UNKNOWN, require_columns
 from trackspark.sources.tables import small_table
 
 MAX_LOCAL_TYPES = 10_000
@@ -17,9 +17,15 @@ _CLASH_SUFFIX = "_db"
 _ADDED_LATER = ("type_code", "median_duration")
 
 
+def check_registry(registry: DataFrame | None) -> None:
+    """Raise a ``ValueError`` if a registry lacks one of the three columns that labelling needs."""
+    if registry is not None:
+        require_columns(registry.columns, REGISTRY_COLUMNS, "the aircraft registry")
+
+
 def normalise_registry(registry: DataFrame) -> DataFrame:
     """Bring registrations into the form in which they are matched."""
-    require_columns(registry.columns, ("registration", *LABEL_COLUMNS), "the aircraft registry")
+    check_registry(registry)
     return registry.withColumn("registration", normalise_tail(F.col("registration")))
 
 

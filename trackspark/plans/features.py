@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trackspark.operators.blocks import extract_blocks
-from trackspark.operators.labels import match_registry, type_codes, with_placeholder_labels, with_type_codes
+from trackspark.operators.labels import (
+    check_registry,
+    match_registry,
+    type_codes,
+    with_placeholder_labels,
+    with_type_codes,
+)
 from trackspark.operators.outliers import drop_overlong, is_overlong, with_median_duration
 from trackspark.options import CARRY_FILL, DATED_DEDUP, STANDARD, FeatureOptions
 from trackspark.schema import AIRCRAFT_TYPE, BLOCK_KEY
@@ -49,7 +55,11 @@ def uncoded_features(reports: DataFrame, registry: DataFrame, options: FeatureOp
 def extract_features(
     reports: DataFrame, registry: DataFrame | None = None, options: FeatureOptions = STANDARD
 ) -> DataFrame:
-    """Turn raw position reports into one labelled feature row per block of each aircraft's track."""
+    """Turn raw position reports into one labelled feature row per block of each aircraft's track.
+
+    A registry needs only ``registration``, ``icao24`` and ``icaoaircrafttype``, and is checked before any work is done.
+    """
+    check_registry(registry)
     return finish_features(stored_blocks(extract_blocks(reports, options), registry), options)
 
 
@@ -67,6 +77,7 @@ def write_features(
     """
     if not isinstance(registry, DataFrame):
         registry = read_registry_csv(reports.sparkSession, registry)
+    check_registry(registry)
     stored = stored_blocks(extract_blocks(reports, options), registry)
     return save_features(stored, output_path, options, file_format)[0]
 

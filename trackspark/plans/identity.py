@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackspark.functions.text import normalise_tail
+from trackspark.functions.text import normalise_address, normalise_tail, to_address
 from trackspark.operators.cleaning import raw_tracks
 from trackspark.operators.components import connected_components
 from trackspark.operators.joins import join_skewed
-from trackspark.operators.labels import normalise_registry
+from trackspark.operators.labels import check_registry, normalise_registry
 from trackspark.operators.reports import parsed
 from trackspark.operators.rows import with_columns_once
 from trackspark.operators.scans import following, previous, running_sum
-from trackspark.plans.features import block_features
-from trackspark.schema import AIRCRAFT_TYPE
+from trackspark.options import STANDARD, FeatureOptions
+from trackspark.plans.features import block_features, extract_features
+from trackspark.schema import AIRCRAFT_TYPE, REGISTRY_COLUMNS, UNKNOWN
 from trackspark.scratch import checkpoint, stage_table
 from trackspark.sources.tables import read_registry, read_reports
 
@@ -40,6 +41,44 @@ def registry_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return tails.join(entries, "tail", "left").fillna(0, ["n_matches", "n_types"]).withColumn("status", status)
 
 
+def audit_labels(reports: DataFrame, registry: DataFrame, options: FeatureOptions = STANDARD) -> DataFrame:
+    """For each aircraft of the feature table, the types that its tails gave it and those listed for its address.
+
+    Tails are typed in by hand, while the address is fixed in the transponder. So ``differ`` points to a wrong label,
+    and ``address_only`` to one that can be recovered. Registry rows count in any order, also without a registration.
+    """
+    check_registry(registry)
+    entries = registry.select(*REGISTRY_COLUMNS)
+    by_tail = (
+        extract_features(reports, entries, options)
+        .groupBy("aircraft_id")
+        .agg(F.count("*").alias("n_rows"), _known_types().alias("tail_types"))
+        .select("aircraft_id", to_address(F.col("aircraft_id")).alias("address"), "n_rows", "tail_types")
+    )
+    addresses = entries.groupBy(normalise_address(F.col("icao24")).alias("address"))
+    by_address = addresses.agg(_known_types().alias("address_types"))
+    tail_types, address_types = F.col("tail_types"), F.col("address_types")
+    status = (
+        F.when(tail_types == address_types, "agree")
+        .when(tail_types != address_types, "differ")
+        .when(tail_types.isNotNull(), "tail_only")
+        .when(address_types.isNotNull(), "address_only")
+        .otherwise("unlabelled")
+    )
+    return join_skewed(by_tail, by_address, ["address"]).withColumn("status", status)
+
+
+def _known_types() -> Column:
+    """A group's distinct types other than the placeholder, sorted and joined by commas; null if it has none."""
+    types = F.sort_array(F.collect_set(F.when(F.col(AIRCRAFT_TYPE) != UNKNOWN, F.col(AIRCRAFT_TYPE))))
+    return F.when(F.size(types) > 0, F.array_join(types, ","))
+
+
+def address_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table's labels checked against transponder addresses, to find wrong ones and recover missing ones."""
+    return audit_labels(read_reports(spark, data_dir), read_registry(spark, data_dir))
+
+
 def tail_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each aircraft sent one and the same tail."""
     runs = (

@@ -26,6 +26,7 @@ LEG_KEY = ("aircraft_id", "leg_index")
 
 AIRCRAFT_TYPE = "icaoaircrafttype"
 LABEL_COLUMNS = ("icao24", AIRCRAFT_TYPE)
+REGISTRY_COLUMNS = ("registration", *LABEL_COLUMNS)
 
 
 def require_columns(present: Iterable[str], required: Iterable[str], what: str) -> None:
