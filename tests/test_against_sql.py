@@ -35,6 +35,7 @@ ORDERED_JOBS = [
     flights.flight_legs,
     flights.leg_block_features,
     flights.leg_turning,
+    flights.flight_phases,
     flights.resampled_tracks,
     flights.position_jumps,
     airspace.traffic_density_grid,
@@ -72,9 +73,18 @@ OTHER_JOBS = [
     input_quality.field_quality_by_file,
     input_quality.cross_day_dedup_loss,
     identity.registry_match_audit,
+    identity.address_label_audit,
     identity.identity_groups,
     airspace.busy_airspace_regions,
 ]
+SAMPLE_JOBS = [
+    features.flight_features,
+    identity.address_label_audit,
+    flights.flight_legs,
+    flights.flight_phases,
+    airspace.close_encounters,
+    run_log.speedup_report,
+]
 COMPOSED_SQL = {
     features.flight_features_dated_dedup: sql.FLIGHT_FEATURES_DATED_DEDUP,
     resumable.resumable_feature_run: sql.statement("flight_features"),
@@ -94,7 +104,7 @@ def check(job, spark, data_dir):
     assert_same_rows(job(spark, data_dir), expected, angles)
 
 
-@jobs([features.flight_features, flights.flight_legs, airspace.close_encounters, run_log.speedup_report])
+@jobs(SAMPLE_JOBS)
 def test_on_sample_tables(spark, sample_dir, job):
     check(job, spark, sample_dir)
 

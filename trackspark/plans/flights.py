@@ -13,6 +13,7 @@ from trackspark.operators.legs import (
     spell_fixes,
     summarise_spells,
 )
+from trackspark.operators.phases import find_phases
 from trackspark.operators.simplify import simplify_legs
 from trackspark.operators.smoothing import smooth_legs
 from trackspark.scratch import checkpoint
@@ -34,6 +35,11 @@ def leg_turning(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_turning(read_reports(spark, data_dir))
 
 
+def flight_phases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flight divided into climbs, level stretches and descents, by the rate over the minute around each fix."""
+    return find_phases(read_reports(spark, data_dir))
+
+
 def resampled_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """All tracks on one ten-second grid, so that they can be compared instant by instant."""
     return resample(read_reports(spark, data_dir))
