@@ -73,6 +73,15 @@ def test_odd_vectors_ties_and_few_candidates(spark):
     assert tuples(result) == [(0, 1, 2, 2.0), (0, 2, 3, 2.0), (0, 3, 1, -3.0)]
 
 
+def test_single_precision_is_kept_in_storage_but_not_in_scores(spark):
+    # The squares of these components overflow in single precision.
+    vectors = (clustered(15) * 1e30).astype(np.float32).astype(np.float64)
+    rows = small_table(spark, list(enumerate(vectors.tolist())), SCHEMA)
+    index = build_index(usable_vectors(rows.withColumn("embedding", F.col("embedding").cast("array<float>"))))
+    assert dict(index.postings.dtypes)["vector"] == "array<float>"
+    assert recall(search(index, usable_vectors(rows), 14).collect(), vectors, range(15), 14) == 1
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_no_candidates(spark, rows):
     vectors = usable_vectors(small_table(spark, rows, SCHEMA))

@@ -39,7 +39,6 @@ from trackspark.operators.rows import keep_first
 log = logging.getLogger(__name__)
 
 _SLICE_VALUES = 1 << 20
-_POSTINGS = "vec_id long, vector array<double>, lists array<int>"
 _SHORTLISTS = "query_id long, ids array<long>, scores array<double>"
 
 
@@ -96,12 +95,16 @@ class VectorIndex:
 
 
 def usable_vectors(rows: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
-    """``vec_id`` and ``vector`` in double precision, as the other functions here take them.
+    """``vec_id`` and ``vector``, as the other functions here take them.
+
+    Single-precision vectors are stored and shuffled as they are, others as doubles. Scores are always computed in
+    double precision.
 
     Rows take no part if the id is null, or if the vector is null, all zero, or holds a null or non-finite component.
     Of rows with the same id, that with the least vector counts. Other columns are ignored.
     """
-    vector = F.col(vector_column).cast("array<double>")
+    is_single = rows.select(vector_column).dtypes[0][1] == "array<float>"
+    vector = F.col(vector_column).cast("array<float>" if is_single else "array<double>")
     vectors = rows.select(F.col(id_column).cast("long").alias("vec_id"), vector.alias("vector"))
     is_usable = F.forall("vector", lambda x: F.abs(x) < float("inf")) & F.exists("vector", lambda x: x != 0)
     return stage(keep_first(vectors.where(F.col("vec_id").isNotNull() & is_usable), ["vec_id"], "vector"))
@@ -109,16 +112,17 @@ def usable_vectors(rows: DataFrame, id_column: str = "vec_id", vector_column: st
 
 def build_index(vectors: DataFrame, options: IndexOptions = IndexOptions()) -> VectorIndex:
     """Index all usable vectors. One that is shorter than others counts as padded with zeros."""
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    length = F.sqrt(F.aggregate(F.col("vector").cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x))
     n_rows, dimension, longest = vectors.agg(F.count("*"), F.max(F.size("vector")), F.max(length)).first()
     dimension, longest = dimension or 1, longest or 1.0
     scaled = vectors.withColumn("vector", F.transform("vector", lambda x: (x / longest).cast("float")))
-    sample = _matrix(_sample(scaled, options.sample_rows)["vector"], dimension) if n_rows else np.ones((1, 1))
+    drawn = _sample(scaled, options.sample_rows)["vector"]
+    sample = _matrix(drawn, dimension, np.float32) if n_rows else np.ones((1, 1))
     graph = CentroidGraph.fit(_lift(sample), min(n_rows // options.list_size + 1, options.max_lists))
     shared_graph = vectors.sparkSession.sparkContext.broadcast((graph.centroids, graph.links))
     router = Router(shared_graph, dimension, longest, options)
 
-    postings = stage(map_batches(vectors, partial(_post, router), _POSTINGS))
+    postings = stage(map_batches(vectors, partial(_post, router), _with_lists(vectors)))
     counted = postings.select(F.explode("lists").alias("list")).groupBy("list").count().toArrow()
     list_sizes = np.zeros(len(graph.centroids), np.int64)
     list_sizes[counted["list"].to_numpy()] = counted["count"].to_numpy()
@@ -134,9 +138,9 @@ def search(index: VectorIndex, queries: DataFrame, k: int, target_recall: float
     ratio = tune_ratio(index, queries, k, target_recall)
     shard_rows = index.router.options.shard_rows
     layout = _Layout(index.list_sizes, offsets_of(index.list_sizes)[:-1] // shard_rows, shard_rows)
-    schema = f"shard long, {_POSTINGS}"
-    probes = stage(map_batches(queries, partial(_probe, index.router, layout, ratio, k), schema))
-    entries = map_batches(index.postings, partial(_deal_entries, layout), schema)
+    probe = partial(_probe, index.router, layout, ratio, k)
+    probes = stage(map_batches(queries, probe, f"shard long, {_with_lists(queries)}"))
+    entries = map_batches(index.postings, partial(_deal_entries, layout), f"shard long, {_with_lists(index.postings)}")
 
     # A shard that many queries visit is copied, once for each block of them.
     demand = stage(probes.groupBy("shard").agg(F.ceil(F.count("*") / shard_rows).alias("n_blocks")))
@@ -178,6 +182,11 @@ def tune_ratio(index: VectorIndex, queries: DataFrame, k: int, target_recall: fl
     return ratio
 
 
+def _with_lists(vectors: DataFrame) -> str:
+    """The schema of these vectors, in their own precision, with the numbers of their lists."""
+    return f"vec_id long, vector {dict(vectors.dtypes)['vector']}, lists array<int>"
+
+
 def _sample(vectors: DataFrame, n_rows: int) -> pa.Table:
     """At most ``n_rows``, chosen by a hash of the id and sorted by id."""
     lot = F.pmod(F.xxhash64("vec_id"), F.lit(max(vectors.count(), 1)))
@@ -185,12 +194,12 @@ def _sample(vectors: DataFrame, n_rows: int) -> pa.Table:
     return drawn.orderBy(lot, "vec_id").limit(n_rows).toArrow().sort_by("vec_id")
 
 
-def _matrix(vectors: pa.Array, dimension: int) -> np.ndarray:
+def _matrix(vectors: pa.Array, dimension: int, dtype: type = np.float64) -> np.ndarray:
     """Vectors as rows, padded with zeros. Components past ``dimension`` would meet only zeros, and are left out."""
     values, edges = flat_values(vectors)
     if (np.diff(edges) == dimension).all():
-        return values.reshape(-1, dimension)
-    matrix, columns = np.zeros((len(vectors), dimension)), ranges(0, np.diff(edges))
+        return values.reshape(-1, dimension).astype(dtype, copy=False)
+    matrix, columns = np.zeros((len(vectors), dimension), dtype), ranges(0, np.diff(edges))
     fits = columns < dimension
     matrix[owners(edges)[fits], columns[fits]] = values[fits]
     return matrix
