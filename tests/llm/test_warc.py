@@ -94,6 +94,16 @@ def test_captures_are_assembled_across_files_and_link_directions(spark, tmp_path
     ]
 
 
+def test_copies_of_a_capture_count_once_and_by_an_intact_copy(spark, tmp_path, scattered):
+    note = record("metadata", "on-a", "ask-a", block=b"0123456789")
+    (tmp_path / "cut.warc").write_bytes(note[:-8])
+    (tmp_path / "many.warc").write_bytes((record("request", "ask-a", "a") + record("response", "a") + note) * 10_000)
+    captures = assemble_captures(read_records(spark, str(tmp_path)))
+    assert tuples(captures.select("capture_id", "requests.record_id", "metadata.is_intact")) == [
+        ("<a>", ["<ask-a>"], [True])
+    ]
+
+
 def test_parsing_ignores_how_a_file_is_cut_and_checks_digests():
     headers = {"Content-Type": "application/http", "WARC-Payload-Digest": "sha1:" + "A" * 32}
     data = record("resource", "a", block=record("resource", "b"))

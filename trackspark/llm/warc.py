@@ -25,6 +25,7 @@ from trackspark.llm.batches import SLICE_SIZE, bounded_slices, map_batches, map_
 from trackspark.llm.expressions import text_or_empty
 from trackspark.llm.staging import stage
 from trackspark.llm.warc_records import RECORD_SCHEMA, RECORD_START, build_record, parse_records, payload_digest
+from trackspark.operators.joins import join_skewed
 from trackspark.operators.rows import keep_first
 
 PAGE_ID_FIELD = "page-id"
@@ -160,7 +161,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     A capture is a response, revisit or resource record with the records that are concurrent to it, in whichever files
     they lie. ``WARC-Concurrent-To`` may stand on either record, and metadata may also name the capture's request. A
     record that belongs to no response, as after a failed fetch, is in a capture whose ``response`` is null. A record
-    that is stored twice counts once, and records of other types, such as ``warcinfo``, belong to no capture.
+    that is stored several times counts once, by an intact copy if there is one. Records of other types, such as
+    ``warcinfo``, belong to no capture.
     """
     names = StructType.fromDDL(RECORD_SCHEMA).names
     stored = stage(records.select(*names))
@@ -173,8 +175,12 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     claims = answers.select(own_and_named, F.col("record_id").alias("capture_id"), F.lit(0).alias("detours")).union(
         companions.where("record_type = 'request'").select("record_id", named_or_own, F.lit(1))
     )
-    offers = companions.select("record_id", own_and_named).join(claims, "name").drop("name")
-    members = keep_first(companions.join(offers, "record_id", "left"), ["record_id"], F.struct("detours", "capture_id"))
+    # Each join has one row per key on its right side, so that copies of a record don't multiply.
+    directness = F.struct("detours", "capture_id")
+    best_claims = keep_first(claims, ["name"], directness)
+    offers = join_skewed(companions.select("record_id", own_and_named), best_claims, ["name"], "inner").drop("name")
+    best_offers = keep_first(offers, ["record_id"], directness)
+    members = keep_first(companions, ["record_id"], F.desc("is_intact")).join(best_offers, "record_id", "left")
 
     def all_of(record_type: str) -> Column:
         return F.sort_array(F.collect_list(F.when(F.col("record_type") == record_type, F.struct(*names))))
