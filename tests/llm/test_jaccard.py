@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.made_up import documents, edited, in_order, prose, tuples
-from trackspark.llm import jaccard
+from trackspark.llm import jaccard, shingles
 from trackspark.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_components, similar_pairs
 from trackspark.llm.queries import near_duplicate_groups
 
@@ -37,7 +37,7 @@ def test_components_equal_brute_force(spark, scattered, n_words, threshold):
 def test_pairs_equal_brute_force(spark):
     rows = list(enumerate(families()))
     first_ids = {brute_force.shingle_set(text, 2): key for key, text in reversed(rows)}
-    expected = brute_force.links({key: shingles for shingles, key in first_ids.items()}, "0.75")
+    expected = brute_force.links({key: own for own, key in first_ids.items()}, "0.75")
     assert tuples(similar_pairs(documents(spark, rows), Similarity(2, 0.75, tile_size=4))) == in_order(expected)
 
 
@@ -77,6 +77,20 @@ def test_a_crowd_of_near_copies_takes_linear_work(spark, monkeypatch):
     assert sum(n_verified) < 4 * len(texts)
 
 
+def test_a_row_that_is_a_third_of_the_table_is_spread_over_the_blocks(spark, monkeypatch):
+    map_group_pairs, block_sizes = shingles.map_group_pairs, []
+
+    def counting(blocks, *rest):
+        block_sizes.extend(size for _, size in blocks.count().collect())
+        return map_group_pairs(blocks, *rest)
+
+    monkeypatch.setattr(shingles, "map_group_pairs", counting)
+    rows = [(None, prose(1, 10)) if n % 3 == 0 else (n, prose(n, 10)) for n in range(3000)]
+    result = near_duplicate_components(documents(spark, rows), Similarity(block_bytes=20_000))
+    assert tuples(result.drop("n_shingles")) == in_order((key, key or 1) for key, _ in rows)
+    assert len(block_sizes) > 10 and max(block_sizes) < 1.5 * len(rows) / len(block_sizes)
+
+
 def test_sample_table_equals_brute_force(spark, sample_dir):
     rows = spark.read.parquet(f"{sample_dir}/documents.parquet").collect()
     sets = {row.doc_id: brute_force.shingle_set(row.text, 3) for row in rows}

@@ -1,14 +1,14 @@
 from __future__ import annotations
 
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.made_up import documents, prose, tuples
+from tests.llm.made_up import documents, in_order, prose, tuples
 from trackspark.llm.packing import PackingOptions, assemble_sequences, balance, pack_documents
 from trackspark.llm.queries import packed_pieces
 
@@ -63,6 +63,17 @@ def test_repeated_rows_and_empty_tables(spark, vocabulary):
     assert pack_documents(documents(spark, []), vocabulary).isEmpty()
 
 
+def test_a_row_that_is_a_third_of_the_table_is_spread_over_the_shards(spark, vocabulary, tokenizer):
+    rows = [(None, prose(0, 10)) if n % 3 == 0 else (n, prose(n, 10)) for n in range(3000)]
+    docs, options = documents(spark, rows), PackingOptions(shard_bytes=20_000)
+    pieces = pack_documents(docs, vocabulary, options).collect()
+    shard_sizes = Counter(piece.sequence_id >> 32 for piece in pieces)
+    assert len(shard_sizes) > 10 and max(shard_sizes.values()) < 1.5 * len(pieces) / len(shard_sizes)
+    n_tokens = len(tokenizer.encode(prose(0, 10)).ids) + 1
+    assert sum(piece.length for piece in pieces if piece.doc_id is None) == 1000 * n_tokens
+    assert in_order(pack_documents(docs.repartition(3), vocabulary, options).collect()) == in_order(pieces)
+
+
 def test_sample_table_is_packed_without_gaps(spark, sample_dir):
     pieces, sequences = packed_pieces(spark, sample_dir).collect(), defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece.offset):

@@ -33,9 +33,3 @@ def document_key() -> list[Column]:
     doc_id = F.col("doc_id").cast("long")
     doc_hash = F.xxhash64(doc_id, text_or_empty())
     return [F.coalesce(doc_id, F.lit(LAST_ID)).alias("doc_order"), doc_hash.alias("doc_hash")]
-
-
-def group_count(texts: DataFrame, group_bytes: int) -> int:
-    """How many groups it takes for each to hold about ``group_bytes`` of text, counting 16 bytes for a row itself."""
-    total = texts.agg(F.sum(F.octet_length("text").cast("long") + 16)).first()[0] or 0
-    return total // group_bytes + 1

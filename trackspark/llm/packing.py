@@ -5,7 +5,7 @@ Pieces are placed longest first, each into the cheapest sequence that has room f
 cut to fill the largest gap, so the number of sequences is the least possible.
 
 Pieces are dealt into shards of bounded size by a hash of their content, and each shard is packed by one task. No
-source, long document or group of copies can overload a shard, and the result doesn't depend on the partitioning.
+source, long document or repeated row can overload a shard, and the result doesn't depend on the partitioning.
 """
 
 from __future__ import annotations
@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from trackspark.llm.batches import binary_array, flat_bytes, list_array, map_groups, map_slices, offsets_of, ranges
 from trackspark.llm.codec import Vocabulary
-from trackspark.llm.expressions import group_count, texts_of
+from trackspark.llm.dealing import texts_to_deal
 
 _ID_TYPE = np.dtype("<u4")
-_CHUNKS = "doc_id long, doc_tokens long, start long, ids binary"
+_CHUNKS = "doc_id long, copy long, doc_tokens long, start long, ids binary"
 _PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -63,11 +63,11 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, options: PackingOpti
     """
     if options.capacity < 1:
         raise ValueError("capacity must be positive")
-    texts = texts_of(docs)
+    texts, n_shards = texts_to_deal(docs, options.shard_bytes)
     shuffled_type = np.min_scalar_type(max(vocabulary.size - 1, options.end_id))
     chunks = map_slices(texts, partial(_cut_chunks, vocabulary, options, shuffled_type), _CHUNKS, "text")
-    shard = F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(group_count(texts, options.shard_bytes)))
-    shards = chunks.withColumn("shard", shard).groupBy("shard")
+    shard = F.pmod(F.xxhash64("doc_id", "copy", "start", "ids"), F.lit(n_shards))
+    shards = chunks.withColumn("shard", shard).drop("copy").groupBy("shard")
     pieces = map_groups(shards, partial(_pack_shard, options, shuffled_type), _PIECES)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
@@ -98,6 +98,7 @@ def _cut_chunks(vocabulary: Vocabulary, options: PackingOptions, id_type: np.dty
     lengths = np.minimum(doc_tokens[rows] - starts, options.capacity)
     return {
         "doc_id": batch["doc_id"].take(rows),
+        "copy": batch["copy"].take(rows),
         "doc_tokens": doc_tokens[rows],
         "start": starts,
         "ids": binary_array(np.insert(ids.astype(id_type), offsets[1:], options.end_id), offsets_of(lengths)),

@@ -2,8 +2,8 @@
 
 There is one shingle for each word of the corpus, too many to shuffle as rows. Documents are therefore dealt into
 blocks, and the hash range of the shingles into buckets. A block sends each bucket one packed array of its distinct
-shingles there, and gets their frequencies back in the same order. Neither can grow hot: blocks go by document, and even
-the commonest shingle is one entry per block.
+shingles there, and gets their frequencies back in the same order. Neither can grow hot: blocks go by row, and even the
+commonest shingle is one entry per block.
 """
 
 from __future__ import annotations
@@ -28,7 +28,8 @@ from trackspark.llm.batches import (
     offsets_of,
     run_starts,
 )
-from trackspark.llm.expressions import document_key, group_count, texts_of
+from trackspark.llm.dealing import texts_to_deal
+from trackspark.llm.expressions import document_key
 from trackspark.llm.staging import stage
 
 BLOCK_BYTES = 8 << 20
@@ -48,10 +49,10 @@ def ordered_sets(docs: DataFrame, n_words: int, threshold: Fraction, block_bytes
     ``shared`` lists the shingles that some other row has too, rarest first. It is empty if the set's prefix has none,
     since the row then links with nothing. ``typicality`` is the mean commonness of all its shingles.
     """
-    texts = texts_of(docs)
-    n_blocks = max(group_count(texts, block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    keyed = texts.select("*", *document_key())
-    blocks = keyed.withColumn("block", F.pmod("doc_hash", F.lit(n_blocks))).groupBy("block")
+    texts, n_blocks = texts_to_deal(docs, block_bytes)
+    n_blocks = max(n_blocks, docs.sparkSession.sparkContext.defaultParallelism)
+    block = F.pmod(F.xxhash64("doc_hash", "copy"), F.lit(n_blocks))
+    blocks = texts.select("*", *document_key()).withColumn("block", block).drop("copy").groupBy("block")
 
     schema = "bucket long, block long, shingles binary, counts binary"
     questions = map_groups(blocks, partial(_ask, n_words, n_blocks), schema)
