@@ -49,14 +49,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage_table(rows: DataFrame) -> DataFrame:
+def stage_table(rows: DataFrame, **options: object) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet, so that readers can skip columns and Spark knows the true size.
 
-    The table's folder is new, and is removed by :func:`discard_stage` or when the application ends.
+    The table's folder is new, and is removed by :func:`discard_stage` or when the application ends. Keywords are
+    options of the Parquet writer.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "stage")
-    rows.write.mode("errorifexists").parquet(folder)
+    rows.write.options(**options).mode("errorifexists").parquet(folder)
     file_system, created = filesystem.resolve(spark, folder)
     file_system.deleteOnExit(created)
     table = spark.read.schema(rows.schema).parquet(folder)
