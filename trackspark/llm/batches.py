@@ -32,6 +32,11 @@ def map_slices(
     return map_batches(rows, lambda batches: map(step, bounded_slices(batches, sized_by, size)), schema)
 
 
+def spread_groups(rows: DataFrame, n_tasks: int, *keys: str) -> GroupedData:
+    """Group rows over a number of tasks that follows their size, and not the session's shuffle partitions."""
+    return rows.repartition(max(n_tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys).groupBy(*keys)
+
+
 def map_groups(groups: GroupedData, step: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """``applyInArrow`` for a step that returns columns by name. The caller bounds the size of the groups."""
     fields, arrow_fields = _schemas(schema)
@@ -77,6 +82,12 @@ def flat_values(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return lists.flatten().to_numpy(zero_copy_only=False), offsets_of(lists.value_lengths().fill_null(0).to_numpy())
 
 
+def packed_numbers(cells: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of :func:`binary_array`: the numbers in some binaries, and offsets that count them."""
+    data, offsets = flat_bytes(cells)
+    return data.view(dtype), offsets // np.dtype(dtype).itemsize
+
+
 def _one_chunk(values: pa.Array | pa.ChunkedArray) -> pa.Array:
     return values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values
 

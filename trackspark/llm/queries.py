@@ -16,12 +16,16 @@ from pyspark.sql import functions as F
 from trackspark.llm import bpe, chat, jaccard, licenses, packing, pseudonyms, quality, suffix_dedup, vector_search, warc
 from trackspark.llm.batches import bounded_slices, map_batches
 from trackspark.llm.codec import Vocabulary
+from trackspark.llm.collocations import find_collocations
+from trackspark.llm.lexical_search import rank_documents
+from trackspark.llm.neighbour_voting import fit_classifier, score_documents
 from trackspark.scratch import new_folder
 from trackspark.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 PSEUDONYM_KEY_SETTING = "spark.trackspark.pseudonymSecret"
+QUALITY_THRESHOLD = 0.3
 _TRIAL_KEY = "for trial runs only"
 _CHAT_DIGESTS = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
@@ -155,3 +159,21 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every vector whose id is divisible by 20, the 20 others found with the largest inner product."""
     vectors = vector_search.usable_vectors(read_table(spark, data_dir, "embeddings"))
     return vector_search.search(vector_search.build_index(vectors), vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def predicted_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score and verdict. A fifth of the ids is ``held_out``: their labels are never read."""
+    docs, held_out = read_table(spark, data_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    classifier = fit_classifier(docs, read_table(spark, data_dir, "labels").where(~held_out), "quality")
+    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
+    return score_documents(classifier, docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two or three words that occur at least ten times."""
+    return find_collocations(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the 50 documents that match its terms best."""
+    return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=50)

@@ -13,7 +13,7 @@ _HASH_JOIN_LIMIT = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
 _PARTITION_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
-def stage(rows: DataFrame, spent: Iterable[DataFrame] = ()) -> DataFrame:
+def stage(rows: DataFrame, spent: Iterable[DataFrame] = (), **options: object) -> DataFrame:
     """Write ``rows`` to the shared folder, then free the shuffle files of that write and the ``spent`` stages.
 
     Later steps start from the written table, so a lost executor costs only the tasks of the step that is running.
@@ -25,7 +25,7 @@ def stage(rows: DataFrame, spent: Iterable[DataFrame] = ()) -> DataFrame:
     for name in unset:
         settings.set(name, wanted[name])
     try:
-        table = stage_table(rows)
+        table = stage_table(rows, **options)
     finally:
         for name in unset:
             settings.unset(name)
