@@ -48,7 +48,8 @@ def brute_force(rows, options: CollocationOptions) -> list[tuple]:
         if all(100 * count < options.absorbed_percent * a for count in around):
             parts = [(f[lang, words[:k]], f[lang, words[k:]]) for k in range(1, len(words))]
             score, _, weakest = min((10**6 * a * a // (cut[0] * cut[1]), k, cut) for k, cut in enumerate(parts))
-            by_lang.setdefault(lang, []).append((-score, -a, phrase.encode(), (phrase, a, *weakest, f[lang, ()], score)))
+            row = (phrase, a, *weakest, f[lang, ()], score)
+            by_lang.setdefault(lang, []).append((-score, -a, phrase.encode(), row))
     return in_order(
         (lang, rank, *entry[-1])
         for lang, entries in by_lang.items()
@@ -76,9 +77,10 @@ def test_odd_rows_in_many_blocks_and_buckets_equal_brute_force(spark, scattered,
     rows += [("en", None), (None, ""), ("quiet", "..."), ("long", "p q r " * 50_000), *[("en", "a copied row")] * 100]
     clashing = {name: F.lit(name) for name in ("block", "phrase", "count", "n")}
     counts = count_phrases(texts(spark, rows).withColumns(clashing), options.max_words, options.min_count, 500, 200)
-    frequent = ((*key, count) for key, count in all_counts(rows, options.max_words).items() if count >= options.min_count)
     assert tuples(counts.phrases) == in_order(
-        (lang, " ".join(words), len(words), count) for lang, words, count in frequent if words
+        (lang, " ".join(words), len(words), count)
+        for (lang, words), count in all_counts(rows, options.max_words).items()
+        if words and count >= options.min_count
     )
     assert tuples(rank_collocations(counts, options)) == brute_force(rows, options)
 
@@ -86,7 +88,7 @@ def test_odd_rows_in_many_blocks_and_buckets_equal_brute_force(spark, scattered,
 def test_scores_are_exact_beyond_64_bits_and_equal_cuts_take_the_first(spark):
     a = 10**15 + 1
     counted = [("x y z", 3, a), ("x y", 2, a + 1), ("y z", 2, a), ("x", 1, a + 1), ("y", 1, a + 1), ("z", 1, a + 7)]
-    phrases = small_table(spark, [("en", *row) for row in counted], "lang string, phrase string, n_words int, count long")
+    phrases = small_table(spark, counted, "phrase string, n_words int, count long").withColumn("lang", F.lit("en"))
     counts = PhraseCounts(phrases, small_table(spark, [("en", 4 * a)], "lang string, n long"))
     assert tuples(rank_collocations(counts)) == [("en", 1, "x y z", a, a + 1, a, 4 * a, 999_999)]
 

@@ -1,4 +1,4 @@
-"""Latent semantic analysis (Deerwester et al., 1990): texts as unit vectors along the main axes of their tf-idf weights.
+"""Latent semantic analysis (Deerwester et al., 1990): texts as unit vectors along the main axes of their terms.
 
 Quality shows in how a text is written as much as in its words. Every word therefore gives three terms: its spelling
 in lower case without outer punctuation, its shape (``Aa,`` for ``Hello,``), and whether the pair of words that it ends

@@ -64,8 +64,8 @@ def rank_documents(docs: DataFrame, items: DataFrame, k: int, options: SearchOpt
     """The ``k`` best of all ``docs`` for each item's ``text``: ``item_id``, ``rank`` from 1, ``doc_id`` and ``score``.
 
     Let N documents have terms, L in all. A term in df of them weighs ``w = floor(1000 ln((2N + 2) / (2df + 1)))``, and
-    a document of n terms has the norm ``m = 100 - b + b n N div L``. Its score adds ``w (10^9 tf div (1000 tf + k1 m))``
-    for each distinct term of the item. Only scores above 0 are listed, and ties go to the smaller id, null last.
+    a document of n terms has the norm ``m = 100 - b + b n N div L``. Each distinct term of the item adds
+    ``w (10^9 tf div (1000 tf + k1 m))``. Only scores above 0 are listed, and ties go to the smaller id, null last.
 
     Every row of ``docs`` is a document, even if its id is null or repeated. Rows of ``items`` with the same id, null
     included, are one item. A null text has no terms, other columns are ignored, and an empty table gives no rows.
@@ -199,7 +199,8 @@ WITH uses AS MATERIALIZED (
     SELECT is_item, id,
            unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
                                      '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)
 ), postings AS (
     SELECT id AS doc_id, term, count(*) AS tf, count(*) OVER (PARTITION BY term) AS df,
            sum(count(*)) OVER (PARTITION BY id) AS length, sum(count(*)) OVER () AS n_uses,

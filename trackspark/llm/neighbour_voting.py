@@ -62,7 +62,8 @@ class VotingClassifier:
             least = np.maximum(np.partition(cosines, -k, axis=1)[:, -k, None], np.finfo(float).tiny)
             voted, voters = np.nonzero(cosines >= least)
             weights = cosines[voted, voters]
-            good, total = (np.bincount(voted, votes, len(cosines)) for votes in (weights * self.labels[voters], weights))
+            good = np.bincount(voted, weights * self.labels[voters], len(cosines))
+            total = np.bincount(voted, weights, len(cosines))
             scores[rows] = good / np.where(total > 0, total, 1)
         return scores
 
