@@ -7,6 +7,8 @@ from contextlib import closing
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_made_in_this_run: set[str] = set()
+
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` for a path."""
@@ -35,6 +37,12 @@ def file_size(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(target).getLen()
 
 
+def folder_size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at any depth below a folder."""
+    file_system, target = resolve(spark, path)
+    return file_system.getContentSummary(target).getLength()
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The names directly inside a folder; none if it doesn't exist."""
     file_system, target = resolve(spark, path)
@@ -43,6 +51,25 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(target))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it. Only if it is new does it become one that this run may remove."""
+    file_system, target = resolve(spark, path)
+    if not file_system.exists(target):
+        file_system.mkdirs(target)
+        _made_in_this_run.add(absolute(spark, path))
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> bool:
+    """Remove a folder that :func:`make_folder` created in this run, or one directly inside it. Refuse any other."""
+    folder = absolute(spark, path)
+    if _made_in_this_run.isdisjoint((folder, folder.rpartition("/")[0])):
+        return False
+    file_system, target = resolve(spark, folder)
+    file_system.delete(target, True)
+    _made_in_this_run.discard(folder)
+    return True
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file and the folders above it."""
     file_system, target = resolve(spark, path)

@@ -10,7 +10,8 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from trackspark import filesystem
 
@@ -38,6 +39,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/trackspark-{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder inside the shared one, which is removed when the block ends."""
+    folder = new_folder(spark, label)
+    filesystem.make_folder(spark, folder)
+    try:
+        yield folder
+    finally:
+        filesystem.remove_own_folder(spark, folder)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, for a result that is read several times.
 
@@ -67,6 +79,12 @@ def stage_table(rows: DataFrame, **options: object) -> DataFrame:
     return table
 
 
+def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`stage_table`, and the number of rows, which are counted as they are written."""
+    written = Observation()
+    return stage_table(rows.observe(written, F.count("*").alias("n_rows"))), written.get["n_rows"]
+
+
 def discard_stage(table: DataFrame) -> None:
     """Remove a table that :func:`stage_table` returned, once nothing will read it again. Any other is left alone."""
     if folder := _folders.pop(table, None):

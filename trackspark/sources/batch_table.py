@@ -5,11 +5,15 @@ nothing, and a folder that an interrupted writer left behind is never read. Ther
 
 A table with a :class:`Layout` divides every batch into parts by a key and sorts them by it. An update then reads only
 the parts, and within them the row groups, that can hold its keys.
+
+Compaction leaves superseded folders behind, for the sake of readers that have already begun. They go only on request.
 """
 
 from __future__ import annotations
 
 import json
+import re
+from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -26,6 +30,8 @@ MAX_PUSHED_KEYS = 1_000
 
 _BATCH, _REMOVES, _PART = "batch_no", "removes_key", "table_part"
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
+# A keyed table's changes may grow to so many times the bytes of its snapshot before a new one is stored.
+_CHANGES_PER_SNAPSHOT = 2
 
 
 @dataclass(frozen=True)
@@ -43,7 +49,9 @@ class Layout:
 BY_AIRCRAFT = Layout("aircraft_id", "pmod(xxhash64(aircraft_id), {n_buckets})")
 
 
-class _BatchFolders:
+class BatchTable(ABC):
+    """What all stored tables share: numbered batches in ``path``, and the freeing of superseded ones."""
+
     def __init__(self, spark: SparkSession, path: str, layout: Layout | None):
         self.spark, self.path, self.layout = spark, path, layout
 
@@ -54,20 +62,47 @@ class _BatchFolders:
     def next_batch(self) -> int:
         return max(self.batches(), default=-1) + 1
 
+    def free_superseded(self) -> list[str]:
+        """Delete the superseded folders that this run wrote, and return those of earlier runs, which stay.
+
+        Call it between batches, when no DataFrame that was read from the table earlier is still in use. Whoever owns
+        the table may delete the returned folders on the same condition.
+        """
+        return [folder for folder in self.superseded() if not filesystem.remove_own_folder(self.spark, folder)]
+
+    def superseded(self) -> list[str]:
+        """The folders that neither a reader nor a repeat of the last batch would open."""
+        needed, present = set(map(str, self._needed())), set(filesystem.child_names(self.spark, self.path))
+        folders = (f"{_BATCH}={name}" for name in self._finished() if name not in needed)
+        return [f"{self.path}/{folder}" for folder in folders if folder in present]
+
+    @abstractmethod
+    def _needed(self) -> Sequence[int | str]:
+        """The names of the folders that are not superseded."""
+
     def _finished(self) -> dict[str, str]:
         markers = (name.split(".") for name in filesystem.child_names(self.spark, f"{self.path}/_finished"))
         return {name: kind for name, kind, *_ in markers if name}
 
+    def _paths(self, names: Sequence[int | str]) -> list[str]:
+        if not names:
+            raise FileNotFoundError(f"no batch has been stored in {self.path}")
+        return [f"{self.path}/{_BATCH}={name}" for name in names]
+
     def _write(self, rows: DataFrame, name: int | str, kind: str) -> None:
-        folder = f"{self.path}/{_BATCH}={name}"
+        (folder,) = self._paths([name])
         if not self._finished():
             self._describe(rows)
+        filesystem.make_folder(self.spark, folder)
+        self._store(rows, folder)
+        filesystem.touch(self.spark, f"{self.path}/_finished/{name}.{kind}")
+
+    def _store(self, rows: DataFrame, folder: str) -> None:
         if self.layout:
             divided = rows.withColumn(_PART, self._part()).hint("rebalance", _PART)
             write_table(divided.sortWithinPartitions(_PART, self.layout.key), folder, partition_by=[_PART])
         else:
             write_table(rows, folder)
-        filesystem.touch(self.spark, f"{self.path}/_finished/{name}.{kind}")
 
     def _describe(self, rows: DataFrame) -> None:
         """Record what can't be told from the parts, of which an empty batch has none."""
@@ -81,11 +116,12 @@ class _BatchFolders:
     def _part(self) -> Column:
         return F.expr(self.layout.part.format(n_buckets=self._description()["n_buckets"])).cast("int")
 
+    def _schema(self) -> StructType:
+        return StructType.fromJson(self._description()["schema"]).toNullable()
+
     def _read(self, names: Sequence[int | str], near: Column) -> DataFrame:
-        if not names:
-            raise FileNotFoundError(f"no batch has been stored in {self.path}")
-        schema = StructType.fromJson(self._description()["schema"]).add(_BATCH, "string").add(_PART, "integer")
-        folders = (f"{self.path}/{_BATCH}={name}" for name in names)
+        folders = self._paths(names)
+        schema = self._schema().add(_BATCH, "string").add(_PART, "integer")
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).where(near).drop(_PART)
 
     def _near(self, keys: DataFrame | None) -> Column:
@@ -101,7 +137,7 @@ class _BatchFolders:
         return F.col(_PART).isin(list({part for part, _ in listed})) & key.isin(values)
 
 
-class AppendTable(_BatchFolders):
+class AppendTable(BatchTable):
     """A table whose rows never change.
 
     Every ``fan_in`` consecutive batches are compacted into one folder, every ``fan_in`` of those again, and so on. The
@@ -122,12 +158,36 @@ class AppendTable(_BatchFolders):
             span *= self.fan_in
         run = range(batch + 1 - span, batch + 1)
         if set(run) <= set(self.batches()) and len(self._folders(run)) > 1:
-            merged = self.read(run)
-            self._write(merged if self.layout else merged.hint("rebalance"), f"{run[0]}-{run[-1]}", _SNAPSHOT)
+            self._write(self._merged(run), f"{run[0]}-{run[-1]}", _SNAPSHOT)
 
     def read(self, batches: Sequence[int] | None = None, near: DataFrame | None = None) -> DataFrame:
         """The rows of the given batches, or of all. With ``near``, rows with other keys than it has may be missing."""
-        return self._read(self._folders(self.batches() if batches is None else batches), self._near(near)).drop(_BATCH)
+        wanted = self._near(near)
+        if (lowest := self._lowest_part()) is not None:
+            wanted &= F.isnull(_PART) | (F.col(_PART) >= lowest)
+        return self._read(self._folders(self.batches() if batches is None else batches), wanted).drop(_BATCH)
+
+    def drop_parts_below(self, part: int) -> None:
+        """Remove the rows whose part is lower, also from later batches, in one step. Rows with a null part stay."""
+        filesystem.touch(self.spark, f"{self.path}/_lowest_part/{part}")
+
+    def superseded(self) -> list[str]:
+        folders = super().superseded()
+        if self.batches() and (lowest := self._lowest_part()) is not None:
+            for batch in self._paths(self._needed()):
+                parts = (re.fullmatch(rf"{_PART}=(-?\d+)", name) for name in filesystem.child_names(self.spark, batch))
+                folders += [f"{batch}/{part[0]}" for part in parts if part and int(part[1]) < lowest]
+        return folders
+
+    def _lowest_part(self) -> int | None:
+        return max(map(int, filesystem.child_names(self.spark, f"{self.path}/_lowest_part")), default=None)
+
+    def _needed(self) -> list[int | str]:
+        batches = list(self.batches())
+        return list({*self._folders(batches), *batches[-1:]})
+
+    def _merged(self, batches: Sequence[int]) -> DataFrame:
+        return self.read(batches) if self.layout else self.read(batches).hint("rebalance")
 
     def _folders(self, batches: Iterable[int]) -> list[int | str]:
         """The fewest folders that hold exactly these batches."""
@@ -140,11 +200,12 @@ class AppendTable(_BatchFolders):
         return [*names, *sorted(left)]
 
 
-class KeyedTable(_BatchFolders):
+class KeyedTable(BatchTable):
     """A table in which a batch replaces all rows of some keys. The key of a layout must be one of ``key``.
 
     A batch stores only its own keys and rows, so its cost follows the size of the change. Readers pick each key's
-    latest version. After ``max_batches`` batches a full snapshot is stored, which bounds what readers must merge.
+    latest version. A full snapshot is stored after ``max_batches`` batches, or sooner if the changes have outgrown the
+    last one. That bounds both what readers must merge and the space that replaced rows take.
     """
 
     def __init__(
@@ -163,7 +224,7 @@ class KeyedTable(_BatchFolders):
         removed = (rows if keys is None else keys).select(*self.key).distinct()
         if not live:
             self._write(added, batch, _SNAPSHOT)
-        elif len(live) >= self.max_batches:
+        elif len(live) >= self.max_batches or self._has_outgrown_snapshot(live):
             others = join_skewed(self.read(), removed, self.key, "left_anti").withColumn(_REMOVES, F.lit(False))
             self._write(added.unionByName(others), batch, _SNAPSHOT)
         else:
@@ -180,6 +241,18 @@ class KeyedTable(_BatchFolders):
             rows = join_skewed(rows, latest, self.key).where(batch >= F.coalesce("_replaced_in", batch))
         return rows.drop(_BATCH, _REMOVES, "_replaced_in")
 
+    def compact(self) -> None:
+        """Store the current rows as the next batch, which supersedes all others. Not for the table of a stream."""
+        if len(self._live_batches()) > 1:
+            self._write(self.read().withColumn(_REMOVES, F.lit(False)), self.next_batch(), _SNAPSHOT)
+
+    def _has_outgrown_snapshot(self, live: Sequence[int]) -> bool:
+        snapshot, *changes = (filesystem.folder_size(self.spark, folder) for folder in self._paths(live))
+        return sum(changes) > _CHANGES_PER_SNAPSHOT * snapshot
+
+    def _needed(self) -> list[int]:
+        return self._live_batches()
+
     def _live_batches(self) -> list[int]:
         batches = self.batches()
         snapshot = max((batch for batch, kind in batches.items() if kind == _SNAPSHOT), default=0)

@@ -45,16 +45,26 @@ def _check_replaceable(spark: SparkSession, path: str, partition_by: Sequence[st
         raise FileExistsError(f"will not replace {path}: it holds {foreign[0]}, which is not an earlier output")
 
 
-def write_table(rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> None:
+def write_table(
+    rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = (), **options: object
+) -> None:
     """Write ``rows`` to the folder ``path``, replacing an earlier output but refusing to replace anything else.
 
-    CSV gets a header, empty fields for nulls and doubled quotes, and text keeps its outer white space.
+    CSV gets a header, empty fields for nulls and doubled quotes, and text keeps its outer white space. Keywords are
+    further options of the writer.
     """
     if file_format not in FORMAT_OPTIONS:
         raise ValueError(f"file_format must be one of {tuple(FORMAT_OPTIONS)}, not {file_format!r}")
     _check_replaceable(rows.sparkSession, path, partition_by)
     writer = rows.write.format(file_format).options(partitionOverwriteMode="static", **FORMAT_OPTIONS[file_format])
-    writer.partitionBy(*partition_by).mode("overwrite").save(path)
+    writer.options(**options).partitionBy(*partition_by).mode("overwrite").save(path)
+
+
+def has_rows(rows: DataFrame, path: str) -> bool:
+    """Whether there is anything to write to ``path``. If not, that is logged."""
+    if is_empty := rows.isEmpty():
+        log.warning("no rows to write, so %s is left as it was", path)
+    return not is_empty
 
 
 def write_unless_empty(rows: DataFrame, path: str, file_format: str = "csv", origin: DataFrame | None = None) -> int:
@@ -62,8 +72,7 @@ def write_unless_empty(rows: DataFrame, path: str, file_format: str = "csv", ori
 
     ``origin`` is a stored table that is empty exactly when ``rows`` are, and saves computing them to find out.
     """
-    if (rows if origin is None else origin).isEmpty():
-        log.warning("no rows to write, so %s is left as it was", path)
+    if not has_rows(rows if origin is None else origin, path):
         return 0
     written = Observation()
     write_table(rows.observe(written, F.count("*").alias("n_rows")), path, file_format)
