@@ -43,7 +43,10 @@ _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 @dataclass(frozen=True)
 class Groups:
-    """The rows of a table, grouped by non-null ``keys``: ``whole`` holds ordinary groups and ``hot`` the others."""
+    """The rows of a table, grouped by non-null ``keys``: ``whole`` holds ordinary groups and ``hot`` the others.
+
+    ``n_found`` is how many groups :meth:`of` counted. It is exact for one text key; other keys are counted by a hash.
+    """
 
     keys: tuple[str, ...]
     whole: DataFrame
@@ -51,6 +54,7 @@ class Groups:
     n_hot_rows: int = 0
     order: tuple[str, ...] = ()
     slice_number: Column | None = None
+    n_found: int | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: str, counted: DataFrame | None = None) -> Groups:
@@ -61,17 +65,17 @@ class Groups:
         is_plain = len(keys) == 1 and dict(rows.dtypes)[keys[0]] == "string"
         label = F.col(keys[0]) if is_plain else F.xxhash64(*keys)
         sizes = (rows if counted is None else counted).groupBy(label.alias("_label")).count()
-        hot_sizes, limit = _largest_hot_groups(sizes)
+        hot_sizes, limit, n_found = _largest_hot_groups(sizes)
         if not hot_sizes:
-            return cls(keys, rows.repartition(*keys))
+            return cls(keys, rows.repartition(*keys), n_found=n_found)
         if len(hot_sizes) < MAX_NAMED_GROUPS:
             is_hot = label.isin(list(hot_sizes))
             whole, hot = rows.where(~is_hot | label.isNull()), stage_table(rows.where(is_hot))
-            return cls(keys, whole.repartition(*keys), hot, sum(hot_sizes.values()))
+            return cls(keys, whole.repartition(*keys), hot, sum(hot_sizes.values()), n_found=n_found)
         hot_labels = stage_table(sizes.where(F.col("count") > limit))
         whole, hot = (rows.join(hot_labels, label == F.col("_label"), how) for how in ("left_anti", "left_semi"))
         hot = stage_table(hot)
-        return cls(keys, whole.repartition(*keys), hot, hot.count())
+        return cls(keys, whole.repartition(*keys), hot, hot.count(), n_found=n_found)
 
     def map(self, step: Callable[..., DataFrame], *args, **kwargs) -> Groups:
         """Apply a step that works on single rows, pre-aggregates, or works on parts of bounded size."""
@@ -112,8 +116,10 @@ class Groups:
 
         This samples the hot rows, so it is best done before a step that shuffles them.
         """
-        slice_number = None if self.hot is None else _slice_number(self.hot, order, self.n_hot_rows)
-        return replace(self, order=order, slice_number=slice_number)
+        if self.hot is None:
+            return replace(self, order=order)
+        n_slices = _SLICES_PER_TASK * task_count(self.hot.sparkSession)
+        return replace(self, order=order, slice_number=slice_number(self.hot, order, self.n_hot_rows, n_slices))
 
     def within(self, *more_keys: str) -> Groups:
         """Let later scans start afresh for each value of further keys. The order stays."""
@@ -166,18 +172,19 @@ def scan_table(rows: DataFrame, *order: str, **scans: Scan) -> DataFrame:
     return table.ordered_by(*order).scan(**scans).rows().drop("_table")
 
 
-def _largest_hot_groups(sizes: DataFrame) -> tuple[dict[object, int], float]:
-    """The sizes of the hot groups by label, and the size that makes a group hot, from one counting pass.
+def _largest_hot_groups(sizes: DataFrame) -> tuple[dict[object, int], float, int]:
+    """The sizes of the hot groups by label, the size that makes a group hot, and the number of all groups, in one pass.
 
     If ``MAX_NAMED_GROUPS`` are returned, there may be more.
     """
     spark = sizes.sparkSession
-    large_label = F.when(F.col("count") > _hot_limit(spark, 0), F.col("_label"))
-    # All small groups add up to one row without a label, which completes the total.
-    totals = sizes.groupBy(large_label).agg(F.sum("count").alias("n_rows"))
-    counts = dict(totals.orderBy(F.desc("n_rows")).take(MAX_NAMED_GROUPS + 1))
-    limit = _hot_limit(spark, sum(counts.values()))
-    return {label: size for label, size in counts.items() if label is not None and size > limit}, limit
+    large_label = F.when(F.col("count") > _hot_limit(spark, 0), F.col("_label")).alias("_large")
+    # Two rows have no label: that of all small groups, and the grand total, which sorts first.
+    totals = sizes.select(large_label, "count").rollup("_large").agg(F.sum("count").alias("n"), F.count("*").alias("g"))
+    largest = totals.orderBy(F.desc("n")).take(MAX_NAMED_GROUPS + 2)
+    _, n_rows, n_groups = largest[0] if largest else (None, 0, 0)
+    limit = _hot_limit(spark, n_rows or 0)
+    return {label: size for label, size, _ in largest if label is not None and size > limit}, limit, n_groups
 
 
 def _hot_limit(spark: SparkSession, n_rows: int) -> float:
@@ -186,13 +193,15 @@ def _hot_limit(spark: SparkSession, n_rows: int) -> float:
     return min(max(n_rows / spark.sparkContext.defaultParallelism, NEVER_HOT_ROWS), ALWAYS_HOT_ROWS)
 
 
-def _slice_number(rows: DataFrame, order: Sequence[str], n_rows: int) -> Column:
+def slice_number(rows: DataFrame, order: Sequence[str], n_rows: int, n_slices: int) -> Column:
     """An expression that never decreases along ``order`` and cuts a table of at most ``n_rows`` into even slices.
 
     The cuts are quantiles of a sample of fixed size, so bursts and gaps in the order don't unbalance the slices. They
     enter the plan as a constant: a task that is run again after an executor is lost puts each row in the same slice.
     """
-    n_slices = min(_SLICES_PER_TASK * task_count(rows.sparkSession), _MAX_SLICES)
+    if n_slices <= 1:
+        return F.lit(0)
+    n_slices = min(n_slices, _MAX_SLICES)
     sort_key = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     keys = rows.select(sort_key.alias("key"))
     sample = keys.sample(min(1.0, _SAMPLES_PER_SLICE * n_slices / n_rows), seed=0)

@@ -11,7 +11,7 @@ from trackspark.operators.fixes import usable_reports
 from trackspark.operators.joins import join_skewed
 from trackspark.operators.labels import normalise_registry
 from trackspark.operators.reports import conform, numbers, timed
-from trackspark.plans.updates import merge_reports
+from trackspark.plans.updates import key_index_of, merge_reports
 from trackspark.schema import AIRCRAFT_TYPE, NUMERIC_FIELDS, UNKNOWN
 from trackspark.scratch import checkpoint
 from trackspark.sources.batch_table import BY_AIRCRAFT, Layout
@@ -28,6 +28,7 @@ class FirstReports(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.reports = self._append_table("reports", BY_AIRCRAFT)
+        self.tables.append(key_index_of(self.reports))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         merge_reports(self.reports, conform(rows), batch=batch)
