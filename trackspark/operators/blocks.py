@@ -42,9 +42,12 @@ def usable_blocks(blocks: DataFrame) -> DataFrame:
 
 def track_steps(reports: DataFrame, options: FeatureOptions = STANDARD) -> Groups:
     """Cleaned points with the ``turn`` and the planar ``step`` that lead to each from the one before."""
-    points = filled_tracks(reports, options, FEATURE_FIELDS).select(
-        "aircraft_id", "seq", "track_rows", "ts", "tail", "speed", "heading", *PLANAR_AXES
-    )
+    needed = ("aircraft_id", "seq", "track_rows", "ts", "tail", "speed", "heading", *PLANAR_AXES)
+    return with_steps(filled_tracks(reports, options, FEATURE_FIELDS).select(*needed))
+
+
+def with_steps(points: Groups) -> Groups:
+    """Number filled points in time order, and add the ``turn`` and the planar ``step`` that lead to each."""
     lagged = number_by_time(points, **{f"last_{name}": previous(name) for name in ("heading", *PLANAR_AXES)})
     turn = angle_between(F.col("last_heading"), F.col("heading"))
     step = norm(F.col(axis) - F.col(f"last_{axis}") for axis in PLANAR_AXES)

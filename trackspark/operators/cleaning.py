@@ -16,8 +16,6 @@ from trackspark.operators.scans import Scan, first_known, greatest, group_size,
 from trackspark.options import STANDARD, FeatureOptions
 from trackspark.schema import NUMERIC_FIELDS, REPORT_FIELDS, TEXT_FIELDS, UNKNOWN
 
-_FILL_METHODS = {"linear": fill.linear, "carry": fill.carry}
-
 
 def raw_tracks(reports: DataFrame, fields: Sequence[str]) -> Groups:
     """The reports that name an aircraft, grouped by it and narrowed to ``fields``."""
@@ -38,13 +36,18 @@ def filled_tracks(
     of the ``flagged`` fields gets a column ``<field>_reported`` that is false where its value was missing, and
     ``track_rows`` is the length of the report's track.
     """
+    arrived = arrived_tracks(reports, fields, options.dedup_by_date)
+    return fill_tracks(arrived.without_short(options.min_rows), options, fields, flagged)
+
+
+def fill_tracks(arrived: Groups, options: FeatureOptions, fields: Sequence[str], flagged: Sequence[str] = ()) -> Groups:
+    """:func:`filled_tracks` for raw tracks that are already free of repeats and in arrival order."""
     numeric = [name for name in fields if name in NUMERIC_FIELDS]
     text = [name for name in fields if name in TEXT_FIELDS]
     ts = to_timestamp(F.col("report_date"), F.col("report_time"), options.date_formats, options.time_formats)
+    dates = {"dated": F.isnotnull("report_date"), "report_date": F.nvl("report_date", F.lit(UNDATED_DAY))}
     typed = (
-        arrived_tracks(reports, fields, options.dedup_by_date)
-        .without_short(options.min_rows)
-        .with_columns({"dated": F.isnotnull("report_date"), "report_date": F.nvl("report_date", F.lit(UNDATED_DAY))})
+        arrived.with_columns(dates)
         .with_columns({"ts": ts, **numbers(numeric)})
         .with_columns({f"{name}_reported": F.isnotnull(name) for name in flagged})
         .drop("report_date", "report_time")
@@ -52,7 +55,7 @@ def filled_tracks(
     track_facts = {"track_rows": group_size(), "track_dated": greatest("dated")}
     track_facts |= {f"first_{name}": first_known(name) for name in text}
     filled = (
-        fill.fill_gaps(typed, map(_FILL_METHODS[options.fill], numeric), **track_facts)
+        fill.fill_gaps(typed, map(fill.METHODS[options.fill], numeric), **track_facts)
         .where(f"track_rows >= {options.min_rows} AND (track_dated OR {options.keep_undated})")
         .select(
             "aircraft_id",

@@ -66,3 +66,7 @@ def by_time(column: str, max_gap_s: float, lowest_angle: float | None = None) ->
     if lowest_angle is None:
         return Fill(column, ends, F.when(gap <= max_gap_s, start + change * share))
     return Fill(column, ends, F.when(gap <= max_gap_s, wrap_angle(start + wrap_angle(change) * share, lowest_angle)))
+
+
+# The methods that ``FeatureOptions.fill`` can name.
+METHODS = {"linear": linear, "carry": carry}
