@@ -3,15 +3,23 @@
 Spark's file sources keep the whole listing in one process, and they hide empty files and every name that starts with
 an underscore. A delivery has very many small files and each must be accounted for, so here the listing is a DataFrame.
 Tasks open the storage through PyArrow, with the session's mounts and S3 settings; see :func:`open_storage`.
+
+A folder's modification time moves whenever an entry is added to it. Kept as a *cursor*, it lets a later listing pass
+over the folder at the cost of one look at that time.
 """
 
 from __future__ import annotations
 
 import io
 import math
+import os
+import time
 from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import suppress
+from dataclasses import dataclass, replace
 from functools import partial, reduce
+from itertools import islice
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
@@ -27,6 +35,7 @@ ENTRIES_PER_TASK = 50_000
 # Opening a folder takes about as long as listing so many entries.
 _ENTRIES_PER_FOLDER = 20
 _FIRST_PASS_SHARE = 0.1
+_ENTRIES_PER_PAGE = 10_000
 _RANGES_PER_TASK = 2_000
 _BYTES_PER_TASK = 128 << 20
 _BYTES_PER_BATCH = 4 << 20
@@ -41,9 +50,25 @@ _S3_SETTINGS = {
     "endpoint.region": "region",
 }
 
+# A listing has files, folders that were listed or are gone, and folders that wait for the next pass. The number is a
+# file's size, or a listed folder's stamp: its modification time in nanoseconds, where the storage keeps one.
+_FILE, _LISTED, _GONE, _WAITING = "file", "listed", "gone", "waiting"
+_ENTRY = pa.schema([("kind", pa.string()), ("path", pa.string()), ("number", pa.int64())])
+_KEEP_FOLDER_TIMES = ("local", "hdfs")
+# The seconds for which a file system's clock may stand still, if its times do and if they don't have a fraction.
+_FINE_TICK_S, _COARSE_TICK_S = 0.02, 2.0
+
 Storage = tuple[fs.FileSystem, str]
 
 
+@dataclass(frozen=True)
+class Listing:
+    """The ``files`` found, and the ``cursors`` that moved: each a ``folder`` and its ``stamp``, null if it is gone."""
+
+    files: DataFrame
+    cursors: DataFrame
+
+
 def open_storage(spark: SparkSession, root: str) -> Storage:
     """The PyArrow file system, which can be sent to tasks, and the path on it of a folder that the session can see.
 
@@ -82,18 +107,19 @@ def list_files(spark: SparkSession, root: str, entries_per_task: int = ENTRIES_P
     A task stops opening folders once it has listed ``entries_per_task``, and hands the rest to the next pass, which
     spreads them over the cluster. The first task stops much sooner, so only a small tree is listed by one task.
     """
-    storage, budget = open_storage(spark, root), math.ceil(entries_per_task * _FIRST_PASS_SHARE)
-    folders, passes = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path")), []
-    while True:
-        entries = checkpoint(folders.mapInArrow(partial(_walk, storage, budget), "file_path string, size bigint"))
-        passes.append(entries.where("size IS NOT NULL"))
-        n_folders = entries.where("size IS NULL").count()
-        if not n_folders:
-            return reduce(DataFrame.union, passes)
-        budget = entries_per_task
-        needed = math.ceil(n_folders * _ENTRIES_PER_FOLDER / (budget * _FIRST_PASS_SHARE))
-        n_tasks = min(n_folders, max(spark.sparkContext.defaultParallelism, needed))
-        folders = entries.where("size IS NULL").repartition(n_tasks)
+    return _as_listing(_whole_tree(spark, _Walker(open_storage(spark, root), entries_per_task, False))).files
+
+
+def list_changes(
+    spark: SparkSession, root: str, cursors: DataFrame | None = None, entries_per_task: int = ENTRIES_PER_TASK
+) -> Listing:
+    """The files of all folders that are new or have changed since the given cursors, and the cursors that follow.
+
+    Without cursors the whole tree is listed. An object store keeps no times for folders, and so never yields any.
+    """
+    storage = open_storage(spark, root)
+    walker = _Walker(storage, entries_per_task, storage[0].type_name in _KEEP_FOLDER_TIMES)
+    return _as_listing(_whole_tree(spark, walker) if cursors is None else _changes(walker, cursors))
 
 
 def reading_tasks(spark: SparkSession, n_files: int, n_bytes: int) -> int:
@@ -114,22 +140,125 @@ def read_ranges(ranges: DataFrame, root: str, n_tasks: int, whole_lines: bool =
     return ranges.repartition(n_tasks).mapInArrow(read, schema)
 
 
-def _walk(storage: Storage, budget: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Yield each folder's files as soon as it is listed, and last the folders not reached, which have no size."""
+def _as_listing(passes: Sequence[DataFrame]) -> Listing:
+    entries, kind = reduce(DataFrame.union, passes), F.col("kind")
+    files = entries.where(kind == _FILE).selectExpr("path AS file_path", "number AS size")
+    return Listing(files, entries.where(kind.isin(_LISTED, _GONE)).selectExpr("path AS folder", "number AS stamp"))
 
-    def listed(paths: list[str], sizes: list[int | None]) -> pa.RecordBatch:
-        return pa.record_batch([pa.array(paths, pa.string()), pa.array(sizes, pa.int64())], ["file_path", "size"])
 
-    file_system, root = storage
-    folders = deque(folder for batch in batches for folder in batch["file_path"].to_pylist())
-    while folders and budget > 0:
-        folder = folders.popleft()
-        entries = file_system.get_file_info(fs.FileSelector(f"{root}/{folder}", allow_not_found=True))
-        budget -= _ENTRIES_PER_FOLDER + len(entries)
-        folders.extend(f"{folder}{entry.base_name}/" for entry in entries if entry.type == fs.FileType.Directory)
-        if files := [entry for entry in entries if entry.type == fs.FileType.File]:
-            yield listed([folder + entry.base_name for entry in files], [entry.size for entry in files])
-    yield listed(list(folders), [None] * len(folders))
+def _whole_tree(spark: SparkSession, walker: _Walker) -> list[DataFrame]:
+    root = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
+    top = _run_pass(root, replace(walker, budget=math.ceil(walker.budget * _FIRST_PASS_SHARE)).walk)
+    return [top, *_passes_below(walker, top.where(F.col("kind") == _WAITING))]
+
+
+def _changes(walker: _Walker, cursors: DataFrame) -> list[DataFrame]:
+    """Every known folder is checked by itself, since a change deep in the tree leaves its parents untouched."""
+    moved = _run_pass(_spread(walker, cursors, cursors.count()), walker.moved)
+    if not (n_moved := moved.count()):
+        return [moved]
+    entries = _run_pass(_spread(walker, moved, n_moved), walker.list_alone)
+    known = cursors.selectExpr("folder AS path").join(entries.where(F.col("kind") == _GONE), "path", "left_anti")
+    return [entries, *_passes_below(walker, entries.where(F.col("kind") == _WAITING).join(known, "path", "left_anti"))]
+
+
+def _passes_below(walker: _Walker, folders: DataFrame) -> Iterator[DataFrame]:
+    while n_folders := folders.count():
+        entries = _run_pass(_spread(walker, folders, n_folders), walker.walk)
+        folders = entries.where(F.col("kind") == _WAITING)
+        yield entries
+
+
+def _spread(walker: _Walker, folders: DataFrame, n_folders: int) -> DataFrame:
+    needed = math.ceil(n_folders * _ENTRIES_PER_FOLDER / (walker.budget * _FIRST_PASS_SHARE))
+    return folders.repartition(min(n_folders or 1, max(folders.sparkSession.sparkContext.defaultParallelism, needed)))
+
+
+def _run_pass(folders: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]]) -> DataFrame:
+    """The entries that tasks give for some folders. They leave a task in pages, however large a folder is."""
+
+    def in_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = step(batches)
+        while page := list(islice(entries, _ENTRIES_PER_PAGE)):
+            yield pa.record_batch(list(zip(*page)), schema=_ENTRY)
+
+    return checkpoint(folders.mapInArrow(in_pages, "kind string, path string, number bigint"))
+
+
+@dataclass(frozen=True)
+class _Walker:
+    """What a task does with its folders. ``budget`` is about how many entries it lists in a walk."""
+
+    storage: Storage
+    budget: int
+    takes_stamps: bool
+
+    def moved(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """The folders whose stamp is no longer that of their cursor."""
+        cursors = (cursor for batch in batches for cursor in batch.to_pylist())
+        return ((_WAITING, last["folder"], None) for last in cursors if self._stamp(last["folder"]) != last["stamp"])
+
+    def list_alone(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """List folders, but not those found in them."""
+        return (entry for batch in batches for own in self._list_each(batch["path"].to_pylist()) for entry in own)
+
+    def walk(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """List folders and those found in them until the budget is spent, and name the ones not reached."""
+        folders, budget = deque(folder for batch in batches for folder in batch["path"].to_pylist()), self.budget
+        while folders and budget > 0:
+            for entries in self._list_each(list(islice(folders, budget // _ENTRIES_PER_FOLDER + 1))):
+                folders.popleft()
+                budget -= _ENTRIES_PER_FOLDER
+                for kind, path, number in entries:
+                    budget -= 1
+                    if kind == _WAITING:
+                        folders.append(path)
+                    else:
+                        yield kind, path, number
+                if budget <= 0:
+                    break
+        yield from ((_WAITING, folder, None) for folder in folders)
+
+    def _list_each(self, folders: Sequence[str]) -> Iterator[Iterator[tuple]]:
+        """Each folder's entries, listed a clock tick after its stamp is taken.
+
+        A file that comes within the stamp's own tick doesn't move it, but is there by then. Any later file moves it.
+        """
+        stamps = [self._stamp(folder) for folder in folders]
+        ticks = (_FINE_TICK_S if stamp % 10**9 else _COARSE_TICK_S for stamp in stamps if stamp is not None)
+        time.sleep(max(ticks, default=0))
+        return map(self._entries, folders, stamps)
+
+    def _stamp(self, folder: str) -> int | None:
+        file_system, root = self.storage
+        found = file_system.get_file_info(f"{root}/{folder}".rstrip("/")) if self.takes_stamps else None
+        return found.mtime_ns if found and found.type == fs.FileType.Directory else None
+
+    def _entries(self, folder: str, stamp: int | None) -> Iterator[tuple]:
+        file_system, root = self.storage
+        if self.takes_stamps:
+            yield _GONE if stamp is None else _LISTED, folder, stamp
+            if stamp is None:
+                return
+        for name, size in _children(file_system, f"{root}/{folder}"):
+            yield (_WAITING, f"{folder}{name}/", None) if size is None else (_FILE, folder + name, size)
+
+
+def _children(file_system: fs.FileSystem, folder: str) -> Iterator[tuple[str, int | None]]:
+    """The name and size of each file in a folder, and the names of its folders.
+
+    PyArrow returns a listing in one piece, so a mounted folder is read through the system, a few entries at a time.
+    """
+    if file_system.type_name != "local":
+        for entry in file_system.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
+            if entry.type in (fs.FileType.File, fs.FileType.Directory):
+                yield entry.base_name, entry.size if entry.is_file else None
+        return
+    with suppress(FileNotFoundError, NotADirectoryError), os.scandir(folder) as entries:
+        for entry in entries:
+            with suppress(FileNotFoundError):
+                if entry.is_dir() or entry.is_file():
+                    yield entry.name, entry.stat().st_size if entry.is_file() else None
 
 
 def _read(storage: Storage, whole_lines: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,25 +3,36 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trackspark.scratch import stage_table
 from trackspark.sources.csv_files import read_pieces
-from trackspark.sources.report_files import Delivery, delivery_rows, find_csv_files
+from trackspark.sources.file_tree import list_changes
+from trackspark.sources.indexed_table import IndexedTable
+from trackspark.sources.report_files import Delivery, delivery_rows, is_csv_file
 from trackspark.streaming.job import StreamJob
 
+RESCAN_EVERY = 100
+
 
 class FileIngest(StreamJob):
     """The records of the usable CSV files below ``root``, each read by its own header. Files must appear whole.
 
-    Spark's file stream keeps every path it has seen in one process, and hides empty files and names that start with an
-    underscore. Here each trigger lists the tree on the executors instead, and the files seen so far are a table. A
-    batch of files is stored before it is read, so after a failure the same files make the same batch of records.
+    Spark's file stream lists the whole tree at every trigger, keeps every path in one process, and hides empty files
+    and names that start with an underscore. Here every folder has a stored cursor. A trigger lists only the folders
+    that have changed since, on the executors, and compares them with the files seen in just those folders. A batch of
+    files is stored before it is read, so after a failure the same files make the same batch of records.
+
+    Every ``rescan_every`` triggers, the whole tree is listed. That finds the files of a folder whose modification time
+    was set back. Give 1 for a mount that doesn't keep these times.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, root: str):
+    def __init__(self, spark: SparkSession, folder: str, root: str, rescan_every: int = RESCAN_EVERY):
         super().__init__(spark, folder)
-        self.root = root
-        self.seen = self._append_table("seen")
+        self.root, self.rescan_every = root, rescan_every
+        self.seen = IndexedTable(spark, f"{folder}/seen", F.xxhash64(F.regexp_extract("file_path", r"(?s)\A.*/", 0)))
+        self.tables.append(self.seen)
+        self.cursors = self._keyed_table("cursors", "folder")
         self.records = self._append_table("records")
 
     def ticks(self) -> DataFrame:
@@ -29,11 +40,12 @@ class FileIngest(StreamJob):
         return self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        files = find_csv_files(self.spark, self.root)
-        if self.seen.batches():
-            files = stage_table(files.join(self.seen.read(), "file_path", "left_anti"))
-        if not self.seen.batches() or not files.isEmpty():
-            self.seen.append(files)
+        trusts_cursors = self.cursors.batches() and batch % self.rescan_every
+        listing = list_changes(self.spark, self.root, self.cursors.read() if trusts_cursors else None)
+        self._note_new(listing.files.where(is_csv_file()))
+        # Cursors move only after their files are stored, so a failure in between just lists those folders again.
+        if not listing.cursors.isEmpty():
+            self.cursors.replace(listing.cursors.where("stamp IS NOT NULL"), keys=listing.cursors)
         for number in range(self.records.next_batch(), self.seen.next_batch()):
             self.records.append(delivery_rows(read_pieces(self.seen.read([number]), self.root)), number)
 
@@ -43,3 +55,9 @@ class FileIngest(StreamJob):
     def skipped_files(self) -> DataFrame:
         """The ``file_path`` and ``status`` of each file that was passed over."""
         return Delivery(self.records.read()).skipped
+
+    def _note_new(self, files: DataFrame) -> None:
+        if self.seen.batches() and not files.isEmpty():
+            files = stage_table(files.join(self.seen.read(near=files), "file_path", "left_anti"))
+        if not self.seen.batches() or not files.isEmpty():
+            self.seen.append(files)
