@@ -35,6 +35,8 @@ FLIGHT_FEATURES_DATED_DEDUP = statement("flight_features", dedup_reports="SELECT
 
 UPSERT_LATE_FEATURES = statement("uncoded_features", reports="SELECT * FROM reports_with_late")
 
+UNEXPIRED_FEATURES = statement("uncoded_features", reports="SELECT * FROM unexpired_reports")
+
 PARAMETER_SWEEP = "\nUNION ALL\n".join(
     "SELECT * FROM (" + statement("run_summary", settings=f"SELECT {rows} AS min_rows, {size} AS sample_size") + ")"
     for rows in (500, 1000)
