@@ -16,7 +16,15 @@ CLOCK_FORMAT = "H:mm:ss[.SSSSSS]"
 DATE_FORMATS = ("yyyy-MM-dd", "MM/dd/yyyy")
 TIME_FORMATS = (CLOCK_FORMAT,)
 
+# The same, and what spreadsheets make of them: 3/5/2024 2:03:02.861 PM. An unpadded format also reads padded dates.
+TWELVE_HOUR_FORMAT = "h:mm:ss[.SSSSSS] a"
+UNPADDED_FORMATS = {"MM/dd/yyyy": "M/d/yyyy", "dd/MM/yyyy": "d/M/yyyy"}
+LENIENT_DATE_FORMATS = ("yyyy-MM-dd", "M/d/yyyy")
+LENIENT_TIME_FORMATS = (CLOCK_FORMAT, TWELVE_HOUR_FORMAT)
+
 _CLOCK_TIME = r"\A(?:[01]?\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?\z"
+_TWELVE_HOUR_TIME = r"\A(?:0?[1-9]|1[0-2]):[0-5]\d:[0-5]\d(?:\.\d{1,6})? (?i:[AP]M)\z"
+_UNPADDED_DATE = r"\A\d\d?/\d\d?/(?!0000)\d{4}\z"
 _DATE_FIELDS = {"yyyy": r"(?!0000)\d{4}", "MM": r"\d\d", "dd": r"\d\d"}
 _FIXED_WIDTH_FORMAT = re.compile(r"(yyyy|MM|dd)([-/. ]?)(yyyy|MM|dd)([-/. ]?)(yyyy|MM|dd)")
 
@@ -26,8 +34,12 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 def _iso_text(text: Column, date_format: str) -> Column:
     """A text of the format's shape as ``yyyy-MM-dd``, which may yet be no real day; null for any other.
 
-    Formats of fixed width are read by position, since Spark's parser throws and catches an exception for each misfit.
+    The common formats are read by position, since Spark's parser throws and catches an exception for each misfit.
     """
+    if date_format in UNPADDED_FORMATS.values():
+        places = (date_format.split("/").index(field) + 1 for field in ("yyyy", "M", "d"))
+        year, month, day = (F.split_part(text, F.lit("/"), F.lit(place)) for place in places)
+        return F.when(text.rlike(_UNPADDED_DATE), F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0")))
     fixed = _FIXED_WIDTH_FORMAT.fullmatch(date_format)
     if not fixed or not set(_DATE_FIELDS) <= set(fixed.groups()):
         return F.try_to_date(text, date_format).cast("string")
@@ -51,12 +63,21 @@ def is_clock_time(text: Column) -> Column:
     return text.rlike(_CLOCK_TIME)
 
 
+def _from_twelve_hours(text: Column) -> Column:
+    """A time with AM or PM in the usual format; null for any other text. 12 AM is midnight."""
+    hour = F.substring_index(text, ":", 1).try_cast("int") % 12 + F.upper(text).endswith("PM").cast("int") * 12
+    minutes_on = F.substring_index(F.substring_index(text, " ", 1), ":", -2)
+    return F.when(text.rlike(_TWELVE_HOUR_TIME), F.concat_ws(":", hour, minutes_on))
+
+
 def at_clock_time(day: Column, time: Column, time_formats: Sequence[str] = TIME_FORMATS) -> Column:
     """The instant on a day, given as a date or as ``yyyy-MM-dd``, that a time text names in one of the formats."""
 
     def clock(form: str) -> Column:
         if form == CLOCK_FORMAT:
             return F.when(is_clock_time(time), time)
+        if form == TWELVE_HOUR_FORMAT:
+            return _from_twelve_hours(time)
         return F.date_format(F.try_to_timestamp(time, F.lit(form)), "HH:mm:ss.SSSSSS")
 
     return F.concat(day.cast("string"), F.lit(" "), F.coalesce(*map(clock, time_formats))).try_cast("timestamp_ntz")
