@@ -8,15 +8,18 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from trackspark.operators.blocks import all_blocks, usable_blocks
+from trackspark.functions.times import TWELVE_HOUR_FORMAT, UNPADDED_FORMATS
+from trackspark.operators.blocks import measure_blocks, track_steps, usable_blocks
 from trackspark.operators.date_formats import CANDIDATE_DATE_FORMATS, standardise_dates
+from trackspark.operators.labels import match_registry
 from trackspark.operators.reports import parsed
 from trackspark.options import STANDARD, FeatureOptions
-from trackspark.plans.features import save_features, stored_blocks
+from trackspark.plans.features import save_features
 from trackspark.schema import REPORT_FIELDS
+from trackspark.scratch import checkpoint
 from trackspark.sources.registry_file import read_registry_csv
 from trackspark.sources.report_files import salvage_reports, scan_reports
 from trackspark.sources.sinks import require_separate, store, write_table
@@ -87,7 +90,9 @@ def run_feature_job(
     unless there are no features: then nothing is written. A missing ``input_dir`` raises ``FileNotFoundError``.
 
     With ``infer_dates``, each top folder counts as a receiver with its own way of spelling dates, which is chosen from
-    the formats of ``options`` and the common ones.
+    the formats of ``options`` and the common ones. Unpadded dates and 12-hour clocks are then read too.
+
+    ``file_format`` is ``csv``, ``json``, ``parquet``, or one of the ordered exports ``ordered-csv`` and ``single-csv``.
     """
     require_separate(spark, input_dir, output_path)
     started = time.monotonic()
@@ -95,9 +100,10 @@ def run_feature_job(
     registry = read_registry_csv(spark, registry_path)
     reports = delivery.reports
     if infer_dates:
-        candidates = (*options.date_formats, *CANDIDATE_DATE_FORMATS)
-        reports = standardise_dates(reports, candidates, options.time_formats, "file_path")
-        options = replace(options, date_formats=STANDARD.date_formats)
+        dates = [UNPADDED_FORMATS.get(form, form) for form in (*options.date_formats, *CANDIDATE_DATE_FORMATS)]
+        times = (*options.time_formats, TWELVE_HOUR_FORMAT)
+        reports = standardise_dates(reports, dates, times, "file_path")
+        options = replace(options, date_formats=STANDARD.date_formats, time_formats=times)
     read_time = time.monotonic() - started
     return _run(reports, delivery.n_files, registry, output_path, options, file_format, read_time)
 
@@ -161,6 +167,20 @@ def compact_delivery(spark: SparkSession, input_dir: str, table_path: str) -> Da
     return store(typed.hint("rebalance", "report_day"), table_path, ["report_day"]).select(*columns)
 
 
+def _store_counting_tracks(blocks: DataFrame, registry: DataFrame | None) -> tuple[DataFrame, int]:
+    """Label and store all blocks, and count their tracks on the way.
+
+    Each track's first block gets a companion without points or tail, which no registry row can match and multiply.
+    These are counted by the tasks that store the rows, whose counts Spark takes once even if they are run again.
+    """
+    flagged = blocks.withColumn("is_flag", F.expr("explode(if(sample_index = 0, array(false, true), array(false)))"))
+    rows = flagged.withColumns({name: F.expr(f"if(is_flag, NULL, {name})") for name in ("tail", "n_points")})
+    rows = rows.drop("is_flag") if registry is None else match_registry(rows.drop("is_flag"), registry)
+    flags = Observation()
+    stored = checkpoint(rows.observe(flags, F.count_if(F.isnull("n_points")).alias("n_tracks")))
+    return usable_blocks(stored), flags.get["n_tracks"]
+
+
 def _run(
     reports: DataFrame,
     n_files: int,
@@ -171,10 +191,10 @@ def _run(
     read_time: float = 0.0,
 ) -> FeatureRun:
     started = time.monotonic()
-    blocks = stored_blocks(all_blocks(reports, options), registry)
-    found, processed = (rows.agg(F.count_distinct("aircraft_id")).first()[0] for rows in (reports, blocks))
-    measured = time.monotonic()
-    features, n_features = save_features(usable_blocks(blocks), output_path, options, file_format)
+    steps = track_steps(reports, options)
+    blocks, processed = _store_counting_tracks(steps.map(measure_blocks, options).rows(), registry)
+    found, measured = steps.n_found, time.monotonic()
+    features, n_features = save_features(blocks, output_path, options, file_format)
     log.info("%d files, %d aircraft of which %d were processed, %d features", n_files, found, processed, n_features)
     return FeatureRun(
         features=features,
