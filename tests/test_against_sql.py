@@ -8,15 +8,18 @@ from tests.comparison import assert_same_rows, run_sql
 from trackspark.operators.groups import HOT_ROWS_SETTING
 from trackspark.plans import (
     airspace,
+    archive,
     block_extras,
     feature_reports,
     features,
     flights,
     identity,
     input_quality,
+    outages,
     resumable,
     run_log,
     sql,
+    stored_tracks,
     tracks,
     updates,
 )
@@ -40,6 +43,8 @@ ORDERED_JOBS = [
     flights.position_jumps,
     airspace.traffic_density_grid,
     airspace.close_encounters,
+    stored_tracks.track_store,
+    outages.receiver_outages,
 ]
 OTHER_JOBS = [
     features.flight_features_no_registry,
@@ -48,6 +53,8 @@ OTHER_JOBS = [
     features.block_features,
     features.enriched_blocks,
     features.duration_outliers,
+    features.ordered_feature_export,
+    archive.expire_old_reports,
     resumable.resumable_feature_run,
     tracks.typed_reports,
     tracks.dedup_reports,
@@ -84,11 +91,13 @@ SAMPLE_JOBS = [
     flights.flight_phases,
     airspace.close_encounters,
     run_log.speedup_report,
+    archive.expire_old_reports,
 ]
 COMPOSED_SQL = {
     features.flight_features_dated_dedup: sql.FLIGHT_FEATURES_DATED_DEDUP,
     resumable.resumable_feature_run: sql.statement("flight_features"),
     updates.upsert_late_features: sql.UPSERT_LATE_FEATURES,
+    archive.expire_old_reports: sql.UNEXPIRED_FEATURES,
     feature_reports.parameter_sweep: sql.PARAMETER_SWEEP,
 }
 

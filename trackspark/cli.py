@@ -19,13 +19,16 @@ from trackspark.plans.deliveries import (
     run_size_tiers,
     salvage_delivery,
 )
+from trackspark.plans.features import save_features, stored_blocks
 from trackspark.plans.resumable import ResumableRun
 from trackspark.plans.run_log import PARALLEL, SERIAL, log_run
+from trackspark.plans.stored_tracks import TrackStore
 from trackspark.session import build_session
+from trackspark.sources.export import EXPORT_FORMATS, export_features
 from trackspark.sources.registry_file import read_registry_csv
 from trackspark.sources.report_files import audit_tree
-from trackspark.sources.sinks import FORMAT_OPTIONS, write_table
-from trackspark.streaming.files import FileIngest
+from trackspark.sources.sinks import FORMAT_OPTIONS, require_separate, write_table
+from trackspark.streaming.files import RESCAN_EVERY, FileIngest
 
 log = logging.getLogger("trackspark")
 
@@ -89,10 +92,30 @@ def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """append the records of the CSV files that are new since the last call"""
-    ingest = FileIngest(spark, arguments.output, arguments.input)
+    ingest = FileIngest(spark, arguments.output, arguments.input, arguments.rescan_every)
     ingest.catch_up(ingest.ticks())
 
 
+def _gather(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """gather a Parquet table of reports into a track store, from which later runs start"""
+    require_separate(spark, arguments.input, arguments.output)
+    TrackStore.build(spark.read.parquet(arguments.input), arguments.output, arguments.dedup_by_date)
+
+
+def _measure(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """turn a track store into a feature table"""
+    require_separate(spark, arguments.input, arguments.output)
+    options, registry = _options(arguments), read_registry_csv(spark, arguments.registry)
+    blocks = stored_blocks(TrackStore(spark, arguments.input).blocks(options), registry)
+    print(json.dumps({"extracted_features": save_features(blocks, arguments.output, options, arguments.format)[1]}))
+
+
+def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """write a Parquet feature table as CSV, with each track's blocks in order"""
+    require_separate(spark, arguments.input, arguments.output)
+    export_features(spark.read.parquet(arguments.input), arguments.output, arguments.single_file)
+
+
 def _table(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """write the result of any job that takes a folder of Parquet tables"""
     write_table(arguments.job(spark, arguments.input), arguments.output, arguments.format)
@@ -123,7 +146,8 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("input", help="the folder to read")
         added.add_argument("output", help="the folder to write")
         if file_format:
-            added.add_argument("--format", choices=FORMAT_OPTIONS, default=file_format)
+            ordered = EXPORT_FORMATS if defaults else ()
+            added.add_argument("--format", choices=[*FORMAT_OPTIONS, *ordered], default=file_format)
         if defaults:
             added.add_argument("--registry", help="the aircraft registry's CSV file")
             added.add_argument("--min-rows", type=int, default=defaults.min_rows, help="least reports per track")
@@ -150,7 +174,11 @@ def _parser() -> argparse.ArgumentParser:
     add("audit", _audit, file_format="csv")
     add("salvage", _salvage)
     add("compact", _compact)
-    add("ingest", _ingest)
+    ingest = add("ingest", _ingest)
+    ingest.add_argument("--rescan-every", type=int, default=RESCAN_EVERY, help="calls between listings of all folders")
+    add("gather", _gather).add_argument("--dedup-by-date", action="store_true", help="keep equal times on other dates")
+    add("measure", _measure, STANDARD, "csv")
+    add("export", _export).add_argument("--single-file", action="store_true", help="make the output one file")
     table = add("table", _table, file_format="parquet")
     table.add_argument("--job", type=_job_named, required=True, help="such as plans.flights.flight_legs")
     return parser

@@ -55,6 +55,11 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(_raw_fields(record), _unquote)).otherwise(F.split(record, ","))
 
 
+def split_nullable_fields(record: Column) -> Column:
+    """Like :func:`split_fields`, but an empty field is null, and only a quoted one is empty text."""
+    return F.transform(_raw_fields(record), lambda field: F.when(field != "", _unquote(field)))
+
+
 def field_value(fields: str, index: str | int) -> Column:
     """One of a record's split ``fields``; null if the record has no such field or it is one of ``NULL_MARKERS``."""
     return F.expr(f"if(get({fields}, {index}) IN {NULL_MARKERS!r}, NULL, get({fields}, {index}))")

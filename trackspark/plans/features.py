@@ -16,8 +16,9 @@ from trackspark.operators.outliers import drop_overlong, is_overlong, with_media
 from trackspark.options import CARRY_FILL, DATED_DEDUP, STANDARD, FeatureOptions
 from trackspark.schema import AIRCRAFT_TYPE, BLOCK_KEY
 from trackspark.scratch import checkpoint, new_folder
+from trackspark.sources.export import EXPORT_FORMATS, SINGLE_FILE, export_features, read_export
 from trackspark.sources.registry_file import read_registry_csv
-from trackspark.sources.sinks import write_unless_empty
+from trackspark.sources.sinks import store, write_unless_empty
 from trackspark.sources.tables import read_registry, read_reports
 
 
@@ -44,7 +45,10 @@ def save_features(stored: DataFrame, path: str, options: FeatureOptions, file_fo
     """Finish :func:`stored_blocks` and write them, unless none is left. Return the features and their number."""
     features = finish_features(stored, options)
     # The filter always keeps some of an aircraft's blocks that have a duration.
-    return features, write_unless_empty(features, path, file_format, origin=stored.where("duration IS NOT NULL"))
+    origin = stored.where("duration IS NOT NULL")
+    if file_format in EXPORT_FORMATS:
+        return features, export_features(features, path, file_format == SINGLE_FILE, origin)
+    return features, write_unless_empty(features, path, file_format, origin)
 
 
 def uncoded_features(reports: DataFrame, registry: DataFrame, options: FeatureOptions = STANDARD) -> DataFrame:
@@ -118,6 +122,16 @@ def flight_features_no_registry(
     return write_features(read_reports(spark, data_dir), None, output_path or new_folder(spark, "features"), options)
 
 
+def ordered_feature_export(
+    spark: SparkSession, data_dir: str, output_path: str | None = None, single_file: bool = False
+) -> DataFrame:
+    """Store the feature table, export it as CSV with each track's blocks in order, and read that back, numbered."""
+    folder = new_folder(spark, "features")
+    stored = store(extract_features(read_reports(spark, data_dir), read_registry(spark, data_dir)), f"{folder}/table")
+    path = output_path or f"{folder}/export"
+    return read_export(spark, path if export_features(stored, path, single_file) else f"{folder}/none", stored.schema)
+
+
 def block_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every block's time, speed, turning and path length, before labelling and filtering."""
     return extract_blocks(read_reports(spark, data_dir))
