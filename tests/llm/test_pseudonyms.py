@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+import random
 import re
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +37,20 @@ VALUES = {
     "last_date": "2099-12-31",
     "access_key": "AKIA" + "MADEUP2FOR3TESTS",
     "password": 'password = "0123456789abcdef',
+    "marked_password": "password=hunter2!Xyz9",
+    "long_token": "token: " + "made7up" * 400,
+    "long_key": "ghp_" + "Made8Up" * 30,
+    "web_token": "eyJtYWRl.dXA3-Zm9y.dGVzdHM_",
+    "long_email": "jo" * 40 + "@" + "a." * 12 + "example",
+    "card_after_year": "2024 4111 1111 1111 1111",
+    "two_cards": "4111-1111-1111-1111 5500 0000 0000 0004 1234",
+    "iban_before_year": "BE68 5390 0754 7034 2024",
+    "spaced_phone": "415 555 0134",
+    "ipv6": "2001:db8::8a2e:370:7334",
+    "day_first_date": "25/12/1980",
+    "slashed_date": "2020/03/04",
+    "unpadded_date": "3/4/2020",
+    "short_month_date": "Mar 4, 2020",
 }
 HARMLESS = (
     "4111111111111112, 2023-02-29, 1899-12-31, 666-12-3456, 300.1.2.3, v1.2.3.4.5, 3.14159, GB00WEST12345698765432"
@@ -61,7 +77,7 @@ def has_check_digit(number: str) -> bool:
 
 def test_values_change_and_keep_their_format(hidden):
     assert all(hidden[name] != value for name, value in VALUES.items())
-    for name in VALUES.keys() - {"long_date", "first_date"}:
+    for name in VALUES.keys() - {"long_date", "first_date", "unpadded_date", "short_month_date"}:
         assert shape(hidden[name]) == shape(VALUES[name])
     assert re.fullmatch('password = "[0-9a-f]+', hidden["password"])
 
@@ -75,7 +91,9 @@ def test_pseudonyms_are_valid(hidden):
 
 
 def test_a_value_stays_linked_however_it_is_written(hidden):
-    assert hidden["spaced_card"].replace(" ", "") == hidden["card"]
+    assert hidden["spaced_card"].replace(" ", "") == hidden["card"] == hidden["two_cards"][:19].replace("-", "")
+    assert hidden["card_after_year"] == "2024 " + hidden["spaced_card"] and hidden["iban_before_year"].endswith(" 2024")
+    assert "0000" not in hidden["two_cards"] and "Zm9y" not in hidden["web_token"]
     assert re.sub(r"\D", "", hidden["phone"]) == "1" + hidden["plain_phone"].replace("-", "")
     assert hidden["email"].lower() == hidden["lower_email"]
     assert hidden["email"].split("@")[1] == hidden["other_email"].split("@")[1]
@@ -96,8 +114,64 @@ def test_the_cipher_is_a_permutation(spark):
     assert sum(old == new for old, new in enumerate(numbers)) < 10
 
 
+def feistel(kind: str, digits: list[int], radices: list[int]) -> list[int]:
+    def sha256(*parts: object) -> str:
+        return hashlib.sha256(":".join(map(str, parts)).encode()).hexdigest()
+
+    digits = list(digits)
+    for turn in range(10):
+        seed = sha256(KEY, kind, turn, *radices, *digits[1 - turn % 2 :: 2])
+        for place in range(turn % 2, len(digits), 2):
+            digits[place] = (digits[place] + int(sha256(seed, place)[:15], 16)) % radices[place]
+    return digits
+
+
+def replaced_cards(groups: list[str]) -> str:
+    at, groups = 0, list(groups)
+    while at + 4 <= len(groups):
+        number = "".join(groups[at : at + 4])
+        if number[0] in "23456" and (len(groups) == 4 or number[:2] != "20") and has_check_digit(number):
+            kept = number[: 1 + (number[0] == "2")]
+            hidden = [int(digit) for digit in number[len(kept) : -1]]
+            body = kept + "".join(map(str, feistel("card", hidden, [10] * len(hidden))))
+            card = next(body + digit for digit in "0123456789" if has_check_digit(body + digit))
+            groups[at : at + 4] = re.findall("....", card)
+            at += 3
+        at += 1
+    return " ".join(groups)
+
+
+def replaced_date(text: str) -> str:
+    def reading(spelled: str) -> tuple[str | None, datetime | None]:
+        for layout in ("%m/%d/%Y", "%d/%m/%Y"):
+            try:
+                return layout, datetime.strptime(spelled, layout)
+            except ValueError:
+                continue
+        return None, None
+
+    layout, day = reading(text)
+    while layout and 1900 <= day.year < 2100:
+        high, low = feistel("date", divmod((day - datetime(1900, 1, 1)).days, 17), [4297, 17])
+        day = datetime(1900, 1, 1) + timedelta(17 * high + low)
+        if reading(day.strftime(layout))[0] == layout:
+            return day.strftime(layout)
+    return text
+
+
+def test_random_numbers_and_dates_equal_a_plain_detector_and_cipher(spark):
+    dice, rows, expected = random.Random(6), [], []
+    for number in range(400):
+        groups = [f"{dice.randrange(1500, 7500)}" for _ in range(dice.randrange(3, 12))]
+        day = f"{dice.randrange(32):02}/{dice.randrange(15):02}/{dice.randrange(1880, 2120)}"
+        rows.append((number, f"paid {' '.join(groups)} on {day}."))
+        expected.append((number, f"paid {replaced_cards(groups)} on {replaced_date(day)}."))
+    assert 50 < len(set(rows) & set(expected)) < 200
+    assert sorted(pseudonymise_documents(documents(spark, rows), KEY).collect()) == expected
+
+
 def test_odd_rows_and_invalid_values_stay(spark, hidden):
-    huge = prose(1, 100_000)
+    huge = " ".join([prose(1, 100_000), "a." * 200_000, "token=" * 100_000, "4000 " * 20_000, "end"])
     rows = [(1, None), (2, ""), (3, HARMLESS), (3, HARMLESS), (None, f"{huge} {VALUES['ip']}")]
     result = pseudonymise_documents(documents(spark, rows, ["kinds"]), KEY)
     assert tuples(result) == [(*row, "kinds") for row in (*rows[:-1], (None, f"{huge} {hidden['ip']}"))]

@@ -23,6 +23,47 @@ _ACCENTED_LETTERS = "àáâãäåæçèéêëìíîïñòóôõöøùúûüý"
 _FIRST_DATE = date(1900, 1, 1)
 # The 73,049 days of the years 1900 to 2099, as a number of two digits with these radices.
 _DAY_RADICES = (4297, 17)
+# Each step of a cycle walk ends it with a chance of over 0.4, so none of the days needs nearly so many.
+_WALK_STEPS = 100
+
+_MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+_SHORT_MONTH = "(?:Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
+# The ways to write a date: a pattern, a layout, and the dates which in that layout fit none that is listed before it.
+DATE_LAYOUTS = (
+    (r"\d{4}-\d\d-\d\d", "yyyy-MM-dd", None),
+    (r"\d{4}/\d\d/\d\d", "yyyy/MM/dd", None),
+    (r"\d\d\.\d\d\.\d{4}", "dd.MM.yyyy", None),
+    (r"\d\d/\d\d/\d{4}", "MM/dd/yyyy", None),
+    (r"\d\d/\d\d/\d{4}", "dd/MM/yyyy", lambda month, day: day > 12),
+    (r"[1-9]\d?/[1-9]\d?/\d{4}", "M/d/yyyy", lambda month, day: (month < 10) | (day < 10)),
+    (r"[1-9]\d?/[1-9]\d?/\d{4}", "d/M/yyyy", lambda month, day: (month < 10) & (day > 12)),
+    (rf"{_MONTH} [1-9]\d?, \d{{4}}", "MMMM d, yyyy", None),
+    (rf"[1-9]\d? {_MONTH} \d{{4}}", "d MMMM yyyy", None),
+    (rf"{_SHORT_MONTH} [1-9]\d?, \d{{4}}", "MMM d, yyyy", lambda month, day: month != 5),
+    (rf"[1-9]\d? {_SHORT_MONTH} \d{{4}}", "d MMM yyyy", lambda month, day: month != 5),
+)
+
+# The number of characters in an IBAN, with the countries that use it.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 
 
 def _email(value: Column, cipher: Cipher) -> Column:
@@ -34,7 +75,7 @@ def _email(value: Column, cipher: Cipher) -> Column:
 
 
 def _card(value: Column, cipher: Cipher) -> Column:
-    """The first digit, which names the network, stays."""
+    """The digits that name the network stay: the first, and after a 2 the second."""
 
     def with_check_digit(body: Column) -> Column:
         from_right = F.reverse(F.split(body, "")).cast("array<int>")
@@ -43,13 +84,41 @@ def _card(value: Column, cipher: Cipher) -> Column:
         return F.concat(body, F.pmod(-total, F.lit(10)).cast("string"))
 
     def replaced(number: Column) -> Column:
-        body = F.left(number, F.length(number) - 1)
-        new_body = F.concat(F.left(body, F.lit(1)), cipher.permute_characters(F.substr(body, F.lit(2)), [digits]))
+        body, n_kept = F.left(number, F.length(number) - 1), 1 + number.startswith("2").cast("int")
+        new_body = F.concat(F.left(body, n_kept), cipher.permute_characters(F.substr(body, n_kept + 1), [digits]))
         return F.when(with_check_digit(body) == number, _refill(value, r"\d", let(new_body, with_check_digit)))
 
     return let(_digits_of(value), replaced)
 
 
+def _cards_among_groups(run: Column, cipher: Cipher) -> Column:
+    """In a run of four-digit groups, any four in a row may be a card. Valid ones are taken from the left.
+
+    A year is no start of a card, unless the run has just four groups.
+    """
+
+    def card_at(groups: Column, group: Column, at: Column) -> Column:
+        may_start = group.rlike("^[2-6]") & (~group.startswith("20") | (F.size(groups) == 4))
+        number = F.concat_ws("", *(groups[at + place] for place in range(4)))
+        return F.when(may_start & (at + 4 <= F.size(groups)), _card(number, cipher))
+
+    def rewritten(groups: Column, cards: Column) -> Column:
+        # One mark for each group: "x" outside the chosen cards, and within one the group's place in it.
+        marks = F.concat_ws("", F.transform(cards, lambda card: F.nvl2(card, F.lit("v"), F.lit("x"))))
+        places = F.split(F.regexp_replace(marks, "v...", "0123"), "").try_cast("array<int>")
+
+        def new_group(place: Column, at: Column) -> Column:
+            return F.coalesce(F.substr(cards[at - place], 4 * place + 1, F.lit(4)), groups[at])
+
+        return F.when(marks.contains("v"), _substitute(run, r"\d{4}", F.transform(places, new_group)))
+
+    def searched(groups: Column) -> Column:
+        cards = F.transform(groups, lambda group, at: card_at(groups, group, at))
+        return let(cards, partial(rewritten, groups))
+
+    return let(F.split(run, "[ -]"), searched)
+
+
 def _iban(value: Column, cipher: Cipher) -> Column:
     """The country stays."""
     country, compact = F.left(value, F.lit(2)), F.replace(value, F.lit(" "))
@@ -88,11 +157,37 @@ def _ip_address(value: Column, cipher: Cipher) -> Column:
     return F.array_join(numbers.cast("array<string>"), ".")
 
 
-def _date(layout: str, value: Column, cipher: Cipher) -> Column:
-    day, low_radix = F.datediff(F.try_to_date(value, layout), F.lit(_FIRST_DATE)), _DAY_RADICES[1]
-    numbers = cipher.permute_numbers(F.array(F.floor(day / low_radix), day % low_radix), [(0, n) for n in _DAY_RADICES])
-    new_day = let(numbers, lambda new: (new[0] * low_radix + new[1]).cast("int"))
-    return F.date_format(F.date_add(F.lit(_FIRST_DATE), new_day), layout)
+def _date(value: Column, cipher: Cipher) -> Column:
+    """A date is read by the first layout that fits it.
+
+    Its pseudonym must be read by the same one, so where it would fit an earlier layout it is permuted again.
+    """
+    low_radix = _DAY_RADICES[1]
+
+    def reading(number: int, pattern: str, layout: str) -> Column:
+        day = F.try_to_date(value, layout)
+        fits = value.rlike(f"^{pattern}$") & day.isNotNull()
+        return F.when(fits, F.struct(F.lit(number).alias("layout"), day.alias("day"), F.lit(False).alias("is_done")))
+
+    def permuted(old: Column) -> Column:
+        count = F.datediff(old, F.lit(_FIRST_DATE))
+        places = F.array(F.floor(count / low_radix), count % low_radix)
+        numbers = cipher.permute_numbers(places, [(0, radix) for radix in _DAY_RADICES])
+        return F.date_add(F.lit(_FIRST_DATE), let(numbers, lambda new: (new[0] * low_radix + new[1]).cast("int")))
+
+    def moved(walk: Column, day: Column) -> Column:
+        is_own = (keeps(F.month(day), F.day(day)) if keeps else F.lit(True) for *_, keeps in DATE_LAYOUTS)
+        return walk.withField("day", day).withField("is_done", day.isNull() | F.array(*is_own)[walk["layout"]])
+
+    def step(walk: Column, _: Column) -> Column:
+        return F.when(~walk["is_done"], let(permuted(walk["day"]), partial(moved, walk))).otherwise(walk)
+
+    def spelled(walk: Column) -> Column:
+        layouts = F.lit([layout for _, layout, _ in DATE_LAYOUTS])
+        return F.call_function("date_format", walk["day"], layouts[walk["layout"]])
+
+    start = F.coalesce(*(reading(number, pattern, layout) for number, (pattern, layout, _) in enumerate(DATE_LAYOUTS)))
+    return F.aggregate(F.array_repeat(F.lit(0), _WALK_STEPS), start, step, spelled)
 
 
 def _secret(label: str, value: Column, cipher: Cipher) -> Column:
@@ -129,46 +224,59 @@ class Format:
     pseudonym: Callable[[Column, Cipher], Column]
 
 
-_OCTET = r"(?:0|[1-9]\d{0,2})"
-_MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
-_KEY_PREFIX = "(?:AKIA|ASIA|gh[pousr]_)"
-_ASSIGNMENT = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? {0,3}[=:] {0,3}["']?"""
+def _spaced_iban(length: int, countries: str) -> str:
+    """A country's IBANs have one length, so a word or number that follows is never taken for a further group."""
+    n_groups, n_left = divmod(length - 4, 4)
+    last_group = rf" [A-Z\d]{{{n_left}}}" if n_left else ""
+    return rf"(?:{countries.replace(' ', '|')})\d\d(?: [A-Z\d]{{4}}){{{n_groups}}}{last_group}"
+
+
+# No value has a greatest length. Repeats are possessive or over single characters, so matching takes linear time.
+_SPACED_IBAN = "|".join(_spaced_iban(*entry) for entry in IBAN_COUNTRIES.items())
+_FURTHER_GROUP = r"[ -]\d{4}(?![\p{L}\d]|\.\d|[-/]\d\d[-/]\d)"
+_OCTET, _HEXTET = r"(?:0|[1-9]\d{0,2})", r"\p{XDigit}{1,4}"
+_IPV6 = rf"{_HEXTET}(?::{_HEXTET}){{7}}|\p{{XDigit}}{{4}}(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}}"
+_KEY_PREFIX, _WEB_TOKEN_PREFIX = "(?:AKIA|ASIA|gh[pousr]_)", "eyJ"
+_ASSIGNMENT = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? *+[=:] *+["']?"""
+# An assigned secret has a digit and eight characters or more, and marks anywhere but at its end.
+_MARKS = r"!#$%*+./?@^_~&-"
+_ASSIGNED = rf"(?=[\p{{L}}{_MARKS}]*+\d)(?=[\p{{L}}\d{_MARKS}]{{8}})(?:[{_MARKS}]*+[\p{{L}}\d]++)++"
 
 # Where two formats match at the same place, the earlier one counts.
 FORMATS = (
-    Format("email", r"[\p{L}\d._%+-]{1,64}+@(?:[\p{L}\d-]{1,63}+\.){1,8}[A-Za-z]{2,24}", _email),
-    Format("card", r"[2-6]\d{12,18}|[2-6]\d{3}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{5}", _card),
-    Format("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){3,7}(?: \d{1,3})?)", _iban),
+    Format("email", r"(?<![._%+-])[\p{L}\d._%+-]++@[\p{L}\d-][\p{L}\d.-]*\.[A-Za-z]{2,}+", _email),
+    Format("card", r"[2-6]\d{12,18}|3\d{3}[ -]\d{6}[ -]\d{5}", _card),
+    Format("card", rf"[2-6]\d{{3}}(?:[ -]\d{{4}}){{3}}(?:{_FURTHER_GROUP})*+", _cards_among_groups),
+    Format("iban", rf"(?=[A-Z]{{2}}\d\d)(?:[A-Z\d]{{15,34}}|{_SPACED_IBAN})", _iban),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
     Format(
         "phone",
-        r"(?:\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?|\(\d{3}\) ?\d{3}[ .-]|[2-9]\d\d[.-][2-9]\d\d[.-])\d{4}",
+        r"(?:\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?|\(\d{3}\) ?\d{3}[ .-]|[2-9]\d\d[ .-][2-9]\d\d[ .-])\d{4}",
         _north_american_phone,
     ),
     Format("phone", r"\+[2-9](?:[ ()-]{0,2}\d){7,14}", _international_phone),
     Format("ip", rf"{_OCTET}(?:\.{_OCTET}){{3}}", _ip_address),
-    Format("date", r"\d{4}-\d\d-\d\d", partial(_date, "yyyy-MM-dd")),
-    Format("date", r"\d\d\.\d\d\.\d{4}", partial(_date, "dd.MM.yyyy")),
-    Format("date", r"\d\d/\d\d/\d{4}", partial(_date, "MM/dd/yyyy")),
-    Format("date", rf"{_MONTH} [1-9]\d?, \d{{4}}", partial(_date, "MMMM d, yyyy")),
-    Format("date", rf"[1-9]\d? {_MONTH} \d{{4}}", partial(_date, "d MMMM yyyy")),
-    Format("secret", rf"{_KEY_PREFIX}[A-Za-z\d]{{16,80}}", partial(_secret, _KEY_PREFIX)),
-    Format("secret", rf"{_ASSIGNMENT}(?=[\w+/-]{{0,512}}\d)[\w+/-]{{8,512}}", partial(_secret, _ASSIGNMENT)),
+    Format("ip", rf"(?=[A-Fa-f:]{{0,39}}\d)(?:{_IPV6})", partial(_secret, "")),
+    Format("date", "|".join(dict.fromkeys(pattern for pattern, *_ in DATE_LAYOUTS)), _date),
+    Format("secret", rf"{_KEY_PREFIX}[A-Za-z\d]{{16,}}+", partial(_secret, _KEY_PREFIX)),
+    Format("secret", rf"(?<![_-]){_WEB_TOKEN_PREFIX}[\w-]++\.[\w-]++\.[\w-]++", partial(_secret, _WEB_TOKEN_PREFIX)),
+    Format("secret", _ASSIGNMENT + _ASSIGNED, partial(_secret, _ASSIGNMENT)),
 )
 KINDS = tuple(dict.fromkeys(form.kind for form in FORMATS))
 
 # A value is not part of a longer word or number; a "T" may follow, as it does in a timestamp.
 _BEFORE, _AFTER = r"(?<![\p{L}\d])(?<!\d\.)", r"(?![\p{L}\d&&[^T]]|\.\d)"
 # A text without any of these holds no value, and is spared the search.
-_CUE = rf"[\d@]|{_KEY_PREFIX}"
+_CUE = rf"[\d@]|{_KEY_PREFIX}|{_WEB_TOKEN_PREFIX}"
 
 
 def pseudonymise(text: Column, key: str, kinds: Collection[str] = KINDS, restore: bool = False) -> Column:
     """A struct of the ``text`` with pseudonyms, and the ``kinds`` of the values replaced, in their order.
 
     Matches that fail validation (a wrong check digit, 30 February, a year outside 1900 to 2099) are left alone. With
-    ``restore`` and the same key, pseudonyms turn back into the values. The key is a constant of the query plan, so
-    name it in ``spark.sql.redaction.string.regex`` where plans are logged.
+    ``restore`` and the same key, pseudonyms turn back into the values. The one exception is a card that follows another
+    group of four digits, if by chance its pseudonym makes a valid card with that group. The key is a constant of the
+    query plan, so name it in ``spark.sql.redaction.string.regex`` where plans are logged.
     """
     if not key or not kinds or not set(kinds) <= set(KINDS):
         raise ValueError(f"a key and some of the kinds {KINDS} are needed")
