@@ -1,12 +1,15 @@
-"""Plain statements of what the deduplicating operators compute."""
+"""Plain statements of what the text operators compute."""
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Sequence
 from fractions import Fraction
 from itertools import combinations
 
+from trackspark.llm.licenses import EQUIVALENT_SPELLINGS
+
 
 def repeated_spans(texts: Sequence[str | None], length: int) -> list[list[tuple[int, int]]]:
     """For each text in turn, the byte ranges covered by a string of that length that has been seen before."""
@@ -44,3 +47,20 @@ def components(sets: dict[int, frozenset], threshold: str) -> dict[int, int]:
         if low != high:
             labels = {key: low if label == high else label for key, label in labels.items()}
     return labels
+
+
+def license_digest(text: str) -> str:
+    """The digest of a licence text's canonical form."""
+    letters = ""
+    for line in text.lower().split("\n"):
+        while line and not line[0].isalnum() and line[0] not in "©(&":
+            line = line[1:]
+        if re.match(r"copyright:? *(\(c\)|[©\d\[<{])|©|\(c\) *\d{4}", line):
+            line = "".join(line.partition("all rights reserved")[1:])
+        else:
+            line = re.sub(r"^\(?(\d\d?|[a-z]|[ivx]{2,4})[.)] ", "", line)
+        own = "".join(EQUIVALENT_SPELLINGS.get(word, word) for word in re.findall(r"[^\W_]+|&", line))
+        letters += "" if own == "allrightsreserved" else own
+    for first, last in (("neitherthenameof", "northenames"), ("isprovidedby", "asis"), ("innoeventshall", "beliable")):
+        letters = re.sub(f"{first}.*?{last}", first + last, letters)
+    return hashlib.sha256(re.sub("(51franklin|59temple|675mass).*?usa", "", letters).encode()).hexdigest()

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import re
 import textwrap
+from pathlib import Path
 
+import pytest
+
+from tests.llm.brute_force import license_digest
 from tests.llm.made_up import documents, prose, tuples
 from trackspark.llm.license_texts import LICENSES, RESERVED
 from trackspark.llm.licenses import scan_licenses
@@ -12,6 +16,7 @@ from trackspark.llm.queries import document_licenses
 from trackspark.sources.tables import small_table
 
 MIT, BSD, APACHE = (LICENSES[name][2][0] for name in ("MIT", "BSD-3-Clause", "Apache-2.0"))
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 
 
 def test_licences_are_known_in_any_dress(spark):
@@ -29,6 +34,10 @@ def test_licences_are_known_in_any_dress(spark):
         APACHE.replace("http:", "https:").replace(" and ", " & "): ("Apache-2.0", ["Apache-2.0"], "permissive"),
         f"{APACHE}\n\nPictures:\nLicensed under CC BY-NC 4.0.": (None, ["Apache-2.0", "CC-BY-NC-4.0"], "restricted"),
         f"{prose(2, 50)}\n© 2021 Acme. All Rights Reserved": (None, [RESERVED[0]], "proprietary"),
+        f"{'#' * 90} Copyright 2020 {'Jo Doe, ' * 500}\n{MIT}": ("MIT", ["MIT"], "permissive"),
+        BSD.replace("the copyright holder nor", "Acme\nLtd. nor"): ("BSD-3-Clause", ["BSD-3-Clause"], "permissive"),
+        f"{prose(3, 20)}\n{BSD}\n{prose(4, 20)}": (None, ["BSD-3-Clause"], "permissive"),
+        f"All rights reserved.\n{BSD.replace('must retain', 'may omit')}": (None, [RESERVED[0]], None),
         MIT.replace("free of charge", "for a fee"): (None, [], None),
         "This is not licensed under the MIT License.": (None, [], None),
     }
@@ -36,6 +45,18 @@ def test_licences_are_known_in_any_dress(spark):
     assert [(row.license, row.licenses, row.category) for row in rows] == list(expected.values())
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="the system has no folder of licence texts")
+def test_the_entire_licences_of_the_system_are_known_and_a_plain_normaliser_agrees(spark):
+    names = {"Apache-2.0": "Apache-2.0", "BSD": "BSD-3-Clause", "CC0-1.0": "CC0-1.0", "GPL-2": "GPL-2.0"}
+    names |= {"GPL-3": "GPL-3.0", "LGPL-3": "LGPL-3.0"} | {name: name for name in ("LGPL-2.1", "MPL-1.1", "MPL-2.0")}
+    texts = {name: (SYSTEM_LICENSES / file).read_text(encoding="utf-8") for file, name in names.items()}
+    moved = re.sub("51 Franklin St(reet)?, Fifth Floor", "59 Temple Place, Suite 330", texts["GPL-2.0"])
+    cases = [*texts.items(), ("GPL-2.0", moved), ("Apache-2.0", texts["Apache-2.0"].partition("APPENDIX")[0])]
+    rows = scan_licenses(documents(spark, enumerate(text for _, text in cases))).orderBy("doc_id").collect()
+    assert [(row.license, row.text_digest) for row in rows] == [(name, license_digest(text)) for name, text in cases]
+    assert not {None, "proprietary"} & {row.category for row in rows}
+
+
 def test_odd_rows_and_an_own_catalogue(spark):
     entries = [("B", "restricted", "Ask first."), ("A", "house", "ASK, first"), ("Blank", None, None)]
     catalogue = small_table(spark, entries, "license string, category string, text string")

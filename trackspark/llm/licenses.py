@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackspark.llm.expressions import let, text_or_empty
-from trackspark.llm.license_texts import known_wordings
+from trackspark.llm.license_texts import FULL_TEXT_DIGESTS, LICENSES, RESERVED, known_wordings
 from trackspark.llm.staging import stage
 from trackspark.sources.tables import small_table
 
@@ -45,18 +45,33 @@ EQUIVALENT_SPELLINGS = {
 }
 
 # Copyright statements and list numbers, at the start of a lower-case line, after any comment marks.
-_LINE_START = r"(?md)^[^\p{L}\p{N}\n©(]{0,40}+"
-_COPYRIGHT = r"(?:copyright:? *(?:\(c\)|[©\d\[<{])|©|\(c\) *\d{4}).{0,200}?(?=all rights reserved|$)"
+_LINE_START = r"(?md)^[^\p{L}\p{N}\n©(]*+"
+_COPYRIGHT = r"(?:copyright:? *(?:\(c\)|[©\d\[<{])|©|\(c\) *\d{4}).*?(?=all rights reserved|$)"
 _LIST_NUMBER = r"\(?(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)] "
 _WORD_OR_LINE_END = r"[\p{L}\p{N}]+|[&\n]"
 _RESERVATION_LINE = "(?m)^allrightsreserved$"
 
+# The rest are in canonical letters. A licence stays the same whoever is named between the words of such a pair,
+_AROUND_HOLDER = (
+    ("neitherthenameof", "northenamesof"),
+    ("softwareisprovidedby", "asisandanyexpress"),
+    ("innoeventshall", "beliablefor"),
+)
+# and whichever of its postal addresses the Free Software Foundation has in it.
+_ADDRESS = r"(?:51franklinst(?:reet)?fifthfloor|59templeplacesuite330|675massave)(?:boston|cambridge)ma\d++usa"
+# The first and last words of licences that span several paragraphs and often stand inside a longer text.
+_EMBEDDED = (("redistributionanduse", "ofsuchdamage"), ("permissionisherebygranted", "dealingsinthesoftware"))
+# A text with one of these grants something, even if its licence is unknown.
+_GRANTS = ("redistributionanduse", "herebygrant", "permissionisgranted", "permissiontouse")
+
 MAX_BROADCAST_DIGESTS = 500_000
 
 
 def builtin_catalogue(spark: SparkSession) -> DataFrame:
-    """Common licences and notices as rows of ``license``, ``category`` and ``text``."""
-    return small_table(spark, list(known_wordings()), "license string, category string, text string")
+    """Common licences and notices as rows of ``license``, ``category``, and either a ``text`` or its ``digest``."""
+    rows = [(*wording, None) for wording in known_wordings()]
+    rows += [(name, LICENSES[name][0], None, digest) for digest, name in FULL_TEXT_DIGESTS.items()]
+    return small_table(spark, rows, "license string, category string, text string, digest string")
 
 
 def canonical_lines(text: Column) -> Column:
@@ -68,9 +83,22 @@ def canonical_lines(text: Column) -> Column:
     return F.concat_ws("", usual)
 
 
+def _between(first: str, last: str) -> str:
+    """A pattern for whatever follows the ``first`` words, up to the next ``last`` ones. It takes linear time."""
+    return f"(?:(?!{first}|{last}).)*+"
+
+
 def _digest(lines: Column) -> Column:
-    """The SHA-256 of canonical lines, however they are wrapped; null if they are empty."""
-    return let(F.replace(lines, F.lit("\n")), lambda letters: F.when(letters != "", F.sha2(letters, 256)))
+    """The SHA-256 of canonical lines, however they are wrapped and whoever they name; null if they are empty."""
+    holders = (f"(?<={first}){_between(first, last)}(?={last})" for first, last in _AROUND_HOLDER)
+    replaceable = "|".join([*holders, _ADDRESS])
+
+    def hashed(letters: Column) -> Column:
+        may_name = letters.contains("beliable") | letters.contains("freesoftwarefoundation")
+        anonymous = F.when(may_name, F.regexp_replace(letters, replaceable, "")).otherwise(letters)
+        return F.when(letters != "", F.sha2(anonymous, 256))
+
+    return let(F.replace(lines, F.lit("\n")), hashed)
 
 
 def _whole_digest(lines: Column) -> Column:
@@ -79,21 +107,28 @@ def _whole_digest(lines: Column) -> Column:
 
 
 def _candidates(lines: Column) -> Column:
-    """The digests of a whole text and of each of its paragraphs and lines, each beside that of the whole."""
-    parts = F.transform(F.array_union(F.split(lines, "\n\n"), F.split(lines, "\n")), _digest)
+    """The digests of a text and of its paragraphs, lines and embedded licences, each beside facts of the whole."""
+    embedded = F.lit("|".join(first + _between(first, last) + last for first, last in _EMBEDDED))
+
+    def described(letters: Column) -> Column:
+        grants = F.exists(F.lit(list(_GRANTS)), lambda words: letters.contains(words))
+        spans = F.when(grants, F.regexp_extract_all(letters, embedded, 0)).otherwise(F.array())
+        return F.struct(_whole_digest(lines).alias("text_digest"), grants.alias("grants"), spans.alias("spans"))
 
     def beside(whole: Column) -> Column:
-        digests = F.array_union(F.array(whole), parts)
-        return F.transform(digests, lambda digest: F.struct(whole.alias("text_digest"), digest.alias("digest")))
+        parts = F.array_distinct(F.concat(F.split(lines, "\n\n"), F.split(lines, "\n"), whole["spans"]))
+        digests = F.array_union(F.array(whole["text_digest"]), F.transform(parts, _digest))
+        facts = [whole[name].alias(name) for name in ("text_digest", "grants")]
+        return F.transform(digests, lambda digest: F.struct(*facts, digest.alias("digest")))
 
-    return let(_whole_digest(lines), beside)
+    return let(let(F.replace(lines, F.lit("\n")), described), beside)
 
 
 def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """Look up each entire text, and each entire paragraph and line of it, in a catalogue of licence texts.
 
-    ``catalogue`` has the columns of :func:`builtin_catalogue`, the default. It is broadcast if it has at most
-    ``MAX_BROADCAST_DIGESTS`` wordings. The result has one row per document:
+    ``catalogue`` has the columns of :func:`builtin_catalogue`, the default, or lacks ``digest``. It is broadcast if it
+    has at most ``MAX_BROADCAST_DIGESTS`` wordings. The result has one row per document:
 
     ===============  ==================================================================================
     ``doc_id``
@@ -103,17 +138,21 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     ``category``     the first of ``CATEGORIES`` among them
     ===============  ==================================================================================
 
+    "All rights reserved" gives no category to a text that grants something under an unknown licence.
+
     A text that is null or has no words has no digest and no licences. Rows with the same id, null included, and the
     same canonical text are one document. Other columns are ignored, and an empty table gives no rows.
     """
     catalogue = builtin_catalogue(docs.sparkSession) if catalogue is None else catalogue
     lines = canonical_lines(text_or_empty())
-    known = stage(catalogue.select(let(lines, _whole_digest).alias("digest"), "license", "category").distinct())
+    digest = F.coalesce(let(lines, _whole_digest), *{"digest"} & set(catalogue.columns)).alias("digest")
+    known = stage(catalogue.select(digest, "license", "category").distinct())
     if known.count() <= MAX_BROADCAST_DIGESTS:
         known = F.broadcast(known)
 
     categories = F.lit(list(CATEGORIES))
-    precedence = F.nullifzero(F.array_position(categories, F.col("category"))).cast("int")
+    counts = ~F.col("grants") | (F.col("license") != RESERVED[0])
+    precedence = F.when(counts, F.nullifzero(F.array_position(categories, F.col("category")))).cast("int")
     return (
         docs.select("doc_id", F.inline_outer(let(lines, _candidates)))
         .join(known, "digest", "left")
