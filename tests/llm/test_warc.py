@@ -114,6 +114,33 @@ def test_parsing_ignores_how_a_file_is_cut_and_checks_digests():
     assert (forged["fields"], forged["payload"], forged["is_intact"]) == ([("a", "b c")], b"body", False)
 
 
+def test_a_cut_or_corrupt_member_costs_only_its_own_record(spark, tmp_path):
+    sound = [record("response", str(number), block=prose(number, 9000).encode()) for number in range(6)]
+    first, second, third, fourth = (gzip.compress(own, mtime=0) for own in sound[:4])
+    corrupt = second[:10] + b"\xff" * 50 + second[60:]
+    (tmp_path / "damaged.warc.gz").write_bytes(first + corrupt + third + fourth[: len(fourth) // 2])
+    (tmp_path / "one member.warc.gz").write_bytes(gzip.compress(b"".join(sound[4:])))
+    (tmp_path / "empty.warc.gz").write_bytes(b"")
+    records = read_records(spark, str(tmp_path))
+    found = tuples(records.where("record_type = 'response'").select("record_id", "is_intact"))
+    assert found == [("<0>", True), ("<2>", True), ("<3>", False), ("<4>", True), ("<5>", True)]
+    damage = [dict(row.fields) for row in records.where("record_type = 'damage' AND NOT is_intact").collect()]
+    assert sorted(int(place["start"]) for place in damage) == [len(first), len(first + corrupt + third)]
+
+
+def test_the_sample_pages_with_copies_equal_brute_force(spark, sample_dir, tmp_path):
+    pages = spark.read.parquet(f"{sample_dir}/pages.parquet")
+    pages = pages.union(pages.where("page_id % 3 = 0").withColumn("page_id", F.expr("1000000 - page_id")))
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    payloads = {row.page_id: (row.html or "").encode() for row in pages.collect()}
+    keepers = {payloads[page_id]: page_id for page_id in sorted(payloads)}
+    assert tuples(archived_pages(spark, str(tmp_path)).drop("target_uri", "n_requests")) == in_order(
+        (page_id, len(payload), b32encode(hashlib.sha1(payload).digest()).decode())
+        + (("response", None) if keepers[payload] == page_id else ("revisit", keepers[payload]))
+        for page_id, payload in payloads.items()
+    )
+
+
 def test_no_pages(spark, tmp_path):
     small_table(spark, [], PAGES).write.parquet(str(tmp_path / "pages.parquet"))
     assert archived_pages(spark, str(tmp_path)).isEmpty()

@@ -1,32 +1,33 @@
 """Web archives: writing pages as WARC files, reading records, and assembling the records of each capture.
 
-All bytes pass through Spark's own file sources, so its storage settings apply and a retried task leaves no stray file.
+Tasks write and read whole files as streams, through PyArrow and with the session's storage settings.
 """
 
 from __future__ import annotations
 
 import uuid
-import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
+from itertools import chain
 from string import punctuation
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trackspark import filesystem
-from trackspark.llm.batches import SLICE_SIZE, bounded_slices, map_batches, map_slices
+from trackspark.llm.batches import SLICE_SIZE, bounded_slices, map_batches
 from trackspark.llm.expressions import text_or_empty
 from trackspark.llm.staging import stage
-from trackspark.llm.warc_records import RECORD_SCHEMA, RECORD_START, build_record, parse_records, payload_digest
+from trackspark.llm.warc_files import read_file, write_file
+from trackspark.llm.warc_records import RECORD_SCHEMA, build_record, payload_digest
 from trackspark.operators.joins import join_skewed
 from trackspark.operators.rows import keep_first
+from trackspark.sources.file_tree import Storage, list_files, open_storage, reading_tasks
 
 PAGE_ID_FIELD = "page-id"
 PAYLOAD_MEASURES = ("payload_bytes", "payload_digest")
@@ -47,7 +48,11 @@ def write_archives(
 
     Null html is empty, a null url is ``about:blank``, and a null id counts as the smallest and isn't recorded. A
     repeated row repeats its records, ids included. Other columns are ignored, and an empty table gives no records.
+    The folder is complete once it has a file ``_SUCCESS``.
     """
+    spark = pages.sparkSession
+    if filesystem.exists(spark, folder):
+        raise FileExistsError(f"archives go into a new folder, but {folder} exists")
     page = F.struct(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"))
     rows = pages.select(page.alias("page"), text_or_empty("html").cast("binary").alias("payload"))
     rows = rows.withColumn("sha256", F.sha2("payload", 256))
@@ -58,29 +63,20 @@ def write_archives(
     )
     planned = rows.join(stage(originals.where("n_pages > 1").drop("n_pages")), "sha256", "left")
     date = captured_at.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    members = map_slices(planned, partial(_compress_captures, date, compression_level), "value binary", "payload")
-    members.select(F.col("value").cast("string")).write.text(folder, compression="none", lineSep="\0")
+    filesystem.make_folder(spark, folder)
+    write = partial(_write_captures, open_storage(spark, folder), date, compression_level)
+    map_batches(planned, write, "name string").write.format("noop").mode("append").save()
+    filesystem.touch(spark, f"{folder}/_SUCCESS")
 
-    file_system, _ = filesystem.resolve(pages.sparkSession, folder)
-    for name in filesystem.child_names(pages.sparkSession, folder):
-        if name.startswith("part-"):
-            names = (name, name.removesuffix(".txt") + ".warc.gz")
-            if not file_system.rename(*(filesystem.resolve(pages.sparkSession, f"{folder}/{own}")[1] for own in names)):
-                raise OSError(f"could not rename {name} in {folder}")
 
-
-def _compress_captures(date: str, level: int, batch: pa.RecordBatch) -> dict:
-    """Each page's gzip members, short of their last byte.
-
-    Spark's text writer ends every value with a separator. A member ends with the high byte of its length, which is 0
-    for the small metadata record, so a separator of 0 completes the file exactly.
-    """
-
-    def compressed(record: bytes) -> bytes:
-        compressor = zlib.compressobj(level, wbits=31)
-        return compressor.compress(record) + compressor.flush()
-
-    return {"value": [b"".join(map(compressed, _capture_records(date, **row)))[:-1] for row in batch.to_pylist()]}
+def _write_captures(storage: Storage, date: str, level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """One file for a task's pages, if it has any. It is named after the partition, so a retry doubles nothing."""
+    pages = (page for batch in bounded_slices(batches, "payload") for page in batch.to_pylist())
+    if first := next(pages, None):
+        name = f"part-{TaskContext.get().partitionId():05d}.warc.gz"
+        records = (record for page in chain([first], pages) for record in _capture_records(date, **page))
+        write_file(storage, name, records, level)
+        yield {"name": [name]}
 
 
 def _capture_records(date: str, sha256: str, page: dict, payload: bytes, original: dict | None) -> list[bytes]:
@@ -124,28 +120,22 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
     body as stored, or null without ``payloads``; its size and digest are measured in either case. ``is_intact`` is
     false for a record that is cut short or contradicts its own digest. A record without an id is named by its hash.
 
-    A file is one task. Compressed files are streamed, whatever their size; others are read in one piece.
+    A file is streamed by one task, whatever its size. A cut or corrupt gzip member costs only its own record: it is
+    reported as a row of the type ``damage``, whose ``fields`` name the file and the bytes. No files give no rows.
     """
+    files = list_files(spark, folder).where(F.col("file_path").rlike(r"(?s)\A(?![._])(?!.*/[._]).*\.warc(\.gz)?\z"))
+    n_tasks = reading_tasks(spark, *files.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first())
+    parse = partial(_parse_files, open_storage(spark, folder), payloads)
+    return map_batches(files.repartition(n_tasks), parse, RECORD_SCHEMA)
 
-    def files(pattern: str, source: str, **options: str) -> DataFrame:
-        return spark.read.load(folder, source, pathGlobFilter=pattern, recursiveFileLookup=True, **options)
 
-    # The text source decompresses, and yields the stretches between possible record starts in their order.
-    stretches = files("*.warc.gz", "text", lineSep=RECORD_START.decode())
-    chunks = stretches.select("_metadata.file_path", F.col("value").cast("binary").alias("chunk"))
-    chunks = chunks.union(files("*.warc", "binaryFile").select("path", "content"))
-    return map_batches(chunks, partial(_parse_files, payloads), RECORD_SCHEMA)
-
-
-def _parse_files(payloads: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def _parse_files(storage: Storage, payloads: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     def as_columns(records: list[dict]) -> dict:
         return {name: [record[name] for record in records] for name in records[0]}
 
-    rows = (row for batch in bounded_slices(batches, "chunk") for row in zip(*batch.to_pydict().values()))
     held, held_bytes = [], 0
-    for _, file_rows in groupby(rows, key=itemgetter(0)):
-        chunks = (RECORD_START + chunk if number else chunk for number, (_, chunk) in enumerate(file_rows))
-        for record in parse_records(chunks):
+    for name in (name for batch in batches for name in batch["file_path"].to_pylist()):
+        for record in read_file(storage, name):
             held.append(record if payloads else record | {"payload": None})
             held_bytes += record["payload_bytes"] + _RECORD_OVERHEAD_BYTES
             if held_bytes >= SLICE_SIZE:
@@ -197,9 +187,15 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
 
 def resolve_revisits(captures: DataFrame) -> DataFrame:
-    """Add ``original``: for a revisit, the ``response`` and ``metadata`` of the capture that holds its payload."""
+    """Add ``original``: for a revisit, the ``response`` and ``metadata`` of the capture that holds its payload.
+
+    It is null for other captures, for those without a response, and for a revisit whose original is absent. Every row
+    stays, an earlier column of that name is replaced, and an empty table gives no rows.
+    """
     stored = stage(captures.drop("original"))
     originals = stored.where("response.record_type != 'revisit'").select(
-        F.struct("capture_id", "response", "metadata").alias("original")
+        F.col("capture_id").alias("_referred"), F.struct("capture_id", "response", "metadata").alias("original")
     )
-    return stored.join(originals, F.col("response.refers_to") == F.col("original.capture_id"), "left")
+    revisits = stored.withColumn("_referred", F.col("response.refers_to")).where("_referred IS NOT NULL")
+    resolved = join_skewed(revisits, originals, ["_referred"]).drop("_referred")
+    return resolved.unionByName(stored.where("response.refers_to IS NULL"), allowMissingColumns=True)

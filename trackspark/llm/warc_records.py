@@ -47,6 +47,13 @@ def parse_records(chunks: Iterable[bytes]) -> Iterator[dict]:
         yield _parse(bytes(pending[: block.start]), bytes(pending[block]), is_complete=False)
 
 
+def damage_record(file_name: str, start: int, end: int) -> dict:
+    """A record that stands for the bytes of a file that could not be read."""
+    place = [("file", file_name), ("start", str(start)), ("end", str(end))]
+    record = _parse(repr(place).encode(), b"", is_complete=False)
+    return record | {"record_type": "damage", "fields": place}
+
+
 def _first_block(pending: bytearray) -> slice | None:
     """Drop what precedes the first usable header, and tell where its block lies."""
     while (start := pending.find(RECORD_START)) >= 0:
