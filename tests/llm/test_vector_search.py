@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.llm.made_up import tuples
 from trackspark.llm.centroids import CentroidGraph, unit
 from trackspark.llm.queries import nearest_embeddings
-from trackspark.llm.vector_search import IndexOptions, build_index, search, tune_ratio, usable_vectors
+from trackspark.llm.vector_search import IndexOptions, build_index, search, select_lists, tune_ratio, usable_vectors
 from trackspark.sources.tables import small_table
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -50,6 +50,20 @@ def test_clustered_vectors_need_few_lists(spark):
     assert 4000 < index.list_sizes.sum() and index.list_sizes.max() < 6 * index.list_sizes.mean()
 
 
+def test_uniform_vectors_cost_less_than_a_full_scan_and_the_exact_mode_misses_nothing(spark):
+    vectors = unit(np.random.default_rng(2).normal(size=(8000, 64))).astype(np.float64)
+    table = usable_vectors(small_table(spark, list(enumerate(vectors.tolist())), SCHEMA))
+    index, queries = build_index(table, IndexOptions(shard_rows=2000)), table.where("vec_id % 40 = 0")
+    selected = select_lists(index.router, index.list_sizes, vectors[::40], tune_ratio(index, queries, 20, 0.97), 20)
+    assert (selected @ index.list_sizes).mean() < len(vectors)
+    assert recall(search(index, queries, 20).collect(), vectors, range(0, 8000, 40), 20) >= 0.9
+    assert recall(search(index, queries, 20, target_recall=1).collect(), vectors, range(0, 8000, 40), 20) == 1
+
+    # At the least ratio a query has one list, which is too short for so many neighbours.
+    n_entries = select_lists(index.router, index.list_sizes, vectors[::40], 1.0, 300) @ index.list_sizes
+    assert (1200 < n_entries).all() and (n_entries < 1600).all()
+
+
 def test_the_graph_walk_finds_what_a_scan_of_the_centroids_finds():
     points = unit(np.random.default_rng(0).normal(size=(8000, 12)))
     graph = CentroidGraph.fit(points, 2000)

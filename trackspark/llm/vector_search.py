@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -39,6 +39,7 @@ from trackspark.operators.rows import keep_first
 log = logging.getLogger(__name__)
 
 _SLICE_VALUES = 1 << 20
+_CLOSURE_ROWS, _CLOSURE_STEPS = 1024, 12
 _SHORTLISTS = "query_id long, ids array<long>, scores array<double>"
 
 
@@ -52,6 +53,8 @@ class IndexOptions:
         sample_rows: The centroids are fitted on a sample of at most so many vectors. Every vector is indexed.
         replicas: The most lists that hold one vector.
         closure: How much farther than its nearest centroid, in squared distance, a vector's other ones may be.
+        spare_copies: The closure is narrowed until there are at most about so many further copies for each vector.
+            Without clusters nearly every vector is on a boundary, and its copies would cost more than they find.
         shard_rows: About how many list entries, and at most about how many queries, one task compares. A longer list
             is dealt over several shards, and all of them are scanned.
         tuning_queries: So many queries at most are answered by brute force to set the distance ratio.
@@ -62,6 +65,7 @@ class IndexOptions:
     sample_rows: int = 131_072
     replicas: int = 4
     closure: float = 1.2
+    spare_copies: float = 0.1
     shard_rows: int = 16_384
     tuning_queries: int = 256
 
@@ -120,7 +124,8 @@ def build_index(vectors: DataFrame, options: IndexOptions = IndexOptions()) -> V
     sample = _matrix(drawn, dimension, np.float32) if n_rows else np.ones((1, 1))
     graph = CentroidGraph.fit(_lift(sample), min(n_rows // options.list_size + 1, options.max_lists))
     shared_graph = vectors.sparkSession.sparkContext.broadcast((graph.centroids, graph.links))
-    router = Router(shared_graph, dimension, longest, options)
+    closure = _affordable_closure(graph, _lift(sample[:: len(sample) // _CLOSURE_ROWS + 1]), options)
+    router = Router(shared_graph, dimension, longest, replace(options, closure=closure))
 
     postings = stage(map_batches(vectors, partial(_post, router), _with_lists(vectors)))
     counted = postings.select(F.explode("lists").alias("list")).groupBy("list").count().toArrow()
@@ -134,8 +139,14 @@ def search(index: VectorIndex, queries: DataFrame, k: int, target_recall: float
 
     A query's own id is no candidate, and with fewer than ``k`` candidates it gets them all. Scores are exact, ranks
     count from 1, and ties go to the smaller id. No queries or an empty index give no rows.
+
+    With a ``target_recall`` of 1 the search is exact, for any number of queries: they visit every shard in blocks, and
+    meet each vector once, in its nearest list.
     """
-    ratio = tune_ratio(index, queries, k, target_recall)
+    if target_recall >= 1:
+        ratio, index = np.inf, replace(index, postings=index.postings.withColumn("lists", F.slice("lists", 1, 1)))
+    else:
+        ratio = tune_ratio(index, queries, k, target_recall)
     shard_rows = index.router.options.shard_rows
     layout = _Layout(index.list_sizes, offsets_of(index.list_sizes)[:-1] // shard_rows, shard_rows)
     probe = partial(_probe, index.router, layout, ratio, k)
@@ -182,6 +193,32 @@ def tune_ratio(index: VectorIndex, queries: DataFrame, k: int, target_recall: fl
     return ratio
 
 
+def select_lists(router: Router, list_sizes: np.ndarray, queries: np.ndarray, ratio: float, k: int) -> np.ndarray:
+    """For each query and list, whether the query scans it.
+
+    A query whose lists within the ratio may hold no ``k`` vectors besides itself takes the nearest lists until they do.
+    """
+    graph, points, replicas = CentroidGraph(*router.graph.value), _lift_queries(queries), router.options.replicas
+    selected = graph.select(points, ratio)
+    sizes = selected * list_sizes
+    short = np.flatnonzero(np.maximum(sizes.max(axis=1), sizes.sum(axis=1) // replicas) <= k)
+    nearest_first = np.argsort(graph.distances(points[short]), axis=1)
+    sizes = list_sizes[nearest_first]
+    still_short = np.maximum(np.maximum.accumulate(sizes, axis=1), sizes.cumsum(axis=1) // replicas) <= k
+    selected[short[:, None], nearest_first] |= np.pad(still_short[:, :-1], ((0, 0), (1, 0)), constant_values=True)
+    return selected & (list_sizes > 0)
+
+
+def _affordable_closure(graph: CentroidGraph, points: np.ndarray, options: IndexOptions) -> float:
+    """The widest closure, up to that of the options, at which some sample points get no more than the spare copies."""
+    low, high = 1.0, options.closure
+    for _ in range(_CLOSURE_STEPS):
+        middle = (low + high) / 2
+        n_entries = np.count_nonzero(graph.assign(points, options.replicas, middle) >= 0)
+        low, high = (middle, high) if n_entries <= (1 + options.spare_copies) * len(points) else (low, middle)
+    return low
+
+
 def _with_lists(vectors: DataFrame) -> str:
     """The schema of these vectors, in their own precision, with the numbers of their lists."""
     return f"vec_id long, vector {dict(vectors.dtypes)['vector']}, lists array<int>"
@@ -253,14 +290,10 @@ def _deal_entries(layout: _Layout, batches: Iterator[pa.RecordBatch]) -> Iterato
 
 
 def _probe(router: Router, layout: _Layout, ratio: float, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    graph = CentroidGraph(*router.graph.value)
-    most_values = len(graph.centroids) + (layout.list_sizes.sum() // layout.shard_rows + 1) * router.dimension
+    most_values = len(layout.list_sizes) + (layout.list_sizes.sum() // layout.shard_rows + 1) * router.dimension
     for batch in (whole[rows] for whole in batches for rows in blocks(len(whole), int(most_values))):
-        selected = graph.select(_lift_queries(_matrix(batch["vector"], router.dimension)), ratio)
-        # A query must not come back short: if its lists may hold no k vectors besides itself, it scans them all.
-        sizes = selected * layout.list_sizes
-        selected[np.maximum(sizes.max(axis=1), sizes.sum(axis=1) // router.options.replicas) <= k] = True
-        rows, lists = np.nonzero(selected & (layout.list_sizes > 0))
+        queries = _matrix(batch["vector"], router.dimension)
+        rows, lists = np.nonzero(select_lists(router, layout.list_sizes, queries, ratio, k))
         n_shards = layout.n_shards(lists)
         shards = ranges(layout.first_shard[lists], n_shards)
         yield _by_shard(batch, np.repeat(rows, n_shards), shards, np.repeat(lists, n_shards))
