@@ -16,7 +16,9 @@ from tests.comparison import assert_same_rows, run_sql
 from tests.made_up import METRES_PER_DEGREE, NOON, fly, report, report_rows
 from trackspark.functions.geo import ecef
 from trackspark.operators import simplify
+from trackspark.operators.chains import heaviest_chain, off_path_segments
 from trackspark.operators.components import connected_components
+from trackspark.operators.fixes import MAX_PLAUSIBLE_SPEED_M_S
 from trackspark.operators.groups import HOT_ROWS_SETTING
 from trackspark.operators.legs import leg_fixes
 from trackspark.operators.neighbours import nearest_blocks
@@ -156,6 +158,45 @@ def test_a_stuck_receiver_adds_nothing_to_the_path(spark):
         assert sum(fix.step_m for fix in path) == pytest.approx(99 * 120 * 1852 / 3600, rel=0.02)
 
 
+def test_long_runs_of_jittering_or_scattered_strays_add_nothing_to_the_path(spark):
+    rng, spreads = random.Random(4), {"jittering": 0.012, "scattered": 40}
+    runs = {(kind, start, n): range(start, start + n) for kind in spreads for n in (30, 300) for start in (0, 200)}
+    rows = [
+        fix | {name: rng.uniform(-1, 1) * spreads[key[0]] for name in ("lat", "lon") if n in run}
+        for key, run in runs.items()
+        for n, fix in enumerate(fly(str(key), range(700), turn_rate=0.2))
+    ]
+    smoothed = smooth_legs(report_rows(spark, rows)).orderBy("ts").collect()
+    for key, run in runs.items():
+        path = [fix for fix in smoothed if fix.aircraft_id == str(key)]
+        assert [n for n, fix in enumerate(path) if fix.is_stray] == list(run)
+        assert sum(fix.step_m for fix in path) == pytest.approx(699 * 120 * 1852 / 3600, rel=0.02)
+
+
+def test_the_heaviest_chain_is_the_best_of_all_subsets():
+    rng = np.random.default_rng(2)
+    for _ in range(50):
+        points = np.column_stack([np.arange(8) * 10, rng.uniform(0, 20_000, (8, 3))])
+        weights = rng.integers(1, 9, 8)
+
+        def weight_of(chosen) -> int:
+            steps = np.diff(points[chosen], axis=0)
+            is_possible = np.linalg.norm(steps[:, 1:], axis=1) <= MAX_PLAUSIBLE_SPEED_M_S * steps[:, 0]
+            return weights[chosen].sum() * is_possible.all()
+
+        subsets = (number >> np.arange(8) & 1 == 1 for number in range(256))
+        assert weight_of(heaviest_chain(weights, points, points, 0)) == max(map(weight_of, subsets))
+
+
+def test_a_stray_run_that_fills_whole_tiles_is_found(spark):
+    strays = [1, *range(8, 16), *range(32, 48), 70]
+    points = [[float(n), 1e6 * (n in strays), 0.0, 0.0] for n in range(100)]
+    rows = [("a", 0, n, 1, point, point) for n, point in enumerate(points)]
+    schema = "aircraft_id string, leg_index long, segment long, weight long, start array<double>, end array<double>"
+    found = off_path_segments(small_table(spark, rows, schema), 0, tile_segments=4)
+    assert sorted(row.segment for row in found.collect()) == strays
+
+
 def test_smoothing_does_not_depend_on_how_a_leg_is_divided(spark, noisy_flights, configure):
     reports = report_rows(spark, [*noisy_flights[1], report("single", 0, lat=1, lon=2)])
     centimetres = {name: F.round(name, 2) for name in ("correction_m", "step_m")}

@@ -103,6 +103,11 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18, 6)").cast("double")
 
 
+def epoch_seconds(ts: Column) -> Column:
+    """The seconds since 1970 began, with fraction."""
+    return seconds_between(F.expr(_EPOCH), ts)
+
+
 def microseconds_between(start: Column, end: Column) -> Column:
     """Elapsed microseconds, as an exact whole number."""
     return ((end - start).cast("decimal(18, 6)") * 1_000_000).cast("long")

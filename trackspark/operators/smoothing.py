@@ -6,7 +6,7 @@ are the fixes whose offset disagrees with their neighbours'. A straight line fit
 the noise without cutting corners, and adding the dead-reckoned path back gives the estimate.
 
 The fixes of a stuck receiver agree with each other, so such runs are found first: a leg is cut at every long step, and
-the segments that most of their surroundings contradict are bridged by dead reckoning.
+the segments outside its heaviest possible chain are bridged by dead reckoning.
 """
 
 from __future__ import annotations
@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackspark.functions.geo import AXES, ecef, ground_velocity, norm, surface_position
-from trackspark.functions.times import seconds_between
+from trackspark.functions.times import epoch_seconds, seconds_between
 from trackspark.operators.blocks import block_number, step_since_known
-from trackspark.operators.fixes import MAX_PLAUSIBLE_SPEED_M_S
+from trackspark.operators.chains import off_path_segments
 from trackspark.operators.groups import Groups
 from trackspark.operators.legs import leg_fixes
 from trackspark.operators.scans import following, position, previous, running_sum
@@ -31,9 +31,8 @@ _VOTERS = 3
 _FIT_NEIGHBOURS = 3
 _LEAST_RELATIVE_SUPPORT = 0.25
 
-# The step that begins a new segment, and the segments on each side that one is held against.
+# The step that begins a new segment.
 _CUT_STEP_M = 800.0
-_NEARBY_SEGMENTS = 8
 _SEGMENT_KEY = [*LEG_KEY, "segment"]
 
 _MAX_STEP_S = 30
@@ -86,29 +85,11 @@ def _distance(start: str, end: str) -> Column:
     return norm(F.col(f"{end}.{axis}") - F.col(f"{start}.{axis}") for axis in AXES)
 
 
-def _is_impossible(start: str, end: str) -> Column:
-    """Whether no aircraft could get from one point to a later one, by so much that the way back is a cut too."""
-    elapsed = seconds_between(F.col(f"{start}.ts"), F.col(f"{end}.ts"))
-    return _distance(start, end) > MAX_PLAUSIBLE_SPEED_M_S * elapsed + 2 * _CUT_STEP_M
-
-
 def _misplaced_segments(fixes: DataFrame) -> DataFrame:
-    """Of two segments that cannot both be true, that one is misplaced which more positions contradict.
-
-    A position that a stuck receiver repeats counts once.
-    """
-    point, n_positions = F.struct("ts", *AXES), F.expr("count_if(NOT moved_m <=> 0) AS n_positions")
-    ends = F.min(point).alias("start"), F.max(point).alias("end")
-    segments = stage_table(fixes.groupBy(*_SEGMENT_KEY).agg(n_positions, *ends))
-    earlier = F.explode(F.sequence(F.col("segment") - _NEARBY_SEGMENTS, F.col("segment") - 1)).alias("segment")
-    later = segments.where("segment > 0").select(*LEG_KEY, earlier, F.struct("*").alias("later"))
-    sides = "stack(2, segment, later.segment, later.n_positions, later.segment, segment, n_positions)"
-    pairs = segments.join(later, _SEGMENT_KEY).where(_is_impossible("end", "later.start"))
-    conflicts = pairs.selectExpr(*LEG_KEY, f"{sides} AS (segment, rival, weight)")
-    opposed = conflicts.withColumn("opposition", F.sum("weight").over(Window.partitionBy(*_SEGMENT_KEY)))
-    both_sides = Window.partitionBy(*LEG_KEY, F.least("segment", "rival"), F.greatest("segment", "rival"))
-    judged = opposed.withColumn("is_misplaced", F.col("opposition") > F.min("opposition").over(both_sides))
-    return stage_table(judged.where("is_misplaced").select(*_SEGMENT_KEY, "is_misplaced").distinct())
+    """A position that a stuck receiver repeats counts once. A jump must be so long that the way back is a cut too."""
+    point, weight = F.array(epoch_seconds(F.col("ts")), *AXES), F.expr("count_if(NOT moved_m <=> 0) AS weight")
+    segments = fixes.groupBy(*_SEGMENT_KEY).agg(weight, F.min(point).alias("start"), F.max(point).alias("end"))
+    return off_path_segments(stage_table(segments), 2 * _CUT_STEP_M).withColumn("is_misplaced", F.lit(True))
 
 
 def _dead_reckon(fixes: Groups) -> Groups:
