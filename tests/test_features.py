@@ -10,10 +10,12 @@ import pytest
 
 from tests.made_up import NOON, report, report_rows
 from trackspark import CARRY_FILL, FeatureOptions, extract_features, write_features
+from trackspark.operators import groups
 from trackspark.operators.blocks import extract_blocks
 from trackspark.operators.cleaning import clean_points
 from trackspark.operators.groups import HOT_ROWS_SETTING
 from trackspark.operators.labels import number_types
+from trackspark.scratch import stage_table
 from trackspark.sources.tables import read_reports, small_table
 
 SMALL = FeatureOptions(min_rows=2, sample_size=3)
@@ -119,6 +121,23 @@ def test_a_hot_track_is_staged_and_filtered_out_at_the_scan(spark, sample_dir, c
     assert f"Not(EqualTo(aircraft_id,{busiest.aircraft_id}))" in source_filters
 
 
+def test_the_generated_code_is_short_enough_for_the_jvm_to_compile(spark, either_layout, monkeypatch, capsys):
+    def staged(rows):
+        rows.explain("codegen")
+        return stage_table(rows)
+
+    monkeypatch.setattr(groups, "stage_table", staged)
+    reports = report_rows(spark, [report("a", second, lat=second) for second in range(2000)])
+    # An adaptive plan shows no code before it runs.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for rows in (extract_blocks(reports), clean_points(reports).rows()):
+            rows.explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
 def test_a_registry_needs_no_row_order(spark):
     reports = report_rows(spark, [report("a", second, tail="N1") for second in range(3)])
     registry = small_table(spark, [(1, "N1", "a", "L2J", "x"), (2, "N1", "b", "H1T", "y")], REGISTRY_SCHEMA)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from trackspark.functions.geo import wrap_angle
 from trackspark.functions.times import seconds_between
 from trackspark.operators.groups import Groups
-from trackspark.operators.scans import Scan, first_known, following, gap_ends, position, previous
+from trackspark.operators.scans import Scan, first_known, following, gap_ends, local_position, previous
 
 
 class Fill(NamedTuple):
@@ -36,15 +36,13 @@ def fill_gaps(tracks: Groups, fills: Iterable[Fill], **more_scans: Scan) -> Grou
 def linear(column: str) -> Fill:
     """Interpolate by row position. Nulls at either end of a track take the nearest known value."""
     before, after = f"{column}_before", f"{column}_after"
-    slope = f"({after}.value - {before}.value) / ({after}.at - {before}.at)"
-    steps = f"(row_index - {before}.at)"
-    share = f"({steps} / ({after}.at - {before}.at))"
-    # The slope keeps a constant value exact. The weighted mean is for ends so far apart that the slope overflows.
-    weighted = f"{before}.value * (1 - {share}) + {after}.value * {share}"
-    inner = f"if(abs({slope}) = double('inf'), {weighted}, {slope} * {steps} + {before}.value)"
+    # Halves cannot overflow when subtracted, and round as the values do. The formula must also stay this short: all
+    # fields are filled in one generated method, which the JVM compiles only if it has at most 8,000 bytes.
+    half_slope = f"(0.5D * {after}.value - 0.5D * {before}.value) / ({after}.at - {before}.at)"
+    inner = f"2D * ({half_slope} * (row_index - {before}.at) + 0.5D * {before}.value)"
     estimate = f"coalesce({inner}, {before}.value, {after}.value)"
     gap_start, gap_end = gap_ends(column)
-    return Fill(column, {"row_index": position(), before: gap_start, after: gap_end}, F.expr(estimate))
+    return Fill(column, {"row_index": local_position(), before: gap_start, after: gap_end}, F.expr(estimate))
 
 
 def carry(column: str) -> Fill:

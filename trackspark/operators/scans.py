@@ -91,19 +91,24 @@ def following(column: str) -> Scan:
     return Scan(_known_after(column), summary, _known_after("{summary}"), "coalesce({own}, {received})")
 
 
+def local_position() -> Scan:
+    """A row's place for comparison with those of its :func:`gap_ends`. In a slice, it counts from its start."""
+    return Scan(ROW, merge=ROW)
+
+
 def gap_ends(column: str) -> tuple[Scan, Scan]:
-    """Where the column is null: the ``value`` and the position ``at`` of the nearest known rows before and after."""
+    """For a row whose column is null: the ``value`` and the place ``at`` of the nearest known rows before and after."""
     here = _placed(column, ROW)
 
-    def in_group(end: str) -> str:
-        return _placed(f"{end}.value", f"{end}.at + {ROWS_BEFORE}")
+    def shifted(end: str, by: str) -> str:
+        return _placed(f"({end}).value", f"({end}).at {by} {ROWS_BEFORE}")
 
     return tuple(
         Scan(
             within=f"if({column} IS NULL, {nearest(here)}, NULL)",
             summary=on_edge(f"coalesce({here}, {{own}})"),
-            across=nearest(in_group("{summary}")),
-            merge=f"if({column} IS NULL, coalesce({in_group('{own}')}, {{received}}), NULL)",
+            across=shifted(nearest(shifted("{summary}", "+")), "-"),
+            merge="coalesce({own}, {received})",
         )
         for nearest, on_edge in ((_known_before, _on_last_row), (_known_after, _on_first_row))
     )
