@@ -4,7 +4,8 @@ import os
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.made_up import write_odd_tables
 from trackspark.operators.groups import HOT_ROWS_SETTING
@@ -23,7 +24,8 @@ def spark() -> SparkSession:
         # Many short queries finish sooner without the JVM's optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a task that fails gets another attempt.
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -66,3 +68,21 @@ def either_layout(request: pytest.FixtureRequest, configure) -> None:
     """Run a test as it is, and again with every group of more than three rows treated as hot."""
     if request.param == "sliced":
         configure(HOT_ROWS_SETTING, 3)
+
+
+@pytest.fixture
+def unreliable(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Callable[[DataFrame], DataFrame]:
+    """Make every task that maps Arrow batches fail at the end of its first attempt, and tables whose readers do so."""
+    table_class = type(spark.range(0))
+    map_in_arrow = table_class.mapInArrow
+
+    def failing_once(rows: DataFrame, step: Callable, schema: object) -> DataFrame:
+        def attempt(batches: Iterator) -> Iterator:
+            yield from step(batches)
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("made-up loss of a task")
+
+        return map_in_arrow(rows, attempt, schema)
+
+    monkeypatch.setattr(table_class, "mapInArrow", failing_once)
+    return lambda rows: rows.mapInArrow(iter, rows.schema)
