@@ -101,7 +101,9 @@ def test_no_words_give_no_rows(spark, rows):
 def test_a_long_ranking_is_cut_down_in_parts_first(spark):
     ranked = first_of_each(spark.range(20_000).selectExpr("id % 2 AS side", "id"), "side", [F.desc("id")], 1200)
     assert tuples(ranked) == in_order((n % 2, n, (19_999 - n) // 2 + 1) for n in range(17_600, 20_000))
-    assert ranked._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 2
+    plan = ranked._jdf.queryExecution().optimizedPlan().toString()
+    n_parts = [int(number) for number in re.findall(r"pmod\(xxhash64\(.*?\), (\d+)\)", plan)]
+    assert n_parts == [4**level for level in range(1, len(n_parts) + 1)] and n_parts[-1] >= 8
 
 
 def test_sample_table_equals_the_sql(spark, sample_dir):

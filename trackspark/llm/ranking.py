@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,18 +11,22 @@ from pyspark.sql import functions as F
 from trackspark.session import task_count
 
 _EARLY_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+_FAN_IN = 4
 
 
 def first_of_each(rows: DataFrame, group: str, order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, with their ``rank`` from 1.
 
-    Spark applies a small limit before the shuffle. For a larger one, each group is first cut down in salted parts.
+    Spark applies a small limit before the shuffle. For a larger one, each group is cut down in salted parts, and
+    then in ever fewer, so that no task after the first step ranks more than a few times ``k`` rows of it.
     """
 
     def first(candidates: DataFrame, *keys: Column | str) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         return candidates.withColumn("rank", rank).where(F.col("rank") <= k)
 
-    if k >= int(rows.sparkSession.conf.get(_EARLY_LIMIT_SETTING)):
-        rows = first(rows, group, F.pmod(F.xxhash64(*rows.columns), F.lit(task_count(rows.sparkSession))))
+    spark, salt = rows.sparkSession, F.xxhash64(*rows.columns)
+    if k >= int(spark.conf.get(_EARLY_LIMIT_SETTING)):
+        for level in range(math.ceil(math.log(task_count(spark), _FAN_IN)), 0, -1):
+            rows = first(rows, group, F.pmod(salt, F.lit(_FAN_IN**level)))
     return first(rows, group)
