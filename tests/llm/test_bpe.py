@@ -5,7 +5,7 @@ import os
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tests.llm.made_up import documents, in_order, prose, tuples
@@ -23,6 +23,7 @@ awkward_texts = st.lists(st.tuples(st.sampled_from(PARTS), st.sampled_from([1, 1
 
 @settings(deadline=None, max_examples=150, database=None)
 @given(texts=st.lists(awkward_texts | st.text(), min_size=1, max_size=4))
+@example(texts=["", "a\n\n", "b", "\n\n<|endoftext|>"])
 def test_the_codec_equals_the_library(vocabulary, tokenizer, texts):
     ids = list_array(*vocabulary.codec().encode(pa.array(texts)))
     assert ids.to_pylist() == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]

@@ -85,6 +85,9 @@ class Codec:
         self.token_lengths = pc.binary_length(self._spellings).to_numpy()
         # How many bytes to either side can decide whether the splitter cuts at a place.
         self.context_bytes = 4 * (max(map(len, special.values()), default=0) + 4)
+        # The splitter sees a special token as the end of a text, so what may be one is not taken for a word.
+        self._starts_word = _STARTS_WORD.copy()
+        self._starts_word[[token.encode()[0] for token in special.values()]] = False
         self._forget()
 
     def _forget(self) -> None:
@@ -93,7 +96,9 @@ class Codec:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets of each text's ids."""
         data, offsets = flat_bytes(valid_text(texts))
-        is_cut = _word_starts(data)
+        is_cut = _word_starts(data, self._starts_word)
+        # White space at the end of a text stands before no word, whatever the next text begins with.
+        is_cut[offsets - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
@@ -117,7 +122,7 @@ class Codec:
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Words that begin with their own cut are encoded many to a call, and told apart again by their lengths."""
         data, offsets = flat_bytes(words)
-        may_follow = _word_starts(data)[offsets[:-1]] & (np.diff(offsets) > 1)
+        may_follow = _word_starts(data, self._starts_word)[offsets[:-1]] & (np.diff(offsets) > 1)
         may_follow[::_WORDS_PER_CALL] = False
         calls = binary_array(data, offsets[np.append(~may_follow, True)]).to_pylist()
         ids = np.concatenate([self.encode_one(call.decode()) for call in calls])
@@ -146,11 +151,11 @@ def valid_text(values: pa.Array) -> pa.Array:
         return pa.array([value.decode(errors="replace") for value in raw.to_pylist()], pa.string())
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
+def _word_starts(data: np.ndarray, starts_word: np.ndarray) -> np.ndarray:
     """For each place up to the end: whether it holds the last white space character before a word."""
     starts = np.zeros(len(data) + 1, bool)
     gaps = np.flatnonzero(data[:-1] <= 0x20)
-    starts[gaps[_IS_GAP[data[gaps]] & _STARTS_WORD[data[gaps + 1]]]] = True
+    starts[gaps[_IS_GAP[data[gaps]] & starts_word[data[gaps + 1]]]] = True
     return starts
 
 
