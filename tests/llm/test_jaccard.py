@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
@@ -60,14 +61,39 @@ def test_tables_without_shingles(spark, texts):
     assert tuples(result) == [(n, 0, n) for n in range(len(texts))]
 
 
-def test_a_crowd_of_near_copies_takes_linear_work(spark, monkeypatch):
-    original, verify, n_verified = prose(1, 200), jaccard._verify, []
+def test_an_empty_table_has_no_pairs(spark):
+    assert similar_pairs(documents(spark, [])).isEmpty()
+
+
+@pytest.fixture
+def n_verified(monkeypatch) -> list[int]:
+    """How many pairs each verification was given."""
+    verify, counts = jaccard._verify, []
 
     def counting(pairs, *rest):
-        n_verified.append(pairs.count())
+        counts.append(pairs.count())
         return verify(pairs, *rest)
 
     monkeypatch.setattr(jaccard, "_verify", counting)
+    return counts
+
+
+def test_few_pairs_of_templated_texts_are_verified_and_no_link_is_lost(spark, n_verified):
+    template, dice = prose(1, 200).split(), random.Random(2)
+    texts = [
+        " ".join(f"slot{at}-{dice.randrange(4)}" if at % 10 == 5 else word for at, word in enumerate(template))
+        for _ in range(700)
+    ]
+    texts += [edited(text, seed, 1 + seed % 6) for seed, text in enumerate(texts[:60])]
+    expected = brute_force.components({key: brute_force.shingle_set(text, 5) for key, text in enumerate(texts)}, "0.8")
+    result = near_duplicate_components(documents(spark, enumerate(texts)))
+    assert tuples(result.drop("n_shingles")) == in_order(expected.items())
+    assert 650 < len(set(expected.values())) < 740
+    assert sum(n_verified) < 0.05 * math.comb(len(texts), 2)
+
+
+def test_a_crowd_of_near_copies_takes_linear_work(spark, n_verified):
+    original = prose(1, 200)
     texts = [*(edited(original, seed, 1 + seed % 3) for seed in range(1500)), *[original] * 500]
     # Many copies lack the same words, so their edits are no longer private.
     dropped = (random.Random(seed).sample(range(200), 1 + seed % 3) for seed in range(6000))

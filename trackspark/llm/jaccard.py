@@ -7,6 +7,10 @@ the length and position filters, and the survivors are expanded into pairs of me
 For connected components, links between sets that are already connected don't matter. Each posting list therefore first
 tries its groups against one pivot, which connects a crowd of near copies in linear work. The join then pairs only what
 is still apart, so no link between components is missed, and no component's own pairs are listed.
+
+Texts filled into one template have no rare shingles, so nearly all their prefixes meet. The bitmap filter of Sandes et
+al., "Bitmap Filter: Speeding up Exact Set Similarity Joins with Bitwise Operations" (2017), rejects such pairs inside
+the join, before they are shuffled or given their shingles.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackspark.llm.expressions import DOCUMENT_KEY, document_key
-from trackspark.llm.shingles import BLOCK_BYTES, ordered_sets, prefix_length
+from trackspark.llm.shingles import BITMAP_WORDS, BLOCK_BYTES, ordered_sets, prefix_length
 from trackspark.llm.staging import stage, stage_alone
 from trackspark.operators.components import connected_components
 from trackspark.operators.joins import join_skewed
@@ -83,11 +87,14 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
 
     A set goes by the least id of the documents that have it. A crowd of near copies has quadratically many links, so
     prefer :func:`near_duplicate_components` where the groups are all that matters.
+
+    Null and blank texts are in no pair, and repeated rows are one set. An id is null if no document of its set has one,
+    and then comes first. Other columns are ignored, and an empty table gives no rows.
     """
     rows = ordered_sets(docs, similarity.n_words, similarity.fraction, similarity.block_bytes)
     sets = _grouped_sets(rows, similarity)
     members = sets.select("set_id", "group_id", F.col("set_id").alias("component"))
-    links = _verify(_open_pairs(members, _postings(sets, similarity), similarity), sets, similarity)
+    links = _verify(_open_pairs(members, sets, _postings(sets, similarity), similarity), sets, similarity)
     ids = F.sort_array(F.array("doc_id_a", "doc_id_b"))
     return links.select(ids[0].alias("left_id"), ids[1].alias("right_id"), "jaccard")
 
@@ -99,11 +106,11 @@ def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     postings = _postings(sets, similarity)
     members = sets.select("set_id", "group_id", "digest", "first_row", F.col("set_id").alias("component"))
     members = _connect(members, _verify(_pivot_pairs(sets, postings), sets, similarity))
-    members = _connect(members, _verify(_open_pairs(members, postings, similarity), sets, similarity))
+    members = _connect(members, _verify(_open_pairs(members, sets, postings, similarity), sets, similarity))
 
     leaders = members.groupBy("component").agg(F.min("first_row").alias("leader"))
     by_set = stage(join_skewed(members, leaders, ["component"]).select("digest", "leader"), spent=[sets, postings])
-    led = rows.drop("shared").join(by_set, "digest", "left")
+    led = rows.drop("shared", "bitmap").join(by_set, "digest", "left")
     return led.withColumn("leader", F.coalesce("leader", F.struct(*DOCUMENT_KEY, "doc_id")))
 
 
@@ -126,6 +133,7 @@ def _grouped_sets(rows: DataFrame, similarity: Similarity) -> DataFrame:
             "size",
             "typicality",
             "shared",
+            "bitmap",
         )
     )
 
@@ -175,12 +183,34 @@ def _pivot_pairs(sets: DataFrame, postings: DataFrame) -> DataFrame:
     return pairs.where("set_id != pivot_id").select(*ends, *ends).toDF(*_PAIR).distinct()
 
 
-def _open_pairs(members: DataFrame, postings: DataFrame, similarity: Similarity) -> DataFrame:
+def _group_bitmaps(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """One ``bitmap`` for the sets that share a group and a component, and their ``leeway``.
+
+    Similar sets differ in at most ``(1 - t) / (1 + t)`` of the sum of their sizes. A side's leeway is its share of that,
+    less its private shingles, plus the bits in which its own sets disagree; it is rounded up, so no link is lost.
+    """
+    numerator, denominator = similarity.fraction.as_integer_ratio()
+    words = [f"bitmap[{index}]" for index in range(BITMAP_WORDS)]
+    unsettled = " + ".join(f"bit_count(bit_or({word}) ^ bit_and({word}))" for word in words)
+    share = f"size - 2 * size * {numerator} div {numerator + denominator}"
+    placed = sets.join(members.select("set_id", "component"), "set_id")
+    bitmaps = placed.groupBy("group_id", "component", "size", "n_private").agg(
+        F.array(*(F.expr(f"bit_or({word})") for word in words)).alias("bitmap"), F.expr(f"{unsettled} AS unsettled")
+    )
+    return bitmaps.selectExpr("group_id", "component", "bitmap", f"{share} - n_private + unsettled AS leeway")
+
+
+def _passes_bitmaps(one: str, other: str) -> Column:
+    differing = " + ".join(f"bit_count({one}.bitmap[{n}] ^ {other}.bitmap[{n}])" for n in range(BITMAP_WORDS))
+    return F.expr(f"{differing} <= {one}.leeway + {other}.leeway")
+
+
+def _open_pairs(members: DataFrame, sets: DataFrame, postings: DataFrame, similarity: Similarity) -> DataFrame:
     """All pairs of sets ``a`` and ``b`` whose groups pass the filters and whose components differ.
 
     Each such pair has a side outside its list's largest component, so only those entries probe the list.
     """
-    entry = F.struct("component", "group_id", "size", "max_partner")
+    entry = F.struct("component", "group_id", "size", "max_partner", "leeway", "bitmap")
     entries = stage(postings.join(members.select("group_id", "component").distinct(), "group_id"))
     lists = (
         entries.groupBy("shingle", "component")
@@ -191,13 +221,16 @@ def _open_pairs(members: DataFrame, postings: DataFrame, similarity: Similarity)
             F.ceil((F.sum("count") - F.max("count")) / similarity.tile_size).alias("n_tiles"),
         )
     )
-    mixed = stage(join_skewed(entries, lists.where("n_tiles > 0"), ["shingle"], "inner"), spent=[entries])
-    own_tile = F.pmod(F.xxhash64(entry), F.col("n_tiles")).alias("tile")
+    in_mixed_lists = join_skewed(entries, lists.where("n_tiles > 0"), ["shingle"], "inner")
+    bitmaps = _group_bitmaps(members, sets, similarity)
+    mixed = stage(in_mixed_lists.join(bitmaps, ["group_id", "component"]), spent=[entries])
+    own_tile = F.pmod(F.xxhash64("group_id", "component"), F.col("n_tiles")).alias("tile")
     all_tiles = F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)).alias("tile")
     probes = mixed.where("component != largest").select("shingle", own_tile, entry.alias("x"))
     group_pairs = (
         probes.join(mixed.select("shingle", all_tiles, "largest", entry.alias("y")), ["shingle", "tile"])
         .where(_passes_filters("x", "y") & F.expr("y.component = largest OR x.component < y.component"))
+        .where(_passes_bitmaps("x", "y"))
         .select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"))
         .select("x.group_id", "x.component", "y.group_id", "y.component")
         .toDF("group_a", "component_a", "group_b", "component_b")

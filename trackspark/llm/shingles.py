@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from trackspark.llm.batches import (
@@ -26,6 +26,7 @@ from trackspark.llm.batches import (
     map_group_pairs,
     map_groups,
     offsets_of,
+    owners,
     run_starts,
 )
 from trackspark.llm.dealing import texts_to_deal
@@ -33,8 +34,12 @@ from trackspark.llm.expressions import document_key
 from trackspark.llm.staging import stage
 
 BLOCK_BYTES = 8 << 20
+BITMAP_WORDS = 8
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_SETS = "doc_id long, doc_order long, doc_hash long, size long, digest binary, typicality double, shared array<long>"
+_SETS = (
+    "doc_id long, doc_order long, doc_hash long, size long, digest binary, typicality double, "
+    "shared array<long>, bitmap array<long>"
+)
 
 
 def prefix_length(size: int | Column, threshold: Fraction) -> float | Column:
@@ -47,17 +52,22 @@ def ordered_sets(docs: DataFrame, n_words: int, threshold: Fraction, block_bytes
     """For each row, its id and key, and the ``size`` and 128-bit ``digest`` of its set of 64-bit shingle hashes.
 
     ``shared`` lists the shingles that some other row has too, rarest first. It is empty if the set's prefix has none,
-    since the row then links with nothing. ``typicality`` is the mean commonness of all its shingles.
+    since the row then links with nothing. ``typicality`` is the mean commonness of all its shingles. Each shared
+    shingle flips one bit of ``bitmap``, so two sets differ in at least as many of them as their bitmaps do in bits.
     """
     texts, n_blocks = texts_to_deal(docs, block_bytes)
     n_blocks = max(n_blocks, docs.sparkSession.sparkContext.defaultParallelism)
     block = F.pmod(F.xxhash64("doc_hash", "copy"), F.lit(n_blocks))
-    blocks = texts.select("*", *document_key()).withColumn("block", block).drop("copy").groupBy("block")
 
+    def grouped(rows: DataFrame, key: str) -> GroupedData:
+        """The number of tasks follows the data, so that what one of them sorts doesn't."""
+        return rows.repartition(n_blocks, key).groupBy(key)
+
+    blocks = grouped(texts.select("*", *document_key()).withColumn("block", block).drop("copy"), "block")
     schema = "bucket long, block long, shingles binary, counts binary"
     questions = map_groups(blocks, partial(_ask, n_words, n_blocks), schema)
-    answers = stage(map_groups(questions.groupBy("bucket"), _answer, "block long, bucket long, commonness binary"))
-    sets = map_group_pairs(blocks, answers.groupBy("block"), partial(_order, n_words, threshold), _SETS)
+    answers = stage(map_groups(grouped(questions, "bucket"), _answer, "block long, bucket long, commonness binary"))
+    sets = map_group_pairs(blocks, grouped(answers, "block"), partial(_order, n_words, threshold), _SETS)
     return stage(sets, spent=[answers])
 
 
@@ -129,10 +139,19 @@ def _order(n_words: int, threshold: Fraction, block: pa.Table, answers: pa.Table
         return shingles[np.argsort(commonness, kind="stable")[n_private:]]
 
     kept = [shared(shingles, start) for shingles, start in zip(sets, offsets_of(sizes).tolist())]
+    all_kept, edges = np.concatenate(kept).view(np.int64), offsets_of([len(shingles) for shingles in kept])
     return {
         **{name: block[name] for name in ("doc_id", "doc_order", "doc_hash")},
         "size": sizes,
         "digest": [xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets],
         "typicality": np.diff(offsets_of(all_commonness)[offsets_of(sizes)]) / np.maximum(sizes, 1),
-        "shared": list_array(np.concatenate(kept).view(np.int64), offsets_of([len(shingles) for shingles in kept])),
+        "shared": list_array(all_kept, edges),
+        "bitmap": _bitmaps(all_kept, edges),
     }
+
+
+def _bitmaps(shingles: np.ndarray, edges: np.ndarray) -> pa.Array:
+    words = np.zeros((len(edges) - 1) * BITMAP_WORDS, np.int64)
+    word, bit = np.divmod(shingles % (64 * BITMAP_WORDS), 64)
+    np.bitwise_xor.at(words, owners(edges) * BITMAP_WORDS + word, np.int64(1) << bit)
+    return list_array(words, np.arange(len(edges)) * BITMAP_WORDS)
