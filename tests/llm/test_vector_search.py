@@ -5,8 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.made_up import tuples
+from trackspark.llm import vector_search
 from trackspark.llm.centroids import CentroidGraph, unit
 from trackspark.llm.queries import nearest_embeddings
+from trackspark.llm.top_scores import TopScores
 from trackspark.llm.vector_search import IndexOptions, build_index, search, select_lists, tune_ratio, usable_vectors
 from trackspark.sources.tables import small_table
 
@@ -64,6 +66,33 @@ def test_uniform_vectors_cost_less_than_a_full_scan_and_the_exact_mode_misses_no
     assert (1200 < n_entries).all() and (n_entries < 1600).all()
 
 
+def test_the_second_level_changes_no_result(spark):
+    vectors = clustered(3000) * np.random.default_rng(1).lognormal(0, 0.3, (3000, 1))
+    vectors[::3] = vectors[0]
+    table = usable_vectors(small_table(spark, list(enumerate(vectors.tolist())), SCHEMA))
+    index = build_index(table, IndexOptions(list_size=16, max_lists=2))
+    found = search(index, table.where("vec_id % 10 = 0"), 10, target_recall=1).collect()
+    assert recall(found, vectors, range(0, 3000, 10), 10) == 1
+
+
+@pytest.mark.parametrize("n_rows", [4000, 32_000])
+def test_a_query_scores_few_vectors_of_a_long_list(monkeypatch, n_rows):
+    vectors = unit(np.random.default_rng(0).normal(size=(n_rows, 3))).astype(np.float64)
+    queries, ids, n_scored = vectors[:200], np.arange(n_rows), []
+    top, scanned = (TopScores(ids[:200], queries, 10) for _ in range(2))
+    scanned.offer(ids[:200], ids, vectors)
+    offer = TopScores.offer
+
+    def counting(self, askers, offered_ids, offered):
+        n_scored.append(len(askers) * len(offered_ids))
+        offer(self, askers, offered_ids, offered)
+
+    monkeypatch.setattr(TopScores, "offer", counting)
+    vector_search._scan_list(top, queries, ids[:200], ids, vectors, list_size=32)
+    assert (np.sort(top.ids) == np.sort(scanned.ids)).all()
+    assert sum(n_scored) / len(queries) < 10 * n_rows**0.5
+
+
 def test_the_graph_walk_finds_what_a_scan_of_the_centroids_finds():
     points = unit(np.random.default_rng(0).normal(size=(8000, 12)))
     graph = CentroidGraph.fit(points, 2000)

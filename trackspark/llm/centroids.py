@@ -13,6 +13,7 @@ _NEAR_LINKS, _FAR_LINKS, _BEAM = 24, 4, 32
 _BLOCK_CELLS = 1 << 20
 # Distances below the precision of the centroids count as this, so that their ratios are finite.
 _LEAST_DISTANCE = 1e-6
+_ROUNDING = 1e-9
 
 
 def blocks(n_rows: int, row_cells: int) -> Iterator[slice]:
@@ -92,6 +93,33 @@ class CentroidGraph:
         return distances <= ratio * distances.min(axis=1, keepdims=True)
 
 
+@dataclass(frozen=True)
+class Balls:
+    """The second level of an index: parts of one long list, each with its ``members``, centre and radius."""
+
+    members: list[np.ndarray]
+    centres: np.ndarray
+    radii: np.ndarray
+
+    @classmethod
+    def around(cls, points: np.ndarray, count: int) -> Balls:
+        """At most ``count`` balls, each point being a member of one."""
+        means = np.array(_balanced_means(points, count, np.random.default_rng(0)))
+        halves = (means * means).sum(axis=1) / 2
+        pieces = (points[rows] for rows in blocks(len(points), count))
+        nearest = np.concatenate([(piece @ means.T - halves).argmax(axis=1) for piece in pieces])
+        sizes = np.unique(nearest, return_counts=True)[1]
+        members = np.split(np.argsort(nearest, kind="stable"), sizes.cumsum()[:-1])
+        centres = np.array([points[rows].mean(axis=0) for rows in members])
+        radii = [_lengths(points[rows] - centre).max() for rows, centre in zip(members, centres)]
+        return cls(members, centres, np.array(radii))
+
+    def best_possible(self, queries: np.ndarray) -> np.ndarray:
+        """For each query and ball, an inner product that no member exceeds, with room for rounding."""
+        reach = self.radii + _ROUNDING * (self.radii + np.abs(self.centres).sum(axis=1))
+        return queries @ self.centres.T + np.outer(_lengths(queries), reach)
+
+
 def _balanced_means(points: np.ndarray, count: int, random: np.random.Generator) -> list[np.ndarray]:
     """Two-means in which the cut always falls so that both sides get points in proportion to their clusters."""
     if count == 1:
@@ -103,6 +131,11 @@ def _balanced_means(points: np.ndarray, count: int, random: np.random.Generator)
     return _balanced_means(low, count // 2, random) + _balanced_means(high, count - count // 2, random)
 
 
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    """Euclidean lengths, also of vectors whose squares would underflow."""
+    return np.hypot.reduce(vectors, axis=1, initial=0)
+
+
 def _smallest(values: np.ndarray, count: int) -> np.ndarray:
     """The columns of each row's least values, in ascending order of these."""
     columns = np.argpartition(values, min(count, values.shape[1]) - 1, axis=1)[:, :count]

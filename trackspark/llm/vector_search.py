@@ -5,6 +5,8 @@ boundary in several. A query walks a graph of the centroids and scans the lists
 distance. That ratio is set from the recall measured against brute force, so it adapts to the data.
 
 Only the centroids are in memory everywhere. The lists are a table, and are scanned in shards of bounded size.
+Where a table outgrows the centroids, a second level cuts each long list into balls of the usual list size, and a query
+skips those that cannot improve on what it has found. That changes no result.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ from trackspark.llm.batches import (
     ranges,
     run_starts,
 )
-from trackspark.llm.centroids import CentroidGraph, blocks, unit
+from trackspark.llm.centroids import Balls, CentroidGraph, blocks, unit
 from trackspark.llm.staging import stage
 from trackspark.llm.top_scores import TopScores, best_of_each
 from trackspark.operators.rows import keep_first
@@ -40,6 +42,8 @@ log = logging.getLogger(__name__)
 
 _SLICE_VALUES = 1 << 20
 _CLOSURE_ROWS, _CLOSURE_STEPS = 1024, 12
+# With fewer balls or queries than these, cutting a list costs more than scanning it.
+_LEAST_BALLS, _LEAST_ASKERS = 4, 64
 _SHORTLISTS = "query_id long, ids array<long>, scores array<double>"
 
 
@@ -48,8 +52,8 @@ class IndexOptions:
     """The shape of an index, and the bounds on all that is held in memory.
 
     Attributes:
-        list_size: Vectors for each centroid, until there are ``max_lists``; then the lists grow.
-        max_lists: The most centroids.
+        list_size: Vectors for each centroid, and for each ball of a list that has grown long.
+        max_lists: The most centroids in the graph. Larger tables are divided further by the second level.
         sample_rows: The centroids are fitted on a sample of at most so many vectors. Every vector is indexed.
         replicas: The most lists that hold one vector.
         closure: How much farther than its nearest centroid, in squared distance, a vector's other ones may be.
@@ -158,7 +162,8 @@ def search(index: VectorIndex, queries: DataFrame, k: int, target_recall: float
     probes = probes.join(demand, "shard").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("n_blocks")))
     entries = entries.join(demand, "shard").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
     sides = (side.drop("n_blocks").groupBy("shard", "block") for side in (probes, entries))
-    return _rank(map_group_pairs(*sides, partial(_scan_shard, index.router.dimension, k), _SHORTLISTS), k)
+    scan = partial(_scan_shard, index.router.dimension, index.router.options.list_size, k)
+    return _rank(map_group_pairs(*sides, scan, _SHORTLISTS), k)
 
 
 def exact_search(index: VectorIndex, queries: pa.Table, k: int) -> DataFrame:
@@ -306,15 +311,35 @@ def _rows_by_list(lists: pa.ChunkedArray) -> dict[int, np.ndarray]:
     return dict(zip(numbers[order[starts]].tolist(), np.split(owners(edges)[order], starts[1:])))
 
 
-def _scan_shard(dimension: int, k: int, probes: pa.Table, entries: pa.Table) -> dict:
-    top = TopScores(probes["vec_id"].to_numpy(), _matrix(probes["vector"], dimension), k)
+def _scan_shard(dimension: int, list_size: int, k: int, probes: pa.Table, entries: pa.Table) -> dict:
+    queries = _matrix(probes["vector"], dimension)
+    top = TopScores(probes["vec_id"].to_numpy(), queries, k)
     ids, vectors = entries["vec_id"].to_numpy(), _matrix(entries["vector"], dimension)
     askers, members = _rows_by_list(probes["lists"]), _rows_by_list(entries["lists"])
     for number in askers.keys() & members.keys():
-        top.offer(askers[number], ids[members[number]], vectors[members[number]])
+        _scan_list(top, queries, askers[number], ids[members[number]], vectors[members[number]], list_size)
     return _shortlists(top)
 
 
+def _scan_list(
+    top: TopScores, queries: np.ndarray, askers: np.ndarray, ids: np.ndarray, vectors: np.ndarray, list_size: int
+) -> None:
+    """Offer a list to its askers. In a long one each starts at its most promising ball, which rules out most others."""
+    n_balls = len(ids) // list_size
+    if n_balls < _LEAST_BALLS or len(askers) < _LEAST_ASKERS:
+        top.offer(askers, ids, vectors)
+        return
+    balls = Balls.around(vectors, n_balls)
+    for some in (askers[rows] for rows in blocks(len(askers), n_balls)):
+        bounds, first = balls.best_possible(queries[some]), (queries[some] @ balls.centres.T).argmax(axis=1)
+        for ball in np.unique(first):
+            top.offer(some[first == ball], ids[balls.members[ball]], vectors[balls.members[ball]])
+        is_ruled_out = bounds < top.scores[some].min(axis=1, keepdims=True)
+        is_ruled_out[np.arange(len(some)), first] = True
+        for ball in np.flatnonzero(~is_ruled_out.all(axis=0)):
+            top.offer(some[~is_ruled_out[:, ball]], ids[balls.members[ball]], vectors[balls.members[ball]])
+
+
 def _shortlists(top: TopScores) -> dict:
     is_found = top.scores > -np.inf
     edges = offsets_of(is_found.sum(axis=1))
