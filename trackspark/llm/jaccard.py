@@ -186,8 +186,8 @@ def _pivot_pairs(sets: DataFrame, postings: DataFrame) -> DataFrame:
 def _group_bitmaps(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """One ``bitmap`` for the sets that share a group and a component, and their ``leeway``.
 
-    Similar sets differ in at most ``(1 - t) / (1 + t)`` of the sum of their sizes. A side's leeway is its share of that,
-    less its private shingles, plus the bits in which its own sets disagree; it is rounded up, so no link is lost.
+    Similar sets differ in at most ``(1 - t) / (1 + t)`` of the sum of their sizes. A side's leeway is its share of
+    that, less its private shingles, plus the bits in which its own sets disagree. It is rounded up, so no link is lost.
     """
     numerator, denominator = similarity.fraction.as_integer_ratio()
     words = [f"bitmap[{index}]" for index in range(BITMAP_WORDS)]

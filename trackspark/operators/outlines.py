@@ -6,7 +6,9 @@ either one.
 1. Outlines gather in *bundles* around pivots that they are alike to. Those that match no pivot supply the next ones,
    until none is left, so a crowded place has few bundles however many outlines it has.
 2. Bundles meet in grid cells that are too wide to part any two whose members could be alike.
-3. Alike pivots connect their bundles. Members are compared only between bundles that meet and are still apart.
+3. Alike pivots connect their bundles. Members are compared only between bundles that meet and are still apart, and
+   only those within reach of the other bundle.
+4. The nearest member of one side goes first, since one bridge is enough. Where it finds none, the sides meet in tiles.
 """
 
 from __future__ import annotations
@@ -22,12 +24,17 @@ from pyspark.sql import functions as F
 
 from trackspark.functions.geo import AXES
 from trackspark.operators.components import connected_components
+from trackspark.operators.joins import join_skewed
 from trackspark.operators.rows import keep_first
 from trackspark.scratch import stage_table
+from trackspark.session import task_count
 
 PIVOT_CANDIDATES = 512
+TILE_SIZE = 1024
 
 _BUNDLE_TOLERANCES = 0.5
+_ROUNDING_M = 1e-6
+_MEETING = ["bundle_a", "bundle_b"]
 
 
 def mean_distance(first: str, second: str) -> Column:
@@ -36,10 +43,11 @@ def mean_distance(first: str, second: str) -> Column:
     return _mean(F.expr(f"zip_with({first}, {second}, (p, q) -> sqrt({squares}))"))
 
 
-def alike_groups(outlines: DataFrame, pivot_candidates: int = PIVOT_CANDIDATES) -> DataFrame:
+def alike_groups(outlines: DataFrame, pivot_candidates: int = PIVOT_CANDIDATES, tile: int = TILE_SIZE) -> DataFrame:
     """A ``cluster`` for each ``node`` of a stored table that also has ``kind``, ``outline`` and ``tolerance_m``.
 
-    ``pivot_candidates`` bounds how many outlines of a cell one task sees in one pass; the groups don't depend on it.
+    ``pivot_candidates`` bounds how many outlines of a cell one task sees in one pass, and ``tile`` about how many
+    members of either bundle it compares. The groups depend on neither.
     """
     members = _bundle(outlines.select("node", "kind", "outline", "tolerance_m"), pivot_candidates)
     bundles = members.groupBy("pivot", "kind").agg(
@@ -50,17 +58,58 @@ def alike_groups(outlines: DataFrame, pivot_candidates: int = PIVOT_CANDIDATES)
     labels = members.where("node = bundle").selectExpr("bundle", "bundle AS cluster")
     labels = _unite(labels, meetings.where(_are_alike("a", "b")).select("a.node", "b.node"))
 
-    apart = (
-        meetings.join(labels.toDF("bundle_a", "cluster_a"), F.expr("a.node = bundle_a"))
-        .join(labels.toDF("bundle_b", "cluster_b"), F.expr("b.node = bundle_b"))
-        .where("cluster_a != cluster_b")
-    )
-    sides = members.select("bundle", F.struct("outline", "tolerance_m"))
-    reach_m = F.col("b.radius_m") + F.greatest("one.tolerance_m", "b.widest_m")
-    is_in_reach = mean_distance("one.outline", "b.outline") <= reach_m
-    near = apart.join(sides.toDF("bundle_a", "one"), "bundle_a").where(is_in_reach)
-    bridges = near.join(sides.toDF("bundle_b", "other"), "bundle_b").where(_are_alike("one", "other"))
-    return members.join(_unite(labels, bridges.select("cluster_a", "cluster_b")), "bundle").select("node", "cluster")
+    apart = stage_table(_still_apart(meetings.selectExpr("*", "a.node AS bundle_a", "b.node AS bundle_b"), labels))
+    if not apart.isEmpty():
+        ones, others = _in_reach(apart, members, "a", "b", "one"), _in_reach(apart, members, "b", "a", "other")
+        nearest = ones.groupBy(*_MEETING).agg(F.min_by("one", "one.from_b_m").alias("one"))
+        scouted = join_skewed(others, nearest, _MEETING, "inner")
+        labels = _unite(labels, _bridges(scouted, labels))
+        tiled = _in_tiles(*(stage_table(_still_apart(side, labels)) for side in (ones, others)), tile)
+        labels = _unite(labels, _bridges(tiled, labels))
+    return members.join(labels, "bundle").select("node", "cluster")
+
+
+def _with_clusters(meetings: DataFrame, labels: DataFrame) -> DataFrame:
+    for side in "ab":
+        meetings = join_skewed(meetings, labels.toDF(f"bundle_{side}", f"cluster_{side}"), [f"bundle_{side}"], "inner")
+    return meetings
+
+
+def _still_apart(meetings: DataFrame, labels: DataFrame) -> DataFrame:
+    return _with_clusters(meetings, labels).where("cluster_a != cluster_b").select(*meetings.columns)
+
+
+def _in_reach(meetings: DataFrame, members: DataFrame, own: str, far: str, name: str) -> DataFrame:
+    """The members of each meeting's ``own`` bundle that could be alike to one of the ``far`` bundle, as ``name``."""
+    joined = members.withColumnRenamed("bundle", f"bundle_{own}").join(meetings, f"bundle_{own}")
+    placed = joined.withColumns({f"from_{side}_m": mean_distance("outline", f"{side}.outline") for side in "ab"})
+    near = placed.where(f"from_{far}_m <= {far}.radius_m + greatest(tolerance_m, {far}.widest_m) + {_ROUNDING_M}")
+    return stage_table(near.select(*_MEETING, F.struct("outline", "tolerance_m", "from_a_m", "from_b_m").alias(name)))
+
+
+def _in_tiles(ones: DataFrame, others: DataFrame, tile: int) -> DataFrame:
+    """Both sides of each meeting, joined in a grid of tiles so that no task gets a whole crowd."""
+    sides = {"one": ones, "other": others}
+    counts = [side.groupBy(*_MEETING).agg(F.ceil(F.count("*") / tile).alias(f"n_{n}")) for n, side in sides.items()]
+    grids = stage_table(counts[0].join(counts[1], _MEETING))
+    keys = [*_MEETING, "tile_one", "tile_other"]
+
+    def dealt(own: str, far: str) -> DataFrame:
+        own_tile, far_tiles = f"pmod(xxhash64({own}), n_{own})", f"explode(sequence(0, n_{far} - 1))"
+        rows = join_skewed(sides[own], grids, _MEETING, "inner")
+        rows = rows.selectExpr(*_MEETING, own, f"{own_tile} AS tile_{own}", f"{far_tiles} AS tile_{far}")
+        # A stated number of tasks keeps Spark from merging tiles, which are small in bytes but not in work.
+        return rows.repartition(task_count(rows.sparkSession), *keys)
+
+    return dealt("one", "other").join(dealt("other", "one"), keys)
+
+
+def _bridges(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The clusters that alike pairs connect. Their distances from the two pivots rule most pairs out cheaply."""
+    limit_m = f"greatest(one.tolerance_m, other.tolerance_m) + {_ROUNDING_M}"
+    is_possible = F.expr(" AND ".join(f"abs(one.from_{side}_m - other.from_{side}_m) <= {limit_m}" for side in "ab"))
+    bridged = pairs.where(is_possible & _are_alike("one", "other")).select(*_MEETING).distinct()
+    return _with_clusters(stage_table(bridged), labels).select("cluster_a", "cluster_b")
 
 
 def _bundle(outlines: DataFrame, pivot_candidates: int) -> DataFrame:
