@@ -74,6 +74,10 @@ def test_a_row_that_is_a_third_of_the_table_is_spread_over_the_shards(spark, voc
     assert in_order(pack_documents(docs.repartition(3), vocabulary, options).collect()) == in_order(pieces)
 
 
+def test_no_pieces_make_no_sequences(spark, vocabulary):
+    assert assemble_sequences(pack_documents(documents(spark, []), vocabulary)).isEmpty()
+
+
 def test_sample_table_is_packed_without_gaps(spark, sample_dir):
     pieces, sequences = packed_pieces(spark, sample_dir).collect(), defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece.offset):

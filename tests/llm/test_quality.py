@@ -1,5 +1,9 @@
 from __future__ import annotations
 
+import random
+import re
+from collections import Counter
+
 import duckdb
 import pyarrow as pa
 
@@ -27,6 +31,24 @@ def test_counts_by_hand(spark):
     assert [tuple(row) for row in rows] == list(expected.values())
 
 
+def plain_counts(text: str) -> tuple[int, ...]:
+    word = re.compile(r"[^ \t-\r]+")
+    found, lines = word.findall(text), [line for line in text.split("\n") if word.search(line)]
+    windows = list(zip(found, found[1:], found[2:]))
+    seen = Counter(windows)
+    repeated = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    n_symbols = sum(map(text.count, "#*$%&|<>"))
+    return len(found), sum(map(len, found)), n_symbols, len(lines) - len(set(lines)), len(repeated)
+
+
+def test_counts_equal_plain_python_on_random_texts(spark):
+    dice = random.Random(0)
+    pieces = ["a ", "a ", "b ", "A", "\n", "\n", "\r\n", "\x0b", "\xa0", "\x85", "#", "<|", "😀"]
+    texts = ["".join(dice.choices(pieces, k=dice.randrange(60))) for _ in range(1000)]
+    rows = assess_documents(documents(spark, enumerate(texts))).orderBy("doc_id").select(*COUNTS).collect()
+    assert [tuple(row) for row in rows] == list(map(plain_counts, texts))
+
+
 def test_each_rule_rejects_what_it_names(spark):
     half = " ".join(f"word{number}" for number in range(25))
     lines = [prose(number, 12) for number in range(10)]

@@ -111,6 +111,9 @@ def read_conversations(formatted: DataFrame, template: ChatTemplate) -> DataFram
 
     Each part gives its ``turns``, the unescaped ``loss_texts`` under each stretch of the mask, markers aside, and in
     ``formatted_chars`` the length of its formatted string.
+
+    A null role or text comes back empty, and a part without learned text has no ``loss_texts``. Every row is read alone
+    and whole, also a repeated one. Other columns are ignored, and an empty table gives no rows.
     """
     parts = formatted.select(*_PART_COLUMNS, "input_ids", "loss_mask")
     return map_slices(parts, partial(_take_apart, template), _READ_BACK, "input_ids", _SLICE_TOKENS)

@@ -74,7 +74,11 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, options: PackingOpti
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = PackingOptions.capacity, pad_id: int = 0) -> DataFrame:
-    """Each sequence's ``input_ids``, padded to ``capacity``, and the ``lengths`` of its pieces, in order."""
+    """Each sequence's ``input_ids``, padded to ``capacity``, and the ``lengths`` of its pieces, in order.
+
+    ``pieces`` are those of :func:`pack_documents` for the same capacity, each once. Their ``ids`` are never null,
+    whatever the documents were. Other columns are ignored, and an empty table gives no rows.
+    """
 
     def padded(batch: pa.RecordBatch) -> dict:
         data, offsets = flat_bytes(batch["ids"])
