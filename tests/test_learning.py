@@ -193,6 +193,20 @@ def test_a_crowd_hides_no_small_route_and_no_chain(spark):
     assert frozenset([250, 251, 252]) in found and found == groups_by_brute_force(flights.collect())
 
 
+def test_crowds_that_almost_touch_are_united_only_by_a_bridge(spark):
+    rng, places = np.random.default_rng(3), []
+    # In each pair of crowds two members lean towards the other side. They are 1,499 m apart, or 1,501 m.
+    for number, gap_m in enumerate([1499, 1501] * 4):
+        crowds = [rng.uniform(-5, 5, 2) + [x, 0] for x in (0, 1900) for _ in range(12)]
+        leaning = [[200, 600], [200 + gap_m, 600], [300, 0], [1850, -300]]
+        places += [np.add(place, [50_000 * number + 2000, 2000]).tolist() for place in crowds + leaning]
+    rows = [(n, "transit", [(x, y, 0.0), (x, y, 900.0)], 1500.0) for n, (x, y) in enumerate(np.array(places).tolist())]
+    schema = "node long, kind string, outline array<struct<x: double, y: double, z: double>>, tolerance_m double"
+    flights = small_table(spark, rows, schema)
+    found = as_groups(dict(alike_groups(flights, tile=3).collect()))
+    assert len(found) == 12 and found == groups_by_brute_force(flights.collect())
+
+
 def test_routes_of_the_sample_flights_equal_brute_force(spark, data_root):
     outlines = stage_table(routes.outline_flights(smooth_legs(read_reports(spark, f"{data_root}/sf0.1"))))
     assert outlines.where(f"outline IS NULL AND length_m >= {routes.MIN_FLIGHT_LENGTH_M}").isEmpty()
