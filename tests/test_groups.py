@@ -12,6 +12,7 @@ from trackspark.operators import scans
 from trackspark.operators.groups import HOT_ROWS_SETTING, MAX_NAMED_GROUPS, NEVER_HOT_ROWS, Groups, scan_table
 from trackspark.operators.joins import join_skewed
 from trackspark.operators.medians import exact_medians
+from trackspark.scratch import watched_stages
 from trackspark.sources.tables import small_table
 
 
@@ -61,6 +62,30 @@ def test_every_scan_matches_plain_python(spark, series, either_layout):
         assert [row.previous, row.following, row.first] == nearest
 
 
+def test_successive_scans_shuffle_and_store_the_hot_rows_once(spark, series, configure, capsys):
+    configure(HOT_ROWS_SETTING, 3)
+    groups = Groups.of(as_table(spark, series), "key").ordered_by("place").sharing_slices()
+    with watched_stages() as stages:
+        scanned = (
+            groups.scan(position=scans.position())
+            .where("value IS NOT NULL")
+            .scan(running=scans.running_sum("value"))
+            .with_columns({"is_negative": F.col("value") < 0})
+            .within("is_negative")
+            .scan(n_of_sign=scans.group_size())
+            .drop("is_negative")
+        )
+    known = {key: {n: v for n, v in enumerate(values) if v is not None} for key, values in series.items()}
+    assert sorted(scanned.rows().drop("place", "value").collect()) == sorted(
+        (key, n, sum(v for at, v in own.items() if at <= n), sum((v < 0) == (value < 0) for v in own.values()))
+        for key, own in known.items()
+        for n, value in own.items()
+    )
+    assert sum("place" in stage.columns for stage in stages) == 1
+    scanned.hot.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
 def test_medians_are_exact(spark, series, either_layout):
     medians = dict(exact_medians(as_table(spark, series), ["key"], "value", "median").collect())
     known = {key: [value for value in values if value is not None] for key, values in series.items()}
@@ -85,7 +110,7 @@ def test_a_key_with_a_third_of_the_rows_is_cut_evenly_without_any_setting(spark)
     rows = spark.range(n_rows).select(F.expr("if(id % 3 = 0, -1, id % 1000) AS key"), bursts.alias("place"))
     groups = Groups.of(rows, "key").ordered_by("place")
     assert groups.n_hot_rows == n_rows // 3
-    slices = groups.hot.groupBy(groups.slice_number).count()
+    slices = groups.hot.groupBy(groups.cuts.number()).count()
     assert slices.agg(F.max("count")).first()[0] < n_rows / 50
 
 

@@ -5,7 +5,8 @@ counts the groups first and treats two kinds differently:
 
 * Ordinary groups are shuffled once by key. All later windows and aggregates on that key reuse the shuffle.
 * Hot groups are cut into slices along the sort order. Windows run per slice, and one summary row per slice carries
-  counts and neighbouring values over the cuts (see :mod:`trackspark.operators.scans`).
+  counts and neighbouring values over the cuts (see :mod:`trackspark.operators.scans`). Successive scans in one order
+  can share the slices, which are then shuffled and stored only once.
 
 Both kinds give the same results, and the hot branch is left out of the plan when no group is hot.
 """
@@ -17,11 +18,11 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from trackspark.operators.cuts import MAX_SLICES, Cuts
 from trackspark.operators.rows import keep_first
 from trackspark.operators.scans import ROW, ROWS_BEFORE, Scan
-from trackspark.scratch import checkpoint, stage_table
+from trackspark.scratch import checkpoint, stage_buckets, stage_table
 from trackspark.session import task_count
 
 # A group is hot when it has more rows than this setting says. Without the setting, the limit is one core's share of
@@ -34,11 +35,8 @@ ALWAYS_HOT_ROWS = 5_000_000
 MAX_NAMED_GROUPS = 1_000
 
 _SLICES_PER_TASK = 16
-_MAX_SLICES = 65_536
-_SAMPLES_PER_SLICE = 16
 
 _SLICE, _IS_LAST = "_slice", "_is_last"
-_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -46,6 +44,7 @@ class Groups:
     """The rows of a table, grouped by non-null ``keys``: ``whole`` holds ordinary groups and ``hot`` the others.
 
     ``n_found`` is how many groups :meth:`of` counted. It is exact for one text key; other keys are counted by a hash.
+    ``in_slices`` is ``hot`` with each row's slice, for as long as it lies as a scan has stored it for the next.
     """
 
     keys: tuple[str, ...]
@@ -53,8 +52,10 @@ class Groups:
     hot: DataFrame | None = None
     n_hot_rows: int = 0
     order: tuple[str, ...] = ()
-    slice_number: Column | None = None
+    cuts: Cuts | None = None
     n_found: int | None = None
+    shares_slices: bool = False
+    in_slices: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: str, counted: DataFrame | None = None) -> Groups:
@@ -80,19 +81,20 @@ class Groups:
     def map(self, step: Callable[..., DataFrame], *args, **kwargs) -> Groups:
         """Apply a step that works on single rows, pre-aggregates, or works on parts of bounded size."""
         hot = None if self.hot is None else step(self.hot, *args, **kwargs)
-        return replace(self, whole=step(self.whole, *args, **kwargs), hot=hot)
+        return replace(self, whole=step(self.whole, *args, **kwargs), hot=hot, in_slices=None)
 
     def where(self, condition: Column | str) -> Groups:
-        return self.map(lambda rows: rows.where(condition))
+        return self._map_in_place(lambda rows: rows.where(condition))
 
     def select(self, *columns: Column | str) -> Groups:
         return self.map(lambda rows: rows.select(*columns))
 
     def with_columns(self, columns: Mapping[str, Column]) -> Groups:
-        return self.map(lambda rows: rows.withColumns(dict(columns)))
+        apply = self._map_in_place if columns.keys().isdisjoint(self.order) else self.map
+        return apply(lambda rows: rows.withColumns(dict(columns)))
 
     def drop(self, *names: str) -> Groups:
-        return self.map(lambda rows: rows.drop(*names))
+        return self._map_in_place(lambda rows: rows.drop(*names))
 
     def without_short(self, min_rows: int) -> Groups:
         """Spare later steps the ordinary groups of fewer than ``min_rows``. Hot groups stay, whatever their size."""
@@ -109,7 +111,8 @@ class Groups:
         has_previous = f"lag(true, 1, false) OVER ({window})"
         repeats = " AND ".join([has_previous, *(f"{name} <=> lag({name}) OVER ({window})" for name in rest)])
         whole = self.whole.selectExpr("*", f"{repeats} AS _repeats").where("NOT _repeats").drop("_repeats")
-        return replace(self, whole=whole, hot=None if self.hot is None else keep_first(self.hot, by, order))
+        hot = None if self.hot is None else keep_first(self.hot, by, order)
+        return replace(self, whole=whole, hot=hot, in_slices=None)
 
     def ordered_by(self, *order: str) -> Groups:
         """Set the ascending order for later scans, by which time it must have no ties within a group.
@@ -119,7 +122,15 @@ class Groups:
         if self.hot is None:
             return replace(self, order=order)
         n_slices = _SLICES_PER_TASK * task_count(self.hot.sparkSession)
-        return replace(self, order=order, slice_number=slice_number(self.hot, order, self.n_hot_rows, n_slices))
+        cuts = Cuts.of(self.hot, order, self.n_hot_rows, n_slices)
+        return replace(self, order=order, cuts=cuts, shares_slices=False, in_slices=None)
+
+    def sharing_slices(self) -> Groups:
+        """Announce several scans in the current order, of which only the first will shuffle and store the hot rows.
+
+        The others find them in place if just filters and changes to columns have come between.
+        """
+        return replace(self, shares_slices=True)
 
     def within(self, *more_keys: str) -> Groups:
         """Let later scans start afresh for each value of further keys. The order stays."""
@@ -130,7 +141,10 @@ class Groups:
         if not self.order:
             raise ValueError("call ordered_by() before scan()")
         whole = _scan_within(self.whole, _window(self.keys, self.order), scans).drop(ROW)
-        return replace(self, whole=whole, hot=None if self.hot is None else self._scan_slices(scans))
+        if self.hot is None:
+            return replace(self, whole=whole)
+        scanned = self._carry_over_cuts(self._scan_slices(scans), scans)
+        return replace(self, whole=whole, hot=scanned.drop(_SLICE), in_slices=scanned if self.shares_slices else None)
 
     def aggregate(self, by: Sequence[str], **measures: Column) -> DataFrame:
         """One row per value of ``by``. It should include the keys, so that ordinary groups need no new shuffle."""
@@ -141,13 +155,29 @@ class Groups:
         """All rows as one DataFrame."""
         return self.whole if self.hot is None else self.whole.unionByName(self.hot)
 
+    def _map_in_place(self, step: Callable[[DataFrame], DataFrame]) -> Groups:
+        if self.in_slices is None:
+            return self.map(step)
+        in_slices = step(self.in_slices)
+        return replace(self, whole=step(self.whole), hot=in_slices.drop(_SLICE), in_slices=in_slices)
+
     def _scan_slices(self, scans: Mapping[str, Scan]) -> DataFrame:
         slice_key = [_SLICE, *self.keys]
-        one_slice, all_slices = _window(slice_key, self.order), _window(self.keys, [_SLICE])
-        is_last = Scan("lead(false, 1, true) OVER ({window})")
-        sliced = self.hot.withColumn(_SLICE, self.slice_number).repartition(*slice_key)
-        rows = stage_table(_scan_within(sliced, one_slice, {**scans, _IS_LAST: is_last}))
-
+        one_slice = _window(slice_key, self.order)
+        scans = {**scans, _IS_LAST: Scan("lead(false, 1, true) OVER ({window})")}
+        if self.in_slices is not None:
+            return _scan_within(self.in_slices, one_slice, scans)
+        numbered = self.cuts.add_number(self.hot, _SLICE)
+        if not self.shares_slices:
+            return stage_table(_scan_within(numbered.repartition(*slice_key), one_slice, scans))
+        spark = self.hot.sparkSession
+        n_useful = max(self.n_hot_rows // NEVER_HOT_ROWS, spark.sparkContext.defaultParallelism)
+        n_buckets = min(n_useful, task_count(spark), MAX_SLICES)
+        scanned = _scan_within(numbered.repartition(n_buckets, *slice_key), one_slice, scans)
+        return stage_buckets(scanned, n_buckets, slice_key)
+
+    def _carry_over_cuts(self, rows: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
+        slice_key, all_slices = [_SLICE, *self.keys], _window(self.keys, [_SLICE])
         summaries = (
             rows.where(f"{ROW} = 0 OR {_IS_LAST}")
             .groupBy(*slice_key)
@@ -162,7 +192,7 @@ class Groups:
         # As a stored table the summaries have a known size, which Spark checks before it broadcasts them.
         carried = stage_table(summaries.selectExpr(*slice_key, ROWS_BEFORE, *across))
         merged = {name: F.expr(scan.merge.format(own=name, received=received[name])) for name, scan in scans.items()}
-        helpers = (_SLICE, _IS_LAST, ROW, ROWS_BEFORE, *received.values())
+        helpers = (_IS_LAST, ROW, ROWS_BEFORE, *received.values())
         return rows.join(carried, slice_key, "left").withColumns(merged).drop(*helpers)
 
 
@@ -193,30 +223,6 @@ def _hot_limit(spark: SparkSession, n_rows: int) -> float:
     return min(max(n_rows / spark.sparkContext.defaultParallelism, NEVER_HOT_ROWS), ALWAYS_HOT_ROWS)
 
 
-def slice_number(rows: DataFrame, order: Sequence[str], n_rows: int, n_slices: int) -> Column:
-    """An expression that never decreases along ``order`` and cuts a table of at most ``n_rows`` into even slices.
-
-    The cuts are quantiles of a sample of fixed size, so bursts and gaps in the order don't unbalance the slices. They
-    enter the plan as a constant: a task that is run again after an executor is lost puts each row in the same slice.
-    """
-    if n_slices <= 1:
-        return F.lit(0)
-    n_slices = min(n_slices, _MAX_SLICES)
-    sort_key = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    keys = rows.select(sort_key.alias("key"))
-    sample = keys.sample(min(1.0, _SAMPLES_PER_SLICE * n_slices / n_rows), seed=0)
-    quantiles = F.expr(f"filter(keys, (key, i) -> i > 0 AND i % greatest(ceil(size(keys) / {n_slices}), 3) = 0)")
-    in_order = sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
-    as_json = in_order.select(F.to_json(quantiles, _JSON_OPTIONS)).first()[0]
-    cuts = F.from_json(F.lit(as_json), ArrayType(keys.schema["key"].dataType), _JSON_OPTIONS)
-
-    def binary_search_step(passed: Column, step: Column) -> Column:
-        return F.when(F.try_element_at(cuts, passed + step) <= sort_key, passed + step).otherwise(passed)
-
-    steps = [2**bit for bit in reversed(range((n_slices - 1).bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), binary_search_step)
-
-
 def _window(keys: Sequence[str], order: Sequence[str]) -> str:
     return f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
 

@@ -32,7 +32,8 @@ def number_legs(tracks: Groups, max_silence_s: int = MAX_SILENCE_S, start: str =
     """Add ``leg_index``, from 0, to rows in time order that each last from ``start`` to ``end``."""
     after_silence = F.col(start) - F.col("last_heard") > seconds(max_silence_s)
     return (
-        tracks.scan(last_heard=previous(end))
+        tracks.sharing_slices()
+        .scan(last_heard=previous(end))
         .with_columns({"opens_leg": F.when(after_silence, 1).otherwise(0)})
         .scan(leg_index=running_sum("opens_leg"))
         .drop("last_heard", "opens_leg")

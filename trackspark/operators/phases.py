@@ -33,6 +33,7 @@ def find_phases(
         _with_span_ends(fixes, reach_s)
         .select(*LEG_KEY, "ts", "altitude", "speed", _phase(max_level_rate).alias("phase"))
         .ordered_by("ts")
+        .sharing_slices()
         .scan(last_phase=previous("phase"))
         .with_columns({"changed": F.expr("if(phase != last_phase, 1, 0)")})
         .scan(phase_index=running_sum("changed"))

@@ -88,6 +88,7 @@ def tail_history(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("ts IS NOT NULL AND tail != ''")
         .select("aircraft_id", "ts", "seq", "tail")
         .ordered_by("ts", "seq")
+        .sharing_slices()
         .scan(last_tail=previous("tail"), next_ts=following("ts"))
         .with_columns({"changed": F.expr("if(tail != last_tail, 1, 0)")})
         .scan(run_index=running_sum("changed"))

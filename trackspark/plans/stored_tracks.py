@@ -8,9 +8,6 @@ lies apart, cut into ranges of arrival, and is processed in slices as usual.
 from __future__ import annotations
 
 import json
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import replace
 from functools import cached_property, partial
 
@@ -26,7 +23,7 @@ from trackspark.operators.reports import conform, parsed, repeat_key
 from trackspark.options import STANDARD, FeatureOptions
 from trackspark.plans.features import finish_features, stored_blocks
 from trackspark.schema import REPORT_FIELDS, REPORT_SCHEMA
-from trackspark.scratch import new_folder, short_lived_stages
+from trackspark.scratch import new_folder, passing_table, short_lived_stages
 from trackspark.sources.tables import read_reports
 from trackspark.sources.versions import latest_version, publish
 
@@ -77,7 +74,7 @@ class TrackStore:
     @cached_property
     def _ordinary(self) -> DataFrame:
         location = f"{self.path}/tracks".replace("\\", "\\\\").replace("'", "\\'")
-        with _passing_table(self.spark) as name:
+        with passing_table(self.spark) as name:
             self.spark.sql(
                 f"CREATE TABLE {name} ({REPORT_SCHEMA}, n_reports bigint) USING parquet CLUSTERED BY (aircraft_id) "
                 f"SORTED BY (aircraft_id, seq) INTO {self._facts['n_buckets']} BUCKETS LOCATION '{location}'"
@@ -89,22 +86,12 @@ class TrackStore:
         return self.spark.read.schema(REPORT_SCHEMA).parquet(f"{self.path}/long_tracks")
 
 
-@contextmanager
-def _passing_table(spark: SparkSession) -> Iterator[str]:
-    """A name for an external table. Spark knows of buckets only through its catalog, but the entry needn't stay."""
-    name = f"trackspark_tracks_{uuid.uuid4().hex}"
-    try:
-        yield name
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-
 def _write_store(reports: DataFrame, by_date: bool, version: str) -> None:
     spark = reports.sparkSession
     path = filesystem.absolute(spark, version)
     needed = max(reports.count() // ALWAYS_HOT_ROWS + 1, spark.sparkContext.defaultParallelism)
     n_buckets = min(needed, int(spark.conf.get(_MOST_BUCKETS_SETTING)))
-    with short_lived_stages(), _passing_table(spark) as name:
+    with short_lived_stages(), passing_table(spark) as name:
         # With a partition for each bucket, one shuffle serves deduplication, the sizes and a single file per bucket.
         raw = raw_tracks(reports.withColumn("seq", F.col("seq").cast("long")), REPORT_FIELDS)
         gathered = replace(raw, whole=raw.whole.repartition(n_buckets, "aircraft_id"))

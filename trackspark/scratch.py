@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -50,6 +50,16 @@ def passing_folder(spark: SparkSession, label: str) -> Iterator[str]:
         filesystem.remove_own_folder(spark, folder)
 
 
+@contextmanager
+def passing_table(spark: SparkSession) -> Iterator[str]:
+    """A name for an external table. Spark knows of buckets only through its catalog, but the entry needn't stay."""
+    name = f"trackspark_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, for a result that is read several times.
 
@@ -70,9 +80,21 @@ def stage_table(rows: DataFrame, **options: object) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "stage")
     rows.write.options(**options).mode("errorifexists").parquet(folder)
-    file_system, created = filesystem.resolve(spark, folder)
+    return _as_stage(spark.read.schema(rows.schema).parquet(folder), folder)
+
+
+def stage_buckets(rows: DataFrame, n_buckets: int, keys: Sequence[str]) -> DataFrame:
+    """:func:`stage_table` that remembers a partitioning, so that windows and aggregates by ``keys`` need no shuffle."""
+    spark = rows.sparkSession
+    folder = filesystem.absolute(spark, new_folder(spark, "stage"))
+    with passing_table(spark) as name:
+        rows.write.bucketBy(n_buckets, *keys).saveAsTable(name, "parquet", path=folder)
+        return _as_stage(spark.table(name), folder)
+
+
+def _as_stage(table: DataFrame, folder: str) -> DataFrame:
+    file_system, created = filesystem.resolve(table.sparkSession, folder)
     file_system.deleteOnExit(created)
-    table = spark.read.schema(rows.schema).parquet(folder)
     _folders[table] = folder
     if (watched := _watched.get()) is not None:
         watched.append(table)

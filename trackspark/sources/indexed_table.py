@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from trackspark import filesystem
-from trackspark.operators.groups import slice_number
+from trackspark.operators.cuts import Cuts
 from trackspark.operators.rows import keep_first
 from trackspark.scratch import stage_counted
 from trackspark.sources.batch_table import AppendTable
@@ -74,7 +74,7 @@ class IndexedTable(AppendTable):
         """The rows, in the given batches or in all, whose cell is in a table of one column."""
         buckets = self._scan(self.batches() if batches is None else batches, "buckets", _BUCKETS)
         wanted, n_cells = stage_counted(cells.toDF(_CELL).distinct())
-        lot = slice_number(wanted, [_CELL], n_cells, math.ceil(n_cells / _CELLS_PER_LOT))
+        lot = Cuts.of(wanted, [_CELL], n_cells, math.ceil(n_cells / _CELLS_PER_LOT)).number()
         for end in ("first", "last"):
             buckets = buckets.withColumn(_CELL, F.col(end)).withColumn(f"{end}_lot", lot)
         overlapping = buckets.withColumn("lot", F.explode(F.sequence("first_lot", "last_lot"))).groupBy("lot")
