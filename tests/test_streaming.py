@@ -106,7 +106,7 @@ def test_live_features_revise_earlier_blocks(deliver, registry):
     assert blocks(later, fail_after="reports") == [("a", 0, 2), ("b", 0, 3), ("b", 1, 3), *untouched]
 
 
-@pytest.mark.parametrize("fail_after", ["blocks", "waiting"])
+@pytest.mark.parametrize("fail_after", ["arrivals", "releases", "blocks"])
 def test_arrival_blocks_wait_until_they_are_due_and_come_once(deliver, fail_after):
     def blocks(seconds, **failure):
         rows = [report("a", second, speed=second) for second in seconds]

@@ -137,6 +137,23 @@ class BatchTable(ABC):
         return F.col(_PART).isin(list({part for part, _ in listed})) & key.isin(values)
 
 
+class HandoverTable(BatchTable):
+    """Rows on their way from one step of a stream to the next. Each batch supersedes all earlier ones."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, layout=None)
+
+    def put(self, rows: DataFrame, batch: int) -> None:
+        if batch not in self.batches():
+            self._write(rows, batch, _SNAPSHOT)
+
+    def read(self, batch: int) -> DataFrame:
+        return self._read([batch], F.lit(True)).drop(_BATCH)
+
+    def _needed(self) -> list[int]:
+        return list(self.batches())[-1:]
+
+
 class AppendTable(BatchTable):
     """A table whose rows never change.
 
