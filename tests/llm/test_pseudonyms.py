@@ -5,7 +5,10 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import subprocess
+import sys
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 from tests.llm.made_up import documents, prose, tuples
 from trackspark.llm.feistel import Cipher
 from trackspark.llm.pseudonyms import pseudonymise, pseudonymise_documents
-from trackspark.llm.queries import pseudonymised_texts
+from trackspark.llm.queries import PSEUDONYM_KEY_SETTING, PSEUDONYM_KEY_VARIABLE, pseudonym_key, pseudonymised_texts
 
 KEY = "a key made up for the tests"
 VALUES = {
@@ -180,6 +183,17 @@ def test_odd_rows_and_invalid_values_stay(spark, hidden):
         pseudonymise(F.col("text"), "")
 
 
+def test_the_key_is_the_sessions_or_the_environments_or_else_a_new_one_for_each_run(spark, configure, monkeypatch):
+    monkeypatch.delenv(PSEUDONYM_KEY_VARIABLE, raising=False)
+    another_run = "from trackspark.llm.queries import _random_key; print(_random_key(), end='')"
+    another_key = subprocess.check_output([sys.executable, "-c", another_run], cwd=Path(__file__).parents[2], text=True)
+    assert pseudonym_key(spark) == pseudonym_key(spark) != another_key
+    monkeypatch.setenv(PSEUDONYM_KEY_VARIABLE, KEY)
+    assert pseudonym_key(spark) == KEY
+    configure(PSEUDONYM_KEY_SETTING, KEY.upper())
+    assert pseudonym_key(spark) == KEY.upper()
+
+
 def test_sample_table_loses_its_personal_data_without_python(spark, sample_dir):
     personal = re.compile(
         r"\S+@\S+|\b[2-6]\d{15}\b|\+1 \(\d+\) \d+-\d+|(?:\d+\.){3}\d+|AKIA\w+|password=\w+|token = \"\w+"

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import os
+import secrets
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
+from functools import cache
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -25,19 +28,26 @@ from trackspark.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 PSEUDONYM_KEY_SETTING = "spark.trackspark.pseudonymSecret"
+PSEUDONYM_KEY_VARIABLE = "TRACKSPARK_PSEUDONYM_SECRET"
 QUALITY_THRESHOLD = 0.3
-_TRIAL_KEY = "for trial runs only"
 _CHAT_DIGESTS = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 )
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The session's key for pseudonyms. Without one, a public key stands in, and anyone can undo them."""
-    key = spark.conf.get(PSEUDONYM_KEY_SETTING, None)
-    if not key:
-        log.warning("%s is not set, so pseudonyms use a public key and protect nothing", PSEUDONYM_KEY_SETTING)
-    return key or _TRIAL_KEY
+    """The key for pseudonyms, from the session's setting or else from the environment.
+
+    Without either, the process draws a random key and stores it nowhere. Equal values then stay linked within the run,
+    but its pseudonyms can neither be undone nor matched with those of another run.
+    """
+    return spark.conf.get(PSEUDONYM_KEY_SETTING, None) or os.environ.get(PSEUDONYM_KEY_VARIABLE) or _random_key()
+
+
+@cache
+def _random_key() -> str:
+    log.warning("%s is not set, so pseudonyms use a random key and hold for this run only", PSEUDONYM_KEY_SETTING)
+    return secrets.token_urlsafe(16)
 
 
 def chat_digests(turns: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
