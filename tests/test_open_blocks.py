@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from trackspark import FeatureOptions
 from trackspark.operators.groups import HOT_ROWS_SETTING
+from trackspark.sources.batch_table import BUCKETS_SETTING
 from trackspark.sources.tables import small_table
 from trackspark.streaming.open_blocks import POINT_FIELDS, OpenBlocks
 
@@ -46,6 +47,7 @@ def test_each_point_is_released_once_and_unchanged_when_its_block_is_due(spark,
 
 def test_a_busy_aircraft_sends_the_state_only_its_last_points(spark, tmp_path, configure):
     configure(HOT_ROWS_SETTING, 5_000)
+    configure(BUCKETS_SETTING, 2)
     job = OpenBlocks(spark, str(tmp_path))
     numbers = (f"double(id) AS {name}" for name in POINT_FIELDS[1:])
     columns = ["'patrol' AS aircraft_id", "id AS seq", "cast(NULL AS timestamp_ntz) AS ts", *numbers]
@@ -54,3 +56,5 @@ def test_a_busy_aircraft_sends_the_state_only_its_last_points(spark, tmp_path, c
         assert due.agg(F.count("*"), F.count_if(F.col("point_index") == F.col("speed"))).first() == (n_due, n_due)
         assert job.arrivals.read(batch).select("n_new", F.size("last_points")).collect() == [(30_070, 1_000)]
     assert job.table().collect() == [("patrol", 60_140, 40)]
+    assert sorted(path.name for path in tmp_path.glob("progress/state/0/[0-9]*")) == ["0", "1"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"

@@ -49,6 +49,11 @@ class Layout:
 BY_AIRCRAFT = Layout("aircraft_id", "pmod(xxhash64(aircraft_id), {n_buckets})")
 
 
+def bucket_count(spark: SparkSession) -> int:
+    """The number of buckets that a new table gets."""
+    return int(spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism)))
+
+
 class BatchTable(ABC):
     """What all stored tables share: numbered batches in ``path``, and the freeing of superseded ones."""
 
@@ -106,8 +111,7 @@ class BatchTable(ABC):
 
     def _describe(self, rows: DataFrame) -> None:
         """Record what can't be told from the parts, of which an empty batch has none."""
-        n_buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(self.spark.sparkContext.defaultParallelism)))
-        description = {"schema": rows.schema.jsonValue(), "n_buckets": n_buckets}
+        description = {"schema": rows.schema.jsonValue(), "n_buckets": bucket_count(self.spark)}
         filesystem.write_text(self.spark, f"{self.path}/_table.json", json.dumps(description))
 
     def _description(self) -> dict:

@@ -11,7 +11,7 @@ Arrivals, states and releases thus have at most ``max(min_rows, sample_size)`` p
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import cached_property, partial
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,7 @@ from trackspark.operators.joins import join_skewed
 from trackspark.operators.scans import group_size, position
 from trackspark.options import STANDARD, FeatureOptions
 from trackspark.scratch import checkpoint
-from trackspark.sources.batch_table import HandoverTable
+from trackspark.sources.batch_table import HandoverTable, bucket_count
 from trackspark.streaming.job import StreamJob
 
 POINT_FIELDS = ("ts", "speed", "heading", "lat", "lon")
@@ -55,8 +55,7 @@ class OpenBlocks(StreamJob):
         tracks = Groups.of(points.select("aircraft_id", "seq", *POINT_FIELDS), "aircraft_id").ordered_by("seq")
         placed = checkpoint(tracks.scan(place=position(), n_new=group_size()).rows())
         self.arrivals.put(_arrivals(placed, max(self.min_rows, self.sample_size)), batch)
-        stream = self.spark.readStream.schema(_ARRIVAL).option("recursiveFileLookup", True).parquet(self.arrivals.path)
-        self.catch_up(stream, free_space=True)
+        self.catch_up(self._arrival_stream, free_space=True)
         return _due_points(placed, self.releases.read(batch))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -73,6 +72,16 @@ class OpenBlocks(StreamJob):
         states = self.spark.read.format("statestore").load(f"{self.folder}/progress")
         return states.selectExpr("key.*", "value.groupState.n_points", "size(value.groupState.held) AS n_waiting")
 
+    @cached_property
+    def _arrival_stream(self) -> DataFrame:
+        """A session of its own gives the state a partition for each table bucket, and not each shuffle partition."""
+        session = self.spark.newSession()
+        for name, value in self.spark.conf.getAll.items():
+            if session.conf.isModifiable(name):
+                session.conf.set(name, value)
+        session.conf.set("spark.sql.shuffle.partitions", bucket_count(self.spark))
+        return session.readStream.schema(_ARRIVAL).option("recursiveFileLookup", True).parquet(self.arrivals.path)
+
 
 def _arrivals(placed: DataFrame, n_last: int) -> DataFrame:
     line = F.to_csv(F.struct(*POINT_FIELDS), _LINE_FORMAT).alias("line")
