@@ -11,6 +11,7 @@ from trackspark import DATED_DEDUP, FeatureOptions
 from trackspark.operators.groups import HOT_ROWS_SETTING
 from trackspark.plans import sql
 from trackspark.plans.stored_tracks import TrackStore
+from trackspark.session import TASK_ROWS_SETTING
 from trackspark.sources.tables import read_registry, read_reports
 
 
@@ -56,3 +57,11 @@ def test_a_rebuild_replaces_the_rows_and_a_lookup_opens_one_bucket(spark, tmp_pa
     for path in others:
         path.write_bytes(b"no longer Parquet")
     assert [row.seq for row in TrackStore(spark, str(tmp_path)).track("7").collect()] == [7, 47]
+
+
+def test_the_number_of_buckets_follows_the_reports(spark, tmp_path, configure):
+    configure(TASK_ROWS_SETTING, 50)
+    n_reports = 150 * spark.sparkContext.defaultParallelism
+    TrackStore.build(report_rows(spark, [report(str(name), 0) for name in range(n_reports)]), str(tmp_path))
+    sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob("v*/tracks/*.parquet")]
+    assert sum(sizes) == n_reports and max(sizes) < 100

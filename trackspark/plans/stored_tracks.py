@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from trackspark import filesystem
 from trackspark.operators.blocks import FEATURE_FIELDS, measure_blocks, usable_blocks, with_steps
 from trackspark.operators.cleaning import fill_tracks, raw_tracks
-from trackspark.operators.groups import ALWAYS_HOT_ROWS, Groups
+from trackspark.operators.groups import Groups
 from trackspark.operators.labels import check_registry
 from trackspark.operators.reports import conform, parsed, repeat_key
 from trackspark.options import STANDARD, FeatureOptions
 from trackspark.plans.features import finish_features, stored_blocks
 from trackspark.schema import REPORT_FIELDS, REPORT_SCHEMA
 from trackspark.scratch import new_folder, passing_table, short_lived_stages
+from trackspark.session import tasks_for
 from trackspark.sources.tables import read_reports
 from trackspark.sources.versions import latest_version, publish
 
@@ -89,7 +90,7 @@ class TrackStore:
 def _write_store(reports: DataFrame, by_date: bool, version: str) -> None:
     spark = reports.sparkSession
     path = filesystem.absolute(spark, version)
-    needed = max(reports.count() // ALWAYS_HOT_ROWS + 1, spark.sparkContext.defaultParallelism)
+    needed = max(tasks_for(spark, reports.count()), spark.sparkContext.defaultParallelism)
     n_buckets = min(needed, int(spark.conf.get(_MOST_BUCKETS_SETTING)))
     with short_lived_stages(), passing_table(spark) as name:
         # With a partition for each bucket, one shuffle serves deduplication, the sizes and a single file per bucket.
