@@ -8,10 +8,12 @@ then get back their place, which they can have lost in a tile where strays were
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
+from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from trackspark.operators.joins import join_skewed
 from trackspark.operators.scans import following, previous
 from trackspark.schema import LEG_KEY
 from trackspark.scratch import stage_counted, stage_table
+from trackspark.session import task_count
 
 TILE_SEGMENTS = 4096
 
@@ -40,9 +43,8 @@ def off_path_segments(segments: DataFrame, slack_m: float, tile_segments: int =
         if not n_legs:
             break
         open_pieces = join_skewed(pieces, divided_legs, LEG_KEY, "left_semi")
-        tiled = open_pieces.withColumns({"tile": block_number("piece", tile_segments), "on_path": F.lit(True)})
-        tiles = tiled.groupBy(*LEG_KEY, "tile")
-        judged = stage_table(tiles.applyInPandas(lambda tile: _judge(tile, slack_m), tiled.schema))
+        tiled = open_pieces.withColumn("tile", block_number("piece", tile_segments))
+        judged = stage_table(_judge_tiles(tiled, slack_m))
         placed = segments.withColumn("piece", block_number("segment", span))
         losers.append(placed.join(judged.where("NOT on_path"), [*LEG_KEY, "piece"], "left_semi").select(*key))
         chains = judged.where("on_path").groupBy(*LEG_KEY, F.col("tile").alias("piece"))
@@ -72,10 +74,25 @@ def heaviest_chain(weights: np.ndarray, starts: np.ndarray, ends: np.ndarray, sl
     return on_path
 
 
-def _judge(tile: pd.DataFrame, slack_m: float) -> pd.DataFrame:
-    tile = tile.sort_values("piece")
-    starts, ends = np.stack(tile["start"]), np.stack(tile["end"])
-    return tile.assign(on_path=heaviest_chain(tile["weight"].to_numpy(), starts, ends, slack_m))
+def _judge_tiles(pieces: DataFrame, slack_m: float) -> DataFrame:
+    """Add ``on_path``. Most tiles have just a few pieces, so each travels as one row and Python gets many at a time."""
+    key, in_order = [*LEG_KEY, "tile"], F.sort_array(F.collect_list(F.struct("piece", "weight", "start", "end")))
+    # A stated number of tasks keeps Spark from merging tiles, which are small in bytes but not in work.
+    spread = pieces.repartition(task_count(pieces.sparkSession), *key)
+    tiles = spread.groupBy(*key).agg(in_order.alias("pieces"))
+    schema = tiles.withColumn("on_path", F.lit(None).cast("array<boolean>")).schema
+    judged = tiles.mapInArrow(partial(_judge, slack_m), schema)
+    return judged.select(*key, F.inline(F.arrays_zip("pieces", "on_path"))).select(*key, "pieces.*", "on_path")
+
+
+def _judge(slack_m: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for tiles in batches:
+        pieces, bounds = tiles["pieces"].flatten(), np.append(0, np.cumsum(tiles["pieces"].value_lengths().to_numpy()))
+        starts, ends = (pieces.field(name).flatten().to_numpy().reshape(-1, 4) for name in ("start", "end"))
+        weights, on_path = pieces.field("weight").to_numpy(), np.zeros(len(pieces), bool)
+        for first, last in pairwise(bounds):
+            on_path[first:last] = heaviest_chain(weights[first:last], starts[first:last], ends[first:last], slack_m)
+        yield tiles.append_column("on_path", pa.ListArray.from_arrays(bounds.astype(np.int32), on_path))
 
 
 def _still_off_path(segments: DataFrame, lost: DataFrame, slack_m: float) -> DataFrame:

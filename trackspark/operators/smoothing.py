@@ -68,15 +68,18 @@ def smooth_legs(reports: DataFrame, tile_points: int = TILE_POINTS) -> DataFrame
 
 def _screened_fixes(reports: DataFrame) -> Groups:
     """The fixes of each leg at ``x``, ``y`` and ``z``, and whether each ``is_misplaced`` together with its segment."""
+    coordinates = ecef(F.col("lat"), F.col("lon"), 0.0)
     cut = (
         leg_fixes(reports, ("altitude", "speed", "heading"))
-        .with_columns(ecef(F.col("lat"), F.col("lon"), 0.0))
+        .with_columns(coordinates)
         .with_columns({"point": F.struct("ts", *AXES)})
         .scan(last_point=previous("point"))
         .with_columns({"moved_m": _distance("last_point", "point")})
         .scan(segment=running_sum(f"if(moved_m > {_CUT_STEP_M}, 1, 0)"))
+        .with_columns({"has_moved": F.expr("NOT moved_m <=> 0")})
     )
-    fixes = stage_table(cut.drop("point", "last_point").rows())
+    # Coordinates don't compress, and are computed again sooner than they are written and read.
+    fixes = stage_table(cut.drop("point", "last_point", "moved_m", *AXES).rows()).withColumns(coordinates)
     flagged = fixes.join(_misplaced_segments(fixes), _SEGMENT_KEY, "left").fillna(False, ["is_misplaced"])
     return Groups.of(flagged, *LEG_KEY, counted=fixes).ordered_by("ts")
 
@@ -87,8 +90,10 @@ def _distance(start: str, end: str) -> Column:
 
 def _misplaced_segments(fixes: DataFrame) -> DataFrame:
     """A position that a stuck receiver repeats counts once. A jump must be so long that the way back is a cut too."""
-    point, weight = F.array(epoch_seconds(F.col("ts")), *AXES), F.expr("count_if(NOT moved_m <=> 0) AS weight")
-    segments = fixes.groupBy(*_SEGMENT_KEY).agg(weight, F.min(point).alias("start"), F.max(point).alias("end"))
+    # An aggregate over arrays would force a sort of all fixes, so each end is put together from plain numbers.
+    start = F.array(epoch_seconds(F.min("ts")), *(F.min_by(axis, "ts") for axis in AXES)).alias("start")
+    end = F.array(epoch_seconds(F.max("ts")), *(F.max_by(axis, "ts") for axis in AXES)).alias("end")
+    segments = fixes.groupBy(*_SEGMENT_KEY).agg(F.count_if("has_moved").alias("weight"), start, end)
     return off_path_segments(stage_table(segments), 2 * _CUT_STEP_M).withColumn("is_misplaced", F.lit(True))
 
 
