@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType
 MAX_SLICES = 65_536
 
 _SAMPLES_PER_SLICE = 16
+_KEY = "_sort_key"
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
@@ -48,10 +49,13 @@ class Cuts:
 
     def add_number(self, rows: DataFrame, name: str) -> DataFrame:
         """Add :meth:`number` by one projection a level. Spark compiles those, whereas it interprets a loop."""
-        rows = rows.withColumn(name, F.lit(0))
+        # This leaves the tasks as they are, but gives the search a generated method of its own. Joined to that of the
+        # steps before it, the method would be too long for the JVM to compile.
+        rows = rows.coalesce(MAX_SLICES)
+        keyed, rows = replace(self, sort_key=F.col(_KEY)), rows.withColumns({_KEY: self.sort_key, name: F.lit(0)})
         for level in self.levels:
-            rows = rows.withColumn(name, self._descend(F.col(name), level))
-        return rows
+            rows = rows.withColumn(name, keyed._descend(F.col(name), level))
+        return rows.drop(_KEY)
 
     def _descend(self, node: Column, level: Column) -> Column:
         return 2 * node + F.when(F.get(level, node) <= self.sort_key, 1).otherwise(0)

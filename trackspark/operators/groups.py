@@ -8,7 +8,8 @@ counts the groups first and treats two kinds differently:
   counts and neighbouring values over the cuts (see :mod:`trackspark.operators.scans`). Successive scans in one order
   can share the slices, which are then shuffled and stored only once.
 
-Both kinds give the same results, and the hot branch is left out of the plan when no group is hot.
+Both kinds give the same results, and the hot branch is left out of the plan when no group is hot. The count also
+sets the number of tasks of both kinds, so that what a task holds in memory doesn't grow with the table.
 """
 
 from __future__ import annotations
@@ -23,13 +24,13 @@ from trackspark.operators.cuts import MAX_SLICES, Cuts
 from trackspark.operators.rows import keep_first
 from trackspark.operators.scans import ROW, ROWS_BEFORE, Scan
 from trackspark.scratch import checkpoint, stage_buckets, stage_table
-from trackspark.session import task_count
+from trackspark.session import task_count, tasks_for
 
 # A group is hot when it has more rows than this setting says. Without the setting, the limit is one core's share of
 # the table, kept between the two bounds below.
 HOT_ROWS_SETTING = "spark.trackspark.hotGroupRows"
 NEVER_HOT_ROWS = 100_000
-ALWAYS_HOT_ROWS = 5_000_000
+ALWAYS_HOT_ROWS = 1_000_000
 
 # Fewer hot groups than this are named in a filter that reaches the scan. More are picked out by a join.
 MAX_NAMED_GROUPS = 1_000
@@ -66,17 +67,17 @@ class Groups:
         is_plain = len(keys) == 1 and dict(rows.dtypes)[keys[0]] == "string"
         label = F.col(keys[0]) if is_plain else F.xxhash64(*keys)
         sizes = (rows if counted is None else counted).groupBy(label.alias("_label")).count()
-        hot_sizes, limit, n_found = _largest_hot_groups(sizes)
-        if not hot_sizes:
-            return cls(keys, rows.repartition(*keys), n_found=n_found)
-        if len(hot_sizes) < MAX_NAMED_GROUPS:
+        hot_sizes, limit, n_rows, n_found = _largest_hot_groups(sizes)
+        whole, hot, n_hot_rows = rows, None, sum(hot_sizes.values())
+        if len(hot_sizes) >= MAX_NAMED_GROUPS:
+            hot_labels = stage_table(sizes.where(F.col("count") > limit))
+            whole, hot = (rows.join(hot_labels, label == F.col("_label"), how) for how in ("left_anti", "left_semi"))
+            hot = stage_table(hot)
+            n_hot_rows = hot.count()
+        elif hot_sizes:
             is_hot = label.isin(list(hot_sizes))
             whole, hot = rows.where(~is_hot | label.isNull()), stage_table(rows.where(is_hot))
-            return cls(keys, whole.repartition(*keys), hot, sum(hot_sizes.values()), n_found=n_found)
-        hot_labels = stage_table(sizes.where(F.col("count") > limit))
-        whole, hot = (rows.join(hot_labels, label == F.col("_label"), how) for how in ("left_anti", "left_semi"))
-        hot = stage_table(hot)
-        return cls(keys, whole.repartition(*keys), hot, hot.count(), n_found=n_found)
+        return cls(keys, _spread(whole, n_rows - n_hot_rows, keys), hot, n_hot_rows, n_found=n_found)
 
     def map(self, step: Callable[..., DataFrame], *args, **kwargs) -> Groups:
         """Apply a step that works on single rows, pre-aggregates, or works on parts of bounded size."""
@@ -121,7 +122,8 @@ class Groups:
         """
         if self.hot is None:
             return replace(self, order=order)
-        n_slices = _SLICES_PER_TASK * task_count(self.hot.sparkSession)
+        spark = self.hot.sparkSession
+        n_slices = _SLICES_PER_TASK * max(task_count(spark), tasks_for(spark, self.n_hot_rows))
         cuts = Cuts.of(self.hot, order, self.n_hot_rows, n_slices)
         return replace(self, order=order, cuts=cuts, shares_slices=False, in_slices=None)
 
@@ -169,10 +171,10 @@ class Groups:
             return _scan_within(self.in_slices, one_slice, scans)
         numbered = self.cuts.add_number(self.hot, _SLICE)
         if not self.shares_slices:
-            return stage_table(_scan_within(numbered.repartition(*slice_key), one_slice, scans))
+            return stage_table(_scan_within(_spread(numbered, self.n_hot_rows, slice_key), one_slice, scans))
         spark = self.hot.sparkSession
         n_useful = max(self.n_hot_rows // NEVER_HOT_ROWS, spark.sparkContext.defaultParallelism)
-        n_buckets = min(n_useful, task_count(spark), MAX_SLICES)
+        n_buckets = min(max(min(n_useful, task_count(spark)), tasks_for(spark, self.n_hot_rows)), MAX_SLICES)
         scanned = _scan_within(numbered.repartition(n_buckets, *slice_key), one_slice, scans)
         return stage_buckets(scanned, n_buckets, slice_key)
 
@@ -202,8 +204,20 @@ def scan_table(rows: DataFrame, *order: str, **scans: Scan) -> DataFrame:
     return table.ordered_by(*order).scan(**scans).rows().drop("_table")
 
 
-def _largest_hot_groups(sizes: DataFrame) -> tuple[dict[object, int], float, int]:
-    """The sizes of the hot groups by label, the size that makes a group hot, and the number of all groups, in one pass.
+def _spread(rows: DataFrame, n_rows: int, keys: Sequence[str]) -> DataFrame:
+    """Shuffle ``n_rows`` by ``keys`` into tasks of bounded size.
+
+    Adaptive execution would size them by compressed bytes, of which a row takes a small fraction of what it takes in
+    each of the sorts that follow.
+    """
+    spark = rows.sparkSession
+    if (n_tasks := tasks_for(spark, n_rows)) == 1:
+        return rows.repartition(*keys)
+    return rows.repartition(max(n_tasks, spark.sparkContext.defaultParallelism), *keys)
+
+
+def _largest_hot_groups(sizes: DataFrame) -> tuple[dict[object, int], float, int, int]:
+    """In one pass: the hot groups' sizes by label, the size that makes a group hot, and the numbers of rows and groups.
 
     If ``MAX_NAMED_GROUPS`` are returned, there may be more.
     """
@@ -214,7 +228,8 @@ def _largest_hot_groups(sizes: DataFrame) -> tuple[dict[object, int], float, int
     largest = totals.orderBy(F.desc("n")).take(MAX_NAMED_GROUPS + 2)
     _, n_rows, n_groups = largest[0] if largest else (None, 0, 0)
     limit = _hot_limit(spark, n_rows or 0)
-    return {label: size for label, size, _ in largest if label is not None and size > limit}, limit, n_groups
+    hot_sizes = {label: size for label, size, _ in largest if label is not None and size > limit}
+    return hot_sizes, limit, n_rows or 0, n_groups
 
 
 def _hot_limit(spark: SparkSession, n_rows: int) -> float:
