@@ -21,6 +21,7 @@ N_AIRCRAFT, N_SECONDS, TASK_ROWS = 3, 1000, 100
 JOBS = [
     "tracks:track_order_fallback",
     "block_extras:block_wind",
+    "flights:flight_phases",
 ]
 
 
