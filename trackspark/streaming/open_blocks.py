@@ -22,7 +22,7 @@ from trackspark.operators.groups import Groups
 from trackspark.operators.joins import join_skewed
 from trackspark.operators.scans import group_size, position
 from trackspark.options import STANDARD, FeatureOptions
-from trackspark.scratch import checkpoint
+from trackspark.scratch import checkpoint, stage_table
 from trackspark.sources.batch_table import HandoverTable, bucket_count
 from trackspark.streaming.job import StreamJob
 
@@ -106,7 +106,8 @@ def _update(
 
 def _due_points(placed: DataFrame, releases: DataFrame) -> DataFrame:
     columns = ["aircraft_id", "n_due", F.expr("n_before + place AS point_index"), *POINT_FIELDS]
-    new = join_skewed(placed, releases.drop("held"), ["aircraft_id"], "inner")
+    # Stored apart from the held points, the counts have a known size, and Spark can spare the points a shuffle.
+    new = join_skewed(placed, stage_table(releases.drop("held")), ["aircraft_id"], "inner")
     lines = releases.selectExpr("aircraft_id", "n_due", "n_before - size(held) AS n_before", "posexplode(held)")
     held = lines.withColumns({"place": F.col("pos"), "point": F.from_csv("col", _POINT, _LINE_FORMAT)})
     points = new.select(*columns).union(held.select("*", "point.*").select(*columns))
