@@ -22,6 +22,7 @@ JOBS = [
     "tracks:track_order_fallback",
     "block_extras:block_wind",
     "flights:flight_phases",
+    "feature_reports:fill_variant_diff",
 ]
 
 
