@@ -23,6 +23,7 @@ JOBS = [
     "block_extras:block_wind",
     "flights:flight_phases",
     "feature_reports:fill_variant_diff",
+    "identity:registry_match_audit",
 ]
 
 
