@@ -24,6 +24,7 @@ JOBS = [
     "flights:flight_phases",
     "feature_reports:fill_variant_diff",
     "identity:registry_match_audit",
+    "input_quality:cross_day_dedup_loss",
 ]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackspark.functions.times import TIME_FORMATS, is_clock_time, is_date, seconds_between
-from trackspark.operators.cleaning import arrived_tracks
+from trackspark.operators.cleaning import arrived_tracks, raw_tracks
 from trackspark.operators.date_formats import CANDIDATE_DATE_FORMATS, read_dates
 from trackspark.operators.medians import exact_medians
 from trackspark.operators.reports import numbers, repeat_key, timed
@@ -59,15 +59,18 @@ def report_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_day_dedup_loss(spark: SparkSession, data_dir: str, min_rows: int = STANDARD.min_rows) -> DataFrame:
     """The aircraft that lose real reports because deduplication looks at the clock time and not at the date."""
-    reports = read_reports(spark, data_dir).where("aircraft_id IS NOT NULL")
+    tracks = raw_tracks(read_reports(spark, data_dir), ()).map(_count_times).rows()
+    n_times, n_dated_times = F.col("n_times"), F.col("n_dated_times")
+    loss = {"n_lost": n_dated_times - n_times, "falls_short": (n_times < min_rows) & (n_dated_times >= min_rows)}
+    return tracks.withColumns(loss).where("n_lost > 0")
+
+
+def _count_times(reports: DataFrame) -> DataFrame:
     dated_times = reports.groupBy(*repeat_key(by_date=True)).agg(F.count("*").alias("n_reports"))
     times = dated_times.groupBy(*repeat_key()).agg(F.sum("n_reports").alias("n_reports"), F.count("*").alias("n_dates"))
-    tracks = times.groupBy("aircraft_id").agg(
+    return times.groupBy("aircraft_id").agg(
         F.sum("n_reports").alias("n_reports"), F.count("*").alias("n_times"), F.sum("n_dates").alias("n_dated_times")
     )
-    n_times, n_dated_times = F.col("n_times"), F.col("n_dated_times")
-    loss = {"n_lost": n_dated_times - n_times, "falls_short": (n_times < min_rows) & (n_dated_times >= min_rows)}
-    return tracks.withColumns(loss).where("n_lost > 0")
 
 
 def arrival_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
