@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from tests.made_up import fly, report_rows
 from trackspark.operators import smoothing
+from trackspark.operators.chains import off_path_segments
 from trackspark.scratch import stage_table, watched_stages
 
 
@@ -18,3 +19,12 @@ def test_fixes_are_staged_without_coordinates_and_summed_into_segments_without_a
     plans = capsys.readouterr().out
     assert "HashAggregate" in plans and "SortAggregate" not in plans
     assert not any("x" in stage.columns for stage in stages)
+
+
+def test_many_short_legs_are_judged_without_a_call_to_pandas_for_each(spark, monkeypatch):
+    monkeypatch.setattr("pyspark.sql.GroupedData.applyInPandas", None)
+    # The middle one of three segments lies 1,000 km off in every second leg.
+    point = "array(double(id % 3), if(id % 6 = 1, 1e6, 0), 0D, 0D)"
+    legs = spark.range(600).selectExpr("*", "'a' AS aircraft_id", "id div 3 AS leg_index", "id % 3 AS segment")
+    segments = legs.selectExpr("* EXCEPT (id)", "5L AS weight", f"{point} AS start", f"{point} AS end")
+    assert sorted(off_path_segments(segments, 0).collect()) == [("a", leg, 1) for leg in range(0, 200, 2)]
