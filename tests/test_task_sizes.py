@@ -25,6 +25,8 @@ JOBS = [
     "feature_reports:fill_variant_diff",
     "identity:registry_match_audit",
     "input_quality:cross_day_dedup_loss",
+    "feature_reports:stage_funnel",
+    "tracks:rejected_tracks",
 ]
 
 
@@ -33,7 +35,7 @@ def fleet_dir(tmp_path_factory) -> str:
     """Flights, a tail and a weather text that are made up for the test."""
     folder, names = tmp_path_factory.mktemp("fleet"), [str(number) for number in range(N_AIRCRAFT)]
     flights = (row for name in names for row in fly(name, range(N_SECONDS)))
-    rows = [row | {"altitude": 3000, "tail": "N1", "metar": "24008KT"} for row in flights]
+    rows = [row | {"altitude": 3000, "tail": "N1", "metar": "24008KT"} for row in flights] + [report("short", 0)]
     pq.write_table(report_table(rows + [report(name, 86400) for name in names]), folder / "position_reports.parquet")
     entry = {"reg_seq": 1, "registration": "N1", "icao24": "a", "icaoaircrafttype": "L2J"}
     pq.write_table(pa.Table.from_pylist([entry]), folder / "aircraft_registry.parquet")

@@ -90,20 +90,21 @@ def find_rejected_tracks(reports: DataFrame, options: FeatureOptions = STANDARD)
 
 def screen_tracks(reports: DataFrame, options: FeatureOptions = STANDARD) -> DataFrame:
     """Each aircraft's report count before and after deduplication, and why cleaning rejects it; null if it doesn't."""
-    kept = (
-        conform(reports, ())
-        .where("aircraft_id IS NOT NULL")
-        .groupBy(*repeat_key(options.dedup_by_date))
-        .agg(F.count("*").alias("copies"), F.min_by(F.isnotnull("report_date"), "seq").alias("dated"))
-    )
-    tracks = kept.groupBy("aircraft_id").agg(
-        F.sum("copies").alias("n_reports"), F.count("*").alias("n_rows"), F.bool_or("dated").alias("dated")
-    )
+    tracks = raw_tracks(reports, ()).map(_count_reports, options.dedup_by_date).rows()
     undated = ~(F.col("dated") | options.keep_undated)
     reason = F.when(F.col("n_rows") < options.min_rows, "too_few_rows").when(undated, "missing_date")
     return tracks.select("aircraft_id", "n_reports", "n_rows", reason.alias("reason"))
 
 
+def _count_reports(reports: DataFrame, by_date: bool) -> DataFrame:
+    kept = reports.groupBy(*repeat_key(by_date)).agg(
+        F.count("*").alias("copies"), F.min_by(F.isnotnull("report_date"), "seq").alias("dated")
+    )
+    return kept.groupBy("aircraft_id").agg(
+        F.sum("copies").alias("n_reports"), F.count("*").alias("n_rows"), F.bool_or("dated").alias("dated")
+    )
+
+
 def order_by_best_clock(reports: DataFrame) -> DataFrame:
     """Number each deduplicated track by timestamp if it has any, else by time of day, else by arrival."""
     time = F.col("report_time")
