@@ -27,6 +27,7 @@ JOBS = [
     "input_quality:cross_day_dedup_loss",
     "feature_reports:stage_funnel",
     "tracks:rejected_tracks",
+    "feature_reports:approx_outlier_limits",
 ]
 
 
