@@ -28,6 +28,7 @@ JOBS = [
     "feature_reports:stage_funnel",
     "tracks:rejected_tracks",
     "feature_reports:approx_outlier_limits",
+    "feature_reports:outlier_filter_fixpoint",
 ]
 
 
