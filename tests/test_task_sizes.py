@@ -29,6 +29,7 @@ JOBS = [
     "tracks:rejected_tracks",
     "feature_reports:approx_outlier_limits",
     "feature_reports:outlier_filter_fixpoint",
+    "tracks:carry_filled_tracks",
 ]
 
 
