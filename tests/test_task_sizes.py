@@ -30,6 +30,7 @@ JOBS = [
     "feature_reports:approx_outlier_limits",
     "feature_reports:outlier_filter_fixpoint",
     "tracks:carry_filled_tracks",
+    "tracks:clean_tracks",
 ]
 
 
