@@ -8,6 +8,7 @@ from pkgutil import resolve_name
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.made_up import fly, report, report_table
@@ -72,3 +73,14 @@ def test_the_slices_of_a_hot_group_take_tasks_of_bounded_size(spark, configure,
         numbered = (groups.sharing_slices() if shares_slices else groups).scan(n=position()).rows()
     assert numbered.where("n = id").count() == 20_000
     assert max(pq.read_table(file).num_rows for file in stages[0].inputFiles()) < 1200
+
+
+def test_the_repeats_of_a_hot_group_are_dropped_in_tasks_of_bounded_size(spark, configure):
+    configure(HOT_ROWS_SETTING, 3)
+    configure(TASK_ROWS_SETTING, 500)
+    n_rows = 2500 * spark.sparkContext.defaultParallelism
+    rows = spark.range(n_rows).selectExpr("'a' AS key", "id", "if(id % 4 = 3, NULL, id - id % 4 div 2) AS clock")
+    kept = Groups.of(rows, "key").keep_first(["key", "clock"], "id").rows()
+    tasks = kept.groupBy(F.spark_partition_id()).agg(F.collect_list("id").alias("ids")).collect()
+    assert sorted(n for task in tasks for n in task.ids) == [n for n in range(n_rows) if n % 4 < 2 or n == 3]
+    assert max(len(task.ids) for task in tasks) < 500

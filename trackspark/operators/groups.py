@@ -119,7 +119,7 @@ class Groups:
         has_previous = f"lag(true, 1, false) OVER ({window})"
         repeats = " AND ".join([has_previous, *(f"{name} <=> lag({name}) OVER ({window})" for name in rest)])
         whole = self.whole.selectExpr("*", f"{repeats} AS _repeats").where("NOT _repeats").drop("_repeats")
-        hot = None if self.hot is None else keep_first(self.hot, by, *order)
+        hot = None if self.hot is None else _keep_first_spread(self.hot, self.n_hot_rows, by, order)
         return replace(self, whole=whole, hot=hot, in_slices=None)
 
     def ordered_by(self, *order: str) -> Groups:
@@ -223,6 +223,19 @@ def _spread(rows: DataFrame, n_rows: int, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(max(n_tasks, spark.sparkContext.defaultParallelism), *keys)
 
 
+def _keep_first_spread(rows: DataFrame, n_rows: int, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """:func:`keep_first` in tasks of bounded size, where by itself it would sort a core's share of the rows in each.
+
+    The copies of a value are dealt over all tasks first, so however many there are, only one from each task goes on.
+    """
+    spark = rows.sparkSession
+    if (n_tasks := tasks_for(spark, n_rows)) <= spark.sparkContext.defaultParallelism:
+        return keep_first(rows, by, *order)
+    dealt, lot_key = rows.withColumn("_lot", F.pmod(F.xxhash64(*order), F.lit(n_tasks))), [*by, "_lot"]
+    candidates = keep_first(_spread(dealt, n_rows, lot_key), lot_key, *order).drop("_lot")
+    return keep_first(_spread(candidates, n_rows, by), by, *order)
+
+
 def _largest_hot_groups(sizes: DataFrame) -> tuple[dict[object, int], float, int, int]:
     """In one pass: the hot groups' sizes by label, the size that makes a group hot, and the numbers of rows and groups.
 
