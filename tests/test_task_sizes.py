@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.made_up import fly, report, report_table
+from trackspark.operators import phases
 from trackspark.operators.groups import HOT_ROWS_SETTING, Groups
 from trackspark.operators.scans import position
 from trackspark.scratch import watched_stages
@@ -84,3 +85,17 @@ def test_the_repeats_of_a_hot_group_are_dropped_in_tasks_of_bounded_size(spark,
     tasks = kept.groupBy(F.spark_partition_id()).agg(F.collect_list("id").alias("ids")).collect()
     assert sorted(n for task in tasks for n in task.ids) == [n for n in range(n_rows) if n % 4 < 2 or n == 3]
     assert max(len(task.ids) for task in tasks) < 500
+
+
+def test_the_spans_of_a_hot_leg_are_found_in_tasks_of_bounded_size(spark, configure):
+    configure(HOT_ROWS_SETTING, 3)
+    configure(TASK_ROWS_SETTING, 1000)
+    ts = "TIMESTAMP_NTZ '2024-03-05 12:00:00' + id * INTERVAL 1 SECOND AS ts"
+    fixes = spark.range(10_000).selectExpr("'a' aircraft_id", "0 leg_index", ts, "double(id) altitude", "1D speed")
+    with watched_stages() as stages:
+        spans = phases._with_span_ends(Groups.of(fixes, "aircraft_id", "leg_index"), 30).rows()
+    is_right = F.expr("first_altitude = greatest(altitude - 30, 0) AND last_altitude = least(altitude + 30, 9999)")
+    sizes = [size for _, size in spans.groupBy(F.spark_partition_id()).agg(F.count_if(is_right)).collect()]
+    assert sum(sizes) == 10_000 and max(sizes) < 1000
+    (marks,) = (stage for stage in stages if "mark" in stage.columns)
+    assert max(pq.read_table(file).num_rows for file in marks.inputFiles()) < 2400

@@ -104,6 +104,20 @@ class Groups:
     def drop(self, *names: str) -> Groups:
         return self._map_in_place(lambda rows: rows.drop(*names))
 
+    def copied_for(self, name: str, values: Sequence[object]) -> Groups:
+        """Each row once for each of the ``values``, which is added as ``name``. Later steps get as many more tasks."""
+        copies = self.map(lambda rows: rows.withColumn(name, F.explode(F.lit(list(values)))))
+        return replace(copies, n_hot_rows=self.n_hot_rows * len(values))
+
+    def merge_copies(self, n_copies: int, by: Sequence[str], *measures: Column) -> Groups:
+        """Undo :meth:`copied_for`: one row for the ``n_copies`` that share a value of ``by``, which includes the keys.
+
+        This takes a hash entry for each row of the result, so hot rows first go to tasks of bounded size.
+        """
+        hot = None if self.hot is None else _spread(self.hot, self.n_hot_rows, by)
+        gathered = replace(self, hot=hot, n_hot_rows=self.n_hot_rows // n_copies)
+        return gathered.map(lambda rows: rows.groupBy(*by).agg(*measures))
+
     def without_short(self, min_rows: int) -> Groups:
         """Spare later steps the ordinary groups of fewer than ``min_rows``. Hot groups stay, whatever their size."""
         sized = self.whole.withColumn("_size", F.count("*").over(Window.partitionBy(*self.keys)))

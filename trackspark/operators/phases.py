@@ -62,11 +62,12 @@ def _with_span_ends(fixes: Groups, reach_s: int) -> Groups:
     picked = {_FIX: ("altitude", "speed"), _SPAN_START: firsts, _SPAN_END: lasts}
     gathered = [F.max(F.when(mark == kind, F.col(name))).alias(name) for kind in picked for name in picked[kind]]
     return (
-        fixes.select(*LEG_KEY, "ts", "altitude", "speed", F.explode(F.lit(list(picked))).alias("mark"))
+        fixes.select(*LEG_KEY, "ts", "altitude", "speed")
+        .copied_for("mark", list(picked))
         .with_columns({"marked_ts": ts + seconds(mark * reach_s)})
         .ordered_by("marked_ts", "mark")
         .scan(**firsts, **lasts)
-        .map(lambda marks: marks.groupBy(*LEG_KEY, "ts").agg(*gathered))
+        .merge_copies(len(picked), [*LEG_KEY, "ts"], *gathered)
     )
 
 
