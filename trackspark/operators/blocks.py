@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from trackspark.functions.geo import angle_between, norm
 from trackspark.functions.times import seconds_between
-from trackspark.operators.cleaning import filled_tracks, number_by_time
+from trackspark.operators.cleaning import arrived_tracks, fill_variants, filled_tracks, number_by_time
 from trackspark.operators.groups import Groups
 from trackspark.operators.scans import previous
 from trackspark.options import STANDARD, FeatureOptions
 from trackspark.schema import BLOCK_COLUMNS, BLOCK_KEY, MOTION_FIELDS
+from trackspark.scratch import stage_table
 
 MIN_BLOCK_POINTS = 2
 PLANAR_AXES = ("x", "y")
@@ -24,12 +25,44 @@ PLANAR_AXES = ("x", "y")
 # The report fields that reach a feature.
 FEATURE_FIELDS = (*MOTION_FIELDS, "tail")
 
+# With these options, a duration or distance that can't be measured stays null.
+_KEEP_MISSING = FeatureOptions(drop_untimed_blocks=True, skip_missing_positions=False)
+
 
 def extract_blocks(reports: DataFrame, options: FeatureOptions = STANDARD) -> DataFrame:
     """Raw reports to unlabelled feature rows. Ordinary tracks are shuffled once on the way."""
     return usable_blocks(all_blocks(reports, options))
 
 
+def extract_variant_blocks(reports: DataFrame, variants: Sequence[FeatureOptions]) -> list[DataFrame]:
+    """:func:`extract_blocks` for each of several variants, with the reports shuffled, parsed and sorted only once."""
+    if len({(own.dedup_by_date, tuple(own.date_formats), tuple(own.time_formats)) for own in variants}) != 1:
+        raise ValueError("variants must agree in dedup_by_date, date_formats and time_formats")
+    steps = _variant_steps(reports, variants)
+    blocks = stage_table(usable_blocks(steps.map(measure_blocks, _KEEP_MISSING, F.col("size"), ["variant"]).rows()))
+    return [
+        _settle_missing(blocks.where(F.col("variant") == number).drop("variant"), own)
+        for number, own in enumerate(variants)
+    ]
+
+
+def _variant_steps(reports: DataFrame, variants: Sequence[FeatureOptions]) -> Groups:
+    """The :func:`track_steps` of all variants, each with the number of its ``variant`` and its block ``size``."""
+    by_suffix = {f"_{number}": own for number, own in enumerate(variants)}
+    arrived = arrived_tracks(reports, FEATURE_FIELDS, variants[0].dedup_by_date)
+    points = fill_variants(arrived.without_short(min(own.min_rows for own in variants)), by_suffix, FEATURE_FIELDS)
+    versions = (
+        F.struct(
+            F.lit(number).alias("variant"),
+            F.lit(own.sample_size).alias("size"),
+            *(F.col(name + suffix).alias(name) for name in ("accepted", "speed", "turn", "step")),
+        )
+        for number, (suffix, own) in enumerate(by_suffix.items())
+    )
+    steps = with_steps(points, list(by_suffix))
+    return steps.select("aircraft_id", "point_index", "ts", "tail", F.inline(F.array(*versions))).where("accepted")
+
+
 def all_blocks(reports: DataFrame, options: FeatureOptions = STANDARD) -> DataFrame:
     """The blocks of every accepted track with their ``n_points``, including blocks of a single point."""
     return track_steps(reports, options).map(measure_blocks, options).rows()
@@ -46,12 +79,18 @@ def track_steps(reports: DataFrame, options: FeatureOptions = STANDARD) -> Group
     return with_steps(filled_tracks(reports, options, FEATURE_FIELDS).select(*needed))
 
 
-def with_steps(points: Groups) -> Groups:
-    """Number filled points in time order, and add the ``turn`` and the planar ``step`` that lead to each."""
-    lagged = number_by_time(points, **{f"last_{name}": previous(name) for name in ("heading", *PLANAR_AXES)})
-    turn = angle_between(F.col("last_heading"), F.col("heading"))
-    step = norm(F.col(axis) - F.col(f"last_{axis}") for axis in PLANAR_AXES)
-    return lagged.with_columns({"turn": turn, "step": step})
+def with_steps(points: Groups, suffixes: Sequence[str] = ("",)) -> Groups:
+    """Number filled points in time order, and add the ``turn`` and the planar ``step`` that lead to each.
+
+    ``suffixes`` end the column names of the variants, if the points hold several.
+    """
+    lags, steps = {}, {}
+    for suffix in suffixes:
+        heading, *axes = (name + suffix for name in ("heading", *PLANAR_AXES))
+        lags |= {f"last_{name}": previous(name) for name in (heading, *axes)}
+        steps[f"turn{suffix}"] = angle_between(F.col(f"last_{heading}"), F.col(heading))
+        steps[f"step{suffix}"] = norm(F.col(axis) - F.col(f"last_{axis}") for axis in axes)
+    return number_by_time(points, **lags).with_columns(steps)
 
 
 def measure_blocks(
@@ -85,12 +124,14 @@ def measure_blocks(
         F.expr("max(path) FILTER (WHERE NOT is_first) AS path"),
     )
     # A filled track has coordinates at all of its points or at none, so the path is null just when one is missing.
-    duration, path = seconds_between(F.col("entry_time"), F.col("exit_time")), F.col("path")
-    measures = {
-        "duration": duration if options.drop_untimed_blocks else F.zeroifnull(duration),
-        "distance": F.zeroifnull(path) if options.skip_missing_positions else path,
-    }
-    return blocks.withColumns(measures).select(*BLOCK_COLUMNS, *keep, "n_points")
+    measures = {"duration": seconds_between(F.col("entry_time"), F.col("exit_time")), "distance": F.col("path")}
+    return _settle_missing(blocks.withColumns(measures), options).select(*BLOCK_COLUMNS, *keep, "n_points")
+
+
+def _settle_missing(blocks: DataFrame, options: FeatureOptions) -> DataFrame:
+    """Put 0 for the durations and distances that couldn't be measured, where the options ask for that."""
+    zeroed = {"duration": not options.drop_untimed_blocks, "distance": options.skip_missing_positions}
+    return blocks.withColumns({name: F.zeroifnull(name) for name, is_zeroed in zeroed.items() if is_zeroed})
 
 
 def block_number(index: str, size: int | Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +42,18 @@ def filled_tracks(
 
 def fill_tracks(arrived: Groups, options: FeatureOptions, fields: Sequence[str], flagged: Sequence[str] = ()) -> Groups:
     """:func:`filled_tracks` for raw tracks that are already free of repeats and in arrival order."""
+    return fill_variants(arrived, {"": options}, fields, flagged).drop("accepted")
+
+
+def fill_variants(
+    arrived: Groups, variants: Mapping[str, FeatureOptions], fields: Sequence[str], flagged: Sequence[str] = ()
+) -> Groups:
+    """:func:`fill_tracks` in one pass for several variants, which must read dates and times alike.
+
+    Each has its own numeric fields, coordinates and flag ``accepted``, whose names end in its key in ``variants``. A
+    track stays if any variant accepts it.
+    """
+    options = next(iter(variants.values()))
     numeric = [name for name in fields if name in NUMERIC_FIELDS]
     text = [name for name in fields if name in TEXT_FIELDS]
     ts = to_timestamp(F.col("report_date"), F.col("report_time"), options.date_formats, options.time_formats)
@@ -50,24 +62,34 @@ def fill_tracks(arrived: Groups, options: FeatureOptions, fields: Sequence[str],
         arrived.with_columns(dates)
         .with_columns({"ts": ts, **numbers(numeric)})
         .with_columns({f"{name}_reported": F.isnotnull(name) for name in flagged})
+        .with_columns({name + suffix: F.col(name) for suffix in variants if suffix for name in numeric})
         .drop("report_date", "report_time")
     )
+    fills = [fill.METHODS[own.fill](name + suffix) for suffix, own in variants.items() for name in numeric]
+    accepted = {
+        f"accepted{suffix}": f"track_rows >= {own.min_rows} AND (track_dated OR {own.keep_undated})"
+        for suffix, own in variants.items()
+    }
     track_facts = {"track_rows": group_size(), "track_dated": greatest("dated")}
     track_facts |= {f"first_{name}": first_known(name) for name in text}
     filled = (
-        fill.fill_gaps(typed, map(fill.METHODS[options.fill], numeric), **track_facts)
-        .where(f"track_rows >= {options.min_rows} AND (track_dated OR {options.keep_undated})")
+        fill.fill_gaps(typed, fills, **track_facts)
+        .where(" OR ".join(accepted.values()))
         .select(
             "aircraft_id",
             "seq",
             "track_rows",
             F.expr("if(dated OR NOT track_dated, ts, NULL) AS ts"),
-            *numeric,
+            *(own.column for own in fills),
+            *(F.expr(condition).alias(name) for name, condition in accepted.items()),
             *(f"{name}_reported" for name in flagged),
             *(F.coalesce(name, f"first_{name}", F.lit(UNKNOWN)).alias(name) for name in text),
         )
     )
-    return filled.with_columns(ecef(F.col("lat"), F.col("lon"))) if {"lat", "lon"} <= set(fields) else filled
+    if not {"lat", "lon"} <= set(fields):
+        return filled
+    places = {suffix: ecef(F.col(f"lat{suffix}"), F.col(f"lon{suffix}")) for suffix in variants}
+    return filled.with_columns({axis + suffix: place[axis] for suffix, place in places.items() for axis in place})
 
 
 def number_by_time(tracks: Groups, **more_scans: Scan) -> Groups:

@@ -15,7 +15,13 @@ from trackspark.operators.labels import match_registry, number_types, type_codes
 from trackspark.operators.medians import exact_medians
 from trackspark.operators.outliers import approximate_limits, drop_overlong, filter_until_stable
 from trackspark.options import CARRY_FILL, STANDARD
-from trackspark.plans.features import block_features, extract_features, labelled_blocks, uncoded_features
+from trackspark.plans.features import (
+    block_features,
+    extract_features,
+    labelled_blocks,
+    uncoded_features,
+    uncoded_variants,
+)
 from trackspark.schema import AIRCRAFT_TYPE, BLOCK_KEY, BLOCK_MEASURES
 from trackspark.scratch import checkpoint
 from trackspark.sources.tables import read_registry, read_reports
@@ -98,7 +104,8 @@ def fill_variant_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature rows of the interpolating and of the carrying variant side by side."""
     reports, registry = read_reports(spark, data_dir), read_registry(spark, data_dir)
     variants = {"linear": STANDARD, "carry": CARRY_FILL}
-    rows = (uncoded_features(reports, registry, variants[side]).withColumn("side", F.lit(side)) for side in variants)
+    features = uncoded_variants(reports, registry, list(variants.values()))
+    rows = (own.withColumn("side", F.lit(side)) for side, own in zip(variants, features, strict=True))
     sides = (
         F.max(F.when(F.col("side") == side, F.col(measure))).alias(f"{side}_{name}")
         for name, measure in _COMPARED_MEASURES.items()

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from trackspark.operators.blocks import extract_blocks
+from trackspark.operators.blocks import extract_blocks, extract_variant_blocks
 from trackspark.operators.labels import (
     check_registry,
     match_registry,
@@ -53,7 +55,17 @@ def save_features(stored: DataFrame, path: str, options: FeatureOptions, file_fo
 
 def uncoded_features(reports: DataFrame, registry: DataFrame, options: FeatureOptions = STANDARD) -> DataFrame:
     """Labelled and filtered blocks without ``type_code``, the one column that depends on other aircraft."""
-    return drop_overlong(stored_blocks(extract_blocks(reports, options), registry), options.outlier_factor)
+    return _label_and_filter(extract_blocks(reports, options), registry, options)
+
+
+def uncoded_variants(reports: DataFrame, registry: DataFrame, variants: Sequence[FeatureOptions]) -> list[DataFrame]:
+    """The :func:`uncoded_features` of each of several variants, which share the work that they have in common."""
+    blocks = extract_variant_blocks(reports, variants)
+    return [_label_and_filter(own, registry, options) for own, options in zip(blocks, variants, strict=True)]
+
+
+def _label_and_filter(blocks: DataFrame, registry: DataFrame, options: FeatureOptions) -> DataFrame:
+    return drop_overlong(stored_blocks(blocks, registry), options.outlier_factor)
 
 
 def extract_features(
