@@ -99,3 +99,28 @@ def test_the_spans_of_a_hot_leg_are_found_in_tasks_of_bounded_size(spark, config
     assert sum(sizes) == 10_000 and max(sizes) < 1000
     (marks,) = (stage for stage in stages if "mark" in stage.columns)
     assert max(pq.read_table(file).num_rows for file in marks.inputFiles()) < 2400
+
+
+HOT_TRACK_JOBS = [
+    "block_extras:block_wind",
+    "identity:registry_match_audit",
+]
+
+
+class SortReached(Exception):
+    """Ends a job at its first sort, with the numbers of rows in that sort's tasks."""
+
+
+@pytest.mark.parametrize("name", HOT_TRACK_JOBS)
+def test_a_hot_track_is_spread_before_its_first_sort(spark, fleet_dir, configure, monkeypatch, name):
+    def stop(rows, *_):
+        raise SortReached(*(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()))
+
+    task_rows = N_AIRCRAFT * N_SECONDS // (2 * spark.sparkContext.defaultParallelism)
+    configure(HOT_ROWS_SETTING, 3)
+    configure(TASK_ROWS_SETTING, task_rows)
+    monkeypatch.setattr("trackspark.operators.groups.keep_first", stop)
+    with pytest.raises(SortReached) as reached:
+        resolve_name(f"trackspark.plans.{name}")(spark, fleet_dir)
+    sizes = reached.value.args
+    assert sum(sizes) == N_AIRCRAFT * (N_SECONDS + 1) and max(sizes) < 2 * task_rows
