@@ -5,6 +5,7 @@ from __future__ import annotations
 from tests.made_up import fly, report_rows
 from trackspark.operators import smoothing
 from trackspark.operators.chains import off_path_segments
+from trackspark.operators.groups import HOT_ROWS_SETTING
 from trackspark.scratch import stage_table, watched_stages
 
 
@@ -28,3 +29,14 @@ def test_many_short_legs_are_judged_without_a_call_to_pandas_for_each(spark, mon
     legs = spark.range(600).selectExpr("*", "'a' AS aircraft_id", "id div 3 AS leg_index", "id % 3 AS segment")
     segments = legs.selectExpr("* EXCEPT (id)", "5L AS weight", f"{point} AS start", f"{point} AS end")
     assert sorted(off_path_segments(segments, 0).collect()) == [("a", leg, 1) for leg in range(0, 200, 2)]
+
+
+def test_a_long_leg_is_stored_without_the_columns_that_have_been_used(spark, configure):
+    configure(HOT_ROWS_SETTING, 3)
+    with watched_stages() as stages:
+        smoothed = smoothing.smooth_legs(report_rows(spark, fly("a", range(20))))
+    assert smoothed.where("NOT is_stray AND correction_m < 1").count() == 20
+    for name in ("last_place", "v_x", "move_x", "x"):
+        assert sum(name in stage.columns and "ts" in stage.columns for stage in stages) == 1, name
+    (bridged,) = (stage for stage in stages if "offset_x" in stage.columns)
+    assert bridged.where("earlier IS NOT NULL OR later IS NOT NULL").isEmpty()

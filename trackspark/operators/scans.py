@@ -7,7 +7,7 @@ contribution can be worked out from just the first and the last row of every sli
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 # Columns that every scan may use: a row's number in its slice, from 0, and the number of rows in earlier slices.
 ROW, ROWS_BEFORE = "_row", "_rows_before"
@@ -91,6 +91,16 @@ def following(column: str) -> Scan:
     return Scan(_known_after(column), summary, _known_after("{summary}"), "coalesce({own}, {received})")
 
 
+def known_around(column: str) -> tuple[Scan, Scan]:
+    """:func:`previous` and :func:`following` for the rows whose column is null. Others get null, to save room."""
+
+    def in_gap(value: str) -> str:
+        return f"if({column} IS NULL, {value}, NULL)"
+
+    scans = (previous(column), following(column))
+    return tuple(replace(scan, within=in_gap(scan.within), merge=in_gap(scan.merge)) for scan in scans)
+
+
 def local_position() -> Scan:
     """A row's place for comparison with those of its :func:`gap_ends`. In a slice, it counts from its start."""
     return Scan(ROW, merge=ROW)

@@ -20,7 +20,7 @@ from trackspark.operators.blocks import block_number, step_since_known
 from trackspark.operators.chains import off_path_segments
 from trackspark.operators.groups import Groups
 from trackspark.operators.legs import leg_fixes
-from trackspark.operators.scans import following, position, previous, running_sum
+from trackspark.operators.scans import following, known_around, position, previous, running_sum
 from trackspark.schema import LEG_KEY
 from trackspark.scratch import stage_table
 
@@ -67,7 +67,7 @@ def smooth_legs(reports: DataFrame, tile_points: int = TILE_POINTS) -> DataFrame
 
 
 def _screened_fixes(reports: DataFrame) -> Groups:
-    """The fixes of each leg at ``x``, ``y`` and ``z``, and whether each ``is_misplaced`` together with its segment."""
+    """The fixes of each leg, and whether each ``is_misplaced`` together with its segment."""
     coordinates = ecef(F.col("lat"), F.col("lon"), 0.0)
     cut = (
         leg_fixes(reports, ("altitude", "speed", "heading"))
@@ -81,7 +81,7 @@ def _screened_fixes(reports: DataFrame) -> Groups:
     # Coordinates don't compress, and are computed again sooner than they are written and read.
     fixes = stage_table(cut.drop("point", "last_point", "moved_m", *AXES).rows()).withColumns(coordinates)
     flagged = fixes.join(_misplaced_segments(fixes), _SEGMENT_KEY, "left").fillna(False, ["is_misplaced"])
-    return Groups.of(flagged, *LEG_KEY, counted=fixes).ordered_by("ts")
+    return Groups.of(flagged.drop("segment", "has_moved", *AXES), *LEG_KEY, counted=fixes).ordered_by("ts")
 
 
 def _distance(start: str, end: str) -> Column:
@@ -98,10 +98,14 @@ def _misplaced_segments(fixes: DataFrame) -> DataFrame:
 
 
 def _dead_reckon(fixes: Groups) -> Groups:
-    """Per fix: the reckoned position, the offset from it, and ``doubt``, the error that reckoning may have gathered."""
+    """Per fix: the reckoned position, the offset from it, and ``doubt``, the error that reckoning may have gathered.
+
+    Every scan shuffles and stores all columns of a long leg, so each column is dropped as soon as it has been used.
+    """
     speed = F.when(F.col("speed").between(0, _MAX_SPEED_KT), F.col("speed"))
     # A heading is a direction only at the true position, for which the nearest sound fix stands in.
-    place = F.coalesce("place", "last_place", "next_place")
+    own_place = "if(is_misplaced, NULL, struct(lat, lon))"
+    place = F.coalesce(F.expr(own_place), "last_place", "next_place")
     velocity = ground_velocity(place["lat"], place["lon"], speed, F.col("heading"))
     elapsed = F.col("elapsed")
     is_gap = elapsed > _MAX_STEP_S
@@ -111,14 +115,17 @@ def _dead_reckon(fixes: Groups) -> Groups:
     moves = {
         f"move_{axis}": F.expr(f"elapsed * coalesce((v_{axis} + last_v_{axis}) / 2, last_v_{axis}, 0)") for axis in AXES
     }
+    motion = ("velocity_ts", "v_x", "v_y", "v_z")
+    lasts = {f"last_{name}": previous(name) for name in ("ts", *motion)}
     return (
-        fixes.with_columns({"place": F.when(~F.col("is_misplaced"), F.struct("lat", "lon"))})
-        .scan(last_place=previous("place"), next_place=following("place"))
+        fixes.scan(last_place=previous(own_place), next_place=following(own_place))
         .with_columns({f"v_{axis}": component for axis, component in velocity.items()})
         .with_columns({"velocity_ts": F.when(F.isnotnull("v_x"), F.col("ts"))})
-        .scan(**{f"last_{name}": previous(name) for name in ("ts", "velocity_ts", "v_x", "v_y", "v_z")})
+        .drop("last_place", "next_place", "speed", "heading")
+        .scan(**lasts)
         .with_columns({"elapsed": F.zeroifnull(seconds_between(F.col("last_ts"), F.col("ts")))})
         .with_columns({**moves, "error": elapsed * error_rate, "opens_run": is_gap.cast("int")})
+        .drop(*motion, *lasts)
         .scan(
             fix_index=position(),
             clock=running_sum("elapsed"),
@@ -126,8 +133,10 @@ def _dead_reckon(fixes: Groups) -> Groups:
             doubt=running_sum("error"),
             **{f"reckoned_{axis}": running_sum(f"move_{axis}") for axis in AXES},
         )
+        .drop(*moves, "elapsed", "error", "opens_run")
         .with_columns(ecef(F.col("lat"), F.col("lon"), 0.0))
         .with_columns({f"offset_{axis}": F.col(axis) - F.col(f"reckoned_{axis}") for axis in AXES})
+        .drop("lat", "lon")
     )
 
 
@@ -138,13 +147,11 @@ def _bridge_misplaced(fixes: Groups) -> Groups:
 
     def bridged(name: str) -> Column:
         earlier, later = F.col(f"earlier.{name}"), F.col(f"later.{name}")
-        return F.coalesce(f"sound.{name}", earlier + (later - earlier) * share, earlier, later)
+        own = F.when(~F.col("is_misplaced"), F.col(name))
+        return F.coalesce(own, earlier + (later - earlier) * share, earlier, later)
 
-    return (
-        fixes.with_columns({"sound": F.when(~F.col("is_misplaced"), F.struct("clock", *offsets))})
-        .scan(earlier=previous("sound"), later=following("sound"))
-        .with_columns({name: bridged(name) for name in offsets})
-    )
+    earlier, later = known_around(f"if(is_misplaced, NULL, struct(clock, {', '.join(offsets)}))")
+    return fixes.scan(earlier=earlier, later=later).with_columns({name: bridged(name) for name in offsets})
 
 
 def _flag_strays(fixes: DataFrame) -> DataFrame:
