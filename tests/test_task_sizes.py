@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 import uuid
 from pkgutil import resolve_name
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.made_up import fly, report, report_table
-from trackspark.operators import phases
+from trackspark.operators import cleaning, phases
 from trackspark.operators.groups import HOT_ROWS_SETTING, Groups
 from trackspark.operators.scans import position
 from trackspark.scratch import watched_stages
@@ -128,3 +129,39 @@ def test_a_hot_track_is_spread_before_its_first_sort(spark, fleet_dir, configure
         resolve_name(f"trackspark.plans.{name}")(spark, fleet_dir)
     sizes = reached.value.args
     assert sum(sizes) == N_AIRCRAFT * (N_SECONDS + 1) and max(sizes) < 2 * task_rows
+
+
+LONG_TRACK_JOBS = [
+    "identity:registry_match_audit",
+]
+
+
+@pytest.fixture(scope="module")
+def crowded_dir(spark, fleet_dir, tmp_path_factory) -> str:
+    """Made-up flights among so many short ones that none of them holds a core's share of the reports."""
+    folder, n_short = tmp_path_factory.mktemp("crowded"), spark.sparkContext.defaultParallelism * N_SECONDS // 5
+    flights = [row for number in range(N_AIRCRAFT) for row in fly(str(number), range(N_SECONDS))]
+    in_turns = [row for second in range(N_SECONDS) for row in flights[second::N_SECONDS]]
+    rows = [row | {"altitude": None if n % 70 else n, "tail": "N1"} for n, row in enumerate(in_turns)]
+    short = [report(f"short{number}", second) for number in range(n_short) for second in range(5)]
+    pq.write_table(report_table(rows + short), folder / "position_reports.parquet")
+    shutil.copy(f"{fleet_dir}/aircraft_registry.parquet", folder)
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", LONG_TRACK_JOBS)
+def test_no_track_that_outgrows_a_task_is_sorted_whole(spark, crowded_dir, configure, monkeypatch, name):
+    job, raw_tracks, task_rows, sizes = resolve_name(f"trackspark.plans.{name}"), cleaning.raw_tracks, 500, []
+
+    def measured(*args):
+        tracks = raw_tracks(*args)
+        sizes.extend(size for _, size in tracks.whole.groupBy(F.spark_partition_id()).count().collect())
+        return tracks
+
+    expected = job(spark, crowded_dir).toArrow()
+    configure(TASK_ROWS_SETTING, task_rows)
+    monkeypatch.setattr("trackspark.operators.groups.NEVER_HOT_ROWS", 100)
+    monkeypatch.setattr(cleaning, "raw_tracks", measured)
+    assert expected.num_rows
+    assert_same_rows(job(spark, crowded_dir).toArrow(), expected)
+    assert max(sizes) < 2 * task_rows

@@ -24,13 +24,12 @@ from trackspark.operators.cuts import MAX_SLICES, Cuts
 from trackspark.operators.rows import keep_first
 from trackspark.operators.scans import ROW, ROWS_BEFORE, Scan
 from trackspark.scratch import checkpoint, stage_buckets, stage_table
-from trackspark.session import task_count, tasks_for
+from trackspark.session import task_count, task_rows, tasks_for
 
 # A group is hot when it has more rows than this setting says. Without the setting, the limit is one core's share of
-# the table, kept between the two bounds below.
+# the table or the rows of one task, whichever is less, but no less than the bound below.
 HOT_ROWS_SETTING = "spark.trackspark.hotGroupRows"
 NEVER_HOT_ROWS = 100_000
-ALWAYS_HOT_ROWS = 1_000_000
 
 # Fewer hot groups than this are named in a filter that reaches the scan. More are picked out by a join.
 MAX_NAMED_GROUPS = 1_000
@@ -269,7 +268,7 @@ def _largest_hot_groups(sizes: DataFrame) -> tuple[dict[object, int], float, int
 def _hot_limit(spark: SparkSession, n_rows: int) -> float:
     if configured := spark.conf.get(HOT_ROWS_SETTING, None):
         return int(configured)
-    return min(max(n_rows / spark.sparkContext.defaultParallelism, NEVER_HOT_ROWS), ALWAYS_HOT_ROWS)
+    return max(min(n_rows / spark.sparkContext.defaultParallelism, task_rows(spark)), NEVER_HOT_ROWS)
 
 
 def _window(keys: Sequence[str], order: Sequence[str]) -> str:

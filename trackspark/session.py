@@ -38,6 +38,11 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def task_rows(spark: SparkSession) -> int:
+    """About how many rows one task should sort."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))
+
+
 def tasks_for(spark: SparkSession, n_rows: int) -> int:
     """The number of tasks that so many rows need, if each task is to sort its share in memory."""
-    return max(math.ceil(n_rows / int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))), 1)
+    return max(math.ceil(n_rows / task_rows(spark)), 1)
