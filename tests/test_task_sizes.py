@@ -169,3 +169,40 @@ def test_no_track_that_outgrows_a_task_is_sorted_whole(spark, crowded_dir, confi
     assert expected.num_rows
     assert_same_rows(job(spark, crowded_dir).toArrow(), expected)
     assert max(sizes) < 2 * task_rows
+
+
+CARRYING_JOBS = [
+    "feature_reports:approx_outlier_limits",
+]
+
+
+@pytest.mark.parametrize("name", CARRYING_JOBS)
+def test_sliced_tracks_get_their_summaries_without_another_sort(spark, fleet_dir, configure, monkeypatch, capsys, name):
+    job, carry_over_cuts, plans = resolve_name(f"trackspark.plans.{name}"), Groups._carry_over_cuts, []
+
+    def explained(*args):
+        rows = carry_over_cuts(*args)
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return rows
+
+    expected = job(spark, fleet_dir).toArrow()
+    configure(HOT_ROWS_SETTING, 500)
+    configure(TASK_ROWS_SETTING, 500)
+    configure("spark.sql.autoBroadcastJoinThreshold", "1k")
+    monkeypatch.setattr(Groups, "_carry_over_cuts", explained)
+    assert expected.num_rows
+    assert_same_rows(job(spark, fleet_dir).toArrow(), expected)
+    assert plans and not any("Sort" in plan or "hashpartitioning" in plan for plan in plans)
+
+
+def test_summaries_too_large_to_broadcast_are_joined_in_tasks_of_bounded_size(spark, configure, monkeypatch):
+    configure(HOT_ROWS_SETTING, 3)
+    configure(TASK_ROWS_SETTING, 500)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr("trackspark.operators.groups.MAX_BROADCAST_BYTES", 0)
+    rows = spark.range(20_000).selectExpr("string(id % 4) AS key", "id")
+    numbered = Groups.of(rows, "key").ordered_by("id").scan(n=position()).hot
+    is_right = F.expr("n = id div 4")
+    sizes = [size for _, size in numbered.groupBy(F.spark_partition_id()).agg(F.count_if(is_right)).collect()]
+    assert sum(sizes) == 20_000 and max(sizes) < 1200

@@ -34,6 +34,9 @@ NEVER_HOT_ROWS = 100_000
 # Fewer hot groups than this are named in a filter that reaches the scan. More are picked out by a join.
 MAX_NAMED_GROUPS = 1_000
 
+# The summaries of slices are sent to every task while they take at most so many bytes as text.
+MAX_BROADCAST_BYTES = 16 * 2**20
+
 _SLICES_PER_TASK = 16
 
 _SLICE, _IS_LAST = "_slice", "_is_last"
@@ -211,11 +214,11 @@ class Groups:
         )
         received = {name: f"_received_{name}" for name in scans}
         across = (f"{scans[name].across.format(summary=name, window=all_slices)} AS {received[name]}" for name in scans)
-        # As a stored table the summaries have a known size, which Spark checks before it broadcasts them.
+        # As a stored table the summaries have a known size, which is checked before they are broadcast.
         carried = stage_table(summaries.selectExpr(*slice_key, ROWS_BEFORE, *across))
         merged = {name: F.expr(scan.merge.format(own=name, received=received[name])) for name, scan in scans.items()}
         helpers = (_IS_LAST, ROW, ROWS_BEFORE, *received.values())
-        return rows.join(carried, slice_key, "left").withColumns(merged).drop(*helpers)
+        return _join_summaries(rows, self.n_hot_rows, carried, slice_key).withColumns(merged).drop(*helpers)
 
 
 def scan_table(rows: DataFrame, *order: str, **scans: Scan) -> DataFrame:
@@ -236,6 +239,19 @@ def _spread(rows: DataFrame, n_rows: int, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(max(n_tasks, spark.sparkContext.defaultParallelism), *keys)
 
 
+def _join_summaries(rows: DataFrame, n_rows: int, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each of ``n_rows`` the summary of its slice, in tasks of bounded size.
+
+    Once the summaries passed its broadcast threshold, Spark by itself would sort all rows in a fixed number of tasks.
+    """
+    if tasks_for(rows.sparkSession, n_rows) == 1:
+        return rows.join(summaries, keys, "left")
+    (n_bytes,) = summaries.selectExpr("zeroifnull(sum(octet_length(string(struct(*)))))").first()
+    if n_bytes <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(summaries), keys, "left")
+    return _spread(rows, n_rows, keys).join(summaries.hint("shuffle_hash"), keys, "left")
+
+
 def _keep_first_spread(rows: DataFrame, n_rows: int, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """:func:`keep_first` in tasks of bounded size, where by itself it would sort a core's share of the rows in each.
 
