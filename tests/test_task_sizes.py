@@ -247,3 +247,17 @@ def test_long_tracks_from_one_file_are_first_sorted_in_pieces(spark, fleet_dir,
         resolve_name("trackspark.plans.tracks:clean_tracks")(spark, fleet_dir)
     sizes = reached.value.args
     assert sum(sizes) == n_rows and max(sizes) <= 2 * task_rows
+
+
+@pytest.mark.parametrize("key_type, n_named", [("string", 1000), ("bigint", 1000), ("string", 2)])
+def test_groups_that_fit_a_task_do_not_pile_up_in_one(spark, configure, monkeypatch, key_type, n_named):
+    configure(HOT_ROWS_SETTING, 500)
+    configure(TASK_ROWS_SETTING, 500)
+    monkeypatch.setattr("trackspark.operators.groups.MAX_NAMED_GROUPS", n_named)
+    start = "id - id % if(id < 2000, 1000, 500)"
+    rows = spark.range(30_000).selectExpr(f"{key_type}({start}) AS key", "id")
+    groups = Groups.of(rows, "key")
+    assert max(size for _, size in groups.whole.groupBy(F.spark_partition_id()).count().collect()) <= 1000
+    assert groups.n_hot_rows == groups.hot.count() < 10_000
+    numbered = groups.ordered_by("id").scan(n=position()).rows()
+    assert numbered.groupBy(F.expr(f"n = id - ({start})")).count().collect() == [(True, 30_000)]

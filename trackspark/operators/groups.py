@@ -9,7 +9,8 @@ counts the groups first and treats two kinds differently:
   can share the slices, which are then shuffled and stored only once.
 
 Both kinds give the same results, and the hot branch is left out of the plan when no group is hot. The count also
-sets the number of tasks of both kinds, so that what a task holds in memory doesn't grow with the table.
+sets the number of tasks of both kinds, so that what a task holds in memory doesn't grow with the table. Where
+the shuffle would crowd ordinary groups into one task, the largest of them are treated as hot.
 """
 
 from __future__ import annotations
@@ -39,6 +40,9 @@ MAX_BROADCAST_BYTES = 16 * 2**20
 
 _SLICES_PER_TASK = 16
 
+# A hash fills tasks evenly with groups that are so small that this many have room in one.
+_EVEN_GROUPS_PER_TASK = 32
+
 _SLICE, _IS_LAST = "_slice", "_is_last"
 
 
@@ -77,18 +81,26 @@ class Groups:
         """
         is_plain = len(keys) == 1 and dict(rows.dtypes)[keys[0]] == "string"
         label = F.col(keys[0]) if is_plain else F.xxhash64(*keys)
-        sizes = (rows if counted is None else counted).groupBy(label.alias("_label")).count()
-        hot_sizes, limit, n_rows, n_found = _largest_hot_groups(sizes)
+        measures = F.count("*").alias("count"), F.min(F.hash(*keys)).alias("_hash")
+        sizes = (rows if counted is None else counted).groupBy(label.alias("_label")).agg(*measures)
+        hot_sizes, limit, n_rows, n_found, largest_ordinary = _largest_hot_groups(sizes)
+        hot_groups, ordinary = sizes.where(F.col("count") > limit), sizes.where(F.col("count") <= limit)
+        n_ordinary_rows, room = n_rows - sum(hot_sizes.values()), 2 * max(limit, task_rows(rows.sparkSession))
+        if len(hot_sizes) >= MAX_NAMED_GROUPS:
+            n_ordinary_rows, largest_ordinary = (n or 0 for n in ordinary.agg(F.sum("count"), F.max("count")).first())
+        if shuffle is None and room < min(n_ordinary_rows, _EVEN_GROUPS_PER_TASK * largest_ordinary):
+            hot_groups = hot_groups.union(_crowded_out(ordinary, n_ordinary_rows, room))
+            hot_sizes = dict(hot_groups.select("_label", "count").dropna().take(MAX_NAMED_GROUPS))
         whole, hot, n_hot_rows = rows, None, sum(hot_sizes.values())
         if len(hot_sizes) >= MAX_NAMED_GROUPS:
-            hot_labels = stage_table(sizes.where(F.col("count") > limit))
+            hot_labels = stage_table(hot_groups.select("_label"))
             whole, hot = (rows.join(hot_labels, label == F.col("_label"), how) for how in ("left_anti", "left_semi"))
             hot = _stage_in_pieces(hot, n_rows)
             n_hot_rows = hot.count()
         elif hot_sizes:
             is_hot = label.isin(list(hot_sizes))
             whole, hot = rows.where(~is_hot | label.isNull()), _stage_in_pieces(rows.where(is_hot), n_rows)
-        whole = (shuffle or _spread)(whole, n_rows - n_hot_rows, keys)
+        whole = (shuffle or _spread)(whole, n_ordinary_rows, keys)
         return cls(keys, whole, hot, n_hot_rows, n_found=n_found, fixed_keys=keys if len(hot_sizes) == 1 else ())
 
     def map(self, step: Callable[..., DataFrame], *args, **kwargs) -> Groups:
@@ -244,10 +256,23 @@ def _spread(rows: DataFrame, n_rows: int, keys: Sequence[str]) -> DataFrame:
     Adaptive execution would size them by compressed bytes, of which a row takes a small fraction of what it takes in
     each of the sorts that follow.
     """
-    spark = rows.sparkSession
-    if (n_tasks := tasks_for(spark, n_rows)) == 1:
-        return rows.repartition(*keys)
-    return rows.repartition(max(n_tasks, spark.sparkContext.defaultParallelism), *keys)
+    n_tasks = _spread_tasks(rows.sparkSession, n_rows)
+    return rows.repartition(*keys) if n_tasks == 1 else rows.repartition(n_tasks, *keys)
+
+
+def _spread_tasks(spark: SparkSession, n_rows: int) -> int:
+    n_tasks = tasks_for(spark, n_rows)
+    return 1 if n_tasks == 1 else max(n_tasks, spark.sparkContext.defaultParallelism)
+
+
+def _crowded_out(sizes: DataFrame, n_rows: int, room: float) -> DataFrame:
+    """The groups that find no room when each task of :func:`_spread` takes up to ``room`` rows, smallest group first.
+
+    The more tasks there are, the more large groups a hash sends to the fullest.
+    """
+    task = F.pmod("_hash", F.lit(_spread_tasks(sizes.sparkSession, n_rows)))
+    taken = F.sum("count").over(Window.partitionBy(task).orderBy("count", "_label"))
+    return sizes.withColumn("_taken", taken).where(F.col("_taken") > room).drop("_taken")
 
 
 def _deal_slices(rows: DataFrame, n_rows: int, slice_key: Sequence[str]) -> DataFrame:
@@ -284,20 +309,23 @@ def _keep_first_spread(rows: DataFrame, n_rows: int, by: Sequence[str], order: S
     return keep_first(_spread(candidates, n_rows, by), by, *order)
 
 
-def _largest_hot_groups(sizes: DataFrame) -> tuple[dict[object, int], float, int, int]:
+def _largest_hot_groups(sizes: DataFrame) -> tuple[dict[object, int], float, int, int, int]:
     """In one pass: the hot groups' sizes by label, the size that makes a group hot, and the numbers of rows and groups.
 
-    If ``MAX_NAMED_GROUPS`` are returned, there may be more.
+    Last comes the size of the largest other group. If ``MAX_NAMED_GROUPS`` are returned, there may be more, and that
+    size is not known.
     """
     spark = sizes.sparkSession
     large_label = F.when(F.col("count") > _hot_limit(spark, 0), F.col("_label")).alias("_large")
     # Two rows have no label: that of all small groups, and the grand total, which sorts first.
-    totals = sizes.select(large_label, "count").rollup("_large").agg(F.sum("count").alias("n"), F.count("*").alias("g"))
+    measures = F.sum("count").alias("n"), F.count("*").alias("g"), F.max("count").alias("most")
+    totals = sizes.select(large_label, "count").rollup("_large").agg(*measures)
     largest = totals.orderBy(F.desc("n")).take(MAX_NAMED_GROUPS + 2)
-    _, n_rows, n_groups = largest[0] if largest else (None, 0, 0)
+    _, n_rows, n_groups, _ = largest[0] if largest else (None, 0, 0, 0)
     limit = _hot_limit(spark, n_rows or 0)
-    hot_sizes = {label: size for label, size, _ in largest if label is not None and size > limit}
-    return hot_sizes, limit, n_rows or 0, n_groups
+    hot_sizes = {label: size for label, size, *_ in largest if label is not None and size > limit}
+    largest_other = max((row.most for row in largest if row.most and row.most <= limit), default=0)
+    return hot_sizes, limit, n_rows or 0, n_groups, largest_other
 
 
 def _hot_limit(spark: SparkSession, n_rows: int) -> float:
