@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import shutil
 import uuid
+from dataclasses import replace
 from pkgutil import resolve_name
 
 import pyarrow as pa
@@ -16,8 +17,10 @@ from tests.made_up import fly, report, report_table
 from trackspark.operators import cleaning, phases
 from trackspark.operators.groups import HOT_ROWS_SETTING, Groups
 from trackspark.operators.scans import position
+from trackspark.options import CARRY_FILL, FeatureOptions
 from trackspark.scratch import watched_stages
 from trackspark.session import TASK_ROWS_SETTING
+from trackspark.sources.tables import read_reports
 
 N_AIRCRAFT, N_SECONDS, TASK_ROWS = 3, 1000, 100
 
@@ -261,3 +264,31 @@ def test_groups_that_fit_a_task_do_not_pile_up_in_one(spark, configure, monkeypa
     assert groups.n_hot_rows == groups.hot.count() < 10_000
     numbered = groups.ordered_by("id").scan(n=position()).rows()
     assert numbered.groupBy(F.expr(f"n = id - ({start})")).count().collect() == [(True, 30_000)]
+
+
+def write_wordy_flights(folder, n_aircraft: int, n_texts: int) -> str:
+    """Flights of 4,000 reports in all. The first ``n_texts`` of each have a long weather text, made up for the test."""
+    flights = (enumerate(fly(str(number), range(4000 // n_aircraft))) for number in range(n_aircraft))
+    rows = [row | {"metar": "24008KT " * 320 if n < n_texts else None} for flight in flights for n, row in flight]
+    pq.write_table(report_table(rows), folder / "position_reports.parquet")
+    return str(folder)
+
+
+def assert_texts_are_spread(spark, configure, data_dir: str, options: FeatureOptions) -> None:
+    """No task of the last sort may hold over 1 MB of the 10 MB of text, and the points must stay the same."""
+    reports, options = read_reports(spark, data_dir), replace(options, min_rows=10)
+    expected = cleaning.clean_points(reports, options).rows().toArrow()
+    configure(HOT_ROWS_SETTING, 2000)
+    configure(TASK_ROWS_SETTING, 2000)
+    with watched_stages() as stages:
+        points = cleaning.clean_points(reports, options)
+    sizes = [size for _, size in points.whole.groupBy(F.spark_partition_id()).count().collect()]
+    sorted_slices = (stage for stage in stages if "point_index" in stage.columns)
+    sizes += [pq.read_table(file).num_rows for stage in sorted_slices for file in stage.inputFiles()]
+    assert sum(sizes) == 4000 and max(sizes) <= 400
+    assert_same_rows(points.rows().toArrow(), expected)
+
+
+@pytest.mark.parametrize("n_aircraft", [1, 100])
+def test_a_task_sorts_fewer_reports_if_their_texts_are_long(spark, configure, tmp_path, n_aircraft):
+    assert_texts_are_spread(spark, configure, write_wordy_flights(tmp_path, n_aircraft, n_texts=4000), CARRY_FILL)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackspark.functions.geo import ecef
@@ -19,7 +19,14 @@ from trackspark.schema import NUMERIC_FIELDS, REPORT_FIELDS, TEXT_FIELDS, UNKNOW
 
 def raw_tracks(reports: DataFrame, fields: Sequence[str]) -> Groups:
     """The reports that name an aircraft, grouped by it and narrowed to ``fields``."""
-    return Groups.of(conform(reports, fields).where("aircraft_id IS NOT NULL"), "aircraft_id")
+    named = conform(reports, fields).where("aircraft_id IS NOT NULL")
+    texts = [_text_bytes(name) for name in fields if name in TEXT_FIELDS]
+    return Groups.of(named, "aircraft_id", text_bytes=sum(texts) if texts else None)
+
+
+def _text_bytes(name: str) -> Column:
+    """How much a text field adds to the rows of a track."""
+    return F.zeroifnull(F.sum(F.octet_length(name)))
 
 
 def arrived_tracks(reports: DataFrame, fields: Sequence[str] = (), by_date: bool = False) -> Groups:

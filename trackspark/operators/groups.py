@@ -15,6 +15,7 @@ the shuffle would crowd ordinary groups into one task, the largest of them are t
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -32,6 +33,9 @@ from trackspark.session import task_count, task_rows, tasks_for
 HOT_ROWS_SETTING = "spark.trackspark.hotGroupRows"
 NEVER_HOT_ROWS = 100_000
 
+# Where rows carry more text than this on average, each such number of bytes counts as a row in the size of a group.
+ROW_TEXT_BYTES = 256
+
 # Fewer hot groups than this are named in a filter that reaches the scan. More are picked out by a join.
 MAX_NAMED_GROUPS = 1_000
 
@@ -53,6 +57,7 @@ class Groups:
     ``n_found`` is how many groups :meth:`of` counted. It is exact for one text key; other keys are counted by a hash.
     ``in_slices`` is ``hot`` with each row's slice, for as long as it lies as a scan has stored it for the next.
     ``fixed_keys`` are the keys in which all hot rows are known to agree.
+    ``hot_weight`` is how many usual rows take the memory of one hot row.
     """
 
     keys: tuple[str, ...]
@@ -65,6 +70,7 @@ class Groups:
     shares_slices: bool = False
     in_slices: DataFrame | None = None
     fixed_keys: tuple[str, ...] = ()
+    hot_weight: float = 1
 
     @classmethod
     def of(
@@ -73,35 +79,47 @@ class Groups:
         *keys: str,
         counted: DataFrame | None = None,
         shuffle: Callable[[DataFrame, int, Sequence[str]], DataFrame] | None = None,
+        text_bytes: Column | None = None,
     ) -> Groups:
         """Group ``rows``, which are read up to three times and so should be a table or a checkpoint.
 
         ``counted`` is a table with the same keys that is cheaper to count. ``shuffle`` gathers the ordinary groups in
-        another way than by Spark's hash, given their rows, the number of these and the keys.
+        another way than by Spark's hash, given their rows, the number of these and the keys. ``text_bytes`` is an
+        aggregate that tells how much text a group's rows carry, so that a task gets fewer of them if they are long.
         """
         is_plain = len(keys) == 1 and dict(rows.dtypes)[keys[0]] == "string"
         label = F.col(keys[0]) if is_plain else F.xxhash64(*keys)
-        measures = F.count("*").alias("count"), F.min(F.hash(*keys)).alias("_hash")
+        size = F.count("*") if text_bytes is None else F.greatest(F.count("*"), F.ceil(text_bytes / ROW_TEXT_BYTES))
+        measures = size.alias("count"), F.count("*").alias("_rows"), F.min(F.hash(*keys)).alias("_hash")
         sizes = (rows if counted is None else counted).groupBy(label.alias("_label")).agg(*measures)
         hot_sizes, limit, n_rows, n_found, largest_ordinary = _largest_hot_groups(sizes)
         hot_groups, ordinary = sizes.where(F.col("count") > limit), sizes.where(F.col("count") <= limit)
-        n_ordinary_rows, room = n_rows - sum(hot_sizes.values()), 2 * max(limit, task_rows(rows.sparkSession))
+        n_ordinary_rows = n_rows - sum(own for own, _ in hot_sizes.values())
         if len(hot_sizes) >= MAX_NAMED_GROUPS:
             n_ordinary_rows, largest_ordinary = (n or 0 for n in ordinary.agg(F.sum("count"), F.max("count")).first())
+        room = 2 * max(limit, task_rows(rows.sparkSession))
         if shuffle is None and room < min(n_ordinary_rows, _EVEN_GROUPS_PER_TASK * largest_ordinary):
             hot_groups = hot_groups.union(_crowded_out(ordinary, n_ordinary_rows, room))
-            hot_sizes = dict(hot_groups.select("_label", "count").dropna().take(MAX_NAMED_GROUPS))
-        whole, hot, n_hot_rows = rows, None, sum(hot_sizes.values())
+            hot_sizes = {name: (own, n) for name, own, n, _ in hot_groups.dropna().take(MAX_NAMED_GROUPS)}
+        if not hot_sizes:
+            return cls(keys, (shuffle or _spread)(rows, n_ordinary_rows, keys), n_found=n_found)
         if len(hot_sizes) >= MAX_NAMED_GROUPS:
-            hot_labels = stage_table(hot_groups.select("_label"))
+            hot_groups = stage_table(hot_groups)
+            hot_labels = hot_groups.select("_label")
             whole, hot = (rows.join(hot_labels, label == F.col("_label"), how) for how in ("left_anti", "left_semi"))
-            hot = _stage_in_pieces(hot, n_rows)
-            n_hot_rows = hot.count()
-        elif hot_sizes:
+            hot_size, n_hot_rows = hot_groups.dropna().agg(F.sum("count"), F.sum("_rows")).first()
+        else:
             is_hot = label.isin(list(hot_sizes))
-            whole, hot = rows.where(~is_hot | label.isNull()), _stage_in_pieces(rows.where(is_hot), n_rows)
-        whole = (shuffle or _spread)(whole, n_ordinary_rows, keys)
-        return cls(keys, whole, hot, n_hot_rows, n_found=n_found, fixed_keys=keys if len(hot_sizes) == 1 else ())
+            whole, hot = rows.where(~is_hot | label.isNull()), rows.where(is_hot)
+            hot_size, n_hot_rows = map(sum, zip(*hot_sizes.values(), strict=True))
+        weight, fixed_keys = hot_size / n_hot_rows, keys if len(hot_sizes) == 1 else ()
+        whole, hot = (shuffle or _spread)(whole, n_ordinary_rows, keys), _stage_in_pieces(hot, n_rows, weight)
+        return cls(keys, whole, hot, n_hot_rows, n_found=n_found, fixed_keys=fixed_keys, hot_weight=weight)
+
+    @property
+    def hot_size(self) -> int:
+        """The number of usual rows that take the memory of all hot rows."""
+        return math.ceil(self.n_hot_rows * self.hot_weight)
 
     def map(self, step: Callable[..., DataFrame], *args, **kwargs) -> Groups:
         """Apply a step that works on single rows, pre-aggregates, or works on parts of bounded size."""
@@ -131,7 +149,7 @@ class Groups:
 
         This takes a hash entry for each row of the result, so hot rows first go to tasks of bounded size.
         """
-        hot = None if self.hot is None else _spread(self.hot, self.n_hot_rows, by)
+        hot = None if self.hot is None else _spread(self.hot, self.hot_size, by)
         gathered = replace(self, hot=hot, n_hot_rows=self.n_hot_rows // n_copies)
         return gathered.map(lambda rows: rows.groupBy(*by).agg(*measures))
 
@@ -150,7 +168,7 @@ class Groups:
         has_previous = f"lag(true, 1, false) OVER ({window})"
         repeats = " AND ".join([has_previous, *(f"{name} <=> lag({name}) OVER ({window})" for name in rest)])
         whole = self.whole.selectExpr("*", f"{repeats} AS _repeats").where("NOT _repeats").drop("_repeats")
-        hot = None if self.hot is None else _keep_first_spread(self.hot, self.n_hot_rows, by, order)
+        hot = None if self.hot is None else _keep_first_spread(self.hot, self.hot_size, by, order)
         return replace(self, whole=whole, hot=hot, in_slices=None)
 
     def ordered_by(self, *order: str) -> Groups:
@@ -162,7 +180,7 @@ class Groups:
         if self.hot is None:
             return replace(self, order=order)
         spark = self.hot.sparkSession
-        n_slices = _SLICES_PER_TASK * max(task_count(spark), tasks_for(spark, self.n_hot_rows))
+        n_slices = _SLICES_PER_TASK * max(task_count(spark), tasks_for(spark, self.hot_size))
         leading = [key for key in self.keys if key not in self.fixed_keys]
         cuts = Cuts.of(self.hot, list(dict.fromkeys([*leading, *order])), self.n_hot_rows, n_slices)
         return replace(self, order=order, cuts=cuts, shares_slices=False, in_slices=None)
@@ -211,10 +229,10 @@ class Groups:
             return _scan_within(self.in_slices, one_slice, scans)
         numbered = self.cuts.add_number(self.hot, _SLICE)
         if not self.shares_slices:
-            return stage_table(_scan_within(_deal_slices(numbered, self.n_hot_rows, slice_key), one_slice, scans))
+            return stage_table(_scan_within(_deal_slices(numbered, self.hot_size, slice_key), one_slice, scans))
         spark = self.hot.sparkSession
-        n_useful = max(self.n_hot_rows // NEVER_HOT_ROWS, spark.sparkContext.defaultParallelism)
-        n_buckets = min(max(min(n_useful, task_count(spark)), tasks_for(spark, self.n_hot_rows)), MAX_SLICES)
+        n_useful = max(self.hot_size // NEVER_HOT_ROWS, spark.sparkContext.defaultParallelism)
+        n_buckets = min(max(min(n_useful, task_count(spark)), tasks_for(spark, self.hot_size)), MAX_SLICES)
         scanned = _scan_within(numbered.repartition(n_buckets, *slice_key), one_slice, scans)
         return stage_buckets(scanned, n_buckets, slice_key)
 
@@ -235,7 +253,7 @@ class Groups:
         carried = stage_table(summaries.selectExpr(*slice_key, ROWS_BEFORE, *across))
         merged = {name: F.expr(scan.merge.format(own=name, received=received[name])) for name, scan in scans.items()}
         helpers = (_IS_LAST, ROW, ROWS_BEFORE, *received.values())
-        return _join_summaries(rows, self.n_hot_rows, carried, slice_key).withColumns(merged).drop(*helpers)
+        return _join_summaries(rows, self.hot_size, carried, slice_key).withColumns(merged).drop(*helpers)
 
 
 def scan_table(rows: DataFrame, *order: str, **scans: Scan) -> DataFrame:
@@ -244,10 +262,10 @@ def scan_table(rows: DataFrame, *order: str, **scans: Scan) -> DataFrame:
     return table.ordered_by(*order).scan(**scans).rows().drop("_table")
 
 
-def _stage_in_pieces(rows: DataFrame, n_rows: int) -> DataFrame:
+def _stage_in_pieces(rows: DataFrame, n_rows: int, weight: float) -> DataFrame:
     """Store up to ``n_rows`` in files of one task's size, so that tasks share them even if all came from one file."""
     limit = task_rows(rows.sparkSession)
-    return stage_table(rows) if n_rows <= limit else stage_table(rows, maxRecordsPerFile=limit)
+    return stage_table(rows) if n_rows <= limit else stage_table(rows, maxRecordsPerFile=math.ceil(limit / weight))
 
 
 def _spread(rows: DataFrame, n_rows: int, keys: Sequence[str]) -> DataFrame:
@@ -309,21 +327,21 @@ def _keep_first_spread(rows: DataFrame, n_rows: int, by: Sequence[str], order: S
     return keep_first(_spread(candidates, n_rows, by), by, *order)
 
 
-def _largest_hot_groups(sizes: DataFrame) -> tuple[dict[object, int], float, int, int, int]:
+def _largest_hot_groups(sizes: DataFrame) -> tuple[dict[object, tuple[int, int]], float, int, int, int]:
     """In one pass: the hot groups' sizes by label, the size that makes a group hot, and the numbers of rows and groups.
 
-    Last comes the size of the largest other group. If ``MAX_NAMED_GROUPS`` are returned, there may be more, and that
-    size is not known.
+    Long rows count as several, so each hot group's true number of rows is given beside its size. Last comes the size of
+    the largest other group. If ``MAX_NAMED_GROUPS`` are returned, there may be more, and that size is not known.
     """
     spark = sizes.sparkSession
     large_label = F.when(F.col("count") > _hot_limit(spark, 0), F.col("_label")).alias("_large")
     # Two rows have no label: that of all small groups, and the grand total, which sorts first.
-    measures = F.sum("count").alias("n"), F.count("*").alias("g"), F.max("count").alias("most")
-    totals = sizes.select(large_label, "count").rollup("_large").agg(*measures)
+    measures = F.sum("count").alias("n"), F.count("*").alias("g"), F.sum("_rows"), F.max("count").alias("most")
+    totals = sizes.select(large_label, "count", "_rows").rollup("_large").agg(*measures)
     largest = totals.orderBy(F.desc("n")).take(MAX_NAMED_GROUPS + 2)
-    _, n_rows, n_groups, _ = largest[0] if largest else (None, 0, 0, 0)
+    _, n_rows, n_groups, *_ = largest[0] if largest else (None, 0, 0)
     limit = _hot_limit(spark, n_rows or 0)
-    hot_sizes = {label: size for label, size, *_ in largest if label is not None and size > limit}
+    hot_sizes = {label: (size, n) for label, size, _, n, _ in largest if label is not None and size > limit}
     largest_other = max((row.most for row in largest if row.most and row.most <= limit), default=0)
     return hot_sizes, limit, n_rows or 0, n_groups, largest_other
 
