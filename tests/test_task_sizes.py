@@ -17,7 +17,7 @@ from tests.made_up import fly, report, report_table
 from trackspark.operators import cleaning, phases
 from trackspark.operators.groups import HOT_ROWS_SETTING, Groups
 from trackspark.operators.scans import position
-from trackspark.options import CARRY_FILL, FeatureOptions
+from trackspark.options import CARRY_FILL, STANDARD, FeatureOptions
 from trackspark.scratch import watched_stages
 from trackspark.session import TASK_ROWS_SETTING
 from trackspark.sources.tables import read_reports
@@ -292,3 +292,8 @@ def assert_texts_are_spread(spark, configure, data_dir: str, options: FeatureOpt
 @pytest.mark.parametrize("n_aircraft", [1, 100])
 def test_a_task_sorts_fewer_reports_if_their_texts_are_long(spark, configure, tmp_path, n_aircraft):
     assert_texts_are_spread(spark, configure, write_wordy_flights(tmp_path, n_aircraft, n_texts=4000), CARRY_FILL)
+
+
+@pytest.mark.parametrize("n_aircraft", [1, 100])
+def test_a_task_sorts_fewer_reports_if_a_long_text_fills_their_gaps(spark, configure, tmp_path, n_aircraft):
+    assert_texts_are_spread(spark, configure, write_wordy_flights(tmp_path, n_aircraft, n_texts=1), STANDARD)

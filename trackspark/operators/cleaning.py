@@ -25,8 +25,10 @@ def raw_tracks(reports: DataFrame, fields: Sequence[str]) -> Groups:
 
 
 def _text_bytes(name: str) -> Column:
-    """How much a text field adds to the rows of a track."""
-    return F.zeroifnull(F.sum(F.octet_length(name)))
+    """How much a text field adds to the rows of a track, once its first value has been copied into all gaps."""
+    length = F.octet_length(name)
+    first_length = F.min_by(length, F.when(F.isnotnull(name), F.col("seq")))
+    return F.zeroifnull(F.sum(length)) + F.count_if(F.isnull(name)) * F.zeroifnull(first_length)
 
 
 def arrived_tracks(reports: DataFrame, fields: Sequence[str] = (), by_date: bool = False) -> Groups:
